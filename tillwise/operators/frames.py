@@ -1,0 +1,33 @@
+"""Steps that apply to any table."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
+    missing = [name for name in names if name not in frame.columns]
+    if missing:
+        raise ValueError(
+            f"missing column(s) in {what}: {', '.join(missing)}; found {', '.join(frame.columns)}"
+        )
+
+
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, however often later steps use it.
+
+    Catalyst copies a projected expression into every filter on it, but not a generated one.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def top_per_group(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """Each group's first ``k`` rows, with their ``rank`` from 1.
+
+    Spark keeps only ``k`` rows per group and task before it shuffles, so hot groups are safe.
+    """
+    window = Window.partitionBy(*group).orderBy(*order)
+    return frame.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
