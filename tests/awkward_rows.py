@@ -26,7 +26,7 @@ _TILL_FILE = (
 ).encode("latin1")
 
 _CRAWL_FILE = (
-    "﻿link,category2,title,product_id,category1\r\n"
+    "\N{BOM}link,category2,title,product_id,category1\r\n"
     'x,Mugs,"two\r\nlines, ""quoted""",900,Home\r\n'
     "\r\n"
     "x,NA,back\\slash ,901,Home\r\n"
@@ -81,11 +81,12 @@ AWKWARD_ROWS = {
         _product(2, "", "", ""),
         _product(3, "?! ## [UNK] <unk>", category3=None),
         _product(4, None),
-        _product(5, "﻿tab\there\r\nline\rend  two blanks ", "Lomal "),
+        _product(5, "\N{BOM}tab\there\r\nline\rend  two blanks ", "Lomal "),
         _product(6, 'back\\slash "quoted", NA\\', "NA", "null"),
         _product(7, "a" * 101 + " " + "a" * 100),
-        _product(8, "café café ｆｕｌｌ 漢字 운동화 🙂 zero​width no break"),
+        _product(8, "café cafe\N{COMBINING ACUTE ACCENT} ｆｕｌｌ 漢字 운동화 🙂"),
         _product(9, "grey " * 300 + "green navy black"),
+        _product(10, "zero\N{ZERO WIDTH SPACE}width no\N{NO-BREAK SPACE}break nul\x00 \x85"),
         *(_product(number, "same old mug grey") for number in range(30, 45)),
         _product(45, "SAME OLD MUG GREY", category3=None),
     ],

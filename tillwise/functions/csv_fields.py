@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The ways in which tills and crawlers write a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 DECIMAL_NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
@@ -44,7 +45,7 @@ def charset(encoding: str) -> str:
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_lines(text: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Deleted before WordPiece: U+FFFD and control, format and private-use characters but tab, LF, CR.
-INVISIBLE = r"[�\p{Cf}\p{Co}[\p{Cc}&&[^\t\n\r]]]"
+INVISIBLE = r"[\x{FFFD}\p{Cf}\p{Co}[\p{Cc}&&[^\t\n\r]]]"
 # Each of these is a word of its own: punctuation, ASCII symbols and CJK ideographs.
-STANDALONE = r"\p{P}\p{Punct}㐀-䶿一-鿿豈-﫿\x{20000}-\x{323AF}"
+STANDALONE = r"\p{P}\p{Punct}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
 TOKENIZER_WORD = rf"[^{STANDALONE}\p{{IsWhite_Space}}]++|[{STANDALONE}]"
 # The vectorizer's words: two or more letters, numbers or underscores.
 TERM_WORD = r"[\p{L}\p{N}_]{2,}+"

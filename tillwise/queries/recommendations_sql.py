@@ -28,12 +28,13 @@ FROM (SELECT DISTINCT * FROM lookup_requests) LEFT JOIN lists USING (product_id)
 """
 
 LIST_CHANGES = f"""
+WITH {CANDIDATE_STEPS}, refreshed AS MATERIALIZED ({SIMILAR_EDITED_PRODUCTS})
 SELECT product_id, rank,
        CASE WHEN a.candidate_id IS NULL THEN 'insert'
             WHEN b.candidate_id IS NULL THEN 'delete'
             ELSE 'update' END AS action,
        a.candidate_id AS old_candidate_id, b.candidate_id AS new_candidate_id
-FROM ({SIMILAR_PRODUCTS}) a FULL JOIN ({SIMILAR_EDITED_PRODUCTS}) b USING (product_id, rank)
+FROM candidates a FULL JOIN refreshed b USING (product_id, rank)
 WHERE a.candidate_id IS DISTINCT FROM b.candidate_id
 """
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tillwise.functions.csv_fields import NULL_MARKERS, WHOLE_NUMBER, charset, null_if_marked
+from tillwise.functions.csv_fields import (
+    BYTE_ORDER_MARK,
+    NULL_MARKERS,
+    WHOLE_NUMBER,
+    charset,
+    null_if_marked,
+)
 from tillwise.operators.frames import require_columns
 
 _WIDENING_TYPES = (LongType(), DoubleType(), StringType())
@@ -78,7 +84,7 @@ def write_csv(frame: DataFrame, path: str, *, encoding: str = "utf-8", separator
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single column ``line`` as UTF-8 text, replacing an earlier run's."""
     # Readers take U+FEFF at the start of a file for a byte order mark, so such values go last.
-    ordered = lines.sortWithinPartitions(F.col("line").startswith("﻿"))
+    ordered = lines.sortWithinPartitions(F.col("line").startswith(BYTE_ORDER_MARK))
     ordered.write.mode("overwrite").text(path)
 
 
