@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, points_of, rows_of
 from tillwise.execution import local_frame
 from tillwise.operators import tiles
-from tillwise.operators.similarity import dense, lists, sparse
+from tillwise.operators.similarity import dense, sparse
 from tillwise.operators.similarity.baskets import companions
 from tillwise.operators.similarity.jaccard import jaccard_pairs, minhash_pairs
 
+BY_TERM = sparse.Limits(index_weights=0, tile_rows=16)
+both_plans = pytest.mark.parametrize("limits", [sparse.Limits(), BY_TERM], ids=["copied", "by term"])
+
 
 @pytest.fixture(scope="module")
 def counts():
@@ -28,10 +31,13 @@ def _unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300)
 
 
-def _long_form(spark, weights):
+def _sparse(spark, weights):
     holders = (weights > 0).sum(axis=0)
-    rows = [(row, term, holders[term], weights[row, term]) for row, term in np.argwhere(weights)]
-    return local_frame(spark, rows, "id bigint, term bigint, df bigint, weight double")
+    order = np.argsort(holders, kind="stable")
+    terms = [order[vector[order] > 0] for vector in weights]
+    rows = [(row, own, holders[own], weights[row, own]) for row, own in enumerate(terms)]
+    schema = "id bigint, terms array<bigint>, dfs array<bigint>, weights array<double>"
+    return local_frame(spark, rows, schema)
 
 
 def _top(scores, k, askers=None, offered=None):
@@ -43,30 +49,31 @@ def _top(scores, k, askers=None, offered=None):
     return rows
 
 
-@pytest.mark.parametrize("tile_rows", [16, sparse.TILE_ROWS])
-def test_sparse_neighbours_are_exact(spark, counts, tile_rows):
-    vectors, ids = _unit(counts), spark.range(len(counts))
-    found = sparse.sparse_neighbours(_long_form(spark, vectors), 3, tile_rows=tile_rows)
-    assert_same_rows(lists.filled(found, ids, ids, 3), _top(vectors @ vectors.T, 3))
+@both_plans
+def test_sparse_neighbours_are_exact(spark, counts, limits):
+    vectors = _unit(counts)
+    found = sparse.sparse_neighbours(_sparse(spark, vectors), 3, fill=True, limits=limits)
+    assert_same_rows(found, _top(vectors @ vectors.T, 3))
 
 
-def test_askers_only_meet_offered_vectors(spark, counts):
-    vectors, ids = _unit(counts), spark.range(len(counts))
-    weights = _long_form(spark, vectors).selectExpr("*", "id < 100 AS asks", "id >= 100 AS offered")
-    found = sparse.sparse_neighbours(weights, 4, tile_rows=32)
-    best = lists.filled(found, ids.where("id < 100"), ids.where("id >= 100"), 4)
-    assert_same_rows(best, _top(vectors @ vectors.T, 4, range(100), range(100, 300)))
+@both_plans
+def test_askers_only_meet_offered_vectors(spark, counts, limits):
+    vectors = _unit(counts)
+    sided = _sparse(spark, vectors).selectExpr("*", "id < 100 AS asks", "id >= 100 AS offered")
+    found = sparse.sparse_neighbours(sided, 4, fill=True, limits=limits)
+    assert_same_rows(found, _top(vectors @ vectors.T, 4, range(100), range(100, 300)))
 
 
-def test_sparse_pairs_and_groups_are_exact(spark, counts):
+@both_plans
+def test_sparse_pairs_and_groups_are_exact(spark, counts, limits):
     vectors = _unit(counts)
-    scores, weights = vectors @ vectors.T, _long_form(spark, vectors)
+    scores, weights = vectors @ vectors.T, _sparse(spark, vectors)
     linked = scores.round(9) >= 0.8
     pairs = [(a, b, scores[a, b]) for a, b in np.argwhere(np.triu(linked, 1)).tolist()]
-    assert_same_rows(sparse.sparse_pairs(weights, 0.8, tile_rows=16), pairs)
+    assert_same_rows(sparse.sparse_pairs(weights, 0.8, limits), pairs)
 
     component = np.arange(len(counts))
-    for row, group in rows_of(sparse.sparse_groups(weights, 0.8, tile_rows=16)):
+    for row, group in rows_of(sparse.sparse_groups(weights, 0.8, limits)):
         component[row] = group
     connected = np.linalg.matrix_power(linked | np.eye(len(counts), dtype=bool), len(counts))
     assert (np.equal.outer(component, component) == connected).all()
@@ -80,8 +87,8 @@ def test_jaccard_pairs_include_exactly_one_half(spark, counts):
     expected = [(a, b, int(shared[a, b]), scores[a, b]) for a, b in pairs]
     assert any(row[3] == 0.5 for row in expected)
 
-    members = _long_form(spark, sets).drop("weight")
-    assert_same_rows(jaccard_pairs(members, 0.5, tile_rows=16), expected)
+    members = _sparse(spark, sets)
+    assert_same_rows(jaccard_pairs(members, 0.5, BY_TERM), expected)
     estimated = rows_of(minhash_pairs(members, 0.5, tile_rows=4))
     assert set(estimated) <= set(expected) and len(set(estimated)) == len(estimated)
     assert len(estimated) >= 0.95 * len(expected)
@@ -89,7 +96,7 @@ def test_jaccard_pairs_include_exactly_one_half(spark, counts):
 
 def test_a_threshold_of_zero_is_refused(spark, counts):
     with pytest.raises(ValueError, match="threshold"):
-        sparse.sparse_pairs(_long_form(spark, _unit(counts)), 0)
+        sparse.sparse_pairs(_sparse(spark, _unit(counts)), 0)
 
 
 def test_companions_survive_a_huge_basket_and_a_best_seller(spark, counts):

@@ -19,6 +19,10 @@ def ragged(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return column.value_lengths().to_numpy().astype(np.int64), column.flatten()
 
 
+def from_ragged(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     lengths, values = ragged(column)
@@ -26,8 +30,7 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return from_ragged(np.full(*matrix.shape), matrix.ravel())
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -60,6 +63,13 @@ def slices_by_cost(costs: np.ndarray, budget: float) -> Iterator[slice]:
         start = stop
 
 
+def slices_by_owner(owners: np.ndarray, costs: np.ndarray, budget: float) -> Iterator[slice]:
+    """Like :func:`slices_by_cost`, but never cutting a run of equal ``owners``."""
+    bounds = np.append(run_starts(owners), len(owners))
+    for part in slices_by_cost(np.add.reduceat(costs, bounds[:-1]), budget):
+        yield slice(bounds[part.start], bounds[part.stop])
+
+
 def row_slices(rows: int, width: int, values: int = CACHED_VALUES) -> Iterator[slice]:
     """Slices of ``rows`` rows that each hold about ``values`` values."""
     step = max(1, values // max(width, 1))

@@ -119,8 +119,7 @@ class Regions:
 
         def route(features: pa.Array, radius: pa.Array) -> pa.Array:
             rows, regions = self.touched(blocks.to_matrix(features), radius.to_numpy() * (1 + 1e-9))
-            offsets = np.searchsorted(rows, np.arange(len(features) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, regions)
+            return blocks.from_ragged(np.bincount(rows, minlength=len(features)), regions)
 
         nearby = arrow_function(route, "array<bigint>")("features", "radius")
         visits = visitors.withColumn("cell", F.explode(F.array_remove(nearby, F.col("cell"))))

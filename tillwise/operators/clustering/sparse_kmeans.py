@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.clustering.points import per_axis
 from tillwise.operators.similarity.lists import Copies
-from tillwise.operators.similarity.sparse import pack_vectors
 from tillwise.workspace import materialize
 
 MAX_ITERATIONS = 100
 
 
 def sparse_kmeans(
-    weights: DataFrame,
+    vectors: DataFrame,
     start: DataFrame,
     k: int,
     unsettled_share: float = 0.02,
@@ -30,9 +29,10 @@ def sparse_kmeans(
     empty and at most ``unsettled_share`` of the vectors are nearer to another cluster's mean than
     to their own. Equal vectors always stay together.
     """
-    copies = Copies.collapse(pack_vectors(weights).drop("dfs", "reaches"), ["terms", "weights"], 1)
+    copies = Copies.collapse(vectors.select("id", "terms", "weights"), ["terms", "weights"], keep=1)
     entries = copies.kept.selectExpr("id", "inline(arrays_zip(terms, weights)) AS (term, weight)")
-    state = copies.members.join(start, "id").groupBy(F.col("leader").alias("id"))
+    entries, members = materialize(entries, "entries"), copies.members()
+    state = members.join(start, "id").groupBy(F.col("leader").alias("id"))
     state = state.agg(F.count("*").alias("copies"), F.min("cluster").alias("cluster"))
     state = materialize(state, "clusters")
 
@@ -54,7 +54,7 @@ def sparse_kmeans(
     labels = measured.select(
         F.col("id").alias("leader"), number.cast("int").alias("cluster_no"), "distance"
     )
-    return copies.members.join(labels, "leader").drop("leader")
+    return members.join(labels, "leader").drop("leader")
 
 
 def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:

@@ -10,9 +10,8 @@ from tillwise.execution import concurrently
 from tillwise.functions.numbers import score_grade
 from tillwise.operators.catalog import prune_catalog
 from tillwise.operators.clustering.sparse_kmeans import sparse_kmeans
-from tillwise.operators.similarity import lists
+from tillwise.operators.similarity import sparse
 from tillwise.operators.similarity.jaccard import jaccard_pairs
-from tillwise.operators.similarity.sparse import sparse_groups, sparse_neighbours, sparse_pairs
 from tillwise.operators.text.tokenizers import Tokenizer
 from tillwise.operators.text.vectorizer import Vectorizer, check_weighting, count_terms
 from tillwise.workspace import materialize
@@ -36,7 +35,6 @@ class CommonTermLimit:
 class ProductVectors:
     """A catalogue's term vectors, and the searches over them."""
 
-    ids: DataFrame
     counts: DataFrame
     vectorizer: Vectorizer
 
@@ -55,46 +53,34 @@ class ProductVectors:
             products.count,
         )
         vectorizer = Vectorizer.fit(counts, documents, weighting, limit and limit.max_df(documents))
-        return cls(_ids(products), counts, vectorizer)
+        return cls(counts, vectorizer)
 
-    def weights(self) -> DataFrame:
-        """Unit vectors as ``(id, term, df, weight)``, with terms as keys."""
-        return _keyed(self.vectorizer.transform(self.counts))
+    def vectors(self) -> DataFrame:
+        return self.vectorizer.transform(self.counts)
 
     def candidates(self, k: int = TOP_K, *, exact: bool = True, fill: bool = True) -> DataFrame:
         """Each product's ``k`` most similar others. With ``fill``, zero scores complete a list."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        matches = sparse_neighbours(self._shared_weights(), k, exact=exact)
-        best = lists.filled(matches, self.ids, self.ids, k) if fill else lists.ranked(matches, k)
+        best = sparse.sparse_neighbours(self._shared_parts(), k, exact=exact, fill=fill)
         return best.toDF(*CANDIDATE_COLUMNS)
 
-    def candidates_for(
-        self, newcomers: DataFrame, tokenizer: Tokenizer, vectorizer: Vectorizer, k: int = TOP_K
-    ) -> DataFrame:
-        """Candidates from this catalogue for products outside it, without refitting anything."""
-        asking = _keyed(vectorizer.transform(count_terms(newcomers, tokenizer)))
-        weights = asking.selectExpr("*", "true AS asks", "false AS offered").unionByName(
-            self.weights().selectExpr("*", "false AS asks", "true AS offered")
+    def candidates_for(self, newcomers: DataFrame, k: int = TOP_K) -> DataFrame:
+        """Candidates from this catalogue for the vectors of products outside it."""
+        vectors = newcomers.selectExpr("*", "true AS asks", "false AS offered").unionByName(
+            self.vectors().selectExpr("*", "false AS asks", "true AS offered")
         )
-        best = lists.filled(sparse_neighbours(weights, k), _ids(newcomers), self.ids, k)
-        return best.toDF(*CANDIDATE_COLUMNS)
+        return sparse.sparse_neighbours(vectors, k, fill=True).toDF(*CANDIDATE_COLUMNS)
 
     def cosine_pairs(self, threshold: float) -> DataFrame:
-        return sparse_pairs(self._shared_weights(), threshold).withColumnRenamed("id", "product_id")
+        return _by_product(sparse.sparse_pairs(self._shared_parts(), threshold))
 
     def jaccard_pairs(self, threshold: float) -> DataFrame:
-        members = self.counts.join(self.vectorizer.terms, "term")
-        members = members.selectExpr("product_id AS id", "term_key AS term", "df")
-        return jaccard_pairs(members, threshold).withColumnRenamed("id", "product_id")
+        return _by_product(jaccard_pairs(self.vectors(), threshold))
 
     def duplicate_groups(self, threshold: float) -> DataFrame:
         """Each product's group of linked listings: its lowest id and its size."""
-        linked = sparse_groups(self._shared_weights(), threshold)
-        members = self.ids.join(linked, "id", "left").select(
-            "id", F.coalesce("component", "id").alias("component")
-        )
-        members = materialize(members, "members")
+        members = materialize(sparse.sparse_groups(self._shared_parts(), threshold), "members")
         groups = members.groupBy("component").agg(
             F.min("id").alias("group_id"), F.count("*").alias("group_size")
         )
@@ -109,7 +95,7 @@ class ProductVectors:
         """
         labels = labels.toDF("id", "label")
         roles = labels.selectExpr("id", "label IS NULL AS asks", "label IS NOT NULL AS offered")
-        voters = lists.ranked(sparse_neighbours(self._shared_weights().join(roles, "id"), k), k)
+        voters = sparse.sparse_neighbours(self._shared_parts().join(roles, "id"), k)
         tallies = (
             voters.join(labels.toDF("other_id", "label"), "other_id")
             .groupBy("id", "label")
@@ -123,7 +109,7 @@ class ProductVectors:
         )
         unlabelled = labels.where("label IS NULL").select("id")
         answered = unlabelled.join(outcomes, "id", "left").fillna(0, ["voters"])
-        return answered.withColumnRenamed("id", "product_id")
+        return _by_product(answered)
 
     def themes(self, hints: DataFrame, k: int = 10) -> DataFrame:
         """Cluster the products that have terms by k-means on their vectors.
@@ -136,16 +122,11 @@ class ProductVectors:
         common = [row["hint"] for row in common.orderBy(F.desc("count"), "hint").take(k - 1)]
         place = F.array_position(F.lit(common).cast("array<string>"), F.col("hint"))
         start = hints.select("id", F.coalesce(place, F.lit(0)).cast("int").alias("cluster"))
-        return sparse_kmeans(self.weights(), start, k).withColumnRenamed("id", "product_id")
-
-    def _shared_weights(self) -> DataFrame:
-        """A term that one product alone has counts for its length, but never for a match."""
-        return self.weights().where("df > 1")
-
+        return _by_product(sparse_kmeans(self.vectors().where("size(terms) > 0"), start, k))
 
-def _ids(products: DataFrame) -> DataFrame:
-    return products.select(F.col("product_id").alias("id"))
+    def _shared_parts(self) -> DataFrame:
+        return sparse.without_private_terms(self.vectors())
 
 
-def _keyed(weights: DataFrame) -> DataFrame:
-    return weights.selectExpr("product_id AS id", "term_key AS term", "df", "weight")
+def _by_product(frame: DataFrame) -> DataFrame:
+    return frame.withColumnRenamed("id", "product_id")

@@ -33,27 +33,30 @@ _ANGLE_SLACK = 1e-6
 
 def dense_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For rows of ``(id, features)``, the ranked ``k`` nearest others. Zero vectors score 0."""
-    copies = lists.Copies.collapse(lists.with_roles(vectors), ["features"], keep=k + 1)
-    count = copies.kept.count()
-    index = _CellIndex(copies.kept, count, ceil(count / tile_rows), tile_rows)
+    copies = lists.Copies.collapse(vectors, ["features"], keep=k + 1)
+    kept = materialize(copies.kept, "distinct")
+    count = kept.count()
+    index = _CellIndex(kept, count, ceil(count / tile_rows), tile_rows)
     best = index.search(index.homes.where("asks"), k + 1)
     if len(index.directions) > 1:
+        best = materialize(best, "seeds")
         askers = index.homes.where("asks").join(lists.score_to_beat(best, k + 1), "id", "left")
         visits = index.promising_visits(askers.fillna(-2.0, ["bar"]))
         best = index.search(visits, k + 1, known=best)
-    return lists.ranked(copies.share_lists(best), k)
+    return copies.share_lists(copies.as_lists(best), k)
 
 
 def approximate_dense_neighbours(
     vectors: DataFrame, k: int, recall: float = 0.85, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Like :func:`dense_neighbours`, but finding about the share ``recall`` of the true ones."""
-    copies = lists.Copies.collapse(lists.with_roles(vectors), ["features"], keep=k + 1)
-    count = copies.kept.count()
+    copies = lists.Copies.collapse(vectors, ["features"], keep=k + 1)
+    kept = materialize(copies.kept, "distinct")
+    count = kept.count()
     cells = max(MIN_APPROXIMATE_CELLS, 16 * count // tile_rows)
-    index = _CellIndex(copies.kept, count, cells, tile_rows)
+    index = _CellIndex(kept, count, cells, tile_rows)
     visits = index.closest_visits(index.cells_needed(k + 1, recall), k + 1)
-    return lists.ranked(copies.share_lists(index.search(visits, k + 1)), k)
+    return copies.share_lists(copies.as_lists(index.search(visits, k + 1)), k)
 
 
 class _CellIndex:
@@ -90,7 +93,7 @@ class _CellIndex:
         tiled = with_tiles(rows, probe_rows_for(self.count, tasks, self.tile_rows), 2 * self.tile_rows)
         found = map_tiles(tiled, partial(_best_in_tile, size), lists.MATCH_SCHEMA, tasks)
         found = found if known is None else found.unionByName(known)
-        return materialize(lists.best_distinct(found, size), "best")
+        return lists.best_distinct(found, size)
 
     def promising_visits(self, askers: DataFrame) -> DataFrame:
         """Send each vector to the other cells that could hold a match above its ``bar``."""
@@ -152,8 +155,7 @@ def _visits(askers: DataFrame, cells) -> DataFrame:
 
 
 def _chosen_cells(chosen: np.ndarray) -> pa.Array:
-    offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1])
+    return blocks.from_ragged(chosen.sum(axis=1), np.nonzero(chosen)[1])
 
 
 def _unit(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

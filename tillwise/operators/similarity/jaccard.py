@@ -2,62 +2,65 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.execution import task_count
 from tillwise.functions import blocks
 from tillwise.operators.similarity import sparse
-from tillwise.operators.similarity.lists import SCORE_SLACK, Copies, with_roles
+from tillwise.operators.similarity.lists import SCORE_SLACK, Copies
+from tillwise.operators.similarity.term_buckets import TILE_ROWS, bucket_count, match_in_cells
 from tillwise.operators.tiles import both_sides, with_tiles
 from tillwise.tasks import arrow_function
 from tillwise.workspace import materialize
 
+_EVEN_WEIGHTS = "array_repeat(1 / sqrt(greatest(size(terms), 1)), size(terms)) AS weights"
+
 
 def jaccard_pairs(
-    members: DataFrame, threshold: float, tile_rows: int = sparse.TILE_ROWS
+    sets: DataFrame, threshold: float, limits: sparse.Limits = sparse.Limits()
 ) -> DataFrame:
-    """All pairs that reach ``threshold``, from distinct rows of ``(id, term, df)``."""
-    size = F.count("*").over(Window.partitionBy("id"))
-    weights = members.withColumn("weight", 1 / F.sqrt(size)).where("df > 1")
-    pairs = sparse.sparse_pairs(weights, _least_cosine(threshold), tile_rows)
-    return _overlaps(pairs, members.groupBy("id").agg(F.count("*").alias("size")), threshold)
+    """All pairs that reach ``threshold``, for sparse vectors whose weights are ignored."""
+    sets = materialize(sets.select("id", "terms", "dfs"), "sets")
+    vectors = sparse.without_private_terms(sets.selectExpr("*", _EVEN_WEIGHTS))
+    return _overlaps(sparse.sparse_pairs(vectors, _least_cosine(threshold), limits), sets, threshold)
 
 
 def minhash_pairs(
-    members: DataFrame,
+    sets: DataFrame,
     threshold: float,
     bands: int = 64,
     hashes_per_band: int = 4,
     seed: int = 0,
-    tile_rows: int = sparse.TILE_ROWS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Nearly all such pairs, from distinct rows of ``(id, term)``, without counting terms first.
+    """Nearly all such pairs, for rows of ``(id, terms)`` of any type, without counting terms first.
 
     Only sets that agree on a band of MinHash values are compared (Broder, 1997). A pair of
     similarity s is found with probability 1 - (1 - s^hashes_per_band)^bands: by default 98% at 0.5
     and over 99.9% from 0.6. Found pairs are verified, so their scores are exact.
     """
-    sets = members.groupBy("id").agg(F.sort_array(F.collect_set(F.xxhash64("term"))).alias("terms"))
-    copies = Copies.collapse(with_roles(sets), ["terms"], keep=1)
-    vectors = copies.kept.selectExpr(
-        "id",
-        "terms",
-        "array_repeat(1 / sqrt(size(terms)), size(terms)) AS weights",
-        f"{_least_cosine(threshold)!r}D AS bar",
-    )
+    hashes = "sort_array(array_distinct(transform(terms, term -> xxhash64(term)))) AS terms"
+    copies = Copies.collapse(sets.selectExpr("id", hashes), ["terms"], keep=1)
     salts = np.random.default_rng(seed).integers(1 << 63, size=(bands, hashes_per_band))
 
     def band_keys(terms: pa.Array) -> pa.Array:
         return blocks.from_matrix(_band_keys(terms, salts.astype(np.uint64)))
 
-    keys = vectors.select("id", arrow_function(band_keys, "array<bigint>")("terms").alias("keys"))
-    cells = materialize(keys, "bands").selectExpr("id", "explode(keys) AS cell", "1D AS level")
+    distinct = copies.kept.where("size(terms) > 0").repartition(task_count(copies.keyed))
+    keys = arrow_function(band_keys, "array<bigint>")("terms")
+    banded = materialize(distinct.select("id", "terms", keys.alias("keys")), "bands")
+    cells = banded.selectExpr("id", "explode(keys) AS cell", "1D AS reach")
+    # Most cells hold a single set, which has nobody to meet there.
+    crowded = materialize(cells.groupBy("cell").count().where("count > 1").select("cell"), "cells")
+    cells = cells.join(crowded, "cell", "left_semi")
     slots = with_tiles(both_sides(cells, cells), tile_rows, tile_rows)
-    shipped = bands * (vectors.agg(F.sum(F.size("terms"))).first()[0] or 0)
-    buckets = sparse.bucket_count(vectors, shipped)
-    pairs = sparse.match_in_cells(vectors, slots, buckets, sparse.keep_ascending)
-    sizes = vectors.selectExpr("id", "bigint(size(terms)) AS size")
-    return copies.share_pairs(_overlaps(pairs.dropDuplicates(["id", "other_id"]), sizes, threshold))
+
+    vectors = banded.selectExpr("id", "terms", _EVEN_WEIGHTS, f"{_least_cosine(threshold)!r}D bar")
+    buckets = bucket_count(banded, bands * (banded.agg(F.sum(F.size("terms"))).first()[0] or 0))
+    found = match_in_cells(vectors, slots, buckets, lambda met: met.where(met.left < met.right))
+    pairs = found.dropDuplicates(["id", "other_id"]).union(banded.selectExpr("id", "id", "1D"))
+    return copies.share_pairs(_overlaps(pairs, banded, threshold))
 
 
 def _least_cosine(threshold: float) -> float:
@@ -67,9 +70,9 @@ def _least_cosine(threshold: float) -> float:
     return 2 * threshold / (1 + threshold) - SCORE_SLACK
 
 
-def _overlaps(cosines: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+def _overlaps(cosines: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Recover the whole number of shared terms from each pair's cosine."""
-    sizes = materialize(sizes, "sizes")
+    sizes = sets.selectExpr("id", "bigint(size(terms)) AS size")
     return (
         cosines.join(sizes, "id")
         .join(sizes.toDF("other_id", "other_size"), "other_id")

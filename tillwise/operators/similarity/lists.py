@@ -1,41 +1,33 @@
 """Ranked neighbour lists, and the handling of identical vectors that all searches share.
 
-Matches are rows of ``(id, other_id, score)``. Searches take two flags per vector: ``asks`` for a
-list of its own, and ``offered`` as a neighbour to others.
+Matches are rows of ``(id, other_id, score)``. Searches take two optional flags per vector, both
+true by default: ``asks`` for a list of its own, and ``offered`` as a neighbour to others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.execution import task_count
+from tillwise.execution import concurrently
 from tillwise.functions.numbers import score_grade, vector_fingerprint
 from tillwise.operators.frames import top_per_group
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
 
 MATCH_SCHEMA = "id bigint, other_id bigint, score double"
+LIST_SCHEMA = "copy_key struct<high: bigint, low: bigint>, others array<bigint>, scores array<double>"
 # Bounds on scores are loosened by this much, so that neither rounding nor ties lose a match.
 SCORE_SLACK = 1e-8
 
 
-def with_roles(vectors: DataFrame) -> DataFrame:
-    """Unless the flags say otherwise, every vector both asks and is offered."""
-    missing = [role for role in ("asks", "offered") if role not in vectors.columns]
-    return vectors.select("*", *(F.lit(True).alias(role) for role in missing))
-
-
 def best_first() -> list[Column]:
+    """Higher scores first, and of equal scores the lower id."""
     return [score_grade("score").desc(), F.col("other_id")]
 
 
-def ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Each id's ``k`` best matches with their ``rank``; of equal scores, the lower id first."""
-    return top_per_group(matches, ["id"], best_first(), k).select("id", "rank", "other_id", "score")
-
-
 def best_distinct(matches: DataFrame, k: int) -> DataFrame:
     """Each id's ``k`` best matches, where a match may have been found several times."""
     place = F.dense_rank().over(Window.partitionBy("id").orderBy(*best_first()))
@@ -45,53 +37,74 @@ def best_distinct(matches: DataFrame, k: int) -> DataFrame:
 
 def score_to_beat(best: DataFrame, k: int) -> DataFrame:
     """For each id that has ``k`` matches, the ``bar`` that any better one must reach."""
-    bars = best.groupBy("id").agg((F.min("score") - SCORE_SLACK).alias("bar"), F.count("*").alias("n"))
-    return bars.where(F.col("n") >= k).drop("n")
-
-
-def filled(matches: DataFrame, askers: DataFrame, offered: DataFrame, k: int) -> DataFrame:
-    """Ranked lists for all ``askers``, filled up with the lowest ``offered`` ids at score 0."""
-    lowest = [row["id"] for row in offered.orderBy("id").take(k + 1)]
-    fillers = askers.select(
-        "id",
-        F.explode(F.lit(lowest).cast("array<bigint>")).alias("other_id"),
-        F.lit(0.0).alias("score"),
-    )
-    options = matches.unionByName(fillers.where("id != other_id")).repartition("id")
-    return ranked(options.groupBy("id", "other_id").agg(F.max("score").alias("score")), k)
+    bar = F.when(F.count("*") >= k, F.min("score") - SCORE_SLACK)
+    return best.groupBy("id").agg(bar.alias("bar")).where("bar IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class Copies:
     """Identical vectors, searched once however many there are.
 
-    Of each group of copies, the lowest id, its leader, asks for all. Only the ``keep`` lowest are
-    offered, since ties go to lower ids. ``kept`` holds those vectors, and ``members`` maps every
-    asking ``id`` to its ``leader``.
+    ``keyed`` holds all vectors with the ``copy_key`` that they share with their copies. In ``kept``,
+    only the lowest id of each group, its leader, asks. Only the few lowest are offered, since ties
+    go to lower ids.
     """
 
+    keyed: DataFrame
     kept: DataFrame
-    members: DataFrame
 
     @classmethod
     def collapse(cls, vectors: DataFrame, identity: Sequence[str], keep: int) -> "Copies":
+        missing = [role for role in ("asks", "offered") if role not in vectors.columns]
+        vectors = vectors.select("*", *(F.lit(True).alias(role) for role in missing))
         key = vector_fingerprint("asks", "offered", *identity)
-        keyed = materialize(vectors.withColumn("_key", key), "vectors")
-        kept = top_per_group(keyed, ["_key"], ["id"], keep)
+        keyed = materialize(vectors.withColumn("copy_key", key), "vectors")
+        kept = top_per_group(keyed, ["copy_key"], ["id"], keep)
         kept = kept.withColumn("asks", F.expr("asks AND rank = 1")).where("asks OR offered")
-        kept = materialize(kept.drop("rank").repartition(task_count(keyed), "id"), "distinct")
-        leaders = kept.where("asks").select("_key", F.col("id").alias("leader"))
-        return cls(kept.drop("_key"), keyed.join(leaders, "_key").select("id", "leader"))
+        return cls(keyed, kept.drop("rank"))
+
+    def members(self) -> DataFrame:
+        """Every ``id`` with its ``leader``."""
+        leaders = self.keyed.groupBy("copy_key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+        shared = materialize(leaders.where("n > 1"), "leaders")
+        members = self.keyed.join(shared, "copy_key", "left")
+        return members.select("id", F.coalesce("leader", "id").alias("leader"))
+
+    def as_lists(self, best: DataFrame) -> DataFrame:
+        """The leaders' few best matches as one row of ``LIST_SCHEMA`` each."""
+        entry = F.struct((-score_grade("score")).alias("shortfall"), "other_id", "score")
+        return (
+            best.groupBy("id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .join(self.keyed.select("id", "copy_key"), "id")
+            .selectExpr("copy_key", "entries.other_id AS others", "entries.score AS scores")
+        )
+
+    def share_lists(self, lists: DataFrame, k: int, fill: bool = False) -> DataFrame:
+        """Give every asking copy its group's list without itself: ``(id, rank, other_id, score)``.
 
-    def share_lists(self, matches: DataFrame) -> DataFrame:
-        """Give every copy its leader's matches, without itself."""
-        shared = self.members.join(matches.withColumnRenamed("id", "leader"), "leader")
-        return shared.where("id != other_id").drop("leader")
+        With ``fill``, a short list is completed by the lowest offered ids at score 0.
+        """
+        offered = self.keyed.where("offered").select("id")
+        lists, lowest = concurrently(
+            lists.sparkSession,
+            partial(materialize, lists, "lists"),
+            lambda: [f"{row['id']}L" for row in offered.orderBy("id").take(k + 1 if fill else 0)],
+        )
+        others = f"array_union(coalesce(others, array()), array({', '.join(lowest)}))"
+        entries = "filter(arrays_zip(others, scores), entry -> entry.others != id)"
+        return (
+            self.keyed.where("asks")
+            .join(lists, "copy_key", "left")
+            .selectExpr("id", f"{others} AS others", "coalesce(scores, array()) AS scores")
+            .selectExpr("id", f"posexplode(slice({entries}, 1, {k}))")
+            .selectExpr("id", "pos + 1 rank", "col.others other_id", "coalesce(col.scores, 0) score")
+        )
 
     def share_pairs(self, pairs: DataFrame) -> DataFrame:
         """Turn unordered pairs of leaders, self-pairs included, into pairs with ``id < other_id``."""
         extras = [name for name in pairs.columns if name not in ("id", "other_id")]
-        members = materialize(self.members, "members")
+        members = self.members()
         pairs = materialize(pairs.withColumnsRenamed({"id": "leader", "other_id": "cell"}), "pairs")
         joined = tiled_join(
             members.join(pairs, "leader"),

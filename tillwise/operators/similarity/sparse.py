@@ -1,204 +1,172 @@
 """Exact cosine searches over sparse non-negative vectors, without comparing all pairs.
 
-Input has one row per vector and term: ``id``, ``term`` (bigint), ``weight`` and ``df``, which is
-at least the number of offered vectors that have the term. No vector is longer than 1.
+A vector is a row of ``(id, terms, dfs, weights)``. Its bigint terms ascend by (df, term), where df
+is at least the number of offered vectors that have the term. No vector is longer than 1.
 
-Order the terms from rare to common, and call the length of a vector from one term onward its
-*reach* there. Two vectors whose rarest shared term is t score at most the product of their reaches
-at t (Anastasiu and Karypis, 2014). So a vector that needs a score of ``bar`` only has to meet,
-under each of its terms, those whose reach is at least ``bar`` divided by its own. Under common
-terms, such as a category that a third of the catalogue shares, that is almost nobody.
+Call the length of a vector from one term onward its *reach* there. Two vectors whose rarest shared
+term is t score at most the product of their reaches at t (Anastasiu and Karypis, 2014). So a
+vector that needs a score of ``bar`` only has to meet, under each of its terms, those whose reach
+is at least ``bar`` divided by its own. Under common terms, such as a category that a third of the
+catalogue shares, that is almost nobody.
 
-Vectors are shuffled to buckets of terms and scored there; only matches leave a task. Long term
-lists are split by reach and then tiled, so no task grows with the data.
+Like a join, the search has two plans. If the offered vectors are measured to be small, the asking
+ones are dealt out to tasks that each get a copy. Otherwise both sides are partitioned by term.
 """
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
-from tillwise.functions.blocks import best_per_owner
+from tillwise.functions import blocks
 from tillwise.functions.numbers import SCORE_SCALE
 from tillwise.operators.components import block_components, connected_components
 from tillwise.operators.similarity import lists
 from tillwise.operators.similarity.lists import Copies
-from tillwise.operators.similarity.sparse_block import Matches, Reducer, score_bucket
-from tillwise.operators.tiles import with_tiles
+from tillwise.operators.similarity.sparse_block import Matches, Meetings, SparseBlock
+from tillwise.operators.similarity.term_buckets import (
+    TILE_ROWS,
+    WEIGHTS_PER_BUCKET,
+    Reducer,
+    TermBuckets,
+)
 from tillwise.tasks import map_groups
-from tillwise.workspace import materialize
 
-TILE_ROWS = 8_192
-WEIGHTS_PER_BUCKET = 4_000_000
 # The first pass of a top-k search meets this many more than k vectors under each term.
-EXTRA_SEEDS = 6
-# A long term list is cut into bands of reach, each 1/sqrt(2) times the one before.
-_BAND = "least(12, greatest(0, int(-2 * log2(greatest(level, 1e-9D)))))"
+EXTRA_SEEDS = 2
+_MAX_SMALL_INDEX_COPIES = 64
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The most weights of an index that is copied to every task, and the most rows of a tile."""
+
+    index_weights: int = WEIGHTS_PER_BUCKET
+    tile_rows: int = TILE_ROWS
+
+
+def without_private_terms(vectors: DataFrame) -> DataFrame:
+    """Drop the terms that one vector alone has. They count for its length, but match nothing."""
+    shared = F.size(F.array_remove("dfs", F.lit(1).cast("bigint")))
+    start = F.size("dfs") - shared + 1
+    return vectors.withColumns({n: F.slice(n, start, shared) for n in ("terms", "dfs", "weights")})
 
 
 def sparse_neighbours(
-    weights: DataFrame, k: int, *, exact: bool = True, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, k: int, *, exact: bool = True, fill: bool = False, limits: Limits = Limits()
 ) -> DataFrame:
-    """Matches that include each asking vector's ``k`` best among those it shares a term with.
+    """Each asking vector's ranked ``k`` best others. With ``fill``, zero scores complete a list.
 
     A first pass of linear cost meets the farthest-reaching vectors under every term, which covers
     rare terms completely. Its k-th best score is the bar for a second pass that finds all better
     matches. With ``exact=False`` the second pass is left out; scores are exact either way.
     """
     size, depth = k + 1, k + EXTRA_SEEDS
-    copies = Copies.collapse(pack_vectors(weights), ["terms", "weights"], keep=size)
-    search = Search(copies.kept, tile_rows)
-    keep_best = partial(_keep_best, size)
-
-    unbarred = copies.kept.withColumn("bar", F.lit(0.0))
-    found = search.match(unbarred, search.seed_slots(), keep_best, depth)
-    best = materialize(lists.best_distinct(found, size), "seeds")
-    if exact and search.longest_list > depth:
-        barred = copies.kept.join(lists.score_to_beat(best, size), "id", "left")
-        barred = materialize(barred.fillna(0.0, ["bar"]), "barred")
-        found = search.match(barred, search.bounded_slots(barred, min_df=depth + 1), keep_best)
-        best = materialize(lists.best_distinct(best.unionByName(found), size), "best")
-    return copies.share_lists(best)
-
-
-def sparse_pairs(weights: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    copies = Copies.collapse(vectors, ["terms", "weights"], keep=size)
+
+    def kernel(rows: pa.Table, meetings: Meetings) -> Iterator[pa.Table]:
+        found = meetings.matches(np.zeros(rows.num_rows), depth)
+        if exact:
+            found = meetings.matches(_bars(found, size, rows.num_rows))
+        for chunk in found:
+            yield _as_lists(rows, chunk.best(size))
+
+    best = _with_copied_index(copies, limits, kernel, lists.LIST_SCHEMA)
+    if best is None:
+        best = copies.as_lists(TermBuckets(copies.kept, limits.tile_rows).best(size, depth, exact))
+    return copies.share_lists(best, k, fill)
+
+
+def sparse_pairs(vectors: DataFrame, threshold: float, limits: Limits = Limits()) -> DataFrame:
     """All pairs with ``id < other_id`` whose score, at nine decimals, reaches ``threshold``."""
-    copies = Copies.collapse(pack_vectors(weights), ["terms", "weights"], keep=1)
-    pairs = _threshold_search(copies.kept, threshold, keep_ascending, tile_rows)
-    return copies.share_pairs(pairs.dropDuplicates(["id", "other_id"]))
+    copies = Copies.collapse(vectors, ["terms", "weights"], keep=1)
+    return copies.share_pairs(_threshold_search(copies, threshold, keep_ascending, limits))
 
 
-def sparse_groups(weights: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """``(id, component)`` for vectors linked, through any chain, by scores of ``threshold``.
+def sparse_groups(vectors: DataFrame, threshold: float, limits: Limits = Limits()) -> DataFrame:
+    """``(id, component)``, where scores of ``threshold`` link vectors through chains of any length.
 
     Tasks emit spanning trees rather than all links, so a large family of near copies stays linear.
-    A vector without any link may have no row.
     """
-    copies = Copies.collapse(pack_vectors(weights), ["terms", "weights"], keep=1)
-    links = _threshold_search(copies.kept, threshold, _keep_forest, tile_rows)
-    components = connected_components(links.selectExpr("id AS src", "other_id AS dst").distinct())
-    return copies.members.join(components.toDF("leader", "component"), "leader").drop("leader")
-
-
-def pack_vectors(weights: DataFrame) -> DataFrame:
-    """One row per vector: its ``terms``, ``weights``, ``dfs`` and ``reaches``, rarest first."""
-    onward = Window.partitionBy("id").orderBy(F.desc("df"), F.desc("term"))
-    onward = onward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = F.sqrt(F.sum(F.expr("weight * weight")).over(onward))
-    return (
-        lists.with_roles(weights)
-        .withColumn("reach", reach)
-        .groupBy("id", "asks", "offered")
-        .agg(F.expr("sort_array(collect_list(struct(df, term, weight, reach))) AS entries"))
-        .selectExpr(
-            "id",
-            "asks",
-            "offered",
-            "entries.term AS terms",
-            "entries.weight AS weights",
-            "entries.df AS dfs",
-            "entries.reach AS reaches",
-        )
-    )
+    copies = Copies.collapse(vectors, ["terms", "weights"], keep=1)
+    links = _threshold_search(copies, threshold, _keep_forest, limits)
+    components = connected_components(links.selectExpr("id AS src", "other_id AS dst"))
+    linked = copies.members().join(components.toDF("leader", "component"), "leader", "left")
+    return linked.select("id", F.coalesce("component", "id").alias("component"))
 
 
-def match_in_cells(
-    vectors: DataFrame, slots: DataFrame, buckets: int, reduce: Reducer, depth: int | None = None
-) -> DataFrame:
-    """Score the probes and targets of every tile. A vector goes to each bucket at most once."""
-    placed = slots.selectExpr(
-        "id",
-        f"int(pmod(hash(cell) + tile, {buckets})) AS task",
-        "struct(xxhash64(cell, tile) AS cell, is_probe, level) AS slot",
-    )
-    parcels = (
-        placed.repartition(task_count(vectors), "id")
-        .groupBy("id", "task")
-        .agg(F.collect_list("slot").alias("slots"))
-        .join(vectors.select("id", "terms", "weights", "bar"), "id")
-    )
-    kernel = partial(score_bucket, reduce=reduce, depth=depth)
-    return map_groups(parcels, buckets, [], kernel, lists.MATCH_SCHEMA)
-
-
-def bucket_count(vectors: DataFrame, shipped_weights: int) -> int:
-    return max(task_count(vectors), ceil(shipped_weights / WEIGHTS_PER_BUCKET))
-
-
-class Search:
-    """Decides under which terms the packed vectors meet."""
-
-    def __init__(self, vectors: DataFrame, tile_rows: int):
-        shipped, longest = vectors.selectExpr(
-            "sum(size(terms) * least(size(terms), 1000L))", "max(array_max(dfs))"
-        ).first()
-        self.vectors = vectors
-        self.tile_rows = tile_rows
-        self.longest_list = longest or 0
-        self.buckets = bucket_count(vectors, shipped or 0)
-
-    def match(
-        self, barred: DataFrame, slots: DataFrame, reduce: Reducer, depth: int | None = None
-    ) -> DataFrame:
-        return match_in_cells(barred, slots, self.buckets, reduce, depth)
-
-    def seed_slots(self) -> DataFrame:
-        """Every vector under each of its terms; long lists are dealt into independent tiles."""
-        return self._entries(self.vectors).selectExpr(
-            "id",
-            "term AS cell",
-            f"pmod(xxhash64(id), ceil(df / {self.tile_rows})) AS tile",
-            "is_probe",
-            "if(is_probe, 0D, reach) AS level",
-        )
-
-    def bounded_slots(self, barred: DataFrame, min_df: int = 0, min_reach: float = 0) -> DataFrame:
-        """Slots through which every probe meets all targets that could reach its ``bar``."""
-        slots = (
-            self._entries(barred)
-            .where(f"df >= {min_df} AND reach >= if(is_probe, bar, {min_reach!r}D)")
-            .selectExpr("id", "term", "df", "is_probe", "if(is_probe, bar / reach, reach) AS level")
-        )
-        if self.longest_list <= self.tile_rows:
-            return slots.selectExpr("id", "term AS cell", "0L AS tile", "is_probe", "level")
-        banded = slots.withColumn("last", F.expr(f"if(df > {self.tile_rows}, {_BAND}, 0)"))
-        banded = banded.withColumn("band", F.expr("explode(sequence(if(is_probe, 0, last), last))"))
-        cells = banded.selectExpr("id", "xxhash64(term, band) AS cell", "is_probe", "level")
-        return with_tiles(cells, self.tile_rows, self.tile_rows)
-
-    @staticmethod
-    def _entries(vectors: DataFrame) -> DataFrame:
-        """One row per vector, term and role."""
-        sided = vectors.withColumn("is_probe", F.explode(F.lit([True, False])))
-        return sided.where("if(is_probe, asks, offered)").selectExpr(
-            "*", "inline(arrays_zip(terms, dfs, reaches)) AS (term, df, reach)"
-        )
-
-
-def _threshold_search(
-    vectors: DataFrame, threshold: float, reduce: Reducer, tile_rows: int
-) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    bar = threshold - 0.5 / SCORE_SCALE
-    barred = vectors.withColumn("bar", F.lit(bar))
-    search = Search(vectors, tile_rows)
-    return search.match(barred, search.bounded_slots(barred, min_reach=bar), reduce)
-
+def keep_ascending(found: Matches) -> Matches:
+    return found.where(found.left <= found.right)
 
-def keep_ascending(left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> Matches:
-    kept = left <= right
-    return left[kept], right[kept], scores[kept]
 
+def _keep_forest(found: Matches) -> Matches:
+    nodes, roots = block_components(found.left, found.right)
+    return Matches(nodes, roots, np.ones(len(nodes)))
 
-def _keep_best(size: int, left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> Matches:
-    kept = best_per_owner(left, scores, size)
-    return left[kept], right[kept], scores[kept]
 
+def _threshold_search(copies: Copies, threshold: float, reduce: Reducer, limits: Limits) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    bar = threshold - 0.5 / SCORE_SCALE
 
-def _keep_forest(left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> Matches:
-    nodes, roots = block_components(left, right)
-    return nodes, roots, np.ones(len(nodes))
+    def kernel(rows: pa.Table, meetings: Meetings) -> Iterator[pa.Table]:
+        for found in meetings.matches(np.full(rows.num_rows, bar)):
+            yield meetings.block.table(reduce(found))
+
+    found = _with_copied_index(copies, limits, kernel, lists.MATCH_SCHEMA)
+    return TermBuckets(copies.kept, limits.tile_rows).above(bar, reduce) if found is None else found
+
+
+def _with_copied_index(
+    copies: Copies,
+    limits: Limits,
+    kernel: Callable[[pa.Table, Meetings], Iterator[pa.Table]],
+    schema: str,
+) -> DataFrame | None:
+    """Run ``kernel`` on shares of the askers with all offered vectors; None if those are too large."""
+    sizes = (F.sum(F.when(F.col(role), F.size("terms"))) for role in ("asks", "offered"))
+    asking, offered = (weights or 0 for weights in copies.keyed.agg(*sizes).first())
+    if offered > limits.index_weights:
+        return None
+    tasks = min(task_count(copies.keyed), _MAX_SMALL_INDEX_COPIES)
+    tasks = max(tasks, ceil(asking / WEIGHTS_PER_BUCKET))
+
+    def run(rows: pa.Table) -> Iterator[pa.Table]:
+        rows = rows.sort_by("id")
+        block = SparseBlock(rows)
+        slots = block.term_slots()
+        sides = (slots.where(rows[role].to_numpy()[slots.rows]) for role in ("asks", "offered"))
+        return kernel(rows, Meetings(block, *sides))
+
+    home = f"int(pmod(xxhash64(id), {tasks}))"
+    dealt = copies.kept.drop("dfs").withColumn(
+        "task", F.expr(f"explode(if(offered, sequence(0, {tasks - 1}), array({home})))")
+    )
+    return map_groups(dealt.withColumn("asks", F.expr(f"asks AND task = {home}")), tasks, [], run, schema)
+
+
+def _bars(found: Iterator[Matches], size: int, rows: int) -> np.ndarray:
+    """Just below each row's last score if it has ``size`` matches, and else 0."""
+    bars = np.zeros(rows)
+    for chunk in found:
+        best = chunk.best(size)
+        owners, firsts, counts = np.unique(best.left, return_index=True, return_counts=True)
+        full = counts == size
+        bars[owners[full]] = best.scores[firsts[full] + size - 1] - lists.SCORE_SLACK
+    return bars
+
+
+def _as_lists(rows: pa.Table, best: Matches) -> pa.Table:
+    owners, counts = np.unique(best.left, return_counts=True)
+    return pa.table(
+        {
+            "copy_key": rows["copy_key"].take(owners),
+            "others": blocks.from_ragged(counts, rows["id"].to_numpy()[best.right]),
+            "scores": blocks.from_ragged(counts, best.scores),
+        }
+    )

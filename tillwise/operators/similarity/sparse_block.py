@@ -1,29 +1,60 @@
-"""Scoring one bucket of sparse vectors inside a task.
+"""Scoring one bounded block of sparse vectors inside a task.
 
-A bucket has one row per vector: its ``terms`` and ``weights``, the ``bar`` that its matches must
-reach, and its ``slots``. A slot places the vector in a cell, as a probe or a target, with a level.
-A probe meets the targets of its cell whose level is at least its own.
+A *slot* places a vector in a cell, usually one of its terms, with its reach there. A probing slot
+meets the target slots of its cell whose reach, times its own, is at least its vector's bar.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tillwise.functions import blocks
 
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-Reducer = Callable[[np.ndarray, np.ndarray, np.ndarray], Matches]
+MEETINGS_PER_CHUNK = 1 << 18
+TERMS_PER_LOOKUP_TABLE = 800
+_REACH_STEPS = 1 << 30
 
-PAIRS_PER_CHUNK = 1 << 19
-TERMS_PER_LOOKUP_TABLE = 1_500
-_LEVEL_STEPS = 1 << 30
 
+class Slots(NamedTuple):
+    """Slots in ascending order of row, with cells numbered from 0."""
 
-class SparseRows:
-    """The vectors of a bucket in compressed-row form."""
+    rows: np.ndarray
+    cells: np.ndarray
+    reaches: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Slots":
+        return Slots(*(column[chosen] for column in self))
+
+
+class Matches(NamedTuple):
+    """Scored pairs of rows."""
+
+    left: np.ndarray
+    right: np.ndarray
+    scores: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Matches":
+        return Matches(*(column[chosen] for column in self))
+
+    def best(self, size: int) -> "Matches":
+        """Each left row's ``size`` best, best first."""
+        return self.where(blocks.best_per_owner(self.left, self.scores, size))
+
+
+def reaches(lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of each vector from each of its terms onward, rounded up a little."""
+    squares = weights**2
+    totals = np.cumsum(squares)
+    return np.sqrt(totals[np.repeat(np.cumsum(lengths) - 1, lengths)] - totals + squares + 1e-8)
+
+
+class SparseBlock:
+    """Rows of ``(id, terms, weights)`` in ascending order of id, laid end to end."""
 
     def __init__(self, rows: pa.Table):
+        self.ids = rows["id"].to_numpy()
         self.lengths, terms = blocks.ragged(rows["terms"])
         self.starts = blocks.starts_of(self.lengths)
         self.weights = blocks.ragged(rows["weights"])[1].to_numpy()
@@ -31,19 +62,28 @@ class SparseRows:
         self.terms = numbered.indices.to_numpy().astype(np.int64)
         self._column_of = np.zeros(len(numbered.dictionary), dtype=np.int64)
 
+    def term_slots(self) -> Slots:
+        """Every vector under each of its terms."""
+        rows = np.repeat(np.arange(len(self.ids)), self.lengths)
+        return Slots(rows, self.terms, reaches(self.lengths, self.weights))
+
+    def table(self, matches: Matches) -> pa.Table:
+        left, right, scores = matches
+        return pa.table({"id": self.ids[left], "other_id": self.ids[right], "score": scores})
+
     def dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The dot product of each pair of rows, at a cost set by the shorter of the two."""
-        swap = self.lengths[left] < self.lengths[right]
-        long, short = np.where(swap, right, left), np.where(swap, left, right)
-        order = np.sort((long << 32) + np.arange(len(long))) & 0xFFFFFFFF
-        long, short = long[order], short[order]
-        bounds = np.append(blocks.run_starts(long), len(long))
-        rows = long[bounds[:-1]]
-        dots = np.empty(len(long))
+        """The dot product of each pair of rows. A much longer partner adds nothing to its cost."""
+        swap = 8 * self.lengths[left] < self.lengths[right]
+        laid_out, read = np.where(swap, right, left), np.where(swap, left, right)
+        order = np.argsort(laid_out, kind="stable")
+        laid_out, read = laid_out[order], read[order]
+        bounds = np.append(blocks.run_starts(laid_out), len(laid_out))
+        rows = laid_out[bounds[:-1]]
+        dots = np.empty(len(order))
         for part in blocks.slices_by_cost(self.lengths[rows], TERMS_PER_LOOKUP_TABLE):
             edges = bounds[part.start : part.stop + 1]
             pairs = slice(edges[0], edges[-1])
-            dots[order[pairs]] = self._dots_with(rows[part], np.diff(edges), short[pairs])
+            dots[order[pairs]] = self._dots_with(rows[part], np.diff(edges), read[pairs])
         return dots
 
     def _dots_with(self, rows: np.ndarray, partners: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -51,47 +91,47 @@ class SparseRows:
         own = blocks.expand_ranges(self.starts[rows], self.lengths[rows])
         own_terms, width = self.terms[own], len(own) + 1
         self._column_of[own_terms] = np.arange(1, width)
-        table = np.zeros(len(rows) * width)
         origins = np.arange(len(rows)) * width
-        table[np.repeat(origins, self.lengths[rows]) + self._column_of[own_terms]] = self.weights[own]
+        table = np.zeros(len(rows) * width)
+        own_places = np.repeat(origins, self.lengths[rows]) + self._column_of[own_terms]
+        table[own_places] = self.weights[own]
 
         lengths = self.lengths[others]
         entries = blocks.expand_ranges(self.starts[others], lengths)
         places = self._column_of[self.terms[entries]]
-        places += np.repeat(np.repeat(origins, partners), lengths)
+        places += np.repeat(origins, np.add.reduceat(lengths, blocks.starts_of(partners)))
         self._column_of[own_terms] = 0
         return np.add.reduceat(table[places] * self.weights[entries], blocks.starts_of(lengths))
 
 
-def score_bucket(rows: pa.Table, reduce: Reducer, depth: int | None) -> Iterator[pa.Table]:
-    """Score each probe against its targets, or the ``depth`` highest, and yield the matches."""
-    rows = rows.sort_by("id")
-    ids, bars, vectors = rows["id"].to_numpy(), rows["bar"].to_numpy(), SparseRows(rows)
-    for left, right in _meetings(rows["slots"], depth):
-        scores = vectors.dots(left, right)
-        good = scores >= bars[left]
-        left, right, scores = reduce(left[good], right[good], scores[good])
-        yield pa.table({"id": ids[left], "other_id": ids[right], "score": scores})
-
-
-def _meetings(slots: pa.ChunkedArray, depth: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of distinct (probe row, target row) pairs, in ascending order."""
-    lengths, slots = blocks.ragged(slots)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    cell = slots.field("cell").dictionary_encode().indices.to_numpy().astype(np.int64) << 32
-    is_probe = slots.field("is_probe").to_numpy(zero_copy_only=False)
-    drop = (1 - np.clip(slots.field("level").to_numpy(), 0, 1)) * _LEVEL_STEPS
-    key = cell + drop.astype(np.int64)
-
-    order = np.argsort(key[~is_probe], kind="stable")
-    target_keys, targets = key[~is_probe][order], row[~is_probe][order]
-    probes, first = row[is_probe], np.searchsorted(target_keys, cell[is_probe])
-    counts = np.searchsorted(target_keys, key[is_probe], side="right") - first
-    if depth is not None:
-        counts = np.minimum(counts, depth)
-    for part in blocks.slices_by_cost(counts, PAIRS_PER_CHUNK):
-        pairs = np.repeat(probes[part] << 32, counts[part])
-        pairs += targets[blocks.expand_ranges(first[part], counts[part])]
-        pairs.sort()
-        pairs = pairs[blocks.run_starts(pairs)]
-        yield pairs >> 32, pairs & 0xFFFFFFFF
+class Meetings:
+    """The probing and target slots of a block, with each cell's targets by descending reach."""
+
+    def __init__(self, block: SparseBlock, probes: Slots, targets: Slots):
+        keys = _sort_keys(targets.cells, targets.reaches)
+        order = np.argsort(keys, kind="stable")
+        self.block, self.probes = block, probes
+        self._keys, self._targets = keys[order], targets.rows[order]
+        self._firsts = np.searchsorted(self._keys, probes.cells << 32)
+
+    def matches(self, bars: np.ndarray, depth: int | None = None) -> Iterator[Matches]:
+        """The pairs that reach their left row's bar, meeting at most ``depth`` targets per slot.
+
+        Pairs ascend, and all those of one left row come in the same chunk.
+        """
+        rows, cells, own_reaches = self.probes
+        weakest = _sort_keys(cells, bars[rows] / own_reaches)
+        counts = (np.searchsorted(self._keys, weakest, side="right") - self._firsts).clip(0, depth)
+        counts[own_reaches < bars[rows]] = 0
+        for part in blocks.slices_by_owner(rows, counts, MEETINGS_PER_CHUNK):
+            pairs = np.repeat(rows[part] << 32, counts[part])
+            pairs += self._targets[blocks.expand_ranges(self._firsts[part], counts[part])]
+            pairs.sort()
+            pairs = pairs[blocks.run_starts(pairs)]
+            left, right = pairs >> 32, pairs & 0xFFFFFFFF
+            scores = self.block.dots(left, right)
+            yield Matches(left, right, scores).where(scores >= bars[left])
+
+
+def _sort_keys(cells: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    return (cells << 32) + ((1 - reach.clip(0, 1)) * _REACH_STEPS).astype(np.int64)

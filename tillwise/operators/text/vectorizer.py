@@ -1,11 +1,11 @@
-"""Product documents as sparse vectors of word 1- to 3-grams, one row per product and term."""
+"""Product documents as sparse vectors of word 1- to 3-grams."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import task_count
+from tillwise.execution import spread
 from tillwise.functions.text import term_words, word_ngrams
 from tillwise.operators.frames import with_costly_column
 from tillwise.operators.text.tokenizers import Tokenizer
@@ -36,23 +36,29 @@ def with_document(products: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return titled.select(*products.columns, F.concat_ws(" ", *parts).alias("document"))
 
 
-def term_occurrences(products: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFrame:
-    """One row per product and occurrence of a ``term``, with the columns named in ``keep``."""
-    # Partitioning the short rows by product here lets their many terms be counted in place.
-    rows = products.select(*REQUIRED_COLUMNS, *keep).repartition(task_count(products), "product_id")
-    documents = with_document(rows, tokenizer)
+def with_ngrams(products: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``ngrams``, every occurrence of a term in the product's document."""
+    documents = with_document(spread(products), tokenizer)
     words = with_costly_column(documents, "words", term_words(F.col("document")))
-    return words.select("product_id", *keep, F.explode(word_ngrams(F.col("words"))).alias("term"))
+    return words.select(*products.columns, word_ngrams(F.col("words")).alias("ngrams"))
 
 
 def count_terms(products: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFrame:
-    """One row per product and distinct ``term``, with its ``term_count``."""
-    occurrences = term_occurrences(products, tokenizer, *keep)
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("term_count"))
+    """One row per product, whose ``counts`` list each distinct ``term`` with its ``term_count``.
+
+    Terms are counted as runs of the row's sorted n-grams, so nothing is shuffled for it.
+    """
+    rows = with_ngrams(products.select(*REQUIRED_COLUMNS, *keep), tokenizer)
+    rows = with_costly_column(rows, "sorted", F.sort_array("ngrams"))
+    ends = "array_compact(transform(sorted, (term, i) -> if(term <=> get(sorted, i + 1), NULL, i)))"
+    run = "struct(sorted[e] AS term, bigint(e - coalesce(get(ends, i - 1), -1)) AS term_count)"
+    rows = with_costly_column(rows, "ends", F.expr(ends))
+    return rows.selectExpr("product_id", *keep, f"transform(ends, (e, i) -> {run}) AS counts")
 
 
 def document_frequencies(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(F.count("*").alias("df"))
+    terms = counts.select(F.explode("counts.term").alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("df"))
 
 
 def smooth_idf(documents: int) -> Column:
@@ -82,15 +88,27 @@ class Vectorizer:
         key = F.monotonically_increasing_id().alias("term_key")
         return cls(materialize(terms.select("*", smooth_idf(documents), key), "terms"), weighting)
 
-    def transform(self, counts: DataFrame) -> DataFrame:
-        """Add each known term's ``weight`` in its product's unit vector; unknown terms drop out."""
-        factor = F.col("idf") if self.weighting == "tf-idf" else F.lit(1.0)
-        raw = counts.join(self.terms, "term").withColumn("raw", F.col("term_count") * factor)
-        # Summing in order of size gives equal documents equal weights, to the last bit.
-        whole = Window.unboundedPreceding, Window.unboundedFollowing
-        product = Window.partitionBy("product_id").orderBy("raw").rowsBetween(*whole)
-        length = F.sqrt(F.sum(F.expr("raw * raw")).over(product))
-        return raw.withColumn("weight", F.col("raw") / length).drop("raw")
+    def transform(self, counts: DataFrame, term: str = "term_key") -> DataFrame:
+        """Each product's unit vector ``(id, terms, dfs, weights)``, rarest term first.
+
+        Terms are given by the vocabulary column ``term``. Unknown ones drop out.
+        """
+        raw = "term_count * idf" if self.weighting == "tf-idf" else "double(term_count)"
+        entry = f"if(df IS NULL, NULL, struct(df, {term} AS term, {raw} AS raw))"
+        vectors = (
+            counts.selectExpr("product_id AS id", "inline_outer(counts)")
+            .join(self.terms, "term", "left")
+            .groupBy("id")
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        )
+        # Summing in this fixed order gives equal documents equal weights, to the last bit.
+        length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
+        return with_costly_column(vectors, "length", length).selectExpr(
+            "id",
+            "entries.term AS terms",
+            "entries.df AS dfs",
+            "transform(entries.raw, raw -> raw / length) AS weights",
+        )
 
     def save(self, model_dir: str) -> None:
         store = VersionedFolder(self.terms.sparkSession, files.join(model_dir, "vectorizer"))

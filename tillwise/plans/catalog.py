@@ -73,7 +73,8 @@ class TermStatistics:
             replaced.withColumn("sign", F.lit(-1))
         )
         signed = catalog.live_products(signed)
-        shifts = count_terms(signed, self.tokenizer, "sign").groupBy("term")
+        counts = count_terms(signed, self.tokenizer, "sign")
+        shifts = counts.select("sign", F.explode("counts.term").alias("term")).groupBy("term")
         shifts = shifts.agg(F.sum("sign").alias("df")).where("df != 0")
         shifts, growth = concurrently(
             self.store.spark,

@@ -6,7 +6,7 @@ from tillwise.operators import candidates, catalog
 from tillwise.operators.products import TOP_K, CommonTermLimit, ProductVectors
 from tillwise.operators.similarity import dense
 from tillwise.operators.similarity.jaccard import minhash_pairs
-from tillwise.operators.text.vectorizer import Vectorizer, term_occurrences
+from tillwise.operators.text.vectorizer import Vectorizer, count_terms, with_ngrams
 from tillwise.plans import preprocess, recommender
 from tillwise.queries.inputs import (
     AS_OF,
@@ -97,7 +97,8 @@ def new_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, model_dir = ProductVectors.fit(products, tokenizer), scratch_path(spark, "models")
     vectors.vectorizer.save(model_dir)
     newcomers = catalog.new_products(products, read_table(spark, data_dir, "product_changes"))
-    return vectors.candidates_for(newcomers, tokenizer, Vectorizer.load(spark, model_dir))
+    saved = Vectorizer.load(spark, model_dir)
+    return vectors.candidates_for(saved.transform(count_terms(newcomers, tokenizer)))
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +113,8 @@ def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of those pairs, found by MinHash without fitting a vocabulary."""
-    terms = term_occurrences(read_table(spark, data_dir, "products"), saved_wordpiece(spark, data_dir))
-    pairs = minhash_pairs(terms.withColumnRenamed("product_id", "id"), PAIR_THRESHOLD)
+    sets = with_ngrams(read_table(spark, data_dir, "products"), saved_wordpiece(spark, data_dir))
+    pairs = minhash_pairs(sets.selectExpr("product_id AS id", "ngrams AS terms"), PAIR_THRESHOLD)
     return pairs.selectExpr("id AS product_id", "other_id", "score")
 
 

@@ -95,13 +95,15 @@ def build_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word 1- to 3-gram in the products' documents."""
     products = read_table(spark, data_dir, "products")
-    return vectorizer.term_occurrences(products, saved_wordpiece(spark, data_dir))
+    documents = vectorizer.with_ngrams(products, saved_wordpiece(spark, data_dir))
+    return documents.select("product_id", F.explode("ngrams").alias("term"))
 
 
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product's document has each term."""
     products = read_table(spark, data_dir, "products")
-    return vectorizer.count_terms(products, saved_wordpiece(spark, data_dir))
+    counted = vectorizer.count_terms(products, saved_wordpiece(spark, data_dir))
+    return counted.select("product_id", F.inline("counts"))
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +114,6 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's TF-IDF vector of unit length."""
-    vectors = product_vectors(spark, data_dir)
-    return vectors.vectorizer.transform(vectors.counts).select("product_id", "term", "weight")
+    fitted = product_vectors(spark, data_dir)
+    vectors = fitted.vectorizer.transform(fitted.counts, term="term")
+    return vectors.selectExpr("id product_id", "inline(arrays_zip(terms, weights)) (term, weight)")
