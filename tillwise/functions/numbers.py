@@ -17,13 +17,11 @@ def score_grade(score: Column | str) -> Column:
     return F.rint((F.col(score) if isinstance(score, str) else score) * SCORE_SCALE)
 
 
-def vector_fingerprint(*columns: Column | str) -> Column:
-    """A 128-bit key that stands in for non-null numeric columns, however long their arrays."""
-    return F.struct(
-        F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low")
-    )
-
-
-def row_digest(*columns: Column | str) -> Column:
-    """A SHA-256 key that is equal exactly when all ``columns`` are, nulls included."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(*columns: Column | str) -> Column:
+    """A 128-bit key that stands in for columns of any length. Nulls are equal to each other.
+
+    Among a million million different rows, the odds of any two sharing a key are below 1e-14.
+    """
+    # The hash skips nulls, so their places are hashed too.
+    parts = [*columns, *map(F.isnull, columns)]
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))

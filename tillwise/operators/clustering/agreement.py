@@ -22,10 +22,10 @@ def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
         raise ValueError(f"at most {MAX_MODELS} models can be compared at once")
     names = sorted(models)
     pairs = list(combinations(range(len(names)), 2))
-    labels = ", ".join(f"{models[name].nearest_sql()}.cluster_no" for name in names)
+    labels = F.array(*(models[name].nearest()["cluster_no"] for name in names))
     views = ", ".join(f"struct(labels[{a}], labels[{b}])" for a, b in pairs)
     sizes = (
-        points.groupBy(F.expr(f"CAST(array({labels}) AS array<int>) AS labels"))
+        points.groupBy(labels.cast("array<int>").alias("labels"))
         .count()
         .selectExpr("count", f"posexplode(CAST(array({views}) AS array<struct<a: int, b: int>>))")
         .selectExpr("pos AS pair", "col.a", "col.b", "count")

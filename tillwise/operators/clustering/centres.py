@@ -1,33 +1,43 @@
-"""Models that label a point by its nearest centre. Labelling runs in the JVM, without a shuffle."""
+"""Models that label a point by its nearest centre, without a shuffle."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import collect_bounded
-from tillwise.operators.clustering.points import POINT_COLUMNS, per_axis
+from tillwise.functions import blocks
+from tillwise.operators.clustering.points import POINT_COLUMNS
+from tillwise.tasks import arrow_function
 
-# Centres become part of the query plan, so their number is checked.
+# Centres are sent to every task, so their number is checked.
 MAX_CENTRES = 20_000
+# Up to this many coordinates, a model is compiled into the query; larger ones run on Arrow.
+MAX_INLINE_COORDINATES = 96
+
+_CHOICE = "struct<squared: double, cluster_no: int>"
 
 
 @dataclass(frozen=True)
 class Centres:
-    """The ``positions`` of a model's centres and their cluster ``numbers``."""
+    """The ``positions`` of a model's centres and their ascending cluster ``numbers``."""
 
     positions: tuple[tuple[float, ...], ...]
     numbers: tuple[int, ...]
 
     @classmethod
-    def of(cls, positions: Sequence[Sequence[float]], numbers: Sequence[int] | None = None):
+    def of(cls, positions: Sequence[Sequence[float]], numbers: Sequence[int] | None = None) -> Self:
         """Centres numbered from 0 in the given order, unless ``numbers`` are given."""
         if not 1 <= len(positions) <= MAX_CENTRES:
             raise ValueError(f"a model needs between 1 and {MAX_CENTRES:,} centres")
-        numbers = range(len(positions)) if numbers is None else numbers
-        return cls(tuple(tuple(map(float, each)) for each in positions), tuple(map(int, numbers)))
+        numbers = range(len(positions)) if numbers is None else map(int, numbers)
+        numbers, positions = zip(*sorted(zip(numbers, (tuple(map(float, at)) for at in positions))))
+        return cls(positions, numbers)
 
     @property
     def dimensions(self) -> int:
@@ -38,16 +48,29 @@ class Centres:
 
         Of equally near centres, the lower number wins.
         """
-        return F.expr(self.nearest_sql())
-
-    def nearest_sql(self) -> str:
-        centres = ", ".join(
-            f"struct({number} AS no, {', '.join(f'{x!r}D AS x{i}' for i, x in enumerate(position))})"
-            for number, position in zip(self.numbers, self.positions)
-        )
-        squared = per_axis("(features[{0}] - c.x{0}) * (features[{0}] - c.x{0})", self.dimensions, "+")
-        scored = f"c -> struct({squared} AS squared, c.no AS cluster_no)"
-        return f"array_min(transform(array({centres}), {scored}))"
+        if len(self.numbers) * self.dimensions > MAX_INLINE_COORDINATES:
+            return arrow_function(self._choose, _CHOICE)("features")
+        options = []
+        for number, position in zip(self.numbers, self.positions):
+            # Ruling out nulls keeps the generated code small enough for the JIT compiler.
+            gaps = [f"(coalesce(features[{axis}], 0D) - {x!r}D)" for axis, x in enumerate(position)]
+            squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
+            options.append(f"struct({squared} AS squared, {number} AS cluster_no)")
+        return F.expr(f"least({', '.join(options)})" if len(options) > 1 else options[0])
+
+    def closest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For a block of points, the place of the nearest centre and the squared distance to it."""
+        positions = np.array(self.positions)
+        places, squared = np.empty(len(points), dtype=np.int64), np.empty(len(points))
+        for rows in blocks.row_slices(len(points), len(positions)):
+            table = blocks.squared_distances(positions, points[rows])
+            places[rows], squared[rows] = table.argmin(axis=0), table.min(axis=0)
+        return places, squared
+
+    def _choose(self, features: pa.Array) -> pa.Array:
+        places, squared = self.closest(blocks.to_matrix(features))
+        numbers = np.array(self.numbers, dtype=np.int32)[places]
+        return pa.StructArray.from_arrays([squared, numbers], ["squared", "cluster_no"])
 
     def predict(self, points: DataFrame) -> DataFrame:
         return points.withColumn("cluster_no", self.nearest()["cluster_no"])
@@ -56,7 +79,7 @@ class Centres:
         return {}, {"positions": self.positions, "numbers": self.numbers}
 
     @classmethod
-    def restore(cls, tables: Mapping[str, DataFrame], settings: Mapping) -> "Centres":
+    def restore(cls, tables: Mapping[str, DataFrame], settings: Mapping) -> Self:
         return cls.of(settings["positions"], settings["numbers"])
 
 
@@ -73,8 +96,7 @@ def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) ->
 
 def label_with_each(points: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
     """One row per point and ``model``, with the ``cluster_no`` and the ``squared`` distance to it."""
-    choices = ", ".join(model.nearest_sql() for model in models.values())
-    choices = F.expr(f"array({choices})").cast("array<struct<squared: double, cluster_no: int>>")
+    choices = F.array(*(model.nearest() for model in models.values())).cast(f"array<{_CHOICE}>")
     names = F.lit(list(models)).cast("array<string>")
     labelled = points.select("*", F.posexplode(choices).alias("_place", "_choice"))
     return labelled.select(*points.columns, F.get(names, "_place").alias("model"), "_choice.*")

@@ -92,7 +92,8 @@ class EpsGrid:
             *left.columns, *(f"{block[i]} + _step[{i}] AS {key}" for i, key in enumerate(keys))
         )
         own = right.selectExpr("*", *(f"{block[i]} AS {key}" for i, key in enumerate(keys)))
-        return around.alias("a").join(own.alias("b"), keys)
+        # Spark's size estimates ignore the explode, and would broadcast far more than they think.
+        return around.alias("a").join(own.hint("merge").alias("b"), keys)
 
     def _short_enough(self, gap: str) -> Column:
         if self.metric == "manhattan":

@@ -9,13 +9,15 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import blocks
-from tillwise.operators.clustering.centres import MAX_CENTRES, Centres, label_with_each
-from tillwise.operators.clustering.points import TooFewPoints, mean_features
+from tillwise.operators.clustering.centres import MAX_CENTRES, Centres
+from tillwise.operators.clustering.points import TooFewPoints
 from tillwise.operators.clustering.summary import grid_summary
+from tillwise.tasks import map_partitions
 
 MAX_ITERATIONS = 300
 # Iteration ends when the centres' squared moves total this share of the mean feature variance.
@@ -111,20 +113,31 @@ def warm_start(
 def assign(
     points: DataFrame, models: Mapping[str, Centres], iterations: int = 0
 ) -> dict[str, KMeansFit]:
-    """Measure all models in one pass. One row per centre is collected."""
+    """Measure all models in one pass. Only a few totals per centre leave each task."""
     if not models:
         return {}
-    dimensions = next(iter(models.values())).dimensions
-    totals = label_with_each(points.select("features"), models).groupBy("model", "cluster_no")
-    totals = totals.agg(F.count("*"), mean_features(dimensions), F.sum("squared"))
-    found = {(name, number): rest for name, number, *rest in totals.collect()}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = dict.fromkeys(models, 0)
+        for batch in batches:
+            block = blocks.to_matrix(batch["features"])
+            for name, centres in models.items():
+                places, squared = centres.closest(block)
+                values = np.column_stack([np.ones(len(block)), squared, block])
+                totals[name] += blocks.group_sums(places, values, len(centres.numbers))
+        for name, total in totals.items():
+            yield pa.record_batch({"model": [name], "totals": [np.ravel(total).astype(float)]})
+
+    partials = map_partitions(points.select("features"), measure, "model string, totals array<double>")
+    summed = partials.select("model", F.posexplode("totals")).groupBy("model", "pos").sum("col")
+    totals = {name: np.zeros((len(m.numbers), 2 + m.dimensions)) for name, m in models.items()}
+    for name, place, value in summed.collect():
+        totals[name].flat[place] = value
     fits = {}
     for name, centres in models.items():
-        rows = [
-            found.get((name, number), (0, position, 0.0))
-            for number, position in zip(centres.numbers, centres.positions)
-        ]
-        fits[name] = KMeansFit(centres, *map(np.array, zip(*rows)), iterations)
+        sizes, costs, sums = np.split(totals[name], [1, 2], axis=1)
+        means = np.divide(sums, sizes, out=np.array(centres.positions), where=sizes > 0)
+        fits[name] = KMeansFit(centres, sizes[:, 0].astype(np.int64), means, costs[:, 0], iterations)
     return fits
 
 

@@ -76,7 +76,9 @@ def estimate_silhouettes(
     variance = F.expr(per_axis("var_pop(features[{0}])", dimensions, " + ")).alias("spread")
     extents = labelled.groupBy("model", "cluster_no").agg(F.count("*").alias("n"), variance)
     extents = extents.groupBy("model").agg(
-        F.sum("n").alias("n"), F.expr("sqrt(sum(n * spread) / sum(n)) AS radius")
+        F.sum("n").alias("n"),
+        # A single cluster has no score, so one cell will do for it.
+        F.expr("if(count(*) > 1, sqrt(sum(n * spread) / sum(n)), double('inf')) AS radius"),
     )
     extents = collect_bounded(extents, MAX_MODELS, "models").to_pylist()
     sides = {row["model"]: 4.5 * sqrt(tolerance) * (row["radius"] or 1.0) for row in extents}
@@ -192,37 +194,41 @@ def _distance_sums(probes: pa.Table, cells: pa.Table) -> pa.Table:
     cells = cells.sort_by("cluster_no")
     labels, weights = cells["cluster_no"].to_numpy(), cells["weight"].to_numpy()
     starts, spreads = blocks.run_starts(labels), cells["spread"].to_numpy()
-    low, high = np.empty((2, probes.num_rows, len(starts)))
-    for rows, squared in _squared_distances(probes["features"], cells["features"]):
-        low[rows] = high[rows] = np.add.reduceat(np.sqrt(squared) * weights, starts, axis=1)
-        if spreads.any():
-            high[rows] = np.add.reduceat(np.sqrt(squared + spreads) * weights, starts, axis=1)
-    each = probes.take(np.repeat(np.arange(probes.num_rows), len(starts)))
+    ours, theirs = (blocks.to_matrix(side["features"]).astype(float) for side in (probes, cells))
+    low = _weighted_distances(ours, theirs, weights, np.zeros(len(theirs)), starts)
+    high = _weighted_distances(ours, theirs, weights, spreads, starts) if spreads.any() else low
+    each = probes.drop_columns("features").take(np.repeat(np.arange(len(ours)), len(starts)))
     return pa.table(
         {
             "model": each["cell"],
             **{name: each[name] for name in ("id", "cluster_no", "weight")},
-            "other": np.tile(labels[starts], probes.num_rows),
-            "members": np.tile(np.add.reduceat(weights, starts), probes.num_rows),
+            "other": np.tile(labels[starts], len(ours)),
+            "members": np.tile(np.add.reduceat(weights, starts), len(ours)),
             "low": low.ravel(),
             "high": high.ravel(),
         }
     )
 
 
-def _squared_distances(left: pa.ChunkedArray, right: pa.ChunkedArray):
-    """Yield slices of ``left`` with their squared distances to ``right``, by matrix products.
+def _weighted_distances(
+    ours: np.ndarray, theirs: np.ndarray, weights: np.ndarray, spreads: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """For each of ``ours``, the total of weight * sqrt(d² + spread) over each run of ``theirs``.
 
-    Those lose precision between very close points, which are therefore measured again directly.
+    One matrix product gives all that stands under the root. It loses precision between very close
+    points, which are therefore measured again directly.
     """
-    ours, theirs = (blocks.to_matrix(side).astype(np.float64) for side in (left, right))
-    ours, theirs = ours - np.median(theirs, axis=0), theirs - np.median(theirs, axis=0)
-    our_norms, their_norms = (ours**2).sum(axis=1), (theirs**2).sum(axis=1)
-    extended = np.column_stack([ours, our_norms, np.ones(len(ours))])
-    against = np.vstack([-2 * theirs.T, np.ones(len(theirs)), their_norms])
+    origin, scale = np.median(theirs, axis=0), weights.astype(float) ** 2
+    near, far = ours - origin, theirs - origin
+    norms = (far**2).sum(axis=1)
+    extended = np.column_stack([near, (near**2).sum(axis=1), np.ones(len(near))])
+    against = np.vstack([-2 * far.T, np.ones(len(far)), norms + spreads]) * scale
+    doubtful = 1e-8 * norms * scale
+    totals = np.empty((len(ours), len(starts)))
     for rows in blocks.row_slices(len(ours), len(theirs), blocks.CACHED_VALUES * len(against) // 4):
         squared = extended[rows] @ against
-        close = np.flatnonzero(squared <= 1e-8 * our_norms[rows, None])
-        near, far = np.divmod(close, len(theirs))
-        squared.ravel()[close] = ((ours[rows][near] - theirs[far]) ** 2).sum(axis=1)
-        yield rows, squared
+        left, right = np.divmod(np.flatnonzero(squared <= doubtful), len(theirs))
+        direct = ((ours[rows][left] - theirs[right]) ** 2).sum(axis=1)
+        squared[left, right] = (direct + spreads[right]) * scale[right]
+        totals[rows] = np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1)
+    return totals

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.execution import spread
 from tillwise.functions import blocks
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.kmeans import fit_kmeans
@@ -77,7 +78,7 @@ class SpectralModel:
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add the ``cluster_no`` of points that the model was not fitted on."""
-        embedded = points.select(F.struct(*points.columns).alias("point"), "features")
+        embedded = spread(points).select(F.struct(*points.columns).alias("point"), "features")
         embedded = with_costly_column(embedded, "features", self.embedding.column(fitted=False))
         return self.centres.predict(embedded).select("point.*", "cluster_no")
 
@@ -104,7 +105,7 @@ def fit_spectral(
     if len(summary) < k:
         raise TooFewPoints(f"{k} clusters need at least as many distinct points")
     embedding = Embedding.solve(summary, k, gamma)
-    embedded = points.select("id", embedding.column(fitted=True).alias("features"))
+    embedded = spread(points).select("id", embedding.column(fitted=True).alias("features"))
     embedded = materialize(embedded, "embedded")
 
     found = fit_kmeans(embedded, k, seed, tolerance=1e-6).centres

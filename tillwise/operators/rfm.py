@@ -10,6 +10,7 @@ from tillwise.operators.invoices import clean_lines
 from tillwise.operators.scaling import Scaling, rescale
 from tillwise.workspace import materialize
 
+SALE_COLUMNS = ("customer_id", "invoice_no", "invoice_ts", "order_amount")
 MEASURES = ("recency", "frequency", "monetary")
 LOGS = tuple(f"{name}_log" for name in MEASURES)
 SCALED = tuple(f"{name}_scaled" for name in LOGS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import concurrently
-from tillwise.functions.numbers import score_grade, vector_fingerprint
+from tillwise.functions.numbers import fingerprint, score_grade
 from tillwise.operators.frames import top_per_group
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
@@ -57,7 +57,7 @@ class Copies:
     def collapse(cls, vectors: DataFrame, identity: Sequence[str], keep: int) -> "Copies":
         missing = [role for role in ("asks", "offered") if role not in vectors.columns]
         vectors = vectors.select("*", *(F.lit(True).alias(role) for role in missing))
-        key = vector_fingerprint("asks", "offered", *identity)
+        key = fingerprint("asks", "offered", *identity)
         keyed = materialize(vectors.withColumn("copy_key", key), "vectors")
         kept = top_per_group(keyed, ["copy_key"], ["id"], keep)
         kept = kept.withColumn("asks", F.expr("asks AND rank = 1")).where("asks OR offered")

@@ -67,7 +67,8 @@ class TermStatistics:
         if version in self.store.versions():
             return
         stored = materialize(self.store.upserted("listings", "product_id", among=changes), "stored")
-        added = materialize(catalog.effective_changes(changes, stored), "effective")
+        draft = self.store.draft(version)
+        added = draft.write("listings", catalog.effective_changes(changes, stored))
         replaced = stored.join(added.select("product_id"), "product_id", "left_semi")
         signed = added.withColumn("sign", F.lit(1)).unionByName(
             replaced.withColumn("sign", F.lit(-1))
@@ -82,11 +83,8 @@ class TermStatistics:
             lambda: signed.agg(F.sum("sign")).first()[0] or 0,
         )
         terms = self.store.upserted("terms", "term", among=shifts).unionByName(shifts)
-        self.store.commit(
-            {"listings": added, "terms": terms.groupBy("term").agg(F.sum("df").alias("df"))},
-            {"products": self.store.settings()["products"] + growth},
-            version,
-        )
+        draft.write("terms", terms.groupBy("term").agg(F.sum("df").alias("df")))
+        draft.commit({"products": self.store.settings()["products"] + growth})
 
     def terms(self) -> DataFrame:
         """Every term that some product has, with its ``df`` and ``idf``."""

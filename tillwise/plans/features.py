@@ -38,7 +38,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 def read_invoice_lines(spark: SparkSession, path: str, encoding: str = "latin1") -> DataFrame:
     """Invoice lines from a Parquet table, or from a well-formed ``.csv`` export of any size."""
-    if not str(path).rstrip("/").endswith(".csv"):
+    if not files.is_csv(path):
         return spark.read.parquet(path)
     lines = read_csv(spark, path, encoding=encoding).withColumnsRenamed(TILL_HEADERS)
     require_columns(lines, invoices.REQUIRED_COLUMNS, path)

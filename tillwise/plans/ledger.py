@@ -1,12 +1,13 @@
 """Customer totals that are kept current by merging deliveries, without recomputing history."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import collect_bounded
-from tillwise.functions.numbers import row_digest
+from tillwise.execution import collect_bounded, concurrently
+from tillwise.functions.numbers import fingerprint
 from tillwise.operators import invoices, rfm
 from tillwise.sources.delimited import as_struct
 from tillwise.sources.invoice_files import INVOICE_SCHEMA, accepted_lines, scan_invoice_files
@@ -20,8 +21,8 @@ _POSSIBLE_MONTHS = 1_201
 class CustomerLedger:
     """Stored totals per customer, and what is needed to count each line only once.
 
-    Version 0 is the history and every later version one batch of files. Each holds the digests
-    of its new sales (``seen``), the changed customers' ``totals``, its ``quarantine`` and its
+    Version 0 is the history and every later version one batch of files. Each holds its new
+    ``sales`` with their digests, the changed customers' ``totals``, its ``quarantine`` and its
     ``files``. A batch is committed as a whole, so a stop never leaves it half merged.
     """
 
@@ -33,15 +34,15 @@ class CustomerLedger:
         """Store the totals of the invoice lines so far, unless that was done before."""
         if self.store.versions():
             return
-        sales = materialize(self._distinct_sales(history), "sales")
-        rejected = invoices.misdated_lines(history, self.as_of)
-        self.store.commit(
-            {
-                "seen": self._digests(sales),
-                "totals": rfm.customer_totals(sales),
-                "quarantine": rejected.withColumnRenamed("reason", "error"),
-            }
-        )
+        draft = self.store.draft()
+        rejected = invoices.misdated_lines(history, self.as_of).withColumnRenamed("reason", "error")
+
+        def count() -> None:
+            sales = draft.write("sales", _by_month(self._distinct_sales(history)))
+            draft.write("totals", rfm.customer_totals(sales))
+
+        concurrently(self.store.spark, count, partial(draft.write, "quarantine", rejected))
+        draft.commit()
 
     def merge(self, deliveries: DataFrame, version: int | None = None) -> None:
         """Add a batch of files. Files and lines that were merged before add nothing."""
@@ -51,16 +52,21 @@ class CustomerLedger:
         if len(versions) > 1:
             deliveries = deliveries.join(self.merged_files(), "file_id", "left_anti")
         records = materialize(scan_invoice_files(deliveries), "records")
-        sales = materialize(self._distinct_sales(accepted_lines(records)), "sales")
-        fresh = materialize(self._unseen(sales), "fresh")
-        stored = self.store.upserted("totals", "customer_id", among=fresh)
-        tables = {
-            "seen": self._digests(fresh),
-            "totals": rfm.combine_totals(stored.unionByName(rfm.customer_totals(fresh))),
-            "quarantine": invoices.faulty_records(records, self.as_of),
-            "files": deliveries.select("file_id", "file_name", "arrived_at"),
-        }
-        self.store.commit(tables, version=version)
+        draft = self.store.draft(version)
+
+        def count() -> None:
+            sales = materialize(self._distinct_sales(accepted_lines(records)), "sales")
+            fresh = draft.write("sales", _by_month(self._unseen(sales)))
+            stored = self.store.upserted("totals", "customer_id", among=fresh)
+            draft.write("totals", rfm.combine_totals(stored.union(rfm.customer_totals(fresh))))
+
+        concurrently(
+            self.store.spark,
+            count,
+            partial(draft.write, "quarantine", invoices.faulty_records(records, self.as_of)),
+            partial(draft.write, "files", deliveries.select("file_id", "file_name", "arrived_at")),
+        )
+        draft.commit()
 
     def totals(self) -> DataFrame:
         return self.store.upserted("totals", "customer_id")
@@ -82,21 +88,20 @@ class CustomerLedger:
     def _distinct_sales(self, lines: DataFrame) -> DataFrame:
         """One narrow row per distinct sale, keyed by a digest of the whole line."""
         fields = [F.col(field.name).cast(field.dataType) for field in as_struct(INVOICE_SCHEMA)]
-        lines = lines.select(*fields).distinct()
-        keyed = lines.withColumn("digest", row_digest(*lines.columns))
+        lines = lines.select(*fields)
+        keyed = lines.withColumn("digest", fingerprint(*lines.columns))
         month = F.coalesce(F.year("invoice_ts") * 100 + F.month("invoice_ts"), F.lit(0))
-        return invoices.priced_sales(keyed, self.as_of).select(
-            "digest", month.alias("month"), "customer_id", "invoice_no", "invoice_ts", "order_amount"
-        )
-
-    @staticmethod
-    def _digests(sales: DataFrame) -> DataFrame:
-        """Sorted by month, so that Parquet statistics let a batch skip the months it lacks."""
-        return sales.select("month", "digest").sortWithinPartitions("month")
+        sales = invoices.priced_sales(keyed, self.as_of).withColumn("month", month)
+        return sales.select("digest", "month", *rfm.SALE_COLUMNS).distinct()
 
     def _unseen(self, sales: DataFrame) -> DataFrame:
         """The batch filters the stored digests first, so that a small one never shuffles them."""
         months = collect_bounded(sales.select("month").distinct(), _POSSIBLE_MONTHS, "months")
-        seen = self.store.appended("seen").where(F.col("month").isin(months["month"].to_pylist()))
+        seen = self.store.appended("sales").where(F.col("month").isin(months["month"].to_pylist()))
         repeats = seen.join(sales.select("digest"), "digest", "left_semi")
         return sales.join(repeats, "digest", "left_anti")
+
+
+def _by_month(sales: DataFrame) -> DataFrame:
+    """Sorted so that Parquet's statistics let a batch skip the months that it has no lines for."""
+    return sales.sortWithinPartitions("month")

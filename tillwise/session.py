@@ -11,6 +11,9 @@ DEFAULT_SETTINGS = {
     # Split hot join keys even where that costs another shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are cheap to store and costly to process, so small inputs are still split.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Jobs here run many short queries of recurring shapes; let them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

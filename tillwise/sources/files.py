@@ -14,6 +14,10 @@ def stem(path: str) -> str:
     return str(path).rstrip("/").rpartition("/")[2].removesuffix(".csv").removesuffix(".parquet")
 
 
+def is_csv(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".csv")
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from tillwise.execution import concurrently
 from tillwise.sources import files
 
+_MANIFESTS = "manifests"
+
 
 class NothingSaved(LookupError):
     """The folder holds no complete version."""
@@ -32,40 +34,27 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._manifest_folder = files.join(path, "manifests")
         self._manifests: dict[int, dict] = {}
 
     def versions(self) -> list[int]:
-        names = files.list_names(self.spark, self._manifest_folder)
+        names = files.list_names(self.spark, files.join(self.path, _MANIFESTS))
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
+    def draft(self, version: int | None = None) -> "Draft":
+        """Begin a version, by default the next."""
+        return Draft(self, max(self.versions(), default=-1) + 1 if version is None else version)
+
     def commit(
         self,
         tables: Mapping[str, DataFrame] | None = None,
         settings: Mapping | None = None,
         version: int | None = None,
     ) -> None:
-        """Add a version, by default the next. Committing a number twice changes nothing."""
-        versions = self.versions()
-        if version in versions:
-            return
-        if version is None:
-            version = max(versions, default=-1) + 1
-        tables = tables or {}
-        folder = f"{version:012d}-{uuid.uuid4().hex}"
-
-        def write(name: str) -> None:
-            rows = tables[name].withColumn("_version", F.lit(version).cast("bigint"))
-            rows.write.parquet(files.join(self.path, name, folder))
-
-        concurrently(self.spark, *(partial(write, name) for name in tables))
-        manifest = {
-            "folder": folder,
-            "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
-            "settings": dict(settings or {}),
-        }
-        name = f"{version:012d}.json"
-        files.publish(self.spark, self._manifest_folder, name, json.dumps(manifest).encode())
+        """Add a version in one step. Committing a number twice changes nothing."""
+        if version not in self.versions():
+            draft = self.draft(version)
+            concurrently(self.spark, *(partial(draft.write, *each) for each in (tables or {}).items()))
+            draft.commit(settings)
 
     def settings(self, version: int | None = None) -> dict:
         """The settings of one version, by default the latest."""
@@ -106,7 +95,7 @@ class VersionedFolder:
 
     def _manifest(self, version: int) -> dict:
         if version not in self._manifests:
-            path = files.join(self._manifest_folder, f"{version:012d}.json")
+            path = files.join(self.path, _MANIFESTS, f"{version:012d}.json")
             try:
                 manifest = json.loads(files.read_bytes(self.spark, path))
                 self._manifests[version] = {
@@ -123,3 +112,24 @@ class VersionedFolder:
         schema = StructType.fromJson(manifests[-1]["schemas"][name]).add("_version", "long")
         paths = [files.join(self.path, name, manifest["folder"]) for manifest in manifests]
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class Draft:
+    """A version that is being written. Later tables may be computed from earlier ones."""
+
+    def __init__(self, folder: VersionedFolder, version: int):
+        self.spark, self.path, self.version = folder.spark, folder.path, version
+        self._folder = f"{version:012d}-{uuid.uuid4().hex}"
+        self._schemas: dict[str, dict] = {}
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Write one table and return a scan of it."""
+        path = files.join(self.path, name, self._folder)
+        table.withColumn("_version", F.lit(self.version).cast("bigint")).write.parquet(path)
+        self._schemas[name] = table.schema.jsonValue()
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def commit(self, settings: Mapping | None = None) -> None:
+        manifest = {"folder": self._folder, "schemas": self._schemas, "settings": settings or {}}
+        folder, name = files.join(self.path, _MANIFESTS), f"{self.version:012d}.json"
+        files.publish(self.spark, folder, name, json.dumps(manifest).encode())

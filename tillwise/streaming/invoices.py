@@ -1,7 +1,7 @@
 """Streams of invoice files and lines: clean lines, customer totals and segments.
 
 A copy of a line may arrive any time later and no line is too late, so these jobs set no watermark.
-Their state holds a 32-byte digest per distinct sale rather than the line itself.
+Their state holds a 16-byte digest per distinct sale rather than the line itself.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.numbers import row_digest
+from tillwise.functions.numbers import fingerprint
 from tillwise.operators import invoices, rfm
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.scaling import Scaling
@@ -35,10 +35,10 @@ class InvoiceIngest:
         judged = judged.withColumn("error", F.coalesce("error", invoices.date_fault(None)))
         faulty = F.isnotnull("error")
         # A faulty record is keyed by its place as well, so that each reaches the quarantine.
-        place = F.when(faulty, F.struct("file_id", "record_no")).alias("place")
+        place = F.when(faulty, F.struct("file_id", "record_no"))
         fresh = (
             judged.where(faulty | invoices.is_sale())
-            .withColumn("digest", row_digest(*fields, place))
+            .withColumn("digest", fingerprint(*fields, place))
             .dropDuplicates(["digest"])
             .select(*records.columns)
         )
@@ -66,9 +66,8 @@ class RunningTotals:
         self.as_of = as_of
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        keyed = lines.withColumn("digest", row_digest(*lines.columns))
-        sales = invoices.priced_sales(keyed, self.as_of)
-        sales = sales.select("digest", "customer_id", "invoice_no", "invoice_ts", "order_amount")
+        keyed = lines.withColumn("digest", fingerprint(*lines.columns))
+        sales = invoices.priced_sales(keyed, self.as_of).select("digest", *rfm.SALE_COLUMNS)
         totals = rfm.customer_totals(sales.dropDuplicates(["digest"]))
         return start_stream(totals, self.store.path, self._upsert, output_mode="update", every=every)
 

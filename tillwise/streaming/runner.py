@@ -10,12 +10,14 @@ from tillwise.operators.ordering import ordered_slices
 from tillwise.sources import files
 from tillwise.workspace import materialize, scratch_path, scratch_scope
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROWS_PER_FILE = 100_000
 # Duplicates are remembered for good, so state is kept off the heap and checkpointed as changes.
 STATE_SETTINGS = {
-    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -60,7 +62,7 @@ def stream_folder(like: DataFrame, folder: str, files_per_batch: int) -> DataFra
 def replay(table: DataFrame, batches: int) -> DataFrame:
     """A stored table as a stream of ``batches`` similar batches, for backfills."""
     folder = scratch_path(table.sparkSession, "replay")
-    files_per_batch = max(1, ceil(len(table.inputFiles()) / batches))
+    files_per_batch = ceil(max(1, len(table.inputFiles()), table.count() / ROWS_PER_FILE) / batches)
     table.repartition(batches * files_per_batch).write.parquet(folder)
     return stream_folder(table, folder, files_per_batch)
 
