@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import blocks
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.points import (
+    TooFewPoints,
     dimensions_of,
     distinct_points,
     mean_features,
@@ -76,8 +77,11 @@ def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
 
 def fit_ward(points: DataFrame, k: int = 2) -> tuple[Centres, DataFrame]:
     """The clusters' means, by which new points are labelled, and the labels of the given ones."""
+    dimensions = dimensions_of(points)
+    if not dimensions:
+        raise TooFewPoints("there are no points to cluster")
     labels = ward_labels(points, k)
-    means = points.join(labels, "id").groupBy("cluster_no").agg(mean_features(dimensions_of(points)))
+    means = points.join(labels, "id").groupBy("cluster_no").agg(mean_features(dimensions))
     return Centres.of([mean for _, mean in means.orderBy("cluster_no").take(k)]), labels
 
 

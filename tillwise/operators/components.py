@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     steps = []
     while edges.count() > max_task_edges:
         steps.append(materialize(_choose_parents(edges, seed=len(steps)), "parents"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
+        edges = materialize(_between_parents(edges, steps[-1]), "edges")
 
     def finish(block: pa.Table) -> Iterator[pa.Table]:
         nodes, roots = block_components(block["src"].to_numpy(), block["dst"].to_numpy())
@@ -71,7 +71,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return (
         edges.join(parents.toDF("src", "src_parent"), "src")
         .join(parents.toDF("dst", "dst_parent"), "dst")

@@ -105,14 +105,16 @@ def match_in_cells(
         slots.selectExpr(
             "id",
             f"int(pmod(hash(cell) + tile, {buckets})) AS task",
+            # The copies that tiling adds are scored tile by tile, so they never swell a bucket.
+            "if(tile > 0, xxhash64(cell, tile), 0) AS part",
             "struct(xxhash64(cell, tile) AS cell, is_probe, reach) AS slot",
         )
         .repartition(task_count(vectors), "id")
-        .groupBy("id", "task")
+        .groupBy("id", "task", "part")
         .agg(F.collect_list("slot").alias("slots"))
         .join(vectors.select("id", "terms", "weights", "bar"), "id")
     )
-    return map_groups(parcels, buckets, [], kernel, lists.MATCH_SCHEMA)
+    return map_groups(parcels, buckets, ["part"], kernel, lists.MATCH_SCHEMA)
 
 
 def _slots(vectors: DataFrame) -> DataFrame:

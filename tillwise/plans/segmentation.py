@@ -111,7 +111,7 @@ def train_requested(
         lambda: silhouette_scores(labelled),
         lambda: registry.save_all((user, model) for user, _, model in served),
     )
-    return [Training(user, model, scores[str(choice)]) for user, choice, model in served]
+    return [Training(user, model, scores.get(str(choice))) for user, choice, model in served]
 
 
 def fit_all(

@@ -55,6 +55,7 @@ def read_csv(
         header=True,
         sep=separator,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         encoding=charset(encoding),
         multiLine=multiline,
         enforceSchema=False,

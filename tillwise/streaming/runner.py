@@ -1,9 +1,10 @@
 """Running a stream into a handler, and replaying a stored table as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.ordering import ordered_slices
@@ -43,11 +44,19 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _unless_set(spark, STATE_SETTINGS | one_store_per_core):
+        return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A stream copies them when it starts."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
-        return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
