@@ -146,7 +146,8 @@ def test_exact_silhouettes_add_up_across_tiles(spark, cloud):
     assert_same_rows(result.select("id", "silhouette"), enumerate(plain.silhouettes(cloud, labels)))
 
 
-def test_estimates_keep_their_tolerance_and_know_when_there_is_no_score(spark, cloud):
+@pytest.mark.parametrize("max_cells", [0, 10_000], ids=["tiled", "copied"])
+def test_estimates_keep_their_tolerance_and_know_when_there_is_no_score(spark, cloud, max_cells):
     stretched = np.vstack([cloud, [[900, 0, 0]]])
     labellings = {
         "with a far outlier": (stretched, plain.nearest(stretched, np.eye(3))),
@@ -154,7 +155,8 @@ def test_estimates_keep_their_tolerance_and_know_when_there_is_no_score(spark, c
         "all alone": (np.eye(3), np.arange(3)),
     }
     frames = [_labelled(spark, *each).withColumn("model", F.lit(n)) for n, each in labellings.items()]
-    scores = silhouette.silhouette_scores(frames[0].union(frames[1]).union(frames[2]), 0.002)
+    stacked = frames[0].union(frames[1]).union(frames[2])
+    scores = silhouette.silhouette_scores(stacked, 0.002, max_copied_cells=max_cells)
     expected = {name: plain.silhouette(*each) for name, each in labellings.items()}
     assert scores == pytest.approx(expected, abs=0.002)
 

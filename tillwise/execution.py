@@ -55,6 +55,12 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
+def bounded_rows(frame: DataFrame, max_rows: int, what: str) -> list[tuple]:
+    """Like :func:`collect_bounded`, as tuples."""
+    table = collect_bounded(frame, max_rows, what)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few rows whose size Spark knows and that needs no Python workers."""
     schema = StructType.fromDDL(ddl)

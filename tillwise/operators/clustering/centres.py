@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.execution import collect_bounded
+from tillwise.execution import bounded_rows
 from tillwise.functions import blocks
 from tillwise.operators.clustering.points import POINT_COLUMNS
 from tillwise.tasks import arrow_function
@@ -85,8 +85,8 @@ class Centres:
 
 def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> dict[str, Centres]:
     """The models in a table of ``(user_name, cluster_no, *columns)``, in order of user name."""
-    rows = collect_bounded(table.select("user_name", "cluster_no", *columns), MAX_CENTRES, "centres")
-    ordered = sorted(set(zip(*rows.to_pydict().values())))
+    rows = bounded_rows(table.select("user_name", "cluster_no", *columns), MAX_CENTRES, "centres")
+    ordered = sorted(set(rows))
     models = {user: list(own) for user, own in groupby(ordered, key=lambda row: row[0])}
     return {
         user: Centres.of([row[2:] for row in own], [row[1] for row in own])

@@ -1,5 +1,7 @@
 """Each point's distance to its k-th nearest point: the least radius that makes it a core point."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,9 @@ def k_distances(points: DataFrame, k: int = 5, region_rows: int = REGION_ROWS) -
         kept = rows.select(["id", "features", "weight", "cell"])
         return kept.append_column("nearest", _nearest_distances(rows, rows, k))
 
-    def abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return pa.table({"id": visitors["id"], "nearest": _nearest_distances(visitors, residents, k)})
+    def abroad(visitors: pa.Table, residents: pa.Table) -> Iterator[pa.Table]:
+        nearest = _nearest_distances(visitors, residents, k)
+        yield pa.table({"id": visitors["id"], "nearest": nearest})
 
     schema = "id bigint, features array<double>, weight bigint, cell bigint, nearest array<double>"
     homes = materialize(regions.map_inside(places, at_home, schema), "homes")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
-from tillwise.operators.tiles import both_sides, map_tiles, with_tiles
+from tillwise.operators.tiles import TileKernel, both_sides, map_tiles, with_tiles
 from tillwise.tasks import arrow_function, map_groups
 from tillwise.workspace import materialize
 
@@ -106,11 +106,7 @@ class Regions:
         return map_groups(dealt, tasks, ["cell"], run, schema)
 
     def map_across(
-        self,
-        visitors: DataFrame,
-        residents: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
+        self, visitors: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str
     ) -> DataFrame:
         """Run ``kernel(visitors, residents)`` in the other regions within each visitor's ``radius``.
 

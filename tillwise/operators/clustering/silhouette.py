@@ -6,43 +6,54 @@ has a score only if n points have 2 to n - 1 labels, and noise is an ordinary la
 
 Distances are summed per cluster inside bounded tiles, so pairs never leave a task. The exact
 functions measure to every distinct point, which is quadratic by definition. The estimate measures
-to the cells of a grid instead and is linear. It knows its own error: the mean distance to a cell
-is at least the distance d to its mean, and at most sqrt(d² + the cell's variance).
+every point against the cells of a grid instead. That is linear, and bounds its own error.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.execution import collect_bounded, local_frame, task_count
-from tillwise.functions import blocks
+from tillwise.execution import bounded_rows, collect_if_small, local_frame, task_count
 from tillwise.operators.clustering.points import (
     dimensions_of,
     distinct_points,
     mean_features,
     per_axis,
 )
+from tillwise.operators.clustering.silhouette_block import ClusterCells
 from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
+from tillwise.tasks import map_partitions
 from tillwise.workspace import materialize
 
 TILE_ROWS = 32_768
+# A grid of up to this many cells is copied to every task; a larger one is tiled.
+MAX_COPIED_CELLS = 200_000
 MAX_MODELS = 20_000
 _MAX_TASKS = 1 << 16
-_SUM_SCHEMA = (
-    "model string, id bigint, cluster_no int, weight bigint, "
-    "other int, members bigint, low double, high double"
-)
+# For three features, cells of this many cluster radii times sqrt(tolerance) usually suffice.
+_FIRST_CELL_SIDE = 4.5
+
+
+class _Score(NamedTuple):
+    """A model's score, how far that may be off, and how far any cluster's mean may be."""
+
+    value: float | None = None
+    error: float = 0.0
+    cluster_error: float = 0.0
 
 
 def point_silhouettes(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For ``(id, features, cluster_no)``, each point's exact a, b, next cluster and silhouette."""
-    places, distances = _exact_distances(labelled, tile_rows)
-    by_place = places.join(distances.drop("cluster_no"), "id").select(
+    places = _places(labelled)
+    distances = _mean_distances(places, places, tile_rows)
+    by_place = distances.join(places.select("id", "features"), "id").select(
         "features",
         "cluster_no",
         F.col("own_low").alias("own_distance"),
@@ -55,16 +66,17 @@ def point_silhouettes(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFr
 
 
 def exact_silhouette(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Per cluster: its ``members``, its ``cluster_silhouette`` and the ``silhouette_score`` of all."""
-    clusters = _cluster_bounds(_exact_distances(labelled, tile_rows)[1])
-    return _scored(clusters, _model_bounds(clusters)).drop("model")
+    """Per cluster: its ``members``, its ``cluster_silhouette`` and the overall score."""
+    places = _places(labelled)
+    clusters = materialize(_tiled_totals(places, places, tile_rows), "silhouettes")
+    return _scored(clusters, _model_scores(clusters)).drop("model")
 
 
 def estimate_silhouettes(
     labelled: DataFrame,
     tolerance: float = 0.001,
-    cluster_tolerance: float = 2.0,
-    tile_rows: int = TILE_ROWS,
+    cluster_tolerance: float = 1.0,
+    max_copied_cells: int = MAX_COPIED_CELLS,
 ) -> DataFrame:
     """Like :func:`exact_silhouette` for each ``model`` of the rows, within a guaranteed error.
 
@@ -73,68 +85,116 @@ def estimate_silhouettes(
     """
     labelled = materialize(labelled.select("model", "id", "features", "cluster_no"), "labelled")
     dimensions = max(1, dimensions_of(labelled))
-    variance = F.expr(per_axis("var_pop(features[{0}])", dimensions, " + ")).alias("spread")
-    extents = labelled.groupBy("model", "cluster_no").agg(F.count("*").alias("n"), variance)
-    extents = extents.groupBy("model").agg(
-        F.sum("n").alias("n"),
-        # A single cluster has no score, so one cell will do for it.
-        F.expr("if(count(*) > 1, sqrt(sum(n * spread) / sum(n)), double('inf')) AS radius"),
-    )
-    extents = collect_bounded(extents, MAX_MODELS, "models").to_pylist()
-    sides = {row["model"]: 4.5 * sqrt(tolerance) * (row["radius"] or 1.0) for row in extents}
-    sizes = {row["model"]: row["n"] for row in extents}
-
+    sides = {
+        model: _FIRST_CELL_SIDE * sqrt(tolerance) * (radius or 1.0)
+        for model, radius in _cluster_radii(labelled, dimensions)
+    }
     finished = []
     while sides or not finished:
         grids = local_frame(labelled.sparkSession, sides.items(), "model string, side double")
-        rows = labelled.join(grids, "model")
-        cell = (F.expr(f"rint(features[{axis}] / side) AS c{axis}") for axis in range(dimensions))
-        cells = rows.groupBy("model", "cluster_no", *cell).agg(
-            F.min("id").alias("id"),
-            mean_features(dimensions).alias("features"),
-            F.count("*").alias("weight"),
-            variance,
-        )
-        count = sum(sizes[model] for model in sides)
-        probes = rows.withColumn("weight", F.lit(1).cast("bigint"))
-        tasks = ceil(count / tile_rows / 16)
-        clusters = _cluster_bounds(_mean_distances(probes, cells, count, tasks, tile_rows))
-        bounds = _model_bounds(clusters)
-        excess = {
-            model: max(error / tolerance, cluster_error / cluster_tolerance)
-            for model, (_, error, cluster_error) in bounds.items()
-        }
-        sides = {model: 0.8 * sides[model] / sqrt(over) for model, over in excess.items() if over > 1}
-        finished.append(_scored(clusters, {m: b for m, b in bounds.items() if m not in sides}))
+        cells = _grid_cells(labelled.join(grids, "model"), dimensions)
+        points = labelled.where(F.col("model").isin(*sides))
+        if (few := collect_if_small(cells, max_copied_cells)) is not None:
+            totals = _totals_from_copied_cells(points, few)
+        else:
+            totals = _tiled_totals(points.selectExpr("*", "1L AS weight"), cells, TILE_ROWS)
+        clusters = materialize(totals, "silhouettes")
+        precise = {}
+        for model, score in _model_scores(clusters).items():
+            excess = max(score.error / tolerance, score.cluster_error / cluster_tolerance)
+            if excess > 1:
+                sides[model] *= 0.8 / sqrt(excess)
+            else:
+                precise[model] = score
+                del sides[model]
+        finished.append(_scored(clusters, precise))
     return reduce(DataFrame.unionByName, finished)
 
 
-def silhouette_scores(labelled: DataFrame, tolerance: float = 0.001) -> dict[str, float | None]:
-    """Each model's estimated score."""
-    scores = estimate_silhouettes(labelled, tolerance).select("model", "silhouette_score").distinct()
-    return dict(zip(*collect_bounded(scores, MAX_MODELS, "models").to_pydict().values()))
+def silhouette_scores(labelled: DataFrame, tolerance: float = 0.001, **options) -> dict:
+    """Each model's estimated score, or None where it has none."""
+    clusters = estimate_silhouettes(labelled, tolerance, **options)
+    scores = clusters.select("model", "silhouette_score").distinct()
+    return dict(bounded_rows(scores, MAX_MODELS, "models"))
 
 
-def _exact_distances(labelled: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+def _places(labelled: DataFrame) -> DataFrame:
+    """The distinct labelled points, as the cells of a single model."""
     places = materialize(distinct_points(labelled, "cluster_no"), "places")
-    rows, count = places.selectExpr("*", "'' AS model", "0D AS spread"), places.count()
-    return places, _mean_distances(rows, rows, count, ceil(count / tile_rows) ** 2, tile_rows)
+    return places.selectExpr("*", "'' AS model", "0D AS spread")
 
 
-def _mean_distances(
-    probes: DataFrame, cells: DataFrame, count: int, tasks: int, tile_rows: int
-) -> DataFrame:
-    """Per probe, bounds on its mean distance to its own cluster and to the nearest other one."""
+def _spread(dimensions: int) -> Column:
+    return F.expr(per_axis("var_pop(features[{0}])", dimensions, " + ")).alias("spread")
+
+
+def _cluster_radii(labelled: DataFrame, dimensions: int) -> list[tuple[str, float]]:
+    """Each model's typical cluster radius. A single cluster has no score and needs no grid."""
+    clusters = labelled.groupBy("model", "cluster_no").agg(F.expr("count(*) n"), _spread(dimensions))
+    radius = F.expr("if(count(*) > 1, sqrt(sum(n * spread) / sum(n)), double('inf'))")
+    return bounded_rows(clusters.groupBy("model").agg(radius), MAX_MODELS, "models")
+
+
+def _grid_cells(points: DataFrame, dimensions: int) -> DataFrame:
+    steps = (F.expr(f"rint(features[{axis}] / side) AS step{axis}") for axis in range(dimensions))
+    cells = points.groupBy("model", "cluster_no", *steps).agg(
+        F.min("id").alias("id"),
+        mean_features(dimensions).alias("features"),
+        F.count("*").alias("weight"),
+        _spread(dimensions),
+    )
+    return cells.select("model", "cluster_no", "id", "features", "weight", "spread")
+
+
+def _totals_from_copied_cells(points: DataFrame, cells: pa.Table) -> DataFrame:
+    """Per cluster, bounds on its members' total silhouette."""
+    grids = {model: ClusterCells(own) for model, own in _by_model(cells)}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for model, own in _by_model(pa.table(batch)):
+                for totals in grids[model].silhouette_totals(own):
+                    names = pa.repeat(model, totals.num_rows)
+                    yield from totals.append_column("model", names).to_batches()
+
+    schema = "cluster_no int, members bigint, low double, high double, model string"
+    # Models differ in cost, so their points are mixed evenly.
+    mixed = points.select("model", "cluster_no", "features").repartition(task_count(points))
+    partial = map_partitions(mixed, measure, schema)
+    return partial.groupBy("model", "cluster_no").agg(*_sums("members", "low", "high"))
+
+
+def _tiled_totals(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
+    """The same for weighted points and any number of cells."""
+    return (
+        _mean_distances(points, cells, tile_rows)
+        .groupBy("model", "cluster_no")
+        .agg(
+            F.sum("weight").alias("members"),
+            F.sum(F.col("weight") * _silhouette("own_high", "other_low")).alias("low"),
+            F.sum(F.col("weight") * _silhouette("own_low", "other_high")).alias("high"),
+        )
+    )
+
+
+def _mean_distances(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
+    """Per point, bounds on its mean distance to its own cluster and to the nearest other one."""
     columns = (F.col("model").alias("cell"), "id", "features", "cluster_no", "weight")
-    rows = both_sides(probes.select(*columns), cells.select(*columns, "spread"))
-    tasks = max(task_count(probes), min(tasks, _MAX_TASKS))
+    rows, count = both_sides(points.select(*columns), cells.select(*columns, "spread")), points.count()
+    tasks = max(task_count(points), min(ceil(count / tile_rows) ** 2, _MAX_TASKS))
     tiled = with_tiles(rows, probe_rows_for(count, tasks, tile_rows), tile_rows)
+    schema = (
+        "model string, id bigint, cluster_no int, weight bigint, "
+        "other int, members bigint, low double, high double"
+    )
     keys = ("model", "id", "cluster_no", "weight")
+    # Means are compared at twelve decimals, so that float noise cannot break a tie.
+    closeness = "struct(rint(1e12 * low / members), other)"
     return (
-        map_tiles(tiled, _distance_sums, _SUM_SCHEMA, tasks)
+        map_tiles(tiled, _distance_sums, schema, tasks)
         .repartition("model", "id")
         .groupBy(*keys, "other")
-        .agg(*(F.sum(name).alias(name) for name in ("members", "low", "high")))
+        .agg(*_sums("members", "low", "high"))
         .selectExpr("*", "other = cluster_no AS own")
         .groupBy(*keys)
         .agg(
@@ -143,11 +203,28 @@ def _mean_distances(
             F.expr("max(if(own, high / greatest(members - 1, 1), NULL)) AS own_high"),
             F.expr("min(if(own, NULL, low / members)) AS other_low"),
             F.expr("min(if(own, NULL, high / members)) AS other_high"),
-            F.expr("min(if(own, NULL, struct(rint(1e12 * low / members), other))).other next_cluster"),
+            F.expr(f"min(if(own, NULL, {closeness})).other AS next_cluster"),
         )
     )
 
 
+def _distance_sums(points: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
+    """One row per point and cluster of the tile."""
+    cells = ClusterCells(targets)
+    for chunk, low, high in cells.distance_totals(points):
+        point, cluster = np.divmod(np.arange(low.size), len(cells.clusters))
+        yield pa.table(
+            {
+                "model": chunk["cell"].take(point),
+                **{name: chunk[name].take(point) for name in ("id", "cluster_no", "weight")},
+                "other": cells.clusters[cluster],
+                "members": cells.members[cluster],
+                "low": low.ravel(),
+                "high": high.ravel(),
+            }
+        )
+
+
 def _silhouette(own: str, other: str) -> Column:
     return F.expr(
         f"CASE WHEN {other} IS NULL THEN NULL WHEN alone OR {own} = {other} THEN 0D"
@@ -155,32 +232,21 @@ def _silhouette(own: str, other: str) -> Column:
     )
 
 
-def _cluster_bounds(distances: DataFrame) -> DataFrame:
-    """Per cluster, bounds on the total silhouette of its members."""
-    totals = distances.groupBy("model", "cluster_no").agg(
-        F.sum("weight").alias("members"),
-        F.sum(F.col("weight") * _silhouette("own_high", "other_low")).alias("low"),
-        F.sum(F.col("weight") * _silhouette("own_low", "other_high")).alias("high"),
-    )
-    return materialize(totals, "silhouettes")
-
-
-def _model_bounds(clusters: DataFrame) -> dict[str, tuple[float | None, float, float]]:
-    """Per model: its score, how far that may be off, and how far any cluster's mean may be."""
+def _model_scores(clusters: DataFrame) -> dict[str, _Score]:
     totals = clusters.groupBy("model").agg(
         F.expr("count(*) BETWEEN 2 AND sum(members) - 1 AS defined"),
-        F.expr("sum(low + high) / sum(members) / 2 AS score"),
+        F.expr("sum(low + high) / sum(members) / 2 AS value"),
         F.expr("sum(high - low) / sum(members) / 2 AS error"),
         F.expr("max((high - low) / members / 2) AS cluster_error"),
     )
-    rows = zip(*collect_bounded(totals, MAX_MODELS, "models").to_pydict().values())
-    return {model: tuple(bounds) if defined else (None, 0, 0) for model, defined, *bounds in rows}
+    rows = bounded_rows(totals, MAX_MODELS, "models")
+    return {model: _Score(*score) if defined else _Score() for model, defined, *score in rows}
 
 
-def _scored(clusters: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
-    scores = [(model, score) for model, (score, _, _) in bounds.items()]
-    scores = local_frame(clusters.sparkSession, scores, "model string, silhouette_score double")
-    return clusters.join(scores, "model").selectExpr(
+def _scored(clusters: DataFrame, scores: Mapping[str, _Score]) -> DataFrame:
+    rows = [(model, score.value) for model, score in scores.items()]
+    overall = local_frame(clusters.sparkSession, rows, "model string, silhouette_score double")
+    return clusters.join(overall, "model").selectExpr(
         "model",
         "cluster_no",
         "members",
@@ -189,46 +255,10 @@ def _scored(clusters: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
     )
 
 
-def _distance_sums(probes: pa.Table, cells: pa.Table) -> pa.Table:
-    """For each probe and each cluster in the tile, bounds on the total distance to its points."""
-    cells = cells.sort_by("cluster_no")
-    labels, weights = cells["cluster_no"].to_numpy(), cells["weight"].to_numpy()
-    starts, spreads = blocks.run_starts(labels), cells["spread"].to_numpy()
-    ours, theirs = (blocks.to_matrix(side["features"]).astype(float) for side in (probes, cells))
-    low = _weighted_distances(ours, theirs, weights, np.zeros(len(theirs)), starts)
-    high = _weighted_distances(ours, theirs, weights, spreads, starts) if spreads.any() else low
-    each = probes.drop_columns("features").take(np.repeat(np.arange(len(ours)), len(starts)))
-    return pa.table(
-        {
-            "model": each["cell"],
-            **{name: each[name] for name in ("id", "cluster_no", "weight")},
-            "other": np.tile(labels[starts], len(ours)),
-            "members": np.tile(np.add.reduceat(weights, starts), len(ours)),
-            "low": low.ravel(),
-            "high": high.ravel(),
-        }
-    )
-
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-def _weighted_distances(
-    ours: np.ndarray, theirs: np.ndarray, weights: np.ndarray, spreads: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """For each of ``ours``, the total of weight * sqrt(d² + spread) over each run of ``theirs``.
 
-    One matrix product gives all that stands under the root. It loses precision between very close
-    points, which are therefore measured again directly.
-    """
-    origin, scale = np.median(theirs, axis=0), weights.astype(float) ** 2
-    near, far = ours - origin, theirs - origin
-    norms = (far**2).sum(axis=1)
-    extended = np.column_stack([near, (near**2).sum(axis=1), np.ones(len(near))])
-    against = np.vstack([-2 * far.T, np.ones(len(far)), norms + spreads]) * scale
-    doubtful = 1e-8 * norms * scale
-    totals = np.empty((len(ours), len(starts)))
-    for rows in blocks.row_slices(len(ours), len(theirs), blocks.CACHED_VALUES * len(against) // 4):
-        squared = extended[rows] @ against
-        left, right = np.divmod(np.flatnonzero(squared <= doubtful), len(theirs))
-        direct = ((ours[rows][left] - theirs[right]) ** 2).sum(axis=1)
-        squared[left, right] = (direct + spreads[right]) * scale[right]
-        totals[rows] = np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1)
-    return totals
+def _by_model(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    for model in rows["model"].unique().to_pylist():
+        yield model, rows.filter(pc.equal(rows["model"], model))

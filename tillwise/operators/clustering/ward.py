@@ -8,6 +8,7 @@ little, the contested clusters also look into the other regions, which always fi
 A cluster is named after its lowest id.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -140,10 +141,10 @@ def _merge_inside(clusters: DataFrame, regions: Regions, smallest: int) -> DataF
 def _merge_across(clusters: DataFrame, regions: Regions, smallest: int) -> DataFrame:
     """Merge all mutual pairs once. Every row of the result is a live cluster."""
 
-    def kernel(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def kernel(visitors: pa.Table, residents: pa.Table) -> Iterator[pa.Table]:
         ours, theirs = ClusterBlock.from_rows(visitors), ClusterBlock.from_rows(residents)
         partners, costs = ours.cheapest_among(theirs)
-        return pa.table({"id": ours.ids, "cost": costs, "partner": theirs.ids[partners]})
+        yield pa.table({"id": ours.ids, "cost": costs, "partner": theirs.ids[partners]})
 
     columns = ("id", "weight", "features", "height", "cell")
     visitors = clusters.where("NOT certain").selectExpr(

@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
@@ -134,9 +134,9 @@ class _CellIndex:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 targets = pa.table(batch).sort_by("id")
-                found = _best_in_tile(size, trial, targets)
-                rows = np.searchsorted(targets["id"], found["other_id"])
-                yield from found.append_column("cell", targets["cell"].take(rows)).to_batches()
+                for found in _best_in_tile(size, trial, targets):
+                    rows = np.searchsorted(targets["id"], found["other_id"])
+                    yield from found.append_column("cell", targets["cell"].take(rows)).to_batches()
 
         offered = self.homes.where("offered").select("id", "features", "cell")
         found = map_partitions(offered, scan, f"{lists.MATCH_SCHEMA}, cell bigint")
@@ -149,7 +149,7 @@ class _CellIndex:
         return ceil(np.quantile((cosines >= holding[:, None]).sum(axis=1), recall))
 
 
-def _visits(askers: DataFrame, cells) -> DataFrame:
+def _visits(askers: DataFrame, cells: Column) -> DataFrame:
     routed = materialize(askers.select("id", "features", cells.alias("cells")), "visits")
     return routed.select("id", "features", F.explode("cells").alias("cell"))
 
@@ -186,18 +186,15 @@ def _fit_directions(sample: np.ndarray, cells: int, iterations: int = 8) -> np.n
     return directions
 
 
-def _best_in_tile(size: int, probes: pa.Table, targets: pa.Table) -> pa.Table:
+def _best_in_tile(size: int, probes: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
     targets = targets.sort_by("id")
     ours, theirs = _unit(probes["features"]), _unit(targets["features"])
     cut = max(0, len(theirs) - size)
-    found = []
-    for rows in blocks.row_slices(len(ours), len(theirs), 1 << 20):
+    for rows in blocks.row_slices(len(ours), len(theirs), 1 << 21):
         scores = ours[rows] @ theirs.T
         bars = np.partition(scores, cut, axis=1)[:, cut] - lists.SCORE_SLACK
-        left, right = np.divmod(np.flatnonzero(scores >= bars[:, None]), len(theirs))
-        kept = blocks.best_per_owner(left, scores[left, right], size)
-        found.append((left[kept] + rows.start, right[kept], scores[left[kept], right[kept]]))
-    left, right, scores = map(np.concatenate, zip(*found))
-    return pa.table(
-        {"id": probes["id"].take(left), "other_id": targets["id"].take(right), "score": scores}
-    )
+        places = np.flatnonzero(scores >= bars[:, None])
+        places = places[blocks.best_per_owner(places // len(theirs), scores.flat[places], size)]
+        left, right = np.divmod(places, len(theirs))
+        ids, other_ids = probes["id"][rows].take(left), targets["id"].take(right)
+        yield pa.table({"id": ids, "other_id": other_ids, "score": scores.flat[places]})

@@ -17,6 +17,8 @@ from tillwise.execution import collect_if_small, task_count
 from tillwise.tasks import map_groups
 from tillwise.workspace import materialize
 
+TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+
 MAX_BROADCAST_CELLS = 200_000
 JOIN_TILE_ROWS = 4_096
 
@@ -57,15 +59,13 @@ def with_tiles(rows: DataFrame, probe_rows: int, target_rows: int) -> DataFrame:
     return grid.selectExpr(*rows.columns, tile)
 
 
-def map_tiles(
-    tiled: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tasks: int
-) -> DataFrame:
+def map_tiles(tiled: DataFrame, kernel: TileKernel, schema: str, tasks: int) -> DataFrame:
     """Run ``kernel(probes, targets)`` on every tile that has both, dealt evenly to ``tasks``."""
 
     def run(rows: pa.Table) -> Iterator[pa.Table]:
         probes, targets = rows.filter(rows["is_probe"]), rows.filter(pc.invert(rows["is_probe"]))
         if probes.num_rows and targets.num_rows:
-            yield kernel(probes, targets)
+            yield from kernel(probes, targets)
 
     dealt = tiled.withColumn("task", F.expr(f"int(pmod(hash(cell) + tile, {tasks}))"))
     return map_groups(dealt, tasks, ["cell", "tile"], run, schema)

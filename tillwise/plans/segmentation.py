@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import collect_bounded, concurrently, local_frame, spread
+from tillwise.execution import bounded_rows, collect_bounded, concurrently, local_frame, spread
 from tillwise.operators import rfm
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.kmeans import fit_kmeans_for_each
@@ -145,7 +145,7 @@ def score_requested(
     spark = points.sparkSession
     judged = with_defaults(requests.where("route = 'score'")).withColumn("reason", refusal())
     wanted = judged.where("reason IS NULL").select("user_name", "algorithm").distinct()
-    wanted = zip(*collect_bounded(wanted, MAX_MODELS, "models to score").to_pydict().values())
+    wanted = bounded_rows(wanted, MAX_MODELS, "models to score")
     found = {"/".join(choice): model for choice in wanted if (model := registry.find(*choice))}
 
     labelled = stack_labels(spark, {name: model.label(points) for name, model in found.items()})
