@@ -28,10 +28,13 @@ def data_dir(request, tmp_path_factory) -> str:
     """The smallest sample tables with odd rows added."""
     if chosen := request.config.getoption("--tables", None):
         return chosen
-    source, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("tables")
+    source = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    folder = tmp_path_factory.mktemp("tables")
     for name, rows in AWKWARD_ROWS.items():
         table = pq.read_table(source / f"{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(table.schema.names, row)) for row in rows], table.schema)
+        added = pa.Table.from_pylist(
+            [dict(zip(table.schema.names, row)) for row in rows], table.schema
+        )
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return str(folder)
 

@@ -22,7 +22,9 @@ def crawled_products(files):
             if len(record) != len(header) or not set(COLUMNS) <= set(header):
                 continue
             fields = [record[header.index(name)] for name in COLUMNS]
-            key, *texts = (None if f in ("", "NA", "N/A", "NaN", "NULL", "null") else f for f in fields)
+            key, *texts = (
+                None if f in ("", "NA", "N/A", "NaN", "NULL", "null") else f for f in fields
+            )
             if re.fullmatch("[0-9]{1,18}", key or ""):
                 listings.append((int(key), *texts, file["file_id"]))
     listings.sort(key=lambda row: (row[4], [text or "" for text in row[1:4]]))

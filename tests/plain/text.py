@@ -48,7 +48,11 @@ def train(words, specials, mark, vocab_size=25_000, alphabet_size=1_000):
     letters = Counter(letter for word in words for letter in word)
     alphabet = set(sorted(letters, key=lambda letter: (-letters[letter], letter))[:alphabet_size])
     spelled = {
-        word: [(mark if place else "") + letter for place, letter in enumerate(word) if letter in alphabet]
+        word: [
+            (mark if place else "") + letter
+            for place, letter in enumerate(word)
+            if letter in alphabet
+        ]
         for word in counts
     }
     inner = {symbol for symbols in spelled.values() for symbol in symbols} - alphabet
@@ -100,7 +104,9 @@ def top_lists(vectors, k=10):
     """Rows of (id, rank, other id, score) from all pairs, zero scores included."""
     rows = []
     for product, vector in vectors.items():
-        scores = [(other, dot(vector, theirs)) for other, theirs in vectors.items() if other != product]
+        scores = [
+            (other, dot(vector, theirs)) for other, theirs in vectors.items() if other != product
+        ]
         scores.sort(key=lambda match: (-round(match[1], 9), match[0]))
         rows += [(product, rank, *match) for rank, match in enumerate(scores[:k], 1)]
     return rows

@@ -11,6 +11,9 @@ from tillwise.execution import local_frame
 
 AS_OF = datetime(2025, 1, 1)
 INVOICE_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID"
+REQUEST_SCHEMA = (
+    "request_id bigint, route string, user_name string, cluster_name string, n_clusters int"
+)
 DELIVERY_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, content binary"
 
 
@@ -52,7 +55,9 @@ def _sort_key(row) -> tuple:
 
 def _alike(ours, theirs, tolerance: float) -> bool:
     if isinstance(ours, (list, tuple)) and isinstance(theirs, (list, tuple)):
-        return len(ours) == len(theirs) and all(_alike(*pair, tolerance) for pair in zip(ours, theirs))
+        return len(ours) == len(theirs) and all(
+            _alike(*pair, tolerance) for pair in zip(ours, theirs)
+        )
     if isinstance(ours, float) and isinstance(theirs, float):
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance)

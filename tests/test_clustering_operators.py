@@ -1,4 +1,4 @@
-"""The clustering operators on small built inputs, with bounds that force their distributed paths."""
+"""The clustering operators on small inputs, with bounds that force their distributed paths."""
 
 import numpy as np
 import pytest
@@ -22,7 +22,7 @@ LINE = [[0], [1], [4], [6]]
 
 @pytest.fixture(scope="module")
 def cloud():
-    """Groups of different density, a plane, far outliers, and a third of all points at one place."""
+    """Groups of different density, a plane, far outliers, and a third of the points all equal."""
     random = np.random.default_rng(11)
     points = np.vstack([random.normal(0.3, 0.03, (150, 3)), random.uniform(-0.2, 1, (300, 3))])
     points[150:220, 1] = 0.25
@@ -98,10 +98,12 @@ def test_dbscan_rules(spark, points, eps, min_samples, metric, expected):
     assert _labels(fit_dbscan(points_of(spark, points), eps, min_samples, metric)[1]) == expected
 
 
-@pytest.mark.parametrize("metric, eps", [("euclidean", 0.1), ("manhattan", 0.14), ("cosine", 0.002)])
+@pytest.mark.parametrize(
+    "metric, eps", [("euclidean", 0.1), ("manhattan", 0.14), ("cosine", 0.002)]
+)
 def test_dbscan_links_clumps_that_only_touch_at_their_edges(spark, metric, eps):
     random = np.random.default_rng(2)
-    known = np.repeat(random.uniform(0, 0.7, (70, 3)), 12, axis=0) + random.normal(0, 0.008, (840, 3))
+    known = random.normal(np.repeat(random.uniform(0, 0.7, (70, 3)), 12, axis=0), 0.008)
     known, new = random.permutation(known), random.uniform(0, 0.7, (400, 3))
     model, labels = fit_dbscan(points_of(spark, known), eps, 3, metric)
     expected = plain.dbscan(known, eps, 3, metric)
@@ -132,7 +134,9 @@ def test_ward_ties_go_to_the_lowest_names(spark):
     tree = ward.ward_tree(points, region_rows=4)
     assert_same_rows(tree, plain.ward(evenly_spaced))
     for k in (3, 7, 9):
-        assert _labels(ward.cut_tree(points, tree, k)) == list(plain.cut(plain.ward(evenly_spaced), k))
+        assert _labels(ward.cut_tree(points, tree, k)) == list(
+            plain.cut(plain.ward(evenly_spaced), k)
+        )
 
 
 def test_silhouettes_use_plain_distance(spark):
@@ -154,7 +158,9 @@ def test_estimates_keep_their_tolerance_and_know_when_there_is_no_score(spark, c
         "one cluster": (cloud, np.zeros(len(cloud), dtype=int)),
         "all alone": (np.eye(3), np.arange(3)),
     }
-    frames = [_labelled(spark, *each).withColumn("model", F.lit(n)) for n, each in labellings.items()]
+    frames = [
+        _labelled(spark, *each).withColumn("model", F.lit(n)) for n, each in labellings.items()
+    ]
     stacked = frames[0].union(frames[1]).union(frames[2])
     scores = silhouette.silhouette_scores(stacked, 0.002, max_copied_cells=max_cells)
     expected = {name: plain.silhouette(*each) for name, each in labellings.items()}

@@ -39,7 +39,9 @@ def customers(data_dir):
     rows = sorted(table_rows(data_dir, "customer_points"), key=lambda row: row["customer_id"])
     points = np.array([[row[name] for name in POINT_COLUMNS] for row in rows], dtype=float)
     usable = np.isfinite(points).all(axis=1)
-    ids, is_new = (np.array([row[name] for row in rows])[usable] for name in ("customer_id", "is_new"))
+    ids, is_new = (
+        np.array([row[name] for row in rows])[usable] for name in ("customer_id", "is_new")
+    )
     return Customers(ids.tolist(), points[usable], is_new)
 
 
@@ -69,7 +71,9 @@ def requests(data_dir, customers):
 
 @pytest.fixture(scope="module")
 def latest_trainings(requests):
-    return {(r["user_name"], r["name"]): r for r in requests if r["route"] == "train" and r["valid"]}
+    return {
+        (r["user_name"], r["name"]): r for r in requests if r["route"] == "train" and r["valid"]
+    }
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +134,9 @@ def test_kmeans_warm_start(spark, data_dir, customers, saved):
         labels = plain.nearest(customers.points, centres)
         for number, centre in enumerate(centres):
             own = customers.points[labels == number]
-            expected.append((user, number, *centre, len(own), ((own - centre) ** 2).sum(), iterations))
+            expected.append(
+                (user, number, *centre, len(own), ((own - centre) ** 2).sum(), iterations)
+            )
     assert_same_rows(clustering.kmeans_warm_start(spark, data_dir), expected)
 
 
@@ -292,7 +298,8 @@ def test_approx_rfm_quantiles(spark, data_dir, duck):
         for percent, value in found[name]:
             value = np.round(value, 4)
             assert value in values
-            assert (values < value).mean() - 0.002 <= percent / 100 <= (values <= value).mean() + 0.002
+            assert (values < value).mean() <= percent / 100 + 0.002
+            assert (values <= value).mean() >= percent / 100 - 0.002
 
 
 def test_stream_kmeans_update(spark, data_dir, customers, saved):
@@ -301,7 +308,9 @@ def test_stream_kmeans_update(spark, data_dir, customers, saved):
     assert sum(weights) == len(points)
     assert np.average(centres, axis=0, weights=weights) == pytest.approx(points.mean(axis=0))
     refitted, _ = plain.warm_start(points, saved["marketing"])
-    ours, best = ((plain.distances(points, each).min(axis=1) ** 2).sum() for each in (centres, refitted))
+    ours, best = (
+        (plain.distances(points, each).min(axis=1) ** 2).sum() for each in (centres, refitted)
+    )
     assert ours <= 1.2 * best
 
 

@@ -6,7 +6,14 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.support import AS_OF, INVOICE_HEADER, assert_same_rows, deliveries_of, points_of
+from tests.support import (
+    AS_OF,
+    INVOICE_HEADER,
+    REQUEST_SCHEMA,
+    assert_same_rows,
+    deliveries_of,
+    points_of,
+)
 from tillwise.cli import main
 from tillwise.execution import local_frame
 from tillwise.operators.clustering.centres import Centres
@@ -44,7 +51,9 @@ LINES = [
     ("A2", 2, "cup", 1, "2/15/24 9:00", 4.0, 2),
     ("A3", 2, "cup", 1, "not a date", 4.0, 2),
 ]
-REQUEST_SCHEMA = "request_id bigint, route string, user_name string, cluster_name string, n_clusters int"
+CHANGE_SCHEMA = (
+    "change_id bigint, changed_at timestamp_ntz, is_deleted boolean, product_id int, title string"
+)
 
 
 def run(*arguments):
@@ -67,9 +76,13 @@ def test_from_an_export_to_features_to_segments(spark, tmp_path, capsys):
         run("features", "--input", tmp_path / "sales.csv", "--output", tmp_path, "--as-of", as_of)
     rows = [list(map(float, row.values())) for row in written_rows(tmp_path / "sales_preprocessed")]
     assert np.array(rows)[:, [0, 1, 2, 3, 7, 8, 9]] == pytest.approx(
-        np.array([[1, 1, 3, 20, 0, 1, 0], [2, 193, 1, 20, 0.569202, 0, 0], [3, 6186, 1, 1000, 1, 0, 1]])
+        np.array(
+            [[1, 1, 3, 20, 0, 1, 0], [2, 193, 1, 20, 0.569202, 0, 0], [3, 6186, 1, 1000, 1, 0, 1]]
+        )
+    )
+    quarantine = spark.read.parquet(str(tmp_path / "sales_quarantine")).select(
+        "invoice_no", "reason"
     )
-    quarantine = spark.read.parquet(str(tmp_path / "sales_quarantine")).select("invoice_no", "reason")
     assert_same_rows(quarantine, [("A9", "bad_date"), ("A10", "future_date")])
 
     model = ["--features", tmp_path / "sales_preprocessed", "--models", tmp_path, "--user", "crm"]
@@ -84,7 +97,9 @@ def test_a_folder_of_files_is_quarantined_by_file(spark, tmp_path):
     (tmp_path / "tills").mkdir()
     good = "A1,1,café,2,1/15/24 9:00,1.5,1"
     (tmp_path / "tills/a.csv").write_bytes(f"{INVOICE_HEADER}\n{good}\nA2,1".encode("latin1"))
-    (tmp_path / "tills/b.csv").write_bytes(f"{INVOICE_HEADER}\n{good}\nA3,1,,1,?,1,1".encode("latin1"))
+    (tmp_path / "tills/b.csv").write_bytes(
+        f"{INVOICE_HEADER}\n{good}\nA3,1,,1,?,1,1".encode("latin1")
+    )
     run("features-from-files", "--input", tmp_path / "tills", "--output", tmp_path)
     assert [row["monetary"] for row in written_rows(tmp_path / "tills_preprocessed")] == ["3.0"]
     quarantine = spark.read.parquet(str(tmp_path / "tills_quarantine")).select("file_name", "error")
@@ -92,13 +107,17 @@ def test_a_folder_of_files_is_quarantined_by_file(spark, tmp_path):
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
-    local_frame(spark, LINES, INVOICE_SCHEMA).drop("quantity").write.parquet(str(tmp_path / "lines"))
+    local_frame(spark, LINES, INVOICE_SCHEMA).drop("quantity").write.parquet(
+        str(tmp_path / "lines")
+    )
     with pytest.raises(ValueError, match="missing column.*quantity"):
         features.build_features(spark, str(tmp_path / "lines"), str(tmp_path), AS_OF)
 
 
 def test_removed_lines_are_written_with_their_reason(spark, tmp_path):
-    features.build_reject_report(local_frame(spark, LINES + LINES[:1], INVOICE_SCHEMA), str(tmp_path), AS_OF)
+    features.build_reject_report(
+        local_frame(spark, LINES + LINES[:1], INVOICE_SCHEMA), str(tmp_path), AS_OF
+    )
     removed = spark.read.parquet(str(tmp_path / "removed_lines")).select("invoice_no", "reason")
     assert_same_rows(removed, [("A1", "duplicate"), ("A3", "bad_date")])
 
@@ -111,11 +130,14 @@ def test_rerunning_one_month_replaces_only_that_snapshot(spark, tmp_path):
     before = part_names(february), part_names(march)
     run(*job, "--first", "2024-03-01")
     assert part_names(february) == before[0] and part_names(march) != before[1]
-    assert_same_rows(spark.read.parquet(str(march)).select("customer_id", "recency"), [(1, 46), (2, 15)])
+    assert_same_rows(
+        spark.read.parquet(str(march)).select("customer_id", "recency"), [(1, 46), (2, 15)]
+    )
 
 
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
-    repeat_and_late_line = f"{INVOICE_HEADER}\nA1,1,mug,2,1/15/24 9:00,1.50,1.0\nA0,1,,1,1/1/23 0:00,7,1\n?"
+    records = ["A1,1,mug,2,1/15/24 9:00,1.50,1.0", "A0,1,,1,1/1/23 0:00,7,1", "made-up damage"]
+    repeat_and_late_line = "\n".join([INVOICE_HEADER, *records])
     for first_id in (1, 1, 2):
         ledger = CustomerLedger(spark, str(tmp_path), AS_OF)
         ledger.start_from(local_frame(spark, LINES, INVOICE_SCHEMA))
@@ -136,7 +158,9 @@ def test_from_a_catalog_export_to_candidates_to_lookups(spark, tmp_path):
     lists = ["".join(row.values()) for row in written_rows(tmp_path / "candidates_tsv", "\t")]
     assert lists == ["1234", "2134", "3124", "4123"]
 
-    requests = local_frame(spark, [(1, 3), (1, 3), (2, None), (3, 9)], "request_id int, product_id int")
+    requests = local_frame(
+        spark, [(1, 3), (1, 3), (2, None), (3, 9)], "request_id int, product_id int"
+    )
     requests.write.parquet(str(tmp_path / "requests"))
     run("lookup", "--input", tmp_path / "requests", "--products", export, "--output", tmp_path)
     answers = spark.read.parquet(str(tmp_path / "lookup_answers")).select("rank", "product_name")
@@ -154,7 +178,9 @@ def test_unknown_names_are_refused_before_any_work(spark, tmp_path, option):
 
 def test_a_restart_keeps_finished_outputs_and_redoes_half_written_ones(spark, tmp_path):
     local_frame(spark, LINES, INVOICE_SCHEMA).write.parquet(str(tmp_path / "invoice_lines.parquet"))
-    products = spark.range(2).selectExpr("id product_id", "'mug' title", "'' category1", "'' category2")
+    products = spark.range(2).selectExpr(
+        "id product_id", "'mug' title", "'' category1", "'' category2"
+    )
     products.write.parquet(str(tmp_path / "products.parquet"))
     output = tmp_path / "out"
     folders = str(tmp_path), str(output), str(tmp_path / "models")
@@ -176,16 +202,19 @@ def test_a_refresh_can_be_applied_twice(spark, tmp_path):
     published = recommender.PublishedCandidates(spark, str(tmp_path))
     published.start_from(local_frame(spark, [(1, 1, 2), (1, 2, 4), (2, 1, 1)], schema))
     changes = published.refresh(fresh)
-    assert_same_rows(changes.select("product_id", "action"), [(1, "update"), (2, "delete"), (3, "insert")])
+    assert_same_rows(
+        changes.select("product_id", "action"), [(1, "update"), (2, "delete"), (3, "insert")]
+    )
     published.apply(changes)
     assert_same_rows(published.current(), fresh)
     assert published.refresh(fresh).isEmpty()
 
 
 def test_a_late_edit_never_undoes_a_deletion(spark, tmp_path):
-    schema = "change_id bigint, changed_at timestamp_ntz, is_deleted boolean, product_id int, title string"
-    deletion = local_frame(spark, [(1, datetime(2024, 2, 1), True, 1, None)], schema)
-    older = local_frame(spark, [(n, datetime(2024, 1, 1), False, n - 1, "new") for n in (2, 3)], schema)
+    deletion = local_frame(spark, [(1, datetime(2024, 2, 1), True, 1, None)], CHANGE_SCHEMA)
+    older = local_frame(
+        spark, [(n, datetime(2024, 1, 1), False, n - 1, "new") for n in (2, 3)], CHANGE_SCHEMA
+    )
     stored = StoredCatalog(spark, str(tmp_path))
     stored.start_from(local_frame(spark, [(1, "old"), (2, "old")], "product_id int, title string"))
     for batch in (deletion, older, older):
@@ -206,7 +235,7 @@ def test_models_are_kept_apart_and_inside_their_folder(spark, tmp_path):
     for name in ("../crm", "", "crm\n", "a/b", "é", None):
         with pytest.raises(ValueError, match="user name"):
             registry.save(name, SegmentModel("kmeans", Centres.of([[0]])))
-    assert [path.relative_to(tmp_path).as_posix() for path in tmp_path.glob("*/*")] == ["models/crm"]
+    assert list(tmp_path.glob("*/*")) == [tmp_path / "models/crm"]
 
 
 def test_refused_requests_are_recorded_and_the_others_served(spark, tmp_path):
@@ -220,12 +249,18 @@ def test_refused_requests_are_recorded_and_the_others_served(spark, tmp_path):
         (7, "score", "crm", None, None),
         (8, "score", "nobody", None, None),
     ]
-    requests, points = local_frame(spark, rows, REQUEST_SCHEMA), points_of(spark, [[0], [1], [4], [6]])
+    requests, points = local_frame(spark, rows, REQUEST_SCHEMA), points_of(
+        spark, [[0], [1], [4], [6]]
+    )
     registry = ModelRegistry(spark, str(tmp_path))
-    (training,) = segmentation.train_requested(requests, points, registry, str(tmp_path), ["kmeans"])
+    (training,) = segmentation.train_requested(
+        requests, points, registry, str(tmp_path), ["kmeans"]
+    )
     assert training.model == registry.load("crm") and training.model.request_id == 2
     reasons = ["bad_cluster_count", "unsafe_user_name", "unknown_algorithm", "algorithm_not_served"]
-    refused = spark.read.parquet(str(tmp_path / segmentation.REFUSED)).select("request_id", "reason")
+    refused = spark.read.parquet(str(tmp_path / segmentation.REFUSED)).select(
+        "request_id", "reason"
+    )
     assert_same_rows(refused, enumerate(reasons, 3))
 
     answers = segmentation.score_requested(requests, points, registry, str(tmp_path))

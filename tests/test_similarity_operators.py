@@ -12,7 +12,9 @@ from tillwise.operators.similarity.baskets import companions
 from tillwise.operators.similarity.jaccard import jaccard_pairs, minhash_pairs
 
 BY_TERM = sparse.Limits(index_weights=0, tile_rows=16)
-both_plans = pytest.mark.parametrize("limits", [sparse.Limits(), BY_TERM], ids=["copied", "by term"])
+both_plans = pytest.mark.parametrize(
+    "limits", [sparse.Limits(), BY_TERM], ids=["copied", "by term"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -103,14 +105,16 @@ def test_companions_survive_a_huge_basket_and_a_best_seller(spark, counts):
     held = (counts > 0).astype(int)
     shared = held.T @ held
     scores = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
-    expected = [(a, rank, b, int(shared[a, b]), score) for a, rank, b, score in _top(scores, 5) if score]
+    expected = [
+        (a, rank, b, int(shared[a, b]), score) for a, rank, b, score in _top(scores, 5) if score
+    ]
     members = local_frame(spark, np.argwhere(held).tolist() * 2, "basket bigint, id bigint")
     assert_same_rows(companions(members, 5, large_basket=9, baskets_per_owner=20), expected)
 
 
 def test_dense_neighbours_are_exact_across_cells(spark):
     random = np.random.default_rng(5)
-    vectors = random.normal(size=(6, 8))[random.integers(6, size=240)] + random.normal(0, 0.3, (240, 8))
+    vectors = random.normal(random.normal(size=(6, 8))[random.integers(6, size=240)], 0.3)
     vectors[random.permutation(240)[:80]] = vectors[3].copy()
     vectors[[10, 200]] = 0
     found = dense.dense_neighbours(points_of(spark, vectors), 4, tile_rows=16)

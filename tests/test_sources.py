@@ -20,13 +20,21 @@ PRODUCT_SCHEMA = "product_id bigint, title string, category1 string, category2 s
 def hostile_products():
     draw = random.Random(1)
     parts = [*'",\\\r\n\t #a운🙂\x00\x85', "\r\n", "NA", "\N{BOM}", "\N{LINE SEPARATOR}"]
-    texts = [["".join(draw.choices(parts, k=draw.randrange(5))) for _ in range(3)] for _ in range(900)]
+    texts = [
+        ["".join(draw.choices(parts, k=draw.randrange(5))) for _ in range(3)] for _ in range(900)
+    ]
     return [(0, "\N{BOM}first", None, "x" * 50_000), *((n, *row) for n, row in enumerate(texts, 1))]
 
 
 def test_malformed_invoice_records_keep_their_file_and_text(spark):
-    bad = {'A,1,"open,1,,1,1': "unclosed_quote", "A,1": "field_count", "A,1,,one,,1,1": "bad_number"}
-    records = scan_invoice_files(deliveries_of(spark, "\n".join([INVOICE_HEADER, *bad, "A,1,,1,,1,1"])))
+    bad = {
+        'A,1,"open,1,,1,1': "unclosed_quote",
+        "A,1": "field_count",
+        "A,1,,one,,1,1": "bad_number",
+    }
+    records = scan_invoice_files(
+        deliveries_of(spark, "\n".join([INVOICE_HEADER, *bad, "A,1,,1,,1,1"]))
+    )
     quarantined = malformed_records(records).select("file_name", "raw", "error")
     assert_same_rows(quarantined, [("file-1.csv", *fault) for fault in bad.items()])
     assert_same_rows(accepted_lines(records), [("A", 1, None, 1, None, 1.0, 1)])
@@ -54,12 +62,18 @@ def test_catalog_records_name_their_fault(spark):
     scanned = scan_catalog_files(deliveries_of(spark, records, "product_id,title\n5,a"))
     faults = [None, "bad_product_id", "field_count", "unclosed_quote"]
     expected = [(1, number, fault) for number, fault in enumerate(faults, 1)]
-    assert_same_rows(scanned.select("file_id", "record_no", "error"), [*expected, (2, 1, "missing_column")])
+    assert_same_rows(
+        scanned.select("file_id", "record_no", "error"), [*expected, (2, 1, "missing_column")]
+    )
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path, hostile_products):
-    exported = export_indexed(local_frame(spark, hostile_products, PRODUCT_SCHEMA), str(tmp_path / "out"))
-    assert_same_rows(exported, [(n, n, *(text or None for text in row)) for n, *row in hostile_products])
+    exported = export_indexed(
+        local_frame(spark, hostile_products, PRODUCT_SCHEMA), str(tmp_path / "out")
+    )
+    assert_same_rows(
+        exported, [(n, n, *(text or None for text in row)) for n, *row in hostile_products]
+    )
 
 
 def test_any_text_stays_one_line_of_the_corpus(spark, tmp_path, hostile_products):

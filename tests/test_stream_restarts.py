@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, INVOICE_HEADER, assert_same_rows, points_of
+from tests.support import AS_OF, INVOICE_HEADER, REQUEST_SCHEMA, assert_same_rows, points_of
 from tillwise.execution import local_frame
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.text.tokenizers import WordPiece
@@ -83,7 +83,9 @@ def test_running_totals(spark, folder, arriving, crash_and_resume):
 
 def test_segment_assignment(spark, folder, till_files, crash_and_resume):
     job = SegmentAssignment(spark, folder, AS_OF)
-    job.start_from(local_frame(spark, [LATE, OTHER], INVOICE_SCHEMA), Centres.of([[0, 0, 1], [1, 0, 1]]))
+    job.start_from(
+        local_frame(spark, [LATE, OTHER], INVOICE_SCHEMA), Centres.of([[0, 0, 1], [1, 0, 1]])
+    )
     crash_and_resume(lambda: SegmentAssignment(spark, folder, AS_OF).start(till_files))
     assert_same_rows(job.segments(), [(1, 17, 2, 10.0, 1, 0)])
 
@@ -98,9 +100,8 @@ def test_online_kmeans(spark, folder, arriving, crash_and_resume):
 
 
 def test_request_queue(spark, tmp_path, folder, arriving, crash_and_resume):
-    schema = "request_id bigint, route string, user_name string, cluster_name string, n_clusters int"
     first = [(2, "train", "crm", None, 2), (1, "score", "crm", None, None)]
-    requests = arriving(schema, first, [(3, "score", "crm", None, None)])
+    requests = arriving(REQUEST_SCHEMA, first, [(3, "score", "crm", None, None)])
     registry, points = ModelRegistry(spark, str(tmp_path)), points_of(spark, [[0], [1], [4], [6]])
     crash_and_resume(lambda: RequestQueue(folder, registry, points).start(requests))
     model = (2, [[0.5], [5.0]], 0.653734)
@@ -109,7 +110,9 @@ def test_request_queue(spark, tmp_path, folder, arriving, crash_and_resume):
 
 
 def test_lookups(spark, folder, arriving, crash_and_resume):
-    requests = arriving("request_id bigint, product_id bigint", [(1, 7), (2, None)], [(1, 7), (3, 9)])
+    requests = arriving(
+        "request_id bigint, product_id bigint", [(1, 7), (2, None)], [(1, 7), (3, 9)]
+    )
     products = local_frame(spark, [(7, "mug"), (8, None)], "product_id bigint, title string")
     products = products.selectExpr("*", "'' AS category1", "'' AS category2")
     candidates = local_frame(spark, [(7, 1, 8)], "product_id bigint, rank int, candidate_id bigint")
@@ -125,6 +128,8 @@ def test_term_frequencies(spark, folder, arriving, crash_and_resume):
     schema = f"change_id bigint, changed_at timestamp_ntz, is_deleted boolean, {listing}"
     changes = arriving(schema, [edit], [edit, outdated])
     statistics = TermStatistics(spark, folder, WordPiece({"mug": 0, "cup": 1}))
-    statistics.start_from(local_frame(spark, [(1, "mug", None, None), (2, "cup", None, None)], listing))
+    statistics.start_from(
+        local_frame(spark, [(1, "mug", None, None), (2, "cup", None, None)], listing)
+    )
     crash_and_resume(lambda: follow_changes(statistics, changes))
     assert_same_rows(statistics.terms(), [("cup", 2, 1.0)])

@@ -24,7 +24,9 @@ def many_partitions(spark):
 
 
 def test_row_indexes_have_no_gaps_across_partitions(spark, many_partitions):
-    numbered = ordering.with_row_index(spark.range(0, 3000, 3).repartition(5), [F.desc("id")], start=1)
+    numbered = ordering.with_row_index(
+        spark.range(0, 3000, 3).repartition(5), [F.desc("id")], start=1
+    )
     assert_same_rows(numbered, enumerate(range(2997, -1, -3), 1))
     assert ordering.with_row_index(spark.range(0), ["id"]).count() == 0
 
@@ -40,7 +42,9 @@ def test_a_shuffle_depends_only_on_the_seed(spark):
 @pytest.mark.parametrize("max_local", [1, 100])
 def test_groups_are_numbered_by_their_lowest_member(spark, max_local):
     members = local_frame(spark, [(7, 30), (8, 20), (7, 5), (9, 10)], "team bigint, id bigint")
-    assert_same_rows(ordering.number_groups(members, "team", "id", max_local), [(0, 7), (1, 9), (2, 8)])
+    assert_same_rows(
+        ordering.number_groups(members, "team", "id", max_local), [(0, 7), (1, 9), (2, 8)]
+    )
 
 
 def test_ordered_slices_cover_the_table_in_order(spark):
@@ -50,8 +54,14 @@ def test_ordered_slices_cover_the_table_in_order(spark):
 
 def test_quantiles_are_exact_with_a_hot_value(spark, many_partitions):
     random = np.random.default_rng(0)
-    groups = {"hot": np.append(random.normal(size=700), np.zeros(400)), "two": [1.0, 4.0], "one": [3.0]}
-    rows = [(name, key, value) for name, values in groups.items() for key, value in enumerate(values)]
+    groups = {
+        "hot": np.append(random.normal(size=700), np.zeros(400)),
+        "two": [1.0, 4.0],
+        "one": [3.0],
+    }
+    rows = [
+        (name, key, value) for name, values in groups.items() for key, value in enumerate(values)
+    ]
     values = local_frame(spark, rows, "name string, key bigint, value double")
     result = exact_quantiles(values, ["name"], "key", {"low": 0.1, "middle": 0.5, "top": 1.0})
     assert_same_rows(result, [(name, *np.quantile(v, [0.1, 0.5, 1])) for name, v in groups.items()])
@@ -61,8 +71,12 @@ def test_scalers_turn_constant_columns_to_zero_and_keep_nulls(spark):
     frame = local_frame(spark, [(1.0, 0.1), (3.0, 0.1), (None, 0.1)], "x double, same double")
     min_max, standard = (fit(frame, frame.columns) for fit in (Scaling.min_max, Scaling.standard))
     scaled = ("x_scaled", "same_scaled")
-    assert_same_rows(min_max.transform(frame).select(*scaled), [(0.0, 0.0), (1.0, 0.0), (None, 0.0)])
-    assert_same_rows(standard.transform(frame).select(*scaled), [(-1.0, 0.0), (1.0, 0.0), (None, 0.0)])
+    assert_same_rows(
+        min_max.transform(frame).select(*scaled), [(0.0, 0.0), (1.0, 0.0), (None, 0.0)]
+    )
+    assert_same_rows(
+        standard.transform(frame).select(*scaled), [(-1.0, 0.0), (1.0, 0.0), (None, 0.0)]
+    )
     later = local_frame(spark, [(7.0, 5.0)], "x double, same double")
     assert_same_rows(min_max.transform(later).select(*scaled), [(3.0, 0.0)])
 
@@ -76,7 +90,9 @@ def test_till_dates(spark):
         "12/31/68 23:59": datetime(2068, 12, 31, 23, 59),
         "1/1/69 0:00": datetime(1969, 1, 1),
         **dict.fromkeys([None, "", "2/29/23 1:00", "13/1/24 1:00", "0/1/24 1:00", "1/1/24 24:00"]),
-        **dict.fromkeys(["1/1/24 1:60", "1/1/2024 1:00", " 1/1/24 1:00", "1/1/24 1:00\n", "1/1/24"]),
+        **dict.fromkeys(
+            ["1/1/24 1:60", "1/1/2024 1:00", " 1/1/24 1:00", "1/1/24 1:00\n", "1/1/24"]
+        ),
     }
     texts = local_frame(spark, zip(expected), "text string")
     assert_same_rows(texts.select("text", parse_till_date(F.col("text"))), expected.items())
@@ -98,6 +114,8 @@ def test_recency_counts_whole_days_not_midnights(spark):
 @pytest.mark.parametrize("max_task_edges", [40, 10_000])
 def test_components_of_a_chain_a_hub_and_a_loop(spark, max_task_edges):
     edges = [(n, n + 1) for n in range(200)] + [(500, n) for n in range(300, 400)] + [(900, 900)]
-    found = connected_components(local_frame(spark, edges, "src bigint, dst bigint"), max_task_edges)
+    found = connected_components(
+        local_frame(spark, edges, "src bigint, dst bigint"), max_task_edges
+    )
     groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(groups.drop("component"), [(0, 200, 201), (300, 500, 101), (900, 900, 1)])

@@ -26,7 +26,9 @@ def vocabularies(data_dir):
 
 @pytest.fixture(scope="module")
 def tokenize(data_dir, vocabularies):
-    ranks = {(row["lhs"], row["rhs"]): row["merge_rank"] for row in table_rows(data_dir, "bpe_merges")}
+    ranks = {
+        (row["lhs"], row["rhs"]): row["merge_rank"] for row in table_rows(data_dir, "bpe_merges")
+    }
     return {
         "wordpiece": partial(plain.wordpiece_tokens, vocab=vocabularies["wordpiece"]),
         "bpe": partial(plain.bpe_tokens, vocab=vocabularies["bpe"], ranks=ranks),
@@ -55,7 +57,9 @@ def test_shuffle_rows(spark, data_dir, products):
     assert sorted(places) == list(range(len(products)))
     assert abs(np.corrcoef(places, np.arange(len(places)))[0, 1]) < 4 / np.sqrt(len(places))
     assert 0.35 < (np.diff(places.argsort()) > 0).mean() < 0.65
-    assert_same_rows([(row[0], *row[2:]) for row in rows], [tuple(p.values())[:4] for p in products])
+    assert_same_rows(
+        [(row[0], *row[2:]) for row in rows], [tuple(p.values())[:4] for p in products]
+    )
 
 
 def test_wordpiece_train(spark, data_dir, products):
@@ -71,7 +75,9 @@ def test_bpe_train(spark, data_dir, products):
 
 def test_bpe_encode(spark, data_dir, products, tokenize, vocabularies):
     split = {row["product_id"]: tokenize["bpe"](row["title"]) for row in products}
-    expected = [(key, each, list(map(vocabularies["bpe"].get, each))) for key, each in split.items()]
+    expected = [
+        (key, each, list(map(vocabularies["bpe"].get, each))) for key, each in split.items()
+    ]
     assert_same_rows(text.bpe_encode(spark, data_dir), expected)
 
 
@@ -90,7 +96,8 @@ def test_tokenizer_coverage(spark, data_dir, products, tokenize):
     for name, unknown in (("wordpiece", "[UNK]"), ("bpe", "<unk>")):
         for row in products:
             tokens = tokenize[name](row["title"])
-            totals[name, row["category1"] or ""] += 1, len(tokens), tokens.count(unknown), unknown in tokens
+            counted = 1, len(tokens), tokens.count(unknown), unknown in tokens
+            totals[name, row["category1"] or ""] += counted
     expected = [(*key, *sums.tolist(), sums[1] / sums[0]) for key, sums in totals.items()]
     assert_same_rows(text.tokenizer_coverage(spark, data_dir), expected)
 
@@ -117,9 +124,12 @@ def _assert_well_formed_lists(rows, exact):
 
 
 def test_approx_similar_products(spark, data_dir, vectors):
-    rows, exact = rows_of(similarity.approx_similar_products(spark, data_dir)), plain.top_lists(vectors)
+    rows = rows_of(similarity.approx_similar_products(spark, data_dir))
+    exact = plain.top_lists(vectors)
     _assert_well_formed_lists(rows, exact)
-    assert_same_rows(rows, [(*row[:3], plain.dot(vectors[row[0]], vectors[row[2]])) for row in rows])
+    assert_same_rows(
+        rows, [(*row[:3], plain.dot(vectors[row[0]], vectors[row[2]])) for row in rows]
+    )
     assert sum(row[3] for row in rows) >= 0.97 * sum(row[3] for row in exact)
     best = {row[0]: row[3] for row in rows if row[1] == 1}
     strong = [row for row in exact if row[1] == 1 and row[3] >= 0.5]

@@ -61,9 +61,12 @@ def test_bpe_fuses_by_rank_then_position(word, pairs):
 def test_training_in_many_passes_equals_one_merge_at_a_time(spark, kind, cut):
     draw = random.Random(4)
     letters = "aaaabbbccdefghz"
-    lines = ["".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(500)] + ["a" * 9] * 30
+    lines = ["".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(500)]
+    lines += ["a" * 9] * 30
     settings = TrainingSettings(vocab_size=90, alphabet_size=8)
-    expected = plain.train([w for line in lines for w in cut(line)], kind.specials, kind.continuation, 90, 8)
+    expected = plain.train(
+        [w for line in lines for w in cut(line)], kind.specials, kind.continuation, 90, 8
+    )
     assert list(kind.train(_corpus(spark, *lines), settings, max_symbols=600).ids) == list(expected)
 
 

@@ -41,7 +41,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def effective_changes(changes: DataFrame, listings: DataFrame) -> DataFrame:
-    """The deciding changes that are newer than the listing, or deletion, that they would replace."""
+    """The deciding changes that are newer than the listing or deletion they would replace."""
     stored = listings.select("product_id", _change_order().alias("stored"))
     return (
         deciding_changes(changes)
@@ -54,7 +54,8 @@ def effective_changes(changes: DataFrame, listings: DataFrame) -> DataFrame:
 def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after all ``changes``, in one step."""
     untouched = as_listings(products).join(changes.select("product_id"), "product_id", "left_anti")
-    return live_products(untouched.unionByName(deciding_changes(changes).select(*untouched.columns)))
+    changed = deciding_changes(changes).select(*untouched.columns)
+    return live_products(untouched.union(changed))
 
 
 def new_products(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
         .selectExpr("pos AS pair", "col.a", "col.b", "count")
         .cube("pair", "a", "b")
         .agg(F.sum("count").cast("decimal(18,0)").alias("n"))
-        .selectExpr("pair", "a IS NOT NULL by_a", "b IS NOT NULL by_b", "n * (n - 1) DIV 2 AS pairs")
+        .selectExpr("pair", "isnotnull(a) by_a", "isnotnull(b) by_b", "n * (n - 1) DIV 2 AS pairs")
     )
     counts = sizes.groupBy("pair").agg(
         F.expr("sum(if(by_a AND NOT by_b, pairs, 0)) AS together_a"),

@@ -95,7 +95,7 @@ def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) ->
 
 
 def label_with_each(points: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
-    """One row per point and ``model``, with the ``cluster_no`` and the ``squared`` distance to it."""
+    """One row per point and ``model``, with its ``cluster_no`` and ``squared`` distance."""
     choices = F.array(*(model.nearest() for model in models.values())).cast(f"array<{_CHOICE}>")
     names = F.lit(list(models)).cast("array<string>")
     labelled = points.select("*", F.posexplode(choices).alias("_place", "_choice"))

@@ -63,7 +63,8 @@ class DbscanModel:
             .selectExpr("id", "a.at", "cell", "cluster_no", "cluster_no <=> certain AS proven")
         )
         trials = materialize(trials, "trials")
-        reached = _reaching(grid, trials.where("NOT proven"), cores.withColumnRenamed("cube", "cell"))
+        targets = cores.withColumnRenamed("cube", "cell")
+        reached = _reaching(grid, trials.where("NOT proven"), targets)
         found = reached.unionByName(trials.where("proven"))
         labels = materialize(found.groupBy("at").agg(F.min("cluster_no").alias("found")), "labels")
         return placed.join(labels, "at", "left").select(
@@ -116,7 +117,8 @@ def fit_dbscan(
     labelled = members.join(materialize(nodes, "nodes"), "node", "left")
     labelled = labelled.fillna({"cluster_no": NOISE, "is_core": False})
     core_points = labelled.where("is_core AND at IS NOT NULL").select("at", "cluster_no").distinct()
-    return DbscanModel(core_points, grid, min_samples), labelled.select("id", "cluster_no", "is_core")
+    labels = labelled.select("id", "cluster_no", "is_core")
+    return DbscanModel(core_points, grid, min_samples), labels
 
 
 def approximate_dbscan(
@@ -181,7 +183,8 @@ def _core_components(
         .select("at", "cell", "src", "dst")
         .distinct()
     )
-    touching = _reaching(grid, materialize(facing, "facing"), members.withColumnRenamed("node", "cell"))
+    targets = members.withColumnRenamed("node", "cell")
+    touching = _reaching(grid, materialize(facing, "facing"), targets)
     joined = connected_components(touching.select("src", "dst").distinct())
     return with_component(components.toDF("node", "part"), "part", joined).drop("part")
 

@@ -48,7 +48,7 @@ class EpsGrid:
         return self.radius / diagonal * (1 - 1e-6)
 
     def place(self, points: DataFrame) -> DataFrame:
-        """Add the position ``at`` and its grid ``cube``. Under cosine, a zero vector has neither."""
+        """Add the position ``at`` and its ``cube``. Under cosine, a zero vector has neither."""
         position = "features"
         if self.metric == "cosine":
             length = f"sqrt({self._axes('features[{0}] * features[{0}]', '+')})"
@@ -56,11 +56,12 @@ class EpsGrid:
         return self.with_cube(points.withColumn("at", F.expr(position)))
 
     def with_cube(self, placed: DataFrame) -> DataFrame:
-        steps = self._axes(f"floor(greatest(-1e18D, least(1e18D, at[{{0}}] / {self.side!r}D))) c{{0}}")
-        return placed.withColumn("cube", F.expr(f"if(at IS NULL, NULL, struct({steps}))"))
+        step = f"floor(greatest(-1e18D, least(1e18D, at[{{0}}] / {self.side!r}D))) AS c{{0}}"
+        cube = F.expr(f"if(at IS NULL, NULL, struct({self._axes(step)}))")
+        return placed.withColumn("cube", cube)
 
     def describe_cubes(self, placed: DataFrame, *aggregates: Column) -> DataFrame:
-        """Per occupied cube: the box ``low`` to ``high`` around its points, and one point ``at``."""
+        """Per occupied cube: the box ``low`` to ``high`` around its points, and one's ``at``."""
         return (
             placed.where("cube IS NOT NULL")
             .groupBy("cube")
@@ -82,16 +83,21 @@ class EpsGrid:
         return self._short_enough(f"greatest(0D, {gaps})")
 
     def nearby(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join, as ``a`` and ``b``, the rows whose cubes are close enough to hold neighbours."""
-        axes, span = min(self.dimensions, _JOIN_AXES), floor(self.radius / self.side) + 1
-        keys = [f"_block{axis}" for axis in range(axes)]
-        block = [f"(cube.c{axis} - pmod(cube.c{axis}, {span})) DIV {span}" for axis in range(axes)]
-        steps = ", ".join(f"array({', '.join(step)})" for step in product(["-1", "0", "1"], repeat=axes))
-        around = left.where("cube IS NOT NULL").selectExpr("*", f"explode(array({steps})) AS _step")
+        """Join, as ``a`` and ``b``, the rows whose cubes are close enough to hold neighbours.
+
+        Cubes are grouped into blocks just wider than the radius, and each left row visits its own
+        block and those around it.
+        """
+        axes, span = range(min(self.dimensions, _JOIN_AXES)), floor(self.radius / self.side) + 1
+        keys = [f"_block{axis}" for axis in axes]
+        block = [f"(cube.c{axis} - pmod(cube.c{axis}, {span})) DIV {span}" for axis in axes]
+        moves = product(["-1", "0", "1"], repeat=len(axes))
+        moves = ", ".join(f"array({', '.join(move)})" for move in moves)
+        around = left.where("cube IS NOT NULL").selectExpr("*", f"explode(array({moves})) AS _move")
         around = around.selectExpr(
-            *left.columns, *(f"{block[i]} + _step[{i}] AS {key}" for i, key in enumerate(keys))
+            *left.columns, *(f"{block[axis]} + _move[{axis}] AS {keys[axis]}" for axis in axes)
         )
-        own = right.selectExpr("*", *(f"{block[i]} AS {key}" for i, key in enumerate(keys)))
+        own = right.selectExpr("*", *(f"{block[axis]} AS {keys[axis]}" for axis in axes))
         # Spark's size estimates ignore the explode, and would broadcast far more than they think.
         return around.alias("a").join(own.hint("merge").alias("b"), keys)
 

@@ -78,7 +78,9 @@ def _ward_cuts(centres: np.ndarray, sizes: np.ndarray, finest: int) -> list[np.n
     cuts = []
     for k in range(2, finest + 1):
         made = merges[: len(sizes) - k]
-        _, roots = block_components(np.append(names, made["id"]), np.append(names, made["absorbed"]))
+        _, roots = block_components(
+            np.append(names, made["id"]), np.append(names, made["absorbed"])
+        )
         cuts.append(np.unique(roots, return_inverse=True)[1])
     return cuts
 
@@ -87,9 +89,10 @@ def _tighten(
     summary: GridSummary, leaves: np.ndarray, levels: list[np.ndarray], targets: np.ndarray
 ) -> np.ndarray:
     """Move each cell to the leaf whose groups, over all levels, are relatively closest."""
+    cells = summary.means
     for _ in range(MAX_ITERATIONS):
         costs = sum(
-            blocks.squared_distances(_means(summary, groups[leaves]), summary.means)[groups] / target
+            blocks.squared_distances(_means(summary, groups[leaves]), cells)[groups] / target
             for groups, target in zip(levels, targets)
         )
         moved = costs.argmin(axis=0)

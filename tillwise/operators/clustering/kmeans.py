@@ -128,7 +128,9 @@ def assign(
         for name, total in totals.items():
             yield pa.record_batch({"model": [name], "totals": [np.ravel(total).astype(float)]})
 
-    partials = map_partitions(points.select("features"), measure, "model string, totals array<double>")
+    partials = map_partitions(
+        points.select("features"), measure, "model string, totals array<double>"
+    )
     summed = partials.select("model", F.posexplode("totals")).groupBy("model", "pos").sum("col")
     totals = {name: np.zeros((len(m.numbers), 2 + m.dimensions)) for name, m in models.items()}
     for name, place, value in summed.collect():
@@ -137,7 +139,9 @@ def assign(
     for name, centres in models.items():
         sizes, costs, sums = np.split(totals[name], [1, 2], axis=1)
         means = np.divide(sums, sizes, out=np.array(centres.positions), where=sizes > 0)
-        fits[name] = KMeansFit(centres, sizes[:, 0].astype(np.int64), means, costs[:, 0], iterations)
+        fits[name] = KMeansFit(
+            centres, sizes[:, 0].astype(np.int64), means, costs[:, 0], iterations
+        )
     return fits
 
 
@@ -164,7 +168,7 @@ def _starts(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Iterat
 
 
 def _best_cut(cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The two means of the best split across the principal axis; the optimum for points on a line."""
+    """The two means of the best split across the principal axis; optimal for points on a line."""
     centred = cells - np.average(cells, axis=0, weights=weights)
     axis = np.linalg.eigh(centred.T @ (centred * weights[:, None]))[1][:, -1]
     order = np.argsort(centred @ axis)

@@ -108,7 +108,7 @@ class Regions:
     def map_across(
         self, visitors: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str
     ) -> DataFrame:
-        """Run ``kernel(visitors, residents)`` in the other regions within each visitor's ``radius``.
+        """Run ``kernel(visitors, residents)`` in the other regions within a visitor's ``radius``.
 
         Both sides name their own region in ``cell``.
         """

@@ -130,7 +130,9 @@ def _spread(dimensions: int) -> Column:
 
 def _cluster_radii(labelled: DataFrame, dimensions: int) -> list[tuple[str, float]]:
     """Each model's typical cluster radius. A single cluster has no score and needs no grid."""
-    clusters = labelled.groupBy("model", "cluster_no").agg(F.expr("count(*) n"), _spread(dimensions))
+    clusters = labelled.groupBy("model", "cluster_no").agg(
+        F.expr("count(*) n"), _spread(dimensions)
+    )
     radius = F.expr("if(count(*) > 1, sqrt(sum(n * spread) / sum(n)), double('inf'))")
     return bounded_rows(clusters.groupBy("model").agg(radius), MAX_MODELS, "models")
 
@@ -180,7 +182,8 @@ def _tiled_totals(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFr
 def _mean_distances(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
     """Per point, bounds on its mean distance to its own cluster and to the nearest other one."""
     columns = (F.col("model").alias("cell"), "id", "features", "cluster_no", "weight")
-    rows, count = both_sides(points.select(*columns), cells.select(*columns, "spread")), points.count()
+    rows = both_sides(points.select(*columns), cells.select(*columns, "spread"))
+    count = points.count()
     tasks = max(task_count(points), min(ceil(count / tile_rows) ** 2, _MAX_TASKS))
     tiled = with_tiles(rows, probe_rows_for(count, tasks, tile_rows), tile_rows)
     schema = (

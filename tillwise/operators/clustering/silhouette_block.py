@@ -26,15 +26,18 @@ class ClusterCells:
         self.clusters = cells["cluster_no"].to_numpy()[self._starts]
         self.members = np.add.reduceat(self._weights, self._starts)
 
-    def distance_totals(self, points: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    def distance_totals(
+        self, points: pa.Table
+    ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
         """Chunks of the points with both bounds on their total distance to each cluster."""
         for rows in blocks.row_slices(points.num_rows, len(self.clusters), _TOTALS_PER_CHUNK):
             block = blocks.to_matrix(points["features"][rows]).astype(float)
             low = self._totals(block, np.zeros(len(self._means)))
-            yield points[rows], low, self._totals(block, self._spreads) if self._spreads.any() else low
+            high = self._totals(block, self._spreads) if self._spreads.any() else low
+            yield points[rows], low, high
 
     def silhouette_totals(self, points: pa.Table) -> Iterator[pa.Table]:
-        """Per cluster, bounds on these points' total silhouette. The cells must be all there are."""
+        """Per cluster, bounds on these points' total silhouette, given all of a model's cells."""
         for chunk, low, high in self.distance_totals(points):
             own = np.searchsorted(self.clusters, chunk["cluster_no"])
             count = len(self.clusters)
@@ -47,7 +50,9 @@ class ClusterCells:
                 }
             )
 
-    def _silhouettes(self, own: np.ndarray, to_own: np.ndarray, to_others: np.ndarray) -> np.ndarray:
+    def _silhouettes(
+        self, own: np.ndarray, to_own: np.ndarray, to_others: np.ndarray
+    ) -> np.ndarray:
         is_own = own[:, None] == np.arange(len(self.clusters))
         inside = to_own[is_own] / np.maximum(self.members[own] - 1, 1)
         outside = np.where(is_own, np.inf, to_others / self.members).min(axis=1)

@@ -68,7 +68,7 @@ def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: i
     means = materialize(means, "means")
     norms = means.selectExpr(f"array({per_axis('sum(mean{0} * mean{0})', k)})").first()[0]
     squared = ", ".join(
-        f"greatest(0D, 1 + {norms[n]!r}D - 2 * sum(weight * mean{n}))" if n in sizes else "double('inf')"
+        f"greatest(0D, 1 + {norms[n]!r}D - 2 * sum(weight * mean{n}))" if n in sizes else "NULL"
         for n in range(k)
     )
     return (

@@ -43,7 +43,7 @@ class GridSummary:
 
 
 def grid_summary(points: DataFrame, budget: int) -> GridSummary:
-    """At most ``budget`` cells: the distinct points themselves, or else over a third of that many."""
+    """At most ``budget`` cells: the distinct points themselves, or else over a third as many."""
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

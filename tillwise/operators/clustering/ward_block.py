@@ -29,7 +29,9 @@ class ClusterBlock:
         return cls(ids, sizes, blocks.to_matrix(rows["features"]).copy(), heights)
 
     def __getitem__(self, rows) -> "ClusterBlock":
-        return ClusterBlock(self.ids[rows], self.sizes[rows], self.centres[rows], self.heights[rows])
+        return ClusterBlock(
+            self.ids[rows], self.sizes[rows], self.centres[rows], self.heights[rows]
+        )
 
     def __len__(self) -> int:
         return len(self.ids)

@@ -50,7 +50,7 @@ def number_groups(
 
 
 def ordered_slices(table: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """``count`` consecutive slices of about equal size by a non-null ``column``; some may be empty."""
+    """``count`` consecutive slices of similar size by a non-null ``column``; some may be empty."""
     shares = [number / count for number in range(1, count)]
     cuts = table.agg(F.percentile_approx(column, shares).cast("array<string>")).first()[0] or []
     kind = table.schema[column].dataType

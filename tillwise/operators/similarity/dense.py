@@ -70,8 +70,9 @@ class _CellIndex:
         self.directions = np.zeros((1, 0))
         if cells == 1:
             return
-        sample = vectors.orderBy(F.xxhash64("id")).limit(max(cells * SAMPLE_PER_CELL, RECALL_SAMPLE))
-        self.directions = directions = _fit_directions(_unit(sample.toArrow()["features"]), cells)
+        sample = vectors.select("id", "features").orderBy(F.xxhash64("id"))
+        sample = sample.limit(cells * SAMPLE_PER_CELL).toArrow()
+        self.directions = directions = _fit_directions(_unit(sample["features"]), cells)
 
         def locate(features: pa.Array) -> pa.Array:
             cell, cosine = _closest(_unit(features), directions)
@@ -90,7 +91,8 @@ class _CellIndex:
         columns = ("cell", "id", "features")
         rows = both_sides(visits.select(*columns), self.homes.where("offered").select(*columns))
         tasks = max(task_count(self.homes), min((self.count // self.tile_rows) ** 2, 1 << 16))
-        tiled = with_tiles(rows, probe_rows_for(self.count, tasks, self.tile_rows), 2 * self.tile_rows)
+        probe_rows = probe_rows_for(self.count, tasks, self.tile_rows)
+        tiled = with_tiles(rows, probe_rows, 2 * self.tile_rows)
         found = map_tiles(tiled, partial(_best_in_tile, size), lists.MATCH_SCHEMA, tasks)
         found = found if known is None else found.unionByName(known)
         return lists.best_distinct(found, size)
@@ -108,7 +110,7 @@ class _CellIndex:
         return _visits(askers, arrow_function(choose, "array<bigint>")("features", "cell", "bar"))
 
     def closest_visits(self, cells: int, size: int) -> DataFrame:
-        """Send each vector to its closest ``cells``, and to more until they hold ``size`` vectors."""
+        """Send each vector to its closest ``cells``, or more if those hold under ``size``."""
         askers = self.homes.where("asks")
         if len(self.directions) == 1:
             return askers

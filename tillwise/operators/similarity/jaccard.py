@@ -23,7 +23,8 @@ def jaccard_pairs(
     """All pairs that reach ``threshold``, for sparse vectors whose weights are ignored."""
     sets = materialize(sets.select("id", "terms", "dfs"), "sets")
     vectors = sparse.without_private_terms(sets.selectExpr("*", _EVEN_WEIGHTS))
-    return _overlaps(sparse.sparse_pairs(vectors, _least_cosine(threshold), limits), sets, threshold)
+    cosines = sparse.sparse_pairs(vectors, _least_cosine(threshold), limits)
+    return _overlaps(cosines, sets, threshold)
 
 
 def minhash_pairs(

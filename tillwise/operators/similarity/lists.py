@@ -18,7 +18,7 @@ from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
 
 MATCH_SCHEMA = "id bigint, other_id bigint, score double"
-LIST_SCHEMA = "copy_key struct<high: bigint, low: bigint>, others array<bigint>, scores array<double>"
+LIST_SCHEMA = "copy_key struct<high: long, low: long>, others array<bigint>, scores array<double>"
 # Bounds on scores are loosened by this much, so that neither rounding nor ties lose a match.
 SCORE_SLACK = 1e-8
 
@@ -45,7 +45,7 @@ def score_to_beat(best: DataFrame, k: int) -> DataFrame:
 class Copies:
     """Identical vectors, searched once however many there are.
 
-    ``keyed`` holds all vectors with the ``copy_key`` that they share with their copies. In ``kept``,
+    ``keyed`` holds all vectors with the ``copy_key`` that copies have in common. In ``kept``,
     only the lowest id of each group, its leader, asks. Only the few lowest are offered, since ties
     go to lower ids.
     """
@@ -65,7 +65,9 @@ class Copies:
 
     def members(self) -> DataFrame:
         """Every ``id`` with its ``leader``."""
-        leaders = self.keyed.groupBy("copy_key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+        leaders = self.keyed.groupBy("copy_key").agg(
+            F.min("id").alias("leader"), F.count("*").alias("n")
+        )
         shared = materialize(leaders.where("n > 1"), "leaders")
         members = self.keyed.join(shared, "copy_key", "left")
         return members.select("id", F.coalesce("leader", "id").alias("leader"))
@@ -98,11 +100,12 @@ class Copies:
             .join(lists, "copy_key", "left")
             .selectExpr("id", f"{others} AS others", "coalesce(scores, array()) AS scores")
             .selectExpr("id", f"posexplode(slice({entries}, 1, {k}))")
-            .selectExpr("id", "pos + 1 rank", "col.others other_id", "coalesce(col.scores, 0) score")
+            .selectExpr("id", "pos + 1", "col.others", "coalesce(col.scores, 0)")
+            .toDF("id", "rank", "other_id", "score")
         )
 
     def share_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Turn unordered pairs of leaders, self-pairs included, into pairs with ``id < other_id``."""
+        """Turn unordered pairs of leaders, self-pairs included, into all ``id < other_id``."""
         extras = [name for name in pairs.columns if name not in ("id", "other_id")]
         members = self.members()
         pairs = materialize(pairs.withColumnsRenamed({"id": "leader", "other_id": "cell"}), "pairs")

@@ -109,7 +109,9 @@ def _keep_forest(found: Matches) -> Matches:
     return Matches(nodes, roots, np.ones(len(nodes)))
 
 
-def _threshold_search(copies: Copies, threshold: float, reduce: Reducer, limits: Limits) -> DataFrame:
+def _threshold_search(
+    copies: Copies, threshold: float, reduce: Reducer, limits: Limits
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     bar = threshold - 0.5 / SCORE_SCALE
@@ -128,7 +130,7 @@ def _with_copied_index(
     kernel: Callable[[pa.Table, Meetings], Iterator[pa.Table]],
     schema: str,
 ) -> DataFrame | None:
-    """Run ``kernel`` on shares of the askers with all offered vectors; None if those are too large."""
+    """Run ``kernel`` on shares of the askers with all offered vectors; None if too large."""
     sizes = (F.sum(F.when(F.col(role), F.size("terms"))) for role in ("asks", "offered"))
     asking, offered = (weights or 0 for weights in copies.keyed.agg(*sizes).first())
     if offered > limits.index_weights:
@@ -147,7 +149,8 @@ def _with_copied_index(
     dealt = copies.kept.drop("dfs").withColumn(
         "task", F.expr(f"explode(if(offered, sequence(0, {tasks - 1}), array({home})))")
     )
-    return map_groups(dealt.withColumn("asks", F.expr(f"asks AND task = {home}")), tasks, [], run, schema)
+    dealt = dealt.withColumn("asks", F.expr(f"asks AND task = {home}"))
+    return map_groups(dealt, tasks, [], run, schema)
 
 
 def _bars(found: Iterator[Matches], size: int, rows: int) -> np.ndarray:

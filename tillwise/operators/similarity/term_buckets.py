@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from tillwise.execution import task_count
 from tillwise.functions import blocks
 from tillwise.operators.similarity import lists
-from tillwise.operators.similarity.sparse_block import Matches, Meetings, Slots, SparseBlock, reaches
+from tillwise.operators.similarity.sparse_block import (
+    Matches,
+    Meetings,
+    Slots,
+    SparseBlock,
+    reaches,
+)
 from tillwise.operators.tiles import with_tiles
 from tillwise.tasks import arrow_function, map_groups
 from tillwise.workspace import materialize
@@ -38,7 +44,9 @@ class TermBuckets:
             lengths, values = blocks.ragged(weights)
             return blocks.from_ragged(lengths, reaches(lengths, values.to_numpy()))
 
-        measured = vectors.withColumn("reaches", arrow_function(measure, "array<double>")("weights"))
+        measured = vectors.withColumn(
+            "reaches", arrow_function(measure, "array<double>")("weights")
+        )
         self.vectors = materialize(measured, "reaches")
         self.tile_rows = tile_rows
         shipped = F.expr("sum(size(terms) * least(size(terms), 1000L))")
@@ -61,7 +69,8 @@ class TermBuckets:
         """The matches that reach ``bar``, each once, as far as ``reduce`` keeps them."""
         barred = self.vectors.withColumn("bar", F.lit(bar))
         slots = self._bounded_slots(_slots(barred).where("reach >= bar"))
-        return match_in_cells(barred, slots, self.buckets, reduce).dropDuplicates(["id", "other_id"])
+        found = match_in_cells(barred, slots, self.buckets, reduce)
+        return found.dropDuplicates(["id", "other_id"])
 
     def _seed_slots(self) -> DataFrame:
         """Any match gives a valid bar, so a long list is simply dealt into independent tiles."""

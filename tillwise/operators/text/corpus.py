@@ -20,7 +20,9 @@ def corpus_word_counts(products: DataFrame) -> DataFrame:
     texts = spread(products.select(F.concat_ws(" ", *TEXT_COLUMNS).alias("text")))
     words = with_costly_column(texts, "words", tokenizer_words(F.col("text")))
     # Making the words distinct inside each row avoids a second shuffle for the product count.
-    tallies = words.selectExpr("stack(2, words, false, array_distinct(words), true) AS (list, once)")
+    tallies = words.selectExpr(
+        "stack(2, words, false, array_distinct(words), true) AS (list, once)"
+    )
     return (
         tallies.select(F.explode("list").alias("word"), "once")
         .groupBy("word")

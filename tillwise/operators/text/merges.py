@@ -42,7 +42,7 @@ def fused(pair: Pair, continuation: str) -> str:
 
 
 def apply_merges(symbols: Sequence, ranks: Mapping[Pair, int], continuation: str = "") -> list:
-    """Fuse one word's adjacent symbols, lowest rank first and then leftmost, until none is listed."""
+    """Fuse a word's adjacent symbols, lowest rank and then leftmost first, until none is listed."""
     symbols = dict(enumerate(symbols))
     after = {place: place + 1 for place in symbols}
     before = {place: place - 1 for place in symbols}
@@ -133,7 +133,8 @@ def _leading_pairs(table: DataFrame, limit: int, min_frequency: int) -> dict[Pai
     pairs = table.selectExpr(
         "weight", "inline(arrays_zip(symbols, slice(symbols, 2, size(symbols)))) AS (lhs, rhs)"
     )
-    totals = pairs.where("rhs IS NOT NULL").groupBy("lhs", "rhs").agg(F.sum("weight").alias("total"))
+    pairs = pairs.where("rhs IS NOT NULL")
+    totals = pairs.groupBy("lhs", "rhs").agg(F.sum("weight").alias("total"))
     top = totals.where(F.col("total") >= min_frequency).orderBy(F.desc("total"), "lhs", "rhs")
     rows = top.limit(limit).toArrow().to_pydict()
     return dict(zip(zip(rows["lhs"], rows["rhs"]), rows["total"]))

@@ -54,7 +54,7 @@ class Tokenizer(ABC):
 
     @classmethod
     def from_tables(cls, vocab: DataFrame, merges: DataFrame | None = None) -> Self:
-        """From ``(token_id, token)`` and ``(merge_rank, lhs, rhs)``. Of repeats, the lowest counts."""
+        """From ``(token_id, token)`` and ``(merge_rank, lhs, rhs)``; the lowest repeat counts."""
         rows = collect_bounded(vocab.select("token_id", "token"), MAX_TOKENS, "tokens")
         rows = rows.sort_by([("token_id", "descending")]).to_pydict()
         ids = dict(zip(rows["token"], rows["token_id"]))

@@ -31,7 +31,11 @@ def preprocess(
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown job(s) {sorted(unknown)}; choose from {', '.join(JOBS)}")
-    candidate_outputs = (recommender.CORPUS, recommender.CANDIDATE_TABLE, recommender.WIDE_CANDIDATES)
+    candidate_outputs = (
+        recommender.CORPUS,
+        recommender.CANDIDATE_TABLE,
+        recommender.WIDE_CANDIDATES,
+    )
     outputs = {
         "features": [
             features.feature_path(output_dir, LINES),
@@ -43,7 +47,9 @@ def preprocess(
     if "features" in due:
         features.build_features(spark, table_path(data_dir, LINES), output_dir, as_of)
     if "candidates" in due:
-        recommender.build_candidates(read_table(spark, data_dir, PRODUCTS), output_dir, model_dir, k)
+        recommender.build_candidates(
+            read_table(spark, data_dir, PRODUCTS), output_dir, model_dir, k
+        )
     return due
 
 

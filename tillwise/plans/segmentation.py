@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import bounded_rows, collect_bounded, concurrently, local_frame, spread
+from tillwise.execution import bounded_rows, concurrently, local_frame, spread
 from tillwise.operators import rfm
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.kmeans import fit_kmeans_for_each
@@ -45,7 +45,8 @@ class Training:
 
 def read_points(spark: SparkSession, path: str, columns: Sequence[str] = rfm.SCALED) -> DataFrame:
     """The customers of a feature CSV as points, parsed once for the many passes that follow."""
-    schema = ", ".join(["customer_id bigint", *(f"{name} double" for name in dict.fromkeys(columns))])
+    fields = {"customer_id": "bigint", **dict.fromkeys(columns, "double")}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     return materialize(spread(to_points(read_csv(spark, path, schema), columns)), "points")
 
 
@@ -85,6 +86,7 @@ def train_requested(
     algorithms: Collection[str] = tuple(models.ALGORITHMS),
 ) -> list[Training]:
     """Fit and save each user's latest acceptable request per algorithm, and record the refused."""
+    spark = points.sparkSession
     judged = with_defaults(requests.where("route = 'train'"))
     judged = judged.withColumn("reason", refusal(count_distinct_points(points), algorithms))
     refused = judged.where("reason IS NOT NULL").select(*requests.columns, "reason")
@@ -93,25 +95,23 @@ def train_requested(
         F.max("request_id").alias("request_id"),
     )
     accepted, _ = concurrently(
-        points.sparkSession,
-        lambda: collect_bounded(latest, MAX_MODELS, "models to train").to_pylist(),
+        spark,
+        lambda: bounded_rows(latest, MAX_MODELS, "models to train"),
         lambda: write_table(refused, files.join(output_dir, REFUSED)),
     )
 
-    fits = fit_all(points, {(row["algorithm"], row["k"]) for row in accepted})
-    served = []
-    for row in accepted:
-        choice = row["algorithm"], row["k"]
-        served.append((row["user_name"], choice, replace(fits[choice], request_id=row["request_id"])))
-    labelled = stack_labels(
-        points.sparkSession, {str(choice): fit.fitted_labels(points) for choice, fit in fits.items()}
-    )
+    fits = fit_all(points, {(algorithm, k) for _, algorithm, k, _ in accepted})
+    labellings = {f"{name}/{k}": fit.fitted_labels(points) for (name, k), fit in fits.items()}
+    served = [
+        (user, replace(fits[name, k], request_id=request_id), f"{name}/{k}")
+        for user, name, k, request_id in accepted
+    ]
     scores, _ = concurrently(
-        points.sparkSession,
-        lambda: silhouette_scores(labelled),
-        lambda: registry.save_all((user, model) for user, _, model in served),
+        spark,
+        lambda: silhouette_scores(stack_labels(spark, labellings)),
+        lambda: registry.save_all((user, model) for user, model, _ in served),
     )
-    return [Training(user, model, scores.get(str(choice))) for user, choice, model in served]
+    return [Training(user, model, scores.get(labelling)) for user, model, labelling in served]
 
 
 def fit_all(
@@ -160,29 +160,31 @@ def score_requested(
         lambda: estimate_silhouettes(labelled),
         lambda: write_table(written, files.join(output_dir, LABELS)),
     )
+    name = F.when(F.isnull("reason"), F.concat_ws("/", "user_name", "algorithm"))
+    status = F.when(name.isNull(), "invalid").when(name.isin(*found), "ok").otherwise("no_model")
+    return (
+        judged.select("request_id", "user_name", status.alias("status"), name.alias("model"))
+        .join(_model_answers(found, clusters), "model", "left")
+        .drop("model")
+    )
+
+
+def _model_answers(found: dict[str, SegmentModel], clusters: DataFrame) -> DataFrame:
+    """One row per model with its ``cluster_sizes`` and ``silhouette_score``."""
     centres = [
         (name, number, 0)
         for name, model in found.items()
         if isinstance(model.predictor, Centres)
         for number in model.predictor.numbers
     ]
-    answers = (
-        local_frame(spark, centres, "model string, cluster_no int, members bigint")
+    sizes = F.sort_array(F.collect_list(F.struct("cluster_no", "members")))["members"]
+    return (
+        local_frame(clusters.sparkSession, centres, "model string, cluster_no int, members bigint")
         .unionByName(clusters, allowMissingColumns=True)
         .groupBy("model", "cluster_no")
         .agg(F.sum("members").alias("members"), F.max("silhouette_score").alias("score"))
         .groupBy("model")
-        .agg(
-            F.expr("sort_array(collect_list(struct(cluster_no, members))).members AS cluster_sizes"),
-            F.max("score").alias("silhouette_score"),
-        )
-    )
-    name = F.when(F.isnull("reason"), F.concat_ws("/", "user_name", "algorithm"))
-    status = F.when(name.isNull(), "invalid").when(name.isin(*found), "ok").otherwise("no_model")
-    return (
-        judged.select("request_id", "user_name", status.alias("status"), name.alias("model"))
-        .join(answers, "model", "left")
-        .drop("model")
+        .agg(sizes.alias("cluster_sizes"), F.max("score").alias("silhouette_score"))
     )
 
 

@@ -21,7 +21,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after merging late, repeated and unordered changes in batches."""
     stored = StoredCatalog(spark, scratch_path(spark, "catalog"))
     stored.start_from(read_table(spark, data_dir, "products"))
-    for batch in ordered_slices(read_table(spark, data_dir, "product_changes"), "change_id", BATCHES):
+    changes = read_table(spark, data_dir, "product_changes")
+    for batch in ordered_slices(changes, "change_id", BATCHES):
         stored.merge(batch)
     return stored.products()
 

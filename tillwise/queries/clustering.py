@@ -13,19 +13,19 @@ from tillwise.operators.clustering.centres import label_with_each
 from tillwise.operators.clustering.hierarchy import nested_segments
 from tillwise.operators.clustering.k_distance import k_distances
 from tillwise.operators.clustering.points import count_distinct_points
-from tillwise.plans.models import ModelRegistry, SegmentModel
+from tillwise.plans.models import SegmentModel
 from tillwise.queries.inputs import (
     CAMPAIGN_USER,
+    MODEL_OWNER,
     by_customer,
     customer_points,
     embedding_points,
+    new_registry,
     saved_models,
 )
-from tillwise.workspace import scratch_path
 
 CENTRE_SCHEMA = "cluster_no int, centre_r double, centre_f double, centre_m double"
 LABEL_SCHEMA = "customer_id bigint, cluster_no int"
-MODEL_OWNER = "analytics"
 SWEEP = range(2, 9)
 # Each distance is run at the customary radius and at one that suits features between 0 and 1.
 DBSCAN_SETTINGS = {
@@ -35,10 +35,6 @@ DBSCAN_SETTINGS = {
 }
 
 
-def _registry(spark: SparkSession) -> ModelRegistry:
-    return ModelRegistry(spark, scratch_path(spark, "models"))
-
-
 def _centre_rows(fit: kmeans.KMeansFit) -> list[tuple]:
     """(cluster_no, *centre, customers, cost) for each cluster."""
     clusters = zip(fit.centres.numbers, fit.centres.positions, fit.sizes, fit.costs)
@@ -47,7 +43,7 @@ def _centre_rows(fit: kmeans.KMeansFit) -> list[tuple]:
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's cluster and its centre, from a saved and reloaded two-cluster model."""
-    points, registry = customer_points(spark, data_dir), _registry(spark)
+    points, registry = customer_points(spark, data_dir), new_registry(spark)
     if count_distinct_points(points) < 2:
         return local_frame(spark, [], f"customer_id bigint, {CENTRE_SCHEMA}")
     registry.save(MODEL_OWNER, SegmentModel.fit(points, "kmeans", 2))
@@ -86,7 +82,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model refitted from its old centres, so that its numbers keep their meaning."""
     fits = kmeans.warm_start(customer_points(spark, data_dir), saved_models(spark, data_dir))
-    _registry(spark).import_centres({user: fit.centres for user, fit in fits.items()})
+    new_registry(spark).import_centres({user: fit.centres for user, fit in fits.items()})
     rows = [(user, *row, fit.iterations) for user, fit in fits.items() for row in _centre_rows(fit)]
     measures = "customers bigint, cost double, rounds int"
     return local_frame(spark, rows, f"user_name string, {CENTRE_SCHEMA}, {measures}")
@@ -98,13 +94,13 @@ def spectral_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     if count_distinct_points(points) < 3:
         return local_frame(spark, [], LABEL_SCHEMA)
     model = SegmentModel.fit(points, "spectral", 2)
-    _registry(spark).save(MODEL_OWNER, model)
+    new_registry(spark).save(MODEL_OWNER, model)
     return by_customer(model.fitted.select("id", "cluster_no"))
 
 
 def spectral_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers' segments from a spectral model that was fitted and saved without them."""
-    points, registry = customer_points(spark, data_dir, "is_new"), _registry(spark)
+    points, registry = customer_points(spark, data_dir, "is_new"), new_registry(spark)
     known = points.where("NOT is_new")
     if count_distinct_points(known) < 3:
         return local_frame(spark, [], LABEL_SCHEMA)
@@ -142,7 +138,7 @@ def dbscan_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense segments and outliers by cosine distance, at two radii; both models are saved."""
-    points, registry = customer_points(spark, data_dir), _registry(spark)
+    points, registry = customer_points(spark, data_dir), new_registry(spark)
 
     def run(setting: str, eps: float) -> DataFrame:
         model, labels = dbscan.fit_dbscan(points, eps, metric="cosine")
@@ -154,7 +150,7 @@ def dbscan_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers' segments, or noise, from density models fitted and saved without them."""
-    points, registry = customer_points(spark, data_dir, "is_new"), _registry(spark)
+    points, registry = customer_points(spark, data_dir, "is_new"), new_registry(spark)
 
     def run(setting: str, eps: float) -> DataFrame:
         model, _ = dbscan.fit_dbscan(points.where("NOT is_new"), eps, metric="cosine")

@@ -50,7 +50,8 @@ means AS (
            avg(list_distance(a.v, b.v)) FILTER (a.vec_id != b.vec_id) AS mean
     FROM usable a, usable b GROUP BY 1, 2, 3),
 scores AS (
-    SELECT label, max(mean) FILTER (other = label) AS own, min(mean) FILTER (other != label) AS near,
+    SELECT label, max(mean) FILTER (other = label) AS own,
+           min(mean) FILTER (other != label) AS near,
            coalesce((near - own) / nullif(greatest(own, near), 0), 0) AS s
     FROM means GROUP BY vec_id, label),
 overall AS (
@@ -69,7 +70,8 @@ cells AS (
 users AS (SELECT DISTINCT user_name FROM saved_centres),
 together AS (
     SELECT user_a, user_b, coalesce(sum(n * (n - 1) // 2), 0)::BIGINT AS pairs
-    FROM (FROM users a(user_a), users b(user_b)) LEFT JOIN cells USING (user_a, user_b) GROUP BY ALL),
+    FROM (FROM users a(user_a), users b(user_b)) LEFT JOIN cells USING (user_a, user_b)
+    GROUP BY ALL),
 counted AS (
     SELECT s.user_a, s.user_b, a.pairs AS together_a, b.pairs AS together_b,
            s.pairs AS together_both,

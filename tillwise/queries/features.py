@@ -33,7 +33,8 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features after merging the delivered files, batch by batch, into the history's totals."""
     ledger = CustomerLedger(spark, scratch_path(spark, "ledger"), AS_OF)
     ledger.start_from(read_table(spark, data_dir, "invoice_lines"))
-    for batch in ordered_slices(read_table(spark, data_dir, "invoice_files"), "arrived_at", BATCHES):
+    deliveries = read_table(spark, data_dir, "invoice_files")
+    for batch in ordered_slices(deliveries, "arrived_at", BATCHES):
         ledger.merge(batch)
     return ledger.features()
 

@@ -9,15 +9,18 @@ from tillwise.operators.clustering.centres import Centres, centres_by_user
 from tillwise.operators.clustering.points import to_points, vector_points
 from tillwise.operators.products import ProductVectors
 from tillwise.operators.text.tokenizers import Bpe, WordPiece
+from tillwise.plans.models import ModelRegistry
 from tillwise.sources.tables import read_table
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, scratch_path
 
 # The close of the business period, which recency is measured from.
 AS_OF = datetime(2025, 1, 1)
 EMBEDDING_DIMENSIONS = 64
-# The users whose saved models drive customer reports and campaigns.
+# The users whose saved models are behind customer reports and campaigns.
 REPORTING_USER = "crm"
 CAMPAIGN_USER = "marketing"
+# The user under whose name the queries save the models that they fit.
+MODEL_OWNER = "analytics"
 # The number of batches in which a stored table is replayed to an incremental job.
 BATCHES = 3
 
@@ -39,6 +42,16 @@ def saved_models(spark: SparkSession, data_dir: str) -> dict[str, Centres]:
     return centres_by_user(read_table(spark, data_dir, "saved_centres"))
 
 
+def new_registry(spark: SparkSession) -> ModelRegistry:
+    return ModelRegistry(spark, scratch_path(spark, "models"))
+
+
+def registry_of_saved_models(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    registry = new_registry(spark)
+    registry.import_centres(saved_models(spark, data_dir))
+    return registry
+
+
 def saved_wordpiece(spark: SparkSession, data_dir: str) -> WordPiece:
     return WordPiece.from_tables(read_table(spark, data_dir, "wordpiece_vocab"))
 

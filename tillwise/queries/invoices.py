@@ -21,7 +21,9 @@ from tillwise.workspace import materialize, scratch_path
 
 def invoice_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the tills' files; malformed ones are quarantined with their text."""
-    records = materialize(scan_invoice_files(read_table(spark, data_dir, "invoice_files")), "records")
+    records = materialize(
+        scan_invoice_files(read_table(spark, data_dir, "invoice_files")), "records"
+    )
     write_table(malformed_records(records), scratch_path(spark, "quarantine"))
     return accepted_lines(records, "file_id")
 

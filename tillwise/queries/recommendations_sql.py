@@ -17,7 +17,8 @@ JOIN products p ON p.product_id = c.candidate_id
 LOOKUP_ANSWERS = f"""
 WITH {CANDIDATE_STEPS},
 lists AS (
-    SELECT c.product_id, list(candidate_id ORDER BY rank) AS ids, list(title ORDER BY rank) AS titles
+    SELECT c.product_id, list(candidate_id ORDER BY rank) AS ids,
+           list(title ORDER BY rank) AS titles
     FROM candidates c JOIN products p ON p.product_id = c.candidate_id GROUP BY c.product_id)
 SELECT request_id, requested_at, product_id,
        CASE WHEN product_id IS NULL THEN 'invalid'

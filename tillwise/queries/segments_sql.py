@@ -6,7 +6,8 @@ from tillwise.queries.invoices_sql import CLEANING_STEPS, FIELDS, RECORD_STEPS
 
 _RESCALED = ", ".join(
     f"""coalesce((ln(1 + {m}) - (SELECT min(ln(1 + {m})) FROM fitted))
-                 / (SELECT nullif(max(ln(1 + {m})) - min(ln(1 + {m})), 0) FROM fitted), 0) AS {m[0]}"""
+                 / (SELECT nullif(max(ln(1 + {m})) - min(ln(1 + {m})), 0) FROM fitted),
+                 0) AS {m[0]}"""
     for m in MEASURES
 )
 

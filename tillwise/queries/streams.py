@@ -13,10 +13,10 @@ from tillwise.queries.inputs import (
     REPORTING_USER,
     customer_points,
     product_vectors,
+    registry_of_saved_models,
     saved_models,
     saved_wordpiece,
 )
-from tillwise.queries.segments import registry_of_saved_models
 from tillwise.sources.tables import read_table
 from tillwise.streaming.catalog import LookupService, follow_changes
 from tillwise.streaming.invoices import InvoiceIngest, RunningTotals, SegmentAssignment
@@ -86,7 +86,9 @@ def stream_similar_product_lookup(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored document frequencies after the stream of catalogue changes."""
-    statistics = TermStatistics(spark, scratch_path(spark, "terms"), saved_wordpiece(spark, data_dir))
+    statistics = TermStatistics(
+        spark, scratch_path(spark, "terms"), saved_wordpiece(spark, data_dir)
+    )
     statistics.start_from(read_table(spark, data_dir, "products"))
     changes = replay(read_table(spark, data_dir, "product_changes"), BATCHES)
     follow_changes(statistics, changes).awaitTermination()

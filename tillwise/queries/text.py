@@ -45,7 +45,9 @@ def bpe_train(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by(F.struct("lhs", "rhs"), "merge_rank").alias("pair"))
         .where(~F.col("token").isin(*Bpe.specials))
     )
-    return trained.vocab_table(spark).join(origins, "token", "left").select("token_id", "token", "pair.*")
+    return trained.vocab_table(spark).join(origins, "token", "left").select(
+        "token_id", "token", "pair.*"
+    )
 
 
 def tokenizer_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +57,13 @@ def tokenizer_store(spark: SparkSession, data_dir: str) -> DataFrame:
         tokenizer.save(spark, model_dir)
         reloaded = type(tokenizer).load_or_train(corpus_union(spark, data_dir), model_dir)
         encoded = reloaded.encode(spread(read_table(spark, data_dir, "products")), "title")
-        tables.append(encoded.select(F.lit(tokenizer.name).alias("tokenizer"), "tokens", "token_ids"))
+        tables.append(
+            encoded.select(F.lit(tokenizer.name).alias("tokenizer"), "tokens", "token_ids")
+        )
     used = tables[0].union(tables[1])
-    used = used.selectExpr("tokenizer", "inline(arrays_zip(token_ids, tokens)) AS (token_id, token)")
+    used = used.selectExpr(
+        "tokenizer", "inline(arrays_zip(token_ids, tokens)) AS (token_id, token)"
+    )
     return used.groupBy(*used.columns).agg(F.count("*").alias("occurrences"))
 
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the text queries. Names ending in ``_STEPS`` are parts of a WITH RECURSIVE clause."""
+"""DuckDB SQL for the text queries. Names ending in ``_STEPS`` are parts of a WITH clause."""
 
 from tillwise.queries.catalog_sql import EDITED_CATALOG
 
@@ -43,10 +43,12 @@ encoded AS (
         FROM title_pieces LEFT JOIN wordpiece_vocab USING (token) GROUP BY product_id
     ) USING (product_id)),
 texts AS (
-    SELECT product_id, concat(title_tokens, ' ', category1, ' ', category2) AS document FROM encoded),
+    SELECT product_id, concat(title_tokens, ' ', category1, ' ', category2) AS document
+    FROM encoded),
 term_words AS (
     SELECT product_id, unnest(words) AS word, generate_subscripts(words, 1) AS word_no
-    FROM (SELECT *, regexp_extract_all(lower(document), '[\p{{L}}\p{{N}}_]{{2,}}') AS words FROM texts)),
+    FROM (SELECT *, regexp_extract_all(lower(document), '[\p{{L}}\p{{N}}_]{{2,}}') AS words
+          FROM texts)),
 ngrams AS (
     SELECT product_id, unnest(list_filter(runs, lambda run: run IS NOT NULL)) AS term
     FROM (SELECT product_id,
@@ -55,7 +57,7 @@ ngrams AS (
           FROM term_words WINDOW w AS (PARTITION BY product_id ORDER BY word_no))),
 counts AS MATERIALIZED (SELECT product_id, term, count(*) AS term_count FROM ngrams GROUP BY ALL),
 vocabulary AS (
-    SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM listings)) / (1 + count(*))) + 1 AS idf
+    SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM listings)) / (1 + df)) + 1 AS idf
     FROM counts GROUP BY term)
 """
 

@@ -68,7 +68,9 @@ def read_csv(
     return text.select(*(_column(field.name).cast(field.dataType) for field in schema))
 
 
-def write_csv(frame: DataFrame, path: str, *, encoding: str = "utf-8", separator: str = ",") -> None:
+def write_csv(
+    frame: DataFrame, path: str, *, encoding: str = "utf-8", separator: str = ","
+) -> None:
     """Write a folder of CSV parts with headers, replacing an earlier run's. Text is not trimmed."""
     frame.write.csv(
         path,

@@ -53,7 +53,9 @@ class VersionedFolder:
         """Add a version in one step. Committing a number twice changes nothing."""
         if version not in self.versions():
             draft = self.draft(version)
-            concurrently(self.spark, *(partial(draft.write, *each) for each in (tables or {}).items()))
+            concurrently(
+                self.spark, *(partial(draft.write, *each) for each in (tables or {}).items())
+            )
             draft.commit(settings)
 
     def settings(self, version: int | None = None) -> dict:
@@ -84,7 +86,9 @@ class VersionedFolder:
         if not later:
             return base
         changes = read(later)
-        newest = changes.groupBy(key).agg(F.max_by(F.struct(*base.columns), "_version").alias("row"))
+        newest = changes.groupBy(key).agg(
+            F.max_by(F.struct(*base.columns), "_version").alias("row")
+        )
         return base.join(changes.select(key), key, "left_anti").unionByName(newest.select("row.*"))
 
     def _saved(self) -> list[int]:

@@ -69,7 +69,9 @@ class RunningTotals:
         keyed = lines.withColumn("digest", fingerprint(*lines.columns))
         sales = invoices.priced_sales(keyed, self.as_of).select("digest", *rfm.SALE_COLUMNS)
         totals = rfm.customer_totals(sales.dropDuplicates(["digest"]))
-        return start_stream(totals, self.store.path, self._upsert, output_mode="update", every=every)
+        return start_stream(
+            totals, self.store.path, self._upsert, output_mode="update", every=every
+        )
 
     def _upsert(self, changed: DataFrame, number: int) -> None:
         self.store.commit({"totals": changed}, version=number)

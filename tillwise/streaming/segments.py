@@ -71,8 +71,11 @@ class RequestQueue:
         self._scores: dict[Centres, float | None] = {}
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-        served = with_defaults(requests).where("route IN ('train', 'score') AND algorithm = 'kmeans'")
-        reason = F.when(F.col("route") == "train", refusal(self._distinct_points)).otherwise(refusal())
+        served = with_defaults(requests).where(
+            "route IN ('train', 'score') AND algorithm = 'kmeans'"
+        )
+        is_training = F.col("route") == "train"
+        reason = F.when(is_training, refusal(self._distinct_points)).otherwise(refusal())
         return start_stream(
             served.withColumn("reason", reason), self.store.path, self._serve, every=every
         )
