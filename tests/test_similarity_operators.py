@@ -1,13 +1,19 @@
 """The searches against all-pairs NumPy, with bounds small enough to force every split."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, points_of, rows_of
 from tillwise.execution import local_frame
 from tillwise.operators import tiles
-from tillwise.operators.similarity import dense, sparse
+from tillwise.operators.similarity import dense, sparse, sparse_block
 from tillwise.operators.similarity.baskets import companions
 from tillwise.operators.similarity.jaccard import jaccard_pairs, minhash_pairs
 
@@ -51,6 +57,30 @@ def _top(scores, k, askers=None, offered=None):
     return rows
 
 
+@settings(deadline=None)
+@given(arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=20), elements=st.integers(0, 2)))
+@pytest.mark.parametrize("crowded", [0, 10**9], ids=["term by term", "pair by pair"])
+def test_a_block_finds_the_best_matches_above_any_bar(crowded, matrix):
+    vectors, everyone = _unit(matrix), np.ones(len(matrix), dtype=bool)
+    block = sparse_block.SparseBlock(
+        pa.table(
+            {
+                "id": np.arange(len(vectors)),
+                "terms": [np.flatnonzero(vector) for vector in vectors],
+                "weights": [vector[vector > 0] for vector in vectors],
+            }
+        )
+    )
+    meetings = sparse_block.Meetings(block, block.term_slots(everyone), block.term_slots(everyone))
+    bars = np.linspace(0.0123, 0.9876, len(vectors))
+    with patch.object(sparse_block, "CROWDED_CELL_MEETINGS", crowded):
+        found = meetings.best(bars, 3)
+    scores = vectors @ vectors.T
+    for row, bar in enumerate(bars):
+        order = np.argsort(-scores[row].round(9), kind="stable")[:3]
+        assert found.right[found.left == row].tolist() == order[scores[row, order] >= bar].tolist()
+
+
 @both_plans
 def test_sparse_neighbours_are_exact(spark, counts, limits):
     vectors = _unit(counts)

@@ -9,7 +9,12 @@ from tillwise.execution import task_count
 from tillwise.functions import blocks
 from tillwise.operators.similarity import sparse
 from tillwise.operators.similarity.lists import SCORE_SLACK, Copies
-from tillwise.operators.similarity.term_buckets import TILE_ROWS, bucket_count, match_in_cells
+from tillwise.operators.similarity.term_buckets import (
+    TILE_ROWS,
+    all_matches,
+    bucket_count,
+    match_in_cells,
+)
 from tillwise.operators.tiles import both_sides, with_tiles
 from tillwise.tasks import arrow_function
 from tillwise.workspace import materialize
@@ -51,7 +56,7 @@ def minhash_pairs(
     distinct = copies.kept.where("size(terms) > 0").repartition(task_count(copies.keyed))
     keys = arrow_function(band_keys, "array<bigint>")("terms")
     banded = materialize(distinct.select("id", "terms", keys.alias("keys")), "bands")
-    cells = banded.selectExpr("id", "explode(keys) AS cell", "1D AS reach")
+    cells = banded.selectExpr("id", "explode(keys) AS cell", "0 AS place")
     # Most cells hold a single set, which has nobody to meet there.
     crowded = materialize(cells.groupBy("cell").count().where("count > 1").select("cell"), "cells")
     cells = cells.join(crowded, "cell", "left_semi")
@@ -59,7 +64,8 @@ def minhash_pairs(
 
     vectors = banded.selectExpr("id", "terms", _EVEN_WEIGHTS, f"{_least_cosine(threshold)!r}D bar")
     buckets = bucket_count(banded, bands * (banded.agg(F.sum(F.size("terms"))).first()[0] or 0))
-    found = match_in_cells(vectors, slots, buckets, lambda met: met.where(met.left < met.right))
+    ascending = all_matches(lambda met: met.where(met.left < met.right))
+    found = match_in_cells(vectors, slots, buckets, ascending)
     pairs = found.dropDuplicates(["id", "other_id"]).union(banded.selectExpr("id", "id", "1D"))
     return copies.share_pairs(_overlaps(pairs, banded, threshold))
 

@@ -70,11 +70,10 @@ def sparse_neighbours(
     copies = Copies.collapse(vectors, ["terms", "weights"], keep=size)
 
     def kernel(rows: pa.Table, meetings: Meetings) -> Iterator[pa.Table]:
-        found = meetings.matches(np.zeros(rows.num_rows), depth)
+        found = meetings.best(np.zeros(rows.num_rows), size, depth)
         if exact:
-            found = meetings.matches(_bars(found, size, rows.num_rows))
-        for chunk in found:
-            yield _as_lists(rows, chunk.best(size))
+            found = meetings.best(_bars(found, size, rows.num_rows), size)
+        yield _as_lists(rows, found)
 
     best = _with_copied_index(copies, limits, kernel, lists.LIST_SCHEMA)
     if best is None:
@@ -85,7 +84,7 @@ def sparse_neighbours(
 def sparse_pairs(vectors: DataFrame, threshold: float, limits: Limits = Limits()) -> DataFrame:
     """All pairs with ``id < other_id`` whose score, at nine decimals, reaches ``threshold``."""
     copies = Copies.collapse(vectors, ["terms", "weights"], keep=1)
-    return copies.share_pairs(_threshold_search(copies, threshold, keep_ascending, limits))
+    return copies.share_pairs(_threshold_search(copies, threshold, _keep_ascending, limits))
 
 
 def sparse_groups(vectors: DataFrame, threshold: float, limits: Limits = Limits()) -> DataFrame:
@@ -100,7 +99,7 @@ def sparse_groups(vectors: DataFrame, threshold: float, limits: Limits = Limits(
     return linked.select("id", F.coalesce("component", "id").alias("component"))
 
 
-def keep_ascending(found: Matches) -> Matches:
+def _keep_ascending(found: Matches) -> Matches:
     return found.where(found.left <= found.right)
 
 
@@ -141,8 +140,7 @@ def _with_copied_index(
     def run(rows: pa.Table) -> Iterator[pa.Table]:
         rows = rows.sort_by("id")
         block = SparseBlock(rows)
-        slots = block.term_slots()
-        sides = (slots.where(rows[role].to_numpy()[slots.rows]) for role in ("asks", "offered"))
+        sides = (block.term_slots(rows[role].to_numpy()) for role in ("asks", "offered"))
         return kernel(rows, Meetings(block, *sides))
 
     home = f"int(pmod(xxhash64(id), {tasks}))"
@@ -153,14 +151,10 @@ def _with_copied_index(
     return map_groups(dealt, tasks, [], run, schema)
 
 
-def _bars(found: Iterator[Matches], size: int, rows: int) -> np.ndarray:
+def _bars(best: Matches, size: int, rows: int) -> np.ndarray:
     """Just below each row's last score if it has ``size`` matches, and else 0."""
-    bars = np.zeros(rows)
-    for chunk in found:
-        best = chunk.best(size)
-        owners, firsts, counts = np.unique(best.left, return_index=True, return_counts=True)
-        full = counts == size
-        bars[owners[full]] = best.scores[firsts[full] + size - 1] - lists.SCORE_SLACK
+    bars, counts = np.zeros(rows), np.bincount(best.left, minlength=rows)
+    bars[counts == size] = best.scores[np.cumsum(counts)[counts == size] - 1] - lists.SCORE_SLACK
     return bars
 
 

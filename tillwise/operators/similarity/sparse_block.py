@@ -1,7 +1,8 @@
 """Scoring one bounded block of sparse vectors inside a task.
 
-A *slot* places a vector in a cell, usually one of its terms, with its reach there. A probing slot
-meets the target slots of its cell whose reach, times its own, is at least its vector's bar.
+Vectors are laid end to end, and an *entry* is one term of one vector. A *slot* places an entry in a
+cell, usually that of its own term. A probing slot meets the target slots of its cell whose reach,
+times its own, is at least its vector's bar.
 """
 
 from collections.abc import Iterator
@@ -13,16 +14,17 @@ import pyarrow as pa
 from tillwise.functions import blocks
 
 MEETINGS_PER_CHUNK = 1 << 18
+# From this many meetings on, it pays to index a cell's targets rather than score pair by pair.
+CROWDED_CELL_MEETINGS = 1_000
 TERMS_PER_LOOKUP_TABLE = 800
 _REACH_STEPS = 1 << 30
 
 
 class Slots(NamedTuple):
-    """Slots in ascending order of row, with cells numbered from 0."""
+    """Entries in ascending order of row, with their cells numbered from 0."""
 
-    rows: np.ndarray
+    entries: np.ndarray
     cells: np.ndarray
-    reaches: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Slots":
         return Slots(*(column[chosen] for column in self))
@@ -51,28 +53,43 @@ def reaches(lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 class SparseBlock:
-    """Rows of ``(id, terms, weights)`` in ascending order of id, laid end to end."""
+    """Rows of ``(id, terms, weights)`` in ascending order of id."""
 
     def __init__(self, rows: pa.Table):
         self.ids = rows["id"].to_numpy()
         self.lengths, terms = blocks.ragged(rows["terms"])
         self.starts = blocks.starts_of(self.lengths)
         self.weights = blocks.ragged(rows["weights"])[1].to_numpy()
+        self.row_of = np.repeat(np.arange(len(self.ids)), self.lengths)
+        self.reaches = reaches(self.lengths, self.weights)
         numbered = terms.dictionary_encode()
         self.terms = numbered.indices.to_numpy().astype(np.int64)
         self._column_of = np.zeros(len(numbered.dictionary), dtype=np.int64)
 
-    def term_slots(self) -> Slots:
-        """Every vector under each of its terms."""
-        rows = np.repeat(np.arange(len(self.ids)), self.lengths)
-        return Slots(rows, self.terms, reaches(self.lengths, self.weights))
+    def term_slots(self, chosen_rows: np.ndarray) -> Slots:
+        """The chosen vectors under each of their terms."""
+        entries = np.flatnonzero(chosen_rows[self.row_of])
+        return Slots(entries, self.terms[entries])
+
+    def onward(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries from each given one to its vector's end, and which given one each follows."""
+        rows = self.row_of[entries]
+        lengths = self.starts[rows] + self.lengths[rows] - entries
+        return blocks.expand_ranges(entries, lengths), np.repeat(np.arange(len(entries)), lengths)
 
     def table(self, matches: Matches) -> pa.Table:
         left, right, scores = matches
         return pa.table({"id": self.ids[left], "other_id": self.ids[right], "score": scores})
 
-    def dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The dot product of each pair of rows. A much longer partner adds nothing to its cost."""
+    def scored(self, left: np.ndarray, right: np.ndarray) -> Matches:
+        """The distinct pairs among the given ones, in ascending order, with their dot products."""
+        pairs = np.sort((left << 32) + right)
+        pairs = pairs[blocks.run_starts(pairs)]
+        left, right = pairs >> 32, pairs & 0xFFFFFFFF
+        return Matches(left, right, self._dots(left, right))
+
+    def _dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A much longer partner is laid out rather than read, so it adds nothing to the cost."""
         swap = 8 * self.lengths[left] < self.lengths[right]
         laid_out, read = np.where(swap, right, left), np.where(swap, left, right)
         order = np.argsort(laid_out, kind="stable")
@@ -108,10 +125,10 @@ class Meetings:
     """The probing and target slots of a block, with each cell's targets by descending reach."""
 
     def __init__(self, block: SparseBlock, probes: Slots, targets: Slots):
-        keys = _sort_keys(targets.cells, targets.reaches)
+        keys = _sort_keys(targets.cells, block.reaches[targets.entries])
         order = np.argsort(keys, kind="stable")
-        self.block, self.probes = block, probes
-        self._keys, self._targets = keys[order], targets.rows[order]
+        self.block, self._probes, self._rows = block, probes, block.row_of[probes.entries]
+        self._keys, self._targets = keys[order], targets.entries[order]
         self._firsts = np.searchsorted(self._keys, probes.cells << 32)
 
     def matches(self, bars: np.ndarray, depth: int | None = None) -> Iterator[Matches]:
@@ -119,18 +136,70 @@ class Meetings:
 
         Pairs ascend, and all those of one left row come in the same chunk.
         """
-        rows, cells, own_reaches = self.probes
-        weakest = _sort_keys(cells, bars[rows] / own_reaches)
-        counts = (np.searchsorted(self._keys, weakest, side="right") - self._firsts).clip(0, depth)
-        counts[own_reaches < bars[rows]] = 0
-        for part in blocks.slices_by_owner(rows, counts, MEETINGS_PER_CHUNK):
-            pairs = np.repeat(rows[part] << 32, counts[part])
-            pairs += self._targets[blocks.expand_ranges(self._firsts[part], counts[part])]
-            pairs.sort()
-            pairs = pairs[blocks.run_starts(pairs)]
-            left, right = pairs >> 32, pairs & 0xFFFFFFFF
-            scores = self.block.dots(left, right)
-            yield Matches(left, right, scores).where(scores >= bars[left])
+        return self._pair_by_pair(self._target_counts(bars).clip(0, depth), bars)
+
+    def best(self, bars: np.ndarray, size: int, depth: int | None = None) -> Matches:
+        """Of those pairs, each left row's ``size`` best, best first."""
+        counts = self._target_counts(bars).clip(0, depth)
+        cells = self._probes.cells
+        crowded = (np.bincount(cells, counts)[cells] > CROWDED_CELL_MEETINGS) & (depth is None)
+        found = [chunk.best(size) for chunk in self._pair_by_pair(counts * ~crowded, bars)]
+        if not crowded.any():
+            return _joined(found)
+        slots = np.flatnonzero(crowded & (counts > 0))
+        slots = slots[np.argsort(cells[slots])]
+        for cell in np.split(slots, blocks.run_starts(cells[slots])[1:]):
+            found += (chunk.best(size) for chunk in self._term_by_term(cell, counts[cell], bars))
+        left, right, _ = _joined(found)
+        return self.block.scored(left, right).best(size)
+
+    def _target_counts(self, bars: np.ndarray) -> np.ndarray:
+        """How many leading targets of its cell each probing slot must meet."""
+        needed = bars[self._rows] / self.block.reaches[self._probes.entries]
+        ends = np.searchsorted(self._keys, _sort_keys(self._probes.cells, needed), side="right")
+        return (ends - self._firsts) * (needed <= 1)
+
+    def _pair_by_pair(self, counts: np.ndarray, bars: np.ndarray) -> Iterator[Matches]:
+        for part in blocks.slices_by_owner(self._rows, counts, MEETINGS_PER_CHUNK):
+            met = self._targets[blocks.expand_ranges(self._firsts[part], counts[part])]
+            left = np.repeat(self._rows[part], counts[part])
+            found = self.block.scored(left, self.block.row_of[met])
+            yield found.where(found.scores >= bars[found.left])
+
+    def _term_by_term(
+        self, slots: np.ndarray, counts: np.ndarray, bars: np.ndarray
+    ) -> Iterator[Matches]:
+        """Score one cell's meetings through an index of its targets, touching only shared terms.
+
+        Terms before the cell's own are left out. A pair that shares one of those gets its full
+        score in that term's cell.
+        """
+        block = self.block
+        targets = self._targets[self._firsts[slots[0]] :][: counts.max()]
+        entries, places = block.onward(targets)
+        keys = (block.terms[entries] << 32) + places
+        order = np.argsort(keys)
+        keys, places, weights = keys[order], places[order], block.weights[entries[order]]
+        for part in blocks.slices_by_cost(counts, MEETINGS_PER_CHUNK):
+            own, probe = block.onward(self._probes.entries[slots[part]])
+            first = np.searchsorted(keys, block.terms[own] << 32)
+            sharing = np.searchsorted(keys, (block.terms[own] << 32) + counts[part][probe]) - first
+            shared, origins = blocks.expand_ranges(first, sharing), blocks.starts_of(counts[part])
+            scores = np.bincount(
+                np.repeat(origins[probe], sharing) + places[shared],
+                np.repeat(block.weights[own], sharing) * weights[shared],
+                counts[part].sum(),
+            )
+            rows = self._rows[slots[part]]
+            good = np.flatnonzero(scores >= np.repeat(bars[rows], counts[part]))
+            probe = np.searchsorted(origins, good, side="right") - 1
+            right = block.row_of[targets[good - origins[probe]]]
+            yield Matches(rows[probe], right, scores[good]).where(right.argsort())
+
+
+def _joined(chunks: list[Matches]) -> Matches:
+    nothing = Matches(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    return Matches(*map(np.concatenate, zip(nothing, *chunks)))
 
 
 def _sort_keys(cells: np.ndarray, reach: np.ndarray) -> np.ndarray:

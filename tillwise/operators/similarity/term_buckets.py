@@ -5,8 +5,7 @@ only matches leave a task. Long term lists are split by reach and then tiled, so
 with the data, and a vector is not sent to the bands that could not reach its bar.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -29,6 +28,8 @@ from tillwise.tasks import arrow_function, map_groups
 from tillwise.workspace import materialize
 
 Reducer = Callable[[Matches], Matches]
+# What a task does with its meetings, given each vector's bar.
+Search = Callable[[Meetings, np.ndarray], Iterable[Matches]]
 
 TILE_ROWS = 8_192
 WEIGHTS_PER_BUCKET = 4_000_000
@@ -54,22 +55,28 @@ class TermBuckets:
 
     def best(self, size: int, depth: int, exact: bool) -> DataFrame:
         """Each asking vector's ``size`` best matches, after a first pass ``depth`` targets deep."""
-        keep_best = partial(Matches.best, size=size)
+
+        def first_pass(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
+            return [meetings.best(bars, size, depth)]
+
+        def second_pass(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
+            return [meetings.best(bars, size)]
+
         unbarred = self.vectors.withColumn("bar", F.lit(0.0))
-        found = match_in_cells(unbarred, self._seed_slots(), self.buckets, keep_best, depth)
+        found = match_in_cells(unbarred, self._seed_slots(), self.buckets, first_pass)
         if exact:
             seeds = materialize(lists.best_distinct(found, size), "seeds")
             barred = self.vectors.join(lists.score_to_beat(seeds, size), "id", "left")
             barred = materialize(barred.fillna(0.0, ["bar"]), "barred")
             slots = self._bounded_slots(_slots(barred).where(F.col("df") > depth))
-            found = seeds.unionByName(match_in_cells(barred, slots, self.buckets, keep_best))
+            found = seeds.unionByName(match_in_cells(barred, slots, self.buckets, second_pass))
         return lists.best_distinct(found, size)
 
     def above(self, bar: float, reduce: Reducer) -> DataFrame:
         """The matches that reach ``bar``, each once, as far as ``reduce`` keeps them."""
         barred = self.vectors.withColumn("bar", F.lit(bar))
         slots = self._bounded_slots(_slots(barred).where("reach >= bar"))
-        found = match_in_cells(barred, slots, self.buckets, reduce)
+        found = match_in_cells(barred, slots, self.buckets, all_matches(reduce))
         return found.dropDuplicates(["id", "other_id"])
 
     def _seed_slots(self) -> DataFrame:
@@ -83,7 +90,7 @@ class TermBuckets:
             slots.where("NOT is_probe OR reach >= bar")
             .withColumn("last", F.expr(f"if(df > {self.tile_rows}, {_BAND}, 0)"))
             .withColumn("band", F.expr("explode(sequence(if(is_probe, 0, last), last))"))
-            .selectExpr("id", "xxhash64(term, band) AS cell", "is_probe", "reach")
+            .selectExpr("id", "xxhash64(term, band) AS cell", "is_probe", "place")
         )
         return with_tiles(banded, self.tile_rows, self.tile_rows)
 
@@ -92,23 +99,24 @@ def bucket_count(vectors: DataFrame, shipped_weights: int) -> int:
     return max(task_count(vectors), ceil(shipped_weights / WEIGHTS_PER_BUCKET))
 
 
-def match_in_cells(
-    vectors: DataFrame, slots: DataFrame, buckets: int, reduce: Reducer, depth: int | None = None
-) -> DataFrame:
-    """Score the probes and targets of every tile of ``slots`` against each vector's ``bar``."""
+def all_matches(reduce: Reducer) -> Search:
+    return lambda meetings, bars: map(reduce, meetings.matches(bars))
+
+
+def match_in_cells(vectors: DataFrame, slots: DataFrame, buckets: int, search: Search) -> DataFrame:
+    """Let the probes and targets of every tile meet. A slot names a ``place`` in a vector."""
 
     def kernel(rows: pa.Table) -> Iterator[pa.Table]:
         rows = rows.sort_by("id")
+        block = SparseBlock(rows)
         lengths, placed = blocks.ragged(rows["slots"])
         every = Slots(
-            np.repeat(np.arange(len(lengths)), lengths),
+            np.repeat(block.starts, lengths) + placed.field("place").to_numpy(),
             placed.field("cell").dictionary_encode().indices.to_numpy().astype(np.int64),
-            placed.field("reach").to_numpy(),
         )
         is_probe = placed.field("is_probe").to_numpy(zero_copy_only=False)
-        meetings = Meetings(SparseBlock(rows), every.where(is_probe), every.where(~is_probe))
-        for found in meetings.matches(rows["bar"].to_numpy(), depth):
-            yield meetings.block.table(reduce(found))
+        meetings = Meetings(block, every.where(is_probe), every.where(~is_probe))
+        return map(block.table, search(meetings, rows["bar"].to_numpy()))
 
     parcels = (
         slots.selectExpr(
@@ -116,7 +124,7 @@ def match_in_cells(
             f"int(pmod(hash(cell) + tile, {buckets})) AS task",
             # The copies that tiling adds are scored tile by tile, so they never swell a bucket.
             "if(tile > 0, xxhash64(cell, tile), 0) AS part",
-            "struct(xxhash64(cell, tile) AS cell, is_probe, reach) AS slot",
+            "struct(xxhash64(cell, tile) AS cell, is_probe, place) AS slot",
         )
         .repartition(task_count(vectors), "id")
         .groupBy("id", "task", "part")
@@ -129,6 +137,8 @@ def match_in_cells(
 def _slots(vectors: DataFrame) -> DataFrame:
     """One row per vector, term and role."""
     sided = vectors.withColumn("is_probe", F.explode(F.lit([True, False])))
-    return sided.where("if(is_probe, asks, offered)").selectExpr(
-        "*", "inline(arrays_zip(terms, dfs, reaches)) AS (term, df, reach)"
+    return (
+        sided.where("if(is_probe, asks, offered)")
+        .selectExpr("*", "posexplode(arrays_zip(terms, dfs, reaches)) AS (place, entry)")
+        .selectExpr("*", "entry.terms AS term", "entry.dfs AS df", "entry.reaches AS reach")
     )
