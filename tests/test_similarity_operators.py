@@ -88,6 +88,17 @@ def test_sparse_neighbours_are_exact(spark, counts, limits):
     assert_same_rows(found, _top(vectors @ vectors.T, 3))
 
 
+@both_plans
+def test_the_first_pass_alone_finds_nearly_the_best(spark, counts, limits):
+    vectors = _unit(counts)
+    scores = vectors @ vectors.T
+    found = rows_of(
+        sparse.sparse_neighbours(_sparse(spark, vectors), 5, exact=False, limits=limits)
+    )
+    assert_same_rows(found, [(*row[:3], scores[row[0], row[2]]) for row in found])
+    assert sum(row[3] for row in found) >= 0.95 * sum(row[3] for row in _top(scores, 5))
+
+
 @both_plans
 def test_askers_only_meet_offered_vectors(spark, counts, limits):
     vectors = _unit(counts)

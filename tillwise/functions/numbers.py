@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Scores are compared at nine decimals, so that float noise cannot reorder ties.
 SCORE_SCALE = 1e9
+# Bounds on scores are loosened by this much, so that neither rounding nor ties lose a match.
+SCORE_SLACK = 1e-8
 
 
 def is_finite(value: Column) -> Column:

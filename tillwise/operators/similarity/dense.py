@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
+from tillwise.functions.numbers import SCORE_SLACK
 from tillwise.operators.frames import top_per_group, with_costly_column
 from tillwise.operators.similarity import lists
 from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
@@ -194,7 +195,7 @@ def _best_in_tile(size: int, probes: pa.Table, targets: pa.Table) -> Iterator[pa
     cut = max(0, len(theirs) - size)
     for rows in blocks.row_slices(len(ours), len(theirs), 1 << 21):
         scores = ours[rows] @ theirs.T
-        bars = np.partition(scores, cut, axis=1)[:, cut] - lists.SCORE_SLACK
+        bars = np.partition(scores, cut, axis=1)[:, cut] - SCORE_SLACK
         places = np.flatnonzero(scores >= bars[:, None])
         places = places[blocks.best_per_owner(places // len(theirs), scores.flat[places], size)]
         left, right = np.divmod(places, len(theirs))

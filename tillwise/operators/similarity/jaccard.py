@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
+from tillwise.functions.numbers import SCORE_SLACK
 from tillwise.operators.similarity import sparse
-from tillwise.operators.similarity.lists import SCORE_SLACK, Copies
+from tillwise.operators.similarity.lists import Copies
 from tillwise.operators.similarity.term_buckets import (
     TILE_ROWS,
     all_matches,

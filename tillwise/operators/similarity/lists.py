@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import concurrently
-from tillwise.functions.numbers import fingerprint, score_grade
+from tillwise.functions.numbers import SCORE_SLACK, fingerprint, score_grade
 from tillwise.operators.frames import top_per_group
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
 
 MATCH_SCHEMA = "id bigint, other_id bigint, score double"
 LIST_SCHEMA = "copy_key struct<high: long, low: long>, others array<bigint>, scores array<double>"
-# Bounds on scores are loosened by this much, so that neither rounding nor ties lose a match.
-SCORE_SLACK = 1e-8
 
 
 def best_first() -> list[Column]:

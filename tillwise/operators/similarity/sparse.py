@@ -28,7 +28,7 @@ from tillwise.functions.numbers import SCORE_SCALE
 from tillwise.operators.components import block_components, connected_components
 from tillwise.operators.similarity import lists
 from tillwise.operators.similarity.lists import Copies
-from tillwise.operators.similarity.sparse_block import Matches, Meetings, SparseBlock
+from tillwise.operators.similarity.sparse_block import Matches, Meetings
 from tillwise.operators.similarity.term_buckets import (
     TILE_ROWS,
     WEIGHTS_PER_BUCKET,
@@ -70,14 +70,14 @@ def sparse_neighbours(
     copies = Copies.collapse(vectors, ["terms", "weights"], keep=size)
 
     def kernel(rows: pa.Table, meetings: Meetings) -> Iterator[pa.Table]:
-        found = meetings.best(np.zeros(rows.num_rows), size, depth)
         if exact:
-            found = meetings.best(_bars(found, size, rows.num_rows), size)
-        yield _as_lists(rows, found)
+            yield _as_lists(rows, meetings.best(meetings.bars(size, depth), size))
+        else:
+            yield _as_lists(rows, meetings.best(np.zeros(rows.num_rows), size, depth))
 
     best = _with_copied_index(copies, limits, kernel, lists.LIST_SCHEMA)
     if best is None:
-        best = copies.as_lists(TermBuckets(copies.kept, limits.tile_rows).best(size, depth, exact))
+        best = copies.as_lists(TermBuckets(copies, limits.tile_rows).best(size, depth, exact))
     return copies.share_lists(best, k, fill)
 
 
@@ -120,7 +120,7 @@ def _threshold_search(
             yield meetings.block.table(reduce(found))
 
     found = _with_copied_index(copies, limits, kernel, lists.MATCH_SCHEMA)
-    return TermBuckets(copies.kept, limits.tile_rows).above(bar, reduce) if found is None else found
+    return TermBuckets(copies, limits.tile_rows).above(bar, reduce) if found is None else found
 
 
 def _with_copied_index(
@@ -139,9 +139,7 @@ def _with_copied_index(
 
     def run(rows: pa.Table) -> Iterator[pa.Table]:
         rows = rows.sort_by("id")
-        block = SparseBlock(rows)
-        sides = (block.term_slots(rows[role].to_numpy()) for role in ("asks", "offered"))
-        return kernel(rows, Meetings(block, *sides))
+        return kernel(rows, Meetings.under_terms(rows))
 
     home = f"int(pmod(xxhash64(id), {tasks}))"
     dealt = copies.kept.drop("dfs").withColumn(
@@ -151,13 +149,6 @@ def _with_copied_index(
     return map_groups(dealt, tasks, [], run, schema)
 
 
-def _bars(best: Matches, size: int, rows: int) -> np.ndarray:
-    """Just below each row's last score if it has ``size`` matches, and else 0."""
-    bars, counts = np.zeros(rows), np.bincount(best.left, minlength=rows)
-    bars[counts == size] = best.scores[np.cumsum(counts)[counts == size] - 1] - lists.SCORE_SLACK
-    return bars
-
-
 def _as_lists(rows: pa.Table, best: Matches) -> pa.Table:
     owners, counts = np.unique(best.left, return_counts=True)
     return pa.table(

@@ -6,12 +6,13 @@ times its own, is at least its vector's bar.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 from tillwise.functions import blocks
+from tillwise.functions.numbers import SCORE_SLACK
 
 MEETINGS_PER_CHUNK = 1 << 18
 # From this many meetings on, it pays to index a cell's targets rather than score pair by pair.
@@ -131,15 +132,27 @@ class Meetings:
         self._keys, self._targets = keys[order], targets.entries[order]
         self._firsts = np.searchsorted(self._keys, probes.cells << 32)
 
-    def matches(self, bars: np.ndarray, depth: int | None = None) -> Iterator[Matches]:
-        """The pairs that reach their left row's bar, meeting at most ``depth`` targets per slot.
-
-        Pairs ascend, and all those of one left row come in the same chunk.
-        """
-        return self._pair_by_pair(self._target_counts(bars).clip(0, depth), bars)
+    @classmethod
+    def under_terms(cls, rows: pa.Table) -> Self:
+        """The asking rows' meetings with the offered ones under all their terms."""
+        block = SparseBlock(rows)
+        asking, offered = (block.term_slots(rows[role].to_numpy()) for role in ("asks", "offered"))
+        return cls(block, asking, offered)
+
+    def matches(self, bars: np.ndarray) -> Iterator[Matches]:
+        """The pairs that reach their left row's bar, each once, in chunks."""
+        return self._pair_by_pair(self._target_counts(bars), bars)
+
+    def bars(self, size: int, depth: int) -> np.ndarray:
+        """A score that ``size`` matches of each row are known to reach, or else 0."""
+        bars = np.zeros(len(self.block.ids))
+        seeds = self.best(bars, size, depth)
+        counts = np.bincount(seeds.left, minlength=len(bars))
+        bars[counts == size] = seeds.scores[np.cumsum(counts)[counts == size] - 1] - SCORE_SLACK
+        return bars
 
     def best(self, bars: np.ndarray, size: int, depth: int | None = None) -> Matches:
-        """Of those pairs, each left row's ``size`` best, best first."""
+        """Each left row's ``size`` best matches, meeting at most ``depth`` targets per slot."""
         counts = self._target_counts(bars).clip(0, depth)
         cells = self._probes.cells
         crowded = (np.bincount(cells, counts)[cells] > CROWDED_CELL_MEETINGS) & (depth is None)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
+from tillwise.operators.frames import top_per_group
 from tillwise.operators.similarity import lists
 from tillwise.operators.similarity.sparse_block import (
     Matches,
@@ -33,6 +34,8 @@ Search = Callable[[Meetings, np.ndarray], Iterable[Matches]]
 
 TILE_ROWS = 8_192
 WEIGHTS_PER_BUCKET = 4_000_000
+# A shard of the first pass has this many weights for each row that a tile may have.
+WEIGHTS_PER_TILE_ROW = 64
 # A long term list is cut into bands of reach, each 1/sqrt(2) times the one before.
 _BAND = "least(12, greatest(0, int(-2 * log2(greatest(if(is_probe, bar / reach, reach), 1e-9D)))))"
 
@@ -40,49 +43,61 @@ _BAND = "least(12, greatest(0, int(-2 * log2(greatest(if(is_probe, bar / reach,
 class TermBuckets:
     """Decides under which terms the given vectors meet, and runs those meetings."""
 
-    def __init__(self, vectors: DataFrame, tile_rows: int = TILE_ROWS):
-        def measure(weights: pa.Array) -> pa.Array:
-            lengths, values = blocks.ragged(weights)
-            return blocks.from_ragged(lengths, reaches(lengths, values.to_numpy()))
-
-        measured = vectors.withColumn(
-            "reaches", arrow_function(measure, "array<double>")("weights")
-        )
-        self.vectors = materialize(measured, "reaches")
+    def __init__(self, copies: lists.Copies, tile_rows: int = TILE_ROWS):
+        weights, shipped = copies.keyed.selectExpr(
+            "sum(size(terms))", "sum(size(terms) * least(size(terms), 1000L))"
+        ).first()
+        self.vectors = copies.kept.where("size(terms) > 0").drop("copy_key")
         self.tile_rows = tile_rows
-        shipped = F.expr("sum(size(terms) * least(size(terms), 1000L))")
-        self.buckets = bucket_count(self.vectors, self.vectors.agg(shipped).first()[0] or 0)
+        self.shards = ceil(weights / (WEIGHTS_PER_TILE_ROW * tile_rows))
+        self.buckets = bucket_count(copies.keyed, shipped)
 
     def best(self, size: int, depth: int, exact: bool) -> DataFrame:
-        """Each asking vector's ``size`` best matches, after a first pass ``depth`` targets deep."""
-
-        def first_pass(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
-            return [meetings.best(bars, size, depth)]
+        """Each asking vector's ``size`` best matches, or the best of ``depth`` under each term."""
+        if exact:
+            vectors = _with_reaches(self._with_bars(size, depth))
+            slots = self._bounded_slots(_slots(vectors))
+        else:
+            vectors = _with_reaches(self.vectors.withColumn("bar", F.lit(0.0)))
+            slots = self._leading_slots(_slots(vectors), depth)
 
-        def second_pass(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
-            return [meetings.best(bars, size)]
+        def search(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
+            return [meetings.best(bars, size, None if exact else depth)]
 
-        unbarred = self.vectors.withColumn("bar", F.lit(0.0))
-        found = match_in_cells(unbarred, self._seed_slots(), self.buckets, first_pass)
-        if exact:
-            seeds = materialize(lists.best_distinct(found, size), "seeds")
-            barred = self.vectors.join(lists.score_to_beat(seeds, size), "id", "left")
-            barred = materialize(barred.fillna(0.0, ["bar"]), "barred")
-            slots = self._bounded_slots(_slots(barred).where(F.col("df") > depth))
-            found = seeds.unionByName(match_in_cells(barred, slots, self.buckets, second_pass))
-        return lists.best_distinct(found, size)
+        return lists.best_distinct(match_in_cells(vectors, slots, self.buckets, search), size)
 
     def above(self, bar: float, reduce: Reducer) -> DataFrame:
         """The matches that reach ``bar``, each once, as far as ``reduce`` keeps them."""
-        barred = self.vectors.withColumn("bar", F.lit(bar))
-        slots = self._bounded_slots(_slots(barred).where("reach >= bar"))
-        found = match_in_cells(barred, slots, self.buckets, all_matches(reduce))
+        vectors = _with_reaches(self.vectors.withColumn("bar", F.lit(bar)))
+        slots = self._bounded_slots(_slots(vectors).where("reach >= bar"))
+        found = match_in_cells(vectors, slots, self.buckets, all_matches(reduce))
         return found.dropDuplicates(["id", "other_id"])
 
-    def _seed_slots(self) -> DataFrame:
-        """Any match gives a valid bar, so a long list is simply dealt into independent tiles."""
-        tile = F.expr(f"pmod(xxhash64(id), ceil(df / {self.tile_rows}))")
-        return _slots(self.vectors).withColumns({"cell": F.col("term"), "tile": tile})
+    def _with_bars(self, size: int, depth: int) -> DataFrame:
+        """Add each vector's ``bar`` from a first pass inside one shard of the vectors.
+
+        Any matches give a valid bar. It is a high one because a vector goes to the shard of its
+        rarest term that enough others have too.
+        """
+
+        def kernel(rows: pa.Table) -> Iterator[pa.Table]:
+            rows = rows.drop_columns("task").sort_by("id")
+            yield rows.append_column("bar", [Meetings.under_terms(rows).bars(size, depth)])
+
+        place = f"size(filter(dfs, df -> df < {size}))"
+        share = f"pmod(xxhash64(id), ceil(get(dfs, {place}) / {self.tile_rows}))"
+        shard = f"int(pmod(coalesce(hash(get(terms, {place})) + {share}, hash(id)), {self.shards}))"
+        schema = f"{self.vectors.schema.toNullable().toDDL()}, bar double"
+        dealt = self.vectors.withColumn("task", F.expr(shard))
+        return map_groups(dealt, self.shards, [], kernel, schema)
+
+    def _leading_slots(self, slots: DataFrame, depth: int) -> DataFrame:
+        """All probes, but only the ``depth`` targets that reach farthest under each term."""
+        slots = slots.selectExpr("id", "term AS cell", "is_probe", "place", "reach")
+        farthest_first = [F.desc("reach"), "id"]
+        targets = top_per_group(slots.where("NOT is_probe"), ["cell"], farthest_first, depth)
+        targets = materialize(targets.drop("rank"), "targets")
+        return with_tiles(slots.where("is_probe").union(targets), self.tile_rows, self.tile_rows)
 
     def _bounded_slots(self, slots: DataFrame) -> DataFrame:
         """A target joins its own band of reach, and a probe every band that could reach its bar."""
@@ -134,6 +149,15 @@ def match_in_cells(vectors: DataFrame, slots: DataFrame, buckets: int, search: S
     return map_groups(parcels, buckets, ["part"], kernel, lists.MATCH_SCHEMA)
 
 
+def _with_reaches(vectors: DataFrame) -> DataFrame:
+    def measure(weights: pa.Array) -> pa.Array:
+        lengths, values = blocks.ragged(weights)
+        return blocks.from_ragged(lengths, reaches(lengths, values.to_numpy()))
+
+    column = arrow_function(measure, "array<double>")("weights")
+    return materialize(vectors.withColumn("reaches", column), "reaches")
+
+
 def _slots(vectors: DataFrame) -> DataFrame:
     """One row per vector, term and role."""
     sided = vectors.withColumn("is_probe", F.explode(F.lit([True, False])))
