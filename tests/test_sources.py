@@ -93,6 +93,14 @@ def test_csv_columns_are_picked_by_name(spark, tmp_path):
         delimited.read_csv(spark, path, "price double", encoding="latin1")
 
 
+def test_an_output_never_replaces_files_that_no_job_wrote(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            delimited.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_version_is_whole_or_invisible_and_is_written_once(spark, tmp_path):
     def rows(*pairs):
         return local_frame(spark, pairs, "key int, value string")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import require_columns
+from tillwise.operators.frames import lacking_key, require_columns
 from tillwise.sources.catalog_files import REQUIRED_COLUMNS
 
 UNUSED_COLUMNS = ("image", "link", "category3", "category4")
@@ -53,7 +53,7 @@ def effective_changes(changes: DataFrame, listings: DataFrame) -> DataFrame:
 
 def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after all ``changes``, in one step."""
-    untouched = as_listings(products).join(changes.select("product_id"), "product_id", "left_anti")
+    untouched = lacking_key(as_listings(products), "product_id", changes)
     changed = deciding_changes(changes).select(*untouched.columns)
     return live_products(untouched.union(changed))
 

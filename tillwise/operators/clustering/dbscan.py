@@ -17,6 +17,7 @@ from tillwise.execution import concurrently, spread
 from tillwise.operators.clustering.eps_grid import EpsGrid, metric_named
 from tillwise.operators.clustering.points import dimensions_of, per_axis
 from tillwise.operators.components import connected_components, with_component
+from tillwise.operators.frames import having_key
 from tillwise.operators.ordering import number_groups
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
@@ -191,8 +192,7 @@ def _core_components(
 
 def _reaching(grid: EpsGrid, probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The probes that have a target of their ``cell`` within eps."""
-    wanted = targets.join(probes.select("cell").distinct(), "cell", "left_semi")
-    sides = probes.drop("id"), wanted.select("cell", "at").distinct()
+    sides = probes.drop("id"), having_key(targets, "cell", probes).select("cell", "at").distinct()
     keyed = (side.withColumn("id", F.xxhash64("at")) for side in sides)
     found = tiled_join(*keyed, grid.within_eps("probe", "target"), "left_semi")
     return found.select(*probes.columns)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,13 @@ def count_distinct_points(points: DataFrame) -> int:
     return points.select("features").distinct().count()
 
 
+def sample_points(points: DataFrame, count: int, size: int, seed: int = 0) -> pa.Table:
+    """Up to ``size`` of the ``count`` points, chosen and ordered by a seeded hash of their ids."""
+    draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    likely = points.select("id", "features").where(draw < 2 * (size + 16) / count)
+    return likely.orderBy(draw).limit(size).toArrow()
+
+
 def dimensions_of(points: DataFrame) -> int:
     """The length of the feature arrays; 0 without points."""
     row = points.select(F.size("features")).first()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
+from tillwise.operators.clustering.points import sample_points
 from tillwise.operators.tiles import TileKernel, both_sides, map_tiles, with_tiles
 from tillwise.tasks import arrow_function, map_groups
 from tillwise.workspace import materialize
@@ -42,9 +43,8 @@ class Regions:
     def fit(cls, points: DataFrame, count: int, rows: int, seed: int = 0) -> "Regions":
         """Regions of about ``rows`` of the ``count`` distinct points. Each seed cuts elsewhere."""
         wanted = min(ceil(count / rows), MAX_REGIONS)
-        size = min(wanted * SAMPLE_PER_REGION, MAX_SAMPLE)
-        sample = points.select("features").sample(min(1.0, size / count), seed).limit(2 * size)
-        return cls._grow(blocks.to_matrix(sample.toArrow()["features"]), wanted, seed)
+        sample = sample_points(points, count, min(wanted * SAMPLE_PER_REGION, MAX_SAMPLE), seed)
+        return cls._grow(blocks.to_matrix(sample["features"]), wanted, seed)
 
     @classmethod
     def _grow(cls, sample: np.ndarray, wanted: int, seed: int) -> "Regions":

@@ -22,6 +22,19 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def having_key(frame: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``.
+
+    Spark cannot split a hot key on that side of a semi-join, so repeats are folded first.
+    """
+    return frame.join(others.select(key).distinct(), key, "left_semi")
+
+
+def lacking_key(frame: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``others``."""
+    return frame.join(others.select(key).distinct(), key, "left_anti")
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -6,18 +6,19 @@ visits as many of the closest cells as a measured recall demands. Tiles of a cel
 matrix products, and only each tile's best matches are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
 from tillwise.functions import blocks
 from tillwise.functions.numbers import SCORE_SLACK
+from tillwise.operators.clustering.points import sample_points
 from tillwise.operators.frames import top_per_group, with_costly_column
 from tillwise.operators.similarity import lists
 from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
@@ -30,6 +31,7 @@ MIN_APPROXIMATE_CELLS = 16
 SAMPLE_PER_CELL = 64
 RECALL_SAMPLE = 256
 _ANGLE_SLACK = 1e-6
+_SCORES_PER_PRODUCT = 1 << 21
 
 
 def dense_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -71,8 +73,7 @@ class _CellIndex:
         self.directions = np.zeros((1, 0))
         if cells == 1:
             return
-        sample = vectors.select("id", "features").orderBy(F.xxhash64("id"))
-        sample = sample.limit(cells * SAMPLE_PER_CELL).toArrow()
+        sample = sample_points(vectors, count, cells * SAMPLE_PER_CELL)
         self.directions = directions = _fit_directions(_unit(sample["features"]), cells)
 
         def locate(features: pa.Array) -> pa.Array:
@@ -100,39 +101,34 @@ class _CellIndex:
 
     def promising_visits(self, askers: DataFrame) -> DataFrame:
         """Send each vector to the other cells that could hold a match above its ``bar``."""
-        directions, radii = self.directions, self.radii
+        radii = self.radii
 
-        def choose(features: pa.Array, home: pa.Array, bar: pa.Array) -> pa.Array:
-            gaps = _angle(_unit(features) @ directions.T) - radii - _ANGLE_SLACK
-            chosen = np.cos(np.maximum(gaps, 0)) >= bar.to_numpy()[:, None]
-            chosen[np.arange(len(chosen)), home.to_numpy()] = False
-            return _chosen_cells(chosen)
+        def choose(cosines: np.ndarray, home: np.ndarray, bar: np.ndarray) -> np.ndarray:
+            gaps = np.maximum(_angle(cosines) - radii - _ANGLE_SLACK, 0)
+            return (np.cos(gaps) >= bar[:, None]) & (np.arange(len(radii)) != home[:, None])
 
-        return _visits(askers, arrow_function(choose, "array<bigint>")("features", "cell", "bar"))
+        return self._visits(askers, choose, "cell", "bar")
 
     def closest_visits(self, cells: int, size: int) -> DataFrame:
         """Send each vector to its closest ``cells``, or more if those hold under ``size``."""
         askers = self.homes.where("asks")
         if len(self.directions) == 1:
             return askers
-        directions, sizes = self.directions, self.sizes
+        sizes = self.sizes
 
-        def choose(features: pa.Array) -> pa.Array:
-            order = np.argsort(-_unit(features) @ directions.T, axis=1, kind="stable")
+        def choose(cosines: np.ndarray) -> np.ndarray:
+            order = np.argsort(-cosines, axis=1, kind="stable")
             wanted = np.cumsum(sizes[order], axis=1) - sizes[order] < size
             wanted[:, :cells] = True
-            chosen = np.empty_like(wanted)
-            np.put_along_axis(chosen, order, wanted, axis=1)
-            return _chosen_cells(chosen)
+            return np.take_along_axis(wanted, order.argsort(axis=1), axis=1)
 
-        return _visits(askers, arrow_function(choose, "array<bigint>")("features"))
+        return self._visits(askers, choose)
 
     def cells_needed(self, size: int, recall: float) -> int:
         """How many closest cells hold the share ``recall`` of a few vectors' true neighbours."""
         if len(self.directions) == 1:
             return 1
-        trial = self.homes.orderBy(F.xxhash64("id").desc()).limit(RECALL_SAMPLE)
-        trial = trial.select("id", "features").toArrow().sort_by("id")
+        trial = sample_points(self.homes, self.count, RECALL_SAMPLE, seed=1).sort_by("id")
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -151,14 +147,20 @@ class _CellIndex:
         holding = cosines[np.arange(len(cosines)), truth["cell"].to_numpy()]
         return ceil(np.quantile((cosines >= holding[:, None]).sum(axis=1), recall))
 
+    def _visits(self, askers: DataFrame, choose: Callable, *columns: str) -> DataFrame:
+        """One row per vector and each cell that ``choose`` picks from its cosines to them all."""
+        directions = self.directions
 
-def _visits(askers: DataFrame, cells: Column) -> DataFrame:
-    routed = materialize(askers.select("id", "features", cells.alias("cells")), "visits")
-    return routed.select("id", "features", F.explode("cells").alias("cell"))
+        def route(features: pa.Array, *extras: pa.Array) -> pa.Array:
+            vectors, extras, parts = _unit(features), [each.to_numpy() for each in extras], []
+            for rows in blocks.row_slices(len(vectors), len(directions), _SCORES_PER_PRODUCT):
+                chosen = choose(vectors[rows] @ directions.T, *(each[rows] for each in extras))
+                parts.append(blocks.from_ragged(chosen.sum(axis=1), np.nonzero(chosen)[1]))
+            return pa.concat_arrays(parts)
 
-
-def _chosen_cells(chosen: np.ndarray) -> pa.Array:
-    return blocks.from_ragged(chosen.sum(axis=1), np.nonzero(chosen)[1])
+        cells = arrow_function(route, "array<bigint>")("features", *columns)
+        routed = materialize(askers.select("id", "features", cells.alias("cells")), "visits")
+        return routed.select("id", "features", F.explode("cells").alias("cell"))
 
 
 def _unit(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -175,7 +177,7 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
 
 
 def _closest(vectors: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    parts = blocks.row_slices(len(vectors), len(directions), 1 << 20)
+    parts = blocks.row_slices(len(vectors), len(directions), _SCORES_PER_PRODUCT)
     cells = np.concatenate([(vectors[rows] @ directions.T).argmax(axis=1) for rows in parts])
     return cells, np.einsum("ij,ij->i", vectors, directions[cells])
 
@@ -193,7 +195,7 @@ def _best_in_tile(size: int, probes: pa.Table, targets: pa.Table) -> Iterator[pa
     targets = targets.sort_by("id")
     ours, theirs = _unit(probes["features"]), _unit(targets["features"])
     cut = max(0, len(theirs) - size)
-    for rows in blocks.row_slices(len(ours), len(theirs), 1 << 21):
+    for rows in blocks.row_slices(len(ours), len(theirs), _SCORES_PER_PRODUCT):
         scores = ours[rows] @ theirs.T
         bars = np.partition(scores, cut, axis=1)[:, cut] - SCORE_SLACK
         places = np.flatnonzero(scores >= bars[:, None])

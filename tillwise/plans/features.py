@@ -100,8 +100,11 @@ def build_clean_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def build_reject_report(lines: DataFrame, output_dir: str, as_of: datetime) -> DataFrame:
     """Write the table ``removed_lines`` with reasons, and return the counts per reason."""
-    judged = materialize(invoices.judge_lines(lines, as_of), "judged")
-    write_table(judged.where("reason != 'kept'"), files.join(output_dir, "removed_lines"))
+    # The report needs only the customer of a kept line, so its other fields are not stored.
+    removed = F.col("reason") != "kept"
+    fields = {name: F.when(removed, F.col(name)) for name in lines.drop("customer_id").columns}
+    judged = materialize(invoices.judge_lines(lines, as_of).withColumns(fields), "judged")
+    write_table(judged.where(removed), files.join(output_dir, "removed_lines"))
     return invoices.reject_report(judged)
 
 

@@ -17,6 +17,7 @@ from tillwise.operators.clustering.spectral import SpectralModel, fit_spectral
 from tillwise.operators.clustering.ward import fit_ward
 from tillwise.sources import files
 from tillwise.sources.versions import NothingSaved, VersionedFolder
+from tillwise.workspace import materialize
 
 ALGORITHMS = {
     "kmeans": Centres,
@@ -84,7 +85,7 @@ class SegmentModel:
         if self.fitted is None:
             return self.predictor.predict(points)
         fitted = self.fitted.select("id", "features", "cluster_no")
-        known = points.join(fitted, ["id", "features"], "left")
+        known = materialize(points.join(fitted, ["id", "features"], "left"), "known")
         fresh = self.predictor.predict(known.where(F.isnull("cluster_no")).drop("cluster_no"))
         return known.where(F.isnotnull("cluster_no")).unionByName(fresh)
 

@@ -12,6 +12,7 @@ from tillwise.functions.csv_fields import (
     null_if_marked,
 )
 from tillwise.operators.frames import require_columns
+from tillwise.sources import files
 
 _WIDENING_TYPES = (LongType(), DoubleType(), StringType())
 
@@ -72,6 +73,7 @@ def write_csv(
     frame: DataFrame, path: str, *, encoding: str = "utf-8", separator: str = ","
 ) -> None:
     """Write a folder of CSV parts with headers, replacing an earlier run's. Text is not trimmed."""
+    files.check_replaceable(frame.sparkSession, path)
     frame.write.csv(
         path,
         mode="overwrite",
@@ -86,6 +88,7 @@ def write_csv(
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single column ``line`` as UTF-8 text, replacing an earlier run's."""
+    files.check_replaceable(lines.sparkSession, path)
     # Readers take U+FEFF at the start of a file for a byte order mark, so such values go last.
     ordered = lines.sortWithinPartitions(F.col("line").startswith(BYTE_ORDER_MARK))
     ordered.write.mode("overwrite").text(path)

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but the part files of an earlier run."""
+    if not all(name.startswith(("part-", "_", ".")) for name in list_names(spark, path)):
+        raise FileExistsError(f"{path} holds files that are not a job's output")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = resolve(spark, path)
     stream = system.open(location)

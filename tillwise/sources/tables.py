@@ -18,6 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as the table at ``path``, replacing an earlier run's, and read it back."""
+    files.check_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

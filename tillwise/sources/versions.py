@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.execution import concurrently
+from tillwise.operators.frames import having_key, lacking_key
 from tillwise.sources import files
 
 _MANIFESTS = "manifests"
@@ -80,7 +81,7 @@ class VersionedFolder:
 
         def read(versions: list[int]) -> DataFrame:
             rows = self._read(name, versions)
-            return rows if among is None else rows.join(among.select(key), key, "left_semi")
+            return rows if among is None else having_key(rows, key, among)
 
         base = read([first]).drop("_version")
         if not later:
@@ -89,7 +90,7 @@ class VersionedFolder:
         newest = changes.groupBy(key).agg(
             F.max_by(F.struct(*base.columns), "_version").alias("row")
         )
-        return base.join(changes.select(key), key, "left_anti").unionByName(newest.select("row.*"))
+        return lacking_key(base, key, changes).unionByName(newest.select("row.*"))
 
     def _saved(self) -> list[int]:
         versions = self.versions()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.candidates import answer_requests, distinct_requests, prepared_answers
+from tillwise.operators.frames import having_key
 from tillwise.plans.catalog import StoredCatalog, TermStatistics
 from tillwise.sources.versions import VersionedFolder
 from tillwise.streaming.runner import start_stream
@@ -26,7 +27,7 @@ class LookupService:
         prepared = materialize(prepared_answers(candidates, products), "answers")
 
         def append(batch: DataFrame, number: int) -> None:
-            asked = prepared.join(batch.select("product_id"), "product_id", "left_semi")
+            asked = having_key(prepared, "product_id", batch)
             self.store.commit({"answers": answer_requests(batch, asked)}, version=number)
 
         return start_stream(distinct_requests(requests), self.store.path, append, every=every)
