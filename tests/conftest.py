@@ -16,10 +16,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4"})
+    settings = {
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        # A zone with daylight saving shows up any step that is not zone-less.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    # A zone with daylight saving shows up any step that is not zone-less.
-    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     return session
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.frames import lacking_key, require_columns
+from tillwise.frames import lacking_key, require_columns
 from tillwise.sources.catalog_files import REQUIRED_COLUMNS
 
 UNUSED_COLUMNS = ("image", "link", "category3", "category4")

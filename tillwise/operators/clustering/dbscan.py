@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import concurrently, spread
+from tillwise.frames import having_key
 from tillwise.operators.clustering.eps_grid import EpsGrid, metric_named
 from tillwise.operators.clustering.points import dimensions_of, per_axis
 from tillwise.operators.components import connected_components, with_component
-from tillwise.operators.frames import having_key
 from tillwise.operators.ordering import number_groups
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.frames import top_per_group
 from tillwise.functions import blocks
 from tillwise.functions.numbers import is_finite
 from tillwise.operators.clustering.points import distinct_points
 from tillwise.operators.clustering.regions import Regions
-from tillwise.operators.frames import top_per_group
 from tillwise.workspace import materialize
 
 REGION_ROWS = 2_048

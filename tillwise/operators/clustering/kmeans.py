@@ -24,6 +24,7 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 SUMMARY_CELLS = 4_096
 STARTS = 8
+DRAWS_PER_CENTRE = 3
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class KMeansFit:
         return Centres.of(self.means, self.centres.numbers)
 
     def has_settled(self, tolerance: float) -> bool:
+        """Whether the next move is small against the variance, which the same totals reveal."""
         if not self.sizes.any():
             return True
         moves = ((self.means - self.centres.positions) ** 2).sum(axis=1)
@@ -154,16 +156,20 @@ def solve_weighted(
 
 
 def _starts(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Iterator[np.ndarray]:
-    """k-means++ draws (Arthur and Vassilvitskii, 2007) and, for two clusters, the best cut."""
+    """Greedy k-means++ draws (Arthur and Vassilvitskii, 2007) and, for k = 2, the best cut."""
     if k == 2:
         yield _best_cut(cells, weights)
     random = np.random.default_rng(seed)
     for _ in range(STARTS):
         chosen, gaps, odds = [], np.inf, weights
         for _ in range(k):
-            chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-            gaps = np.minimum(gaps, ((cells - cells[chosen[-1]]) ** 2).sum(axis=1))
-            odds = weights * gaps
+            drawn = random.choice(
+                len(cells), DRAWS_PER_CENTRE if chosen else 1, p=odds / odds.sum()
+            )
+            options = np.minimum(gaps, blocks.squared_distances(cells[drawn], cells))
+            best = (options @ weights).argmin()
+            chosen.append(drawn[best])
+            gaps, odds = options[best], options[best] * weights
         yield cells[chosen]
 
 

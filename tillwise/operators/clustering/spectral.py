@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import spread
+from tillwise.frames import with_costly_column
 from tillwise.functions import blocks
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.kmeans import fit_kmeans
 from tillwise.operators.clustering.points import TooFewPoints
 from tillwise.operators.clustering.summary import GridSummary, grid_summary
-from tillwise.operators.frames import with_costly_column
 from tillwise.tasks import arrow_function
 from tillwise.workspace import materialize
 

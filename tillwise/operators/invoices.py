@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import local_frame
+from tillwise.frames import require_columns, with_costly_column
 from tillwise.functions.dates import parse_till_date, timestamp
 from tillwise.functions.numbers import is_finite
-from tillwise.operators.frames import require_columns, with_costly_column
 from tillwise.workspace import materialize
 
 # Any further columns only take part in de-duplication.

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
+from tillwise.frames import top_per_group, with_costly_column
 from tillwise.functions import blocks
 from tillwise.functions.numbers import SCORE_SLACK
 from tillwise.operators.clustering.points import sample_points
-from tillwise.operators.frames import top_per_group, with_costly_column
 from tillwise.operators.similarity import lists
 from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
 from tillwise.tasks import arrow_function, map_partitions

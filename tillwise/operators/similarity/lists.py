@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import concurrently
+from tillwise.frames import top_per_group
 from tillwise.functions.numbers import SCORE_SLACK, fingerprint, score_grade
-from tillwise.operators.frames import top_per_group
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
 

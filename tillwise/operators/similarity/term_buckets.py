@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import task_count
+from tillwise.frames import top_per_group
 from tillwise.functions import blocks
-from tillwise.operators.frames import top_per_group
 from tillwise.operators.similarity import lists
 from tillwise.operators.similarity.sparse_block import (
     Matches,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import spread
+from tillwise.frames import with_costly_column
 from tillwise.functions.text import tokenizer_words
-from tillwise.operators.frames import with_costly_column
 from tillwise.sources.catalog_files import TEXT_COLUMNS
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillwise.operators.frames import with_costly_column
+from tillwise.frames import with_costly_column
 from tillwise.tasks import arrow_function
 from tillwise.workspace import materialize
 

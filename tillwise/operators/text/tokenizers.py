@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.execution import collect_bounded, local_frame, spread
+from tillwise.frames import with_costly_column
 from tillwise.functions.text import tokenizer_words
-from tillwise.operators.frames import with_costly_column
 from tillwise.operators.text.merges import (
     MAX_FRAGMENT_SYMBOLS,
     Pair,

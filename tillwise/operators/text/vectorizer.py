@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.execution import spread
+from tillwise.frames import with_costly_column
 from tillwise.functions.text import term_words, word_ngrams
-from tillwise.operators.frames import with_costly_column
 from tillwise.operators.text.tokenizers import Tokenizer
 from tillwise.sources import files
 from tillwise.sources.catalog_files import REQUIRED_COLUMNS

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.execution import concurrently
+from tillwise.frames import require_columns
 from tillwise.operators import invoices, rfm
-from tillwise.operators.frames import require_columns
 from tillwise.sources import files
 from tillwise.sources.delimited import read_csv, write_csv
 from tillwise.sources.invoice_files import (

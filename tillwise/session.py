@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     # Split hot join keys even where that costs another shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tillwise.frames import require_columns
 from tillwise.functions.csv_fields import (
     BYTE_ORDER_MARK,
     NULL_MARKERS,
@@ -11,7 +12,6 @@ from tillwise.functions.csv_fields import (
     charset,
     null_if_marked,
 )
-from tillwise.operators.frames import require_columns
 from tillwise.sources import files
 
 _WIDENING_TYPES = (LongType(), DoubleType(), StringType())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 from tillwise.execution import spread
+from tillwise.frames import with_costly_column
 from tillwise.functions import csv_fields
-from tillwise.operators.frames import with_costly_column
 from tillwise.sources.delimited import as_struct, infer_schema
 
 INVOICE_SCHEMA = (

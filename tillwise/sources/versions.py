@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.execution import concurrently
-from tillwise.operators.frames import having_key, lacking_key
+from tillwise.frames import having_key, lacking_key
 from tillwise.sources import files
 
 _MANIFESTS = "manifests"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.frames import having_key
 from tillwise.operators.candidates import answer_requests, distinct_requests, prepared_answers
-from tillwise.operators.frames import having_key
 from tillwise.plans.catalog import StoredCatalog, TermStatistics
 from tillwise.sources.versions import VersionedFolder
 from tillwise.streaming.runner import start_stream

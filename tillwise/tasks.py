@@ -1,19 +1,16 @@
 """The three ways in which this package runs Python on executors, always on Arrow batches."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillwise.sources import files
-from tillwise.workspace import application_folder
-
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 
@@ -59,11 +56,11 @@ def _ship_package(spark: SparkSession) -> None:
     with _shipping_lock:
         if application in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the archive from its own folder for added files, and removes it at the end.
+        target = Path(SparkFiles.getRootDirectory()) / "packages" / f"{package.name}-tasks.zip"
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder, name = application_folder(spark), f"{package.name}-tasks.zip"
-        files.publish(spark, folder, name, content.getvalue())
-        spark.sparkContext.addPyFile(files.join(folder, name))
+        spark.sparkContext.addPyFile(str(target))
         _shipped_to.add(application)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -33,22 +33,23 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     """This application's own new folder under the shared root, removed when it exits."""
-    application = spark.sparkContext.applicationId
+    root = shared_root(spark)
+    application = spark.sparkContext.applicationId, root
     with _application_lock:
         if application not in _application_folders:
-            folder = files.join(shared_root(spark), f"tillwise-{uuid.uuid4().hex}")
+            folder = files.join(root, f"tillwise-{uuid.uuid4().hex}")
             system, path = files.resolve(spark, folder)
             system.mkdirs(path)
             system.deleteOnExit(path)
-            _application_folders[application] = system.makeQualified(path).toString()
+            _application_folders[application] = folder
         return _application_folders[application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, valid until the application or enclosing scope ends."""
-    parent = _scope_folder.get() or application_folder(spark)
+    parent = _scope_folder.get() or _application_folder(spark)
     return files.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
