@@ -66,6 +66,17 @@ def test_equally_near_centres_yield_to_the_lower_number(spark):
     assert _labels(model.predict(points_of(spark, [[0], [1], [3]]))) == [7, 4, 4]
 
 
+def test_a_model_too_large_to_inline_labels_the_same_way(spark, cloud):
+    centres = np.unique(cloud, axis=0)[::9]
+    labelled = Centres.of(centres).predict(points_of(spark, cloud))
+    assert _labels(labelled) == plain.nearest(cloud, centres).tolist()
+
+
+def test_a_centre_without_points_moves_to_the_farthest_point(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "solve_weighted", lambda *_: (np.array([[0.0], [99.0]]),))
+    assert kmeans.fit_kmeans(points_of(spark, LINE), 2).centres.positions == ((0.5,), (5.0,))
+
+
 def test_a_warm_start_without_points_changes_nothing(spark):
     start = Centres.of([[0], [1]])
     fit = kmeans.warm_start(points_of(spark, []), {"user": start})["user"]

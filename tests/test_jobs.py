@@ -23,6 +23,7 @@ from tillwise.plans.ledger import CustomerLedger
 from tillwise.plans.models import ModelRegistry, SegmentModel
 from tillwise.sources.invoice_files import INVOICE_SCHEMA
 from tillwise.sources.versions import NothingSaved
+from tillwise.streaming.invoices import InvoiceIngest
 
 # A made-up export with one more column than the tills send.
 EXPORT = f"""{INVOICE_HEADER},Country
@@ -106,6 +107,18 @@ def test_a_folder_of_files_is_quarantined_by_file(spark, tmp_path):
     assert_same_rows(quarantine, [("a.csv", "field_count"), ("b.csv", "bad_date")])
 
 
+def test_loose_files_are_merged_and_ingested(spark, tmp_path):
+    history, tills = tmp_path / "lines", tmp_path / "tills"
+    local_frame(spark, LINES, INVOICE_SCHEMA).write.parquet(str(history))
+    tills.mkdir()
+    (tills / "a.csv").write_text(f"{INVOICE_HEADER}\nA9,1,mug,1,3/1/24 9:00,2,1")
+    run("merge-files", "--input", tills, "--history", history, "--output", tmp_path)
+    merged = written_rows(tmp_path / "lines_preprocessed")
+    assert [row["monetary"] for row in merged] == ["5.0", "4.0"]
+    run("ingest", "--input", tills, "--output", tmp_path / "ingested")
+    assert InvoiceIngest(spark, str(tmp_path / "ingested")).lines().count() == 1
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     local_frame(spark, LINES, INVOICE_SCHEMA).drop("quantity").write.parquet(
         str(tmp_path / "lines")

@@ -24,6 +24,7 @@ from tillwise.workspace import materialize
 MAX_REGIONS = 1 << 17
 MAX_SAMPLE = 1 << 21
 SAMPLE_PER_REGION = 128
+_REGIONS_PER_TASK = 16
 _VISIT_TILE_ROWS = 32_768
 
 
@@ -124,7 +125,7 @@ class Regions:
         return map_tiles(tiled, kernel, schema, self._tasks(residents))
 
     def _tasks(self, points: DataFrame) -> int:
-        return min(len(self), max(task_count(points), len(self) // 64))
+        return min(len(self), max(task_count(points), len(self) // _REGIONS_PER_TASK))
 
 
 def _cut_near(values: np.ndarray, share: float) -> float:

@@ -1,16 +1,18 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.tasks import map_groups
+from tillwise.tasks import map_groups, map_partitions
 from tillwise.workspace import materialize
 
 MAX_TASK_EDGES = 1_000_000
+_BATCHES_PER_BLOCK = 100
 
 
 def block_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,11 +32,13 @@ def block_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """For bigint edges ``(src, dst)``, each end as ``node`` with its ``component``.
 
-    A component is named after one of its nodes. In each step every node joins whichever of itself
-    and its neighbours has the lowest hash. That shrinks any graph, long chains included, by a
-    constant share, and a hub only needs a partial minimum. The small remainder takes one task.
+    A component is named after one of its nodes. Each task first thins its own edges to spanning
+    trees. Then, in each step, every node joins whichever of itself and its neighbours has the
+    lowest hash. That shrinks any graph, long chains included, by a constant share, and a hub only
+    needs a partial minimum. A remainder of at most ``max_task_edges`` takes one task.
     """
-    edges = materialize(edges.select("src", "dst"), "edges")
+    forests = map_partitions(edges.select("src", "dst"), _spanning_trees, "src bigint, dst bigint")
+    edges = materialize(forests, "edges")
     steps = []
     while edges.count() > max_task_edges:
         steps.append(materialize(_choose_parents(edges, seed=len(steps)), "parents"))
@@ -60,6 +64,13 @@ def with_component(frame: DataFrame, node: str, components: DataFrame) -> DataFr
     return joined.withColumn("component", F.coalesce("component", node))
 
 
+def _spanning_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_PER_BLOCK)):
+        block = pa.Table.from_batches(held)
+        nodes, roots = block_components(block["src"].to_numpy(), block["dst"].to_numpy())
+        yield pa.record_batch({"src": nodes, "dst": roots})
+
+
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.selectExpr(

@@ -83,10 +83,14 @@ def misdated_lines(lines: DataFrame, as_of: datetime | None = None) -> DataFrame
     return judged.where(F.isnotnull("reason")).drop("invoice_ts")
 
 
+def judge_records(records: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Scanned CSV records with ``invoice_ts``, whose ``error`` now also names a bad date."""
+    return with_timestamp(records).withColumn("error", F.coalesce("error", date_fault(as_of)))
+
+
 def faulty_records(records: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The scanned CSV records to quarantine: ``error`` names a bad form or a bad date."""
-    judged = with_timestamp(records).withColumn("error", F.coalesce("error", date_fault(as_of)))
-    return judged.where(F.isnotnull("error")).drop("invoice_ts")
+    """The scanned records to quarantine."""
+    return judge_records(records, as_of).where(F.isnotnull("error")).drop("invoice_ts")
 
 
 def judge_lines(lines: DataFrame, as_of: datetime) -> DataFrame:

@@ -52,12 +52,17 @@ def with_logs(customers: DataFrame) -> DataFrame:
     return customers.withColumns({log: F.log1p(name) for name, log in zip(MEASURES, LOGS)})
 
 
-def features_from_totals(totals: DataFrame, as_of: datetime) -> DataFrame:
+def scaled_features(totals: DataFrame, as_of: datetime) -> DataFrame:
     """The ten feature columns: the id, the measures, their logs and the min-max scaled logs."""
-    logged = with_logs(materialize(measures(totals, as_of), "measures"))
+    logged = with_logs(measures(totals, as_of))
     return Scaling.min_max(logged, LOGS).transform(logged)
 
 
+def features_from_totals(totals: DataFrame, as_of: datetime) -> DataFrame:
+    """Like :func:`scaled_features`, for totals that are too costly to compute twice."""
+    return scaled_features(materialize(totals, "totals"), as_of)
+
+
 def customer_features(lines: DataFrame, as_of: datetime) -> DataFrame:
     """Raw invoice lines to the ten feature columns, with one scan and two shuffles."""
     return features_from_totals(customer_totals(clean_lines(lines, as_of)), as_of)

@@ -13,8 +13,8 @@ from tillwise.sources import files
 from tillwise.sources.delimited import read_csv, write_csv
 from tillwise.sources.invoice_files import (
     INVOICE_SCHEMA,
+    PROVENANCE,
     TILL_HEADERS,
-    accepted_lines,
     scan_invoice_files,
 )
 from tillwise.sources.tables import write_table
@@ -54,8 +54,11 @@ def build_features(
     """
     as_of = as_of or datetime.now()
     lines = read_invoice_lines(spark, input_path)
-    rejected = invoices.misdated_lines(lines, as_of)
-    return _write_outputs(lines, rejected, output_dir, files.stem(input_path), as_of)
+    require_columns(lines, invoices.REQUIRED_COLUMNS, input_path)
+    fault = invoices.date_fault(as_of)
+    rejected = F.when(fault.isNotNull(), F.struct(*lines.columns, fault.alias("reason")))
+    judged = invoices.with_timestamp(lines.distinct()).withColumn("rejected", rejected)
+    return _write_outputs(judged, output_dir, files.stem(input_path), as_of)
 
 
 def build_features_from_files(
@@ -69,18 +72,27 @@ def build_features_from_files(
 ) -> DataFrame:
     """Like :func:`build_features` for the tills' CSV files, quarantining malformed records too."""
     as_of = as_of or datetime.now()
-    records = materialize(scan_invoice_files(deliveries, schema, encoding=encoding), "records")
-    rejected = invoices.faulty_records(records, as_of)
-    return _write_outputs(accepted_lines(records), rejected, output_dir, name, as_of)
+    records = scan_invoice_files(deliveries, schema, encoding=encoding)
+    require_columns(records, invoices.REQUIRED_COLUMNS, "the files' schema")
+    rejected = F.when(F.isnotnull("error"), F.struct(*records.columns))
+    judged = invoices.judge_records(records, as_of).withColumn("rejected", rejected)
+    return _write_outputs(judged.drop(*PROVENANCE).distinct(), output_dir, name, as_of)
 
 
-def _write_outputs(
-    lines: DataFrame, rejected: DataFrame, output_dir: str, name: str, as_of: datetime
-) -> DataFrame:
+def _write_outputs(lines: DataFrame, output_dir: str, name: str, as_of: datetime) -> DataFrame:
+    """Write both outputs from distinct, timestamped lines with their quarantine row, ``rejected``.
+
+    A rejected line passes through the customers' aggregation as a group of its own, so the input
+    is read and parsed only once.
+    """
+    wanted = invoices.with_amount(lines.where(invoices.is_sale() | F.isnotnull("rejected")))
+    groups = materialize(rfm.customer_totals(wanted, "rejected"), "totals")
+    totals = groups.where(F.isnull("rejected")).drop("rejected")
+    rejected = groups.where(F.isnotnull("rejected")).select("rejected.*")
     path = feature_path(output_dir, name)
     concurrently(
         lines.sparkSession,
-        lambda: write_csv(rfm.customer_features(lines, as_of), path),
+        lambda: write_csv(rfm.scaled_features(totals, as_of), path),
         lambda: write_table(rejected, quarantine_path(output_dir, name)),
     )
     return read_features(lines.sparkSession, path)

@@ -31,8 +31,7 @@ class InvoiceIngest:
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         records = scan_invoice_files(deliveries)
         fields = [name for name in records.columns if name not in PROVENANCE]
-        judged = invoices.with_timestamp(records)
-        judged = judged.withColumn("error", F.coalesce("error", invoices.date_fault(None)))
+        judged = invoices.judge_records(records)
         faulty = F.isnotnull("error")
         # A faulty record is keyed by its place as well, so that each reaches the quarantine.
         place = F.when(faulty, F.struct("file_id", "record_no"))
