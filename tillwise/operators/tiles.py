@@ -20,7 +20,7 @@ from tillwise.workspace import materialize
 TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 MAX_BROADCAST_CELLS = 200_000
-JOIN_TILE_ROWS = 4_096
+JOIN_TILE_ROWS = 1_024
 
 
 def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
