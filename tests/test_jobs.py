@@ -119,6 +119,12 @@ def test_loose_files_are_merged_and_ingested(spark, tmp_path):
     assert InvoiceIngest(spark, str(tmp_path / "ingested")).lines().count() == 1
 
 
+def test_a_feature_column_can_be_given_twice_the_weight(spark, tmp_path):
+    (tmp_path / "features.csv").write_text("m,f,r,customer_id\n0.1,0.2,0.3,7\n0.1,,0.3,8")
+    points = segmentation.read_points(spark, str(tmp_path / "features.csv"), ["r", "f", "f"])
+    assert_same_rows(points, [(7, [0.3, 0.2, 0.2])])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     local_frame(spark, LINES, INVOICE_SCHEMA).drop("quantity").write.parquet(
         str(tmp_path / "lines")

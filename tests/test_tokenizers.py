@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.plain import text as plain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
+from tillwise.cli import main
 from tillwise.execution import TooManyRows, local_frame
 from tillwise.operators.text.merges import TrainingSettings
 from tillwise.operators.text.tokenizers import Bpe, WordPiece
@@ -82,6 +83,27 @@ def test_a_saved_tokenizer_is_reused_and_a_damaged_one_is_refused(spark, tmp_pat
         WordPiece.load_or_train(_corpus(spark, "mug mug rug"), str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "kind, library",
+    [
+        (WordPiece, tokenizers.BertWordPieceTokenizer(lowercase=False, strip_accents=False)),
+        (Bpe, tokenizers.SentencePieceBPETokenizer()),
+    ],
+    ids=["wordpiece", "bpe"],
+)
+def test_an_imported_tokenizer_splits_titles_as_it_did(spark, data_dir, tmp_path, kind, library):
+    titles = [row["title"] for row in table_rows(data_dir, "products") if row["title"]]
+    # The library gives special tokens that are spelled out a meaning; here they are plain text.
+    titles = [title for title in titles if kind.unknown not in title]
+    library.train_from_iterator(titles[::2], show_progress=False)
+    library.save(path := str(tmp_path / "tokenizer.json"))
+    main(["import-tokenizer", "--input", path, "--models", str(tmp_path)])
+
+    encoded = kind.load(spark, str(tmp_path)).encode(_corpus(spark, *titles), "line")
+    expected = zip(titles, library.encode_batch(titles))
+    assert_same_rows(encoded, [(title, split.tokens, split.ids) for title, split in expected])
+
+
 def test_an_oversized_vocabulary_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("tillwise.operators.text.tokenizers.MAX_TOKENS", 5)
     with pytest.raises(TooManyRows):

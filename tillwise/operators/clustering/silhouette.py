@@ -11,7 +11,7 @@ every point against the cells of a grid instead. That is linear, and bounds its
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from math import ceil, sqrt
+from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ from tillwise.operators.clustering.points import (
     per_axis,
 )
 from tillwise.operators.clustering.silhouette_block import ClusterCells
-from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
+from tillwise.operators.tiles import both_sides, map_large_cells
 from tillwise.tasks import map_partitions
 from tillwise.workspace import materialize
 
@@ -36,7 +36,6 @@ TILE_ROWS = 32_768
 # A grid of up to this many cells is copied to every task; a larger one is tiled.
 MAX_COPIED_CELLS = 200_000
 MAX_MODELS = 20_000
-_MAX_TASKS = 1 << 16
 # For three features, cells of this many cluster radii times sqrt(tolerance) usually suffice.
 _FIRST_CELL_SIDE = 4.5
 
@@ -183,9 +182,6 @@ def _mean_distances(points: DataFrame, cells: DataFrame, tile_rows: int) -> Data
     """Per point, bounds on its mean distance to its own cluster and to the nearest other one."""
     columns = (F.col("model").alias("cell"), "id", "features", "cluster_no", "weight")
     rows = both_sides(points.select(*columns), cells.select(*columns, "spread"))
-    count = points.count()
-    tasks = max(task_count(points), min(ceil(count / tile_rows) ** 2, _MAX_TASKS))
-    tiled = with_tiles(rows, probe_rows_for(count, tasks, tile_rows), tile_rows)
     schema = (
         "model string, id bigint, cluster_no int, weight bigint, "
         "other int, members bigint, low double, high double"
@@ -194,7 +190,7 @@ def _mean_distances(points: DataFrame, cells: DataFrame, tile_rows: int) -> Data
     # Means are compared at twelve decimals, so that float noise cannot break a tie.
     closeness = "struct(rint(1e12 * low / members), other)"
     return (
-        map_tiles(tiled, _distance_sums, schema, tasks)
+        map_large_cells(rows, points.count(), tile_rows, _distance_sums, schema)
         .repartition("model", "id")
         .groupBy(*keys, "other")
         .agg(*_sums("members", "low", "high"))

@@ -15,19 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.execution import task_count
 from tillwise.frames import top_per_group, with_costly_column
 from tillwise.functions import blocks
 from tillwise.functions.numbers import SCORE_SLACK
 from tillwise.operators.clustering.points import sample_points
 from tillwise.operators.similarity import lists
-from tillwise.operators.tiles import both_sides, map_tiles, probe_rows_for, with_tiles
+from tillwise.operators.tiles import both_sides, map_large_cells
 from tillwise.tasks import arrow_function, map_partitions
 from tillwise.workspace import materialize
 
 TILE_ROWS = 16_384
 MAX_CELLS = 4_096
 MIN_APPROXIMATE_CELLS = 16
+APPROXIMATE_CELL_ROWS = 1_024
 SAMPLE_PER_CELL = 64
 RECALL_SAMPLE = 256
 _ANGLE_SLACK = 1e-6
@@ -56,7 +56,7 @@ def approximate_dense_neighbours(
     copies = lists.Copies.collapse(vectors, ["features"], keep=k + 1)
     kept = materialize(copies.kept, "distinct")
     count = kept.count()
-    cells = max(MIN_APPROXIMATE_CELLS, 16 * count // tile_rows)
+    cells = max(MIN_APPROXIMATE_CELLS, count // APPROXIMATE_CELL_ROWS)
     index = _CellIndex(kept, count, cells, tile_rows)
     visits = index.closest_visits(index.cells_needed(k + 1, recall), k + 1)
     return copies.share_lists(copies.as_lists(index.search(visits, k + 1)), k)
@@ -92,10 +92,8 @@ class _CellIndex:
         """Each visitor's ``size`` best among the visited cells and its ``known`` matches."""
         columns = ("cell", "id", "features")
         rows = both_sides(visits.select(*columns), self.homes.where("offered").select(*columns))
-        tasks = max(task_count(self.homes), min((self.count // self.tile_rows) ** 2, 1 << 16))
-        probe_rows = probe_rows_for(self.count, tasks, self.tile_rows)
-        tiled = with_tiles(rows, probe_rows, 2 * self.tile_rows)
-        found = map_tiles(tiled, partial(_best_in_tile, size), lists.MATCH_SCHEMA, tasks)
+        kernel = partial(_best_in_tile, size)
+        found = map_large_cells(rows, self.count, 2 * self.tile_rows, kernel, lists.MATCH_SCHEMA)
         found = found if known is None else found.unionByName(known)
         return lists.best_distinct(found, size)
 
@@ -141,9 +139,8 @@ class _CellIndex:
         found = map_partitions(offered, scan, f"{lists.MATCH_SCHEMA}, cell bigint")
         truth = top_per_group(found.where("id != other_id"), ["id"], lists.best_first(), size - 1)
         truth = truth.toArrow()
-        cosines = (_unit(trial["features"]) @ self.directions.T)[
-            np.searchsorted(trial["id"], truth["id"])
-        ]
+        askers = np.searchsorted(trial["id"], truth["id"])
+        cosines = _unit(trial["features"])[askers] @ self.directions.T
         holding = cosines[np.arange(len(cosines)), truth["cell"].to_numpy()]
         return ceil(np.quantile((cosines >= holding[:, None]).sum(axis=1), recall))
 

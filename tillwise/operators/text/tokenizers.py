@@ -1,5 +1,6 @@
 """WordPiece and BPE tokenizers: trained on a table, saved as tables, applied to a column."""
 
+import json
 import unicodedata
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
@@ -201,6 +202,15 @@ def tokenizer_kind(name: str) -> type[Tokenizer]:
     return TOKENIZERS[name]
 
 
+def read_tokenizer_json(spark: SparkSession, path: str) -> Tokenizer:
+    """Take over the vocabulary and merges of a ``tokenizer.json`` from the tokenizers library."""
+    model = json.loads(files.read_bytes(spark, path))["model"]
+    merges = (
+        pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", ())
+    )
+    return tokenizer_kind(model["type"].lower())(model["vocab"], _numbered(map(tuple, merges)))
+
+
 def coverage_by_category(products: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per top category, how many tokens its titles take and how many of them are unknown."""
     titles = spread(products.select(F.coalesce("category1", F.lit("")).alias("category1"), "title"))

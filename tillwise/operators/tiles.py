@@ -21,6 +21,8 @@ TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 MAX_BROADCAST_CELLS = 200_000
 JOIN_TILE_ROWS = 1_024
+_MIN_PROBE_ROWS = 256
+_MAX_TASKS = 1 << 16
 
 
 def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -30,11 +32,6 @@ def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def probe_rows_for(probes: int, tasks: int, most: int) -> int:
-    """A tile height of up to ``most`` rows that still gives every task a tile."""
-    return min(most, max(256, ceil(probes / tasks)))
-
-
 def with_tiles(rows: DataFrame, probe_rows: int, target_rows: int) -> DataFrame:
     """Add ``tile``, which numbers the tiles of each cell, to the rows of :func:`both_sides`."""
     grids = rows.groupBy("cell").agg(
@@ -71,6 +68,15 @@ def map_tiles(tiled: DataFrame, kernel: TileKernel, schema: str, tasks: int) ->
     return map_groups(dealt, tasks, ["cell", "tile"], run, schema)
 
 
+def map_large_cells(
+    rows: DataFrame, probes: int, tile_rows: int, kernel: TileKernel, schema: str
+) -> DataFrame:
+    """Tile and run a few costly cells with so many ``probes`` in all, keeping every core busy."""
+    tasks = max(task_count(rows), min(ceil(probes / tile_rows) ** 2, _MAX_TASKS))
+    probe_rows = min(tile_rows, max(_MIN_PROBE_ROWS, ceil(probes / task_count(rows))))
+    return map_tiles(with_tiles(rows, probe_rows, tile_rows), kernel, schema, tasks)
+
+
 def tiled_join(
     probes: DataFrame,
     targets: DataFrame,
