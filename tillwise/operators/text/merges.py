@@ -11,7 +11,7 @@ every merge down to the bar. The merges are then applied to the words, and the n
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -41,27 +41,43 @@ def fused(pair: Pair, continuation: str) -> str:
     return pair[0] + pair[1].removeprefix(continuation)
 
 
-def apply_merges(symbols: Sequence, ranks: Mapping[Pair, int], continuation: str = "") -> list:
-    """Fuse a word's adjacent symbols, lowest rank and then leftmost first, until none is listed."""
-    symbols = dict(enumerate(symbols))
-    after = {place: place + 1 for place in symbols}
-    before = {place: place - 1 for place in symbols}
+class _Chain:
+    """Symbols that keep their places while neighbours fuse. None stands for a gap."""
+
+    def __init__(self, symbols: Sequence[str | None]):
+        # Two gaps at the end serve as the neighbours of the last symbol and, at -1, the first.
+        self.symbols = [*symbols, None, None]
+        self.after = [*range(1, len(self.symbols)), -1]
+        self.before = list(range(-1, len(self.symbols) - 1))
+
+    def pair(self, place: int) -> tuple[str | None, str | None]:
+        return self.symbols[place], self.symbols[self.after[place]]
+
+    def fuse(self, place: int, token: str) -> None:
+        absorbed = self.after[place]
+        self.symbols[place], self.symbols[absorbed] = token, None
+        self.after[place] = self.after[absorbed]
+        self.before[self.after[place]] = place
 
-    def rank_at(place: int) -> int | None:
-        return ranks.get((symbols.get(place), symbols.get(after.get(place))))
+    def __iter__(self) -> Iterator[str | None]:
+        place = 0
+        while place < len(self.symbols) - 2:
+            yield self.symbols[place]
+            place = self.after[place]
 
-    queue = sorted((rank, place) for place in symbols if (rank := rank_at(place)) is not None)
+
+def apply_merges(symbols: Sequence, ranks: Mapping[Pair, int], continuation: str = "") -> list:
+    """Fuse a word's adjacent symbols, lowest rank and then leftmost first, until none is listed."""
+    chain = _Chain(symbols)
+    queue = sorted((ranks[p], place) for place, p in enumerate(pairwise(symbols)) if p in ranks)
     while queue:
         rank, place = heapq.heappop(queue)
-        if rank_at(place) != rank:
-            continue
-        symbols[place] = fused((symbols[place], symbols.pop(after[place])), continuation)
-        after[place] = after.pop(after[place])
-        before[after[place]] = place
-        for neighbour in (before[place], place):
-            if (rank := rank_at(neighbour)) is not None:
-                heapq.heappush(queue, (rank, neighbour))
-    return list(symbols.values())
+        if ranks.get(pair := chain.pair(place)) == rank:
+            chain.fuse(place, fused(pair, continuation))
+            for neighbour in (chain.before[place], place):
+                if (pair := chain.pair(neighbour)) in ranks:
+                    heapq.heappush(queue, (ranks[pair], neighbour))
+    return list(chain)
 
 
 def learn_vocabulary(
@@ -172,40 +188,34 @@ def _with_merges_applied(table: DataFrame, ranks: dict[Pair, int], continuation:
 
 def _greedy_merges(fragments: pa.Table, continuation: str) -> Iterator[tuple[Pair, int]]:
     """Yield the fragments' most frequent pair with its count, fuse it, and go on."""
-    runs, weights = fragments["symbols"].to_pylist(), fragments["weight"].to_pylist()
+    symbols, weights = [], []
+    for run, weight in zip(fragments["symbols"].to_pylist(), fragments["weight"].to_pylist()):
+        symbols += [*run, None]
+        weights += [weight] * (len(run) + 1)
+    chain = _Chain(symbols)
     counts: Counter[Pair] = Counter()
-    holders: defaultdict[Pair, set[int]] = defaultdict(set)
-    for number, run in enumerate(runs):
-        for pair in pairwise(run):
-            counts[pair] += weights[number]
-            holders[pair].add(number)
-    queue = sorted((-count, pair) for pair, count in counts.items())
+    places: defaultdict[Pair, list[int]] = defaultdict(list)
+
+    def tally(where: Iterable[int], sign: int) -> set[Pair]:
+        touched = set()
+        for place in where:
+            if None not in (pair := chain.pair(place)):
+                counts[pair] += sign * weights[place]
+                places[pair].append(place)
+                touched.add(pair)
+        return touched
+
+    queue = sorted((-counts[pair], pair) for pair in tally(range(len(weights)), 1))
     while queue:
         queued, best = heapq.heappop(queue)
-        if counts[best] != -queued:
-            if counts[best]:
-                heapq.heappush(queue, (-counts[best], best))
-            continue
-        yield best, counts[best]
-        token, created = fused(best, continuation), set()
-        for number in holders.pop(best):
-            for pair in pairwise(runs[number]):
-                counts[pair] -= weights[number]
-            runs[number] = _fuse_everywhere(runs[number], best, token)
-            for pair in pairwise(runs[number]):
-                counts[pair] += weights[number]
-                if token in pair:
-                    holders[pair].add(number)
-                    created.add(pair)
-        for pair in created:
+        changed = {best}
+        if counts[best] == -queued:
+            yield best, counts[best]
+            token = fused(best, continuation)
+            for place in sorted(places.pop(best)):
+                if chain.pair(place) == best:
+                    tally((chain.before[place], place, chain.after[place]), -1)
+                    chain.fuse(place, token)
+                    changed |= tally((chain.before[place], place), 1)
+        for pair in filter(counts.get, changed):
             heapq.heappush(queue, (-counts[pair], pair))
-
-
-def _fuse_everywhere(run: list[str], pair: Pair, token: str) -> list[str]:
-    result = run[:1]
-    for symbol in run[1:]:
-        if (result[-1], symbol) == pair:
-            result[-1] = token
-        else:
-            result.append(symbol)
-    return result
