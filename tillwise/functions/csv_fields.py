@@ -50,7 +50,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a file that holds one record per line."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_records(text: Column) -> Column:
@@ -58,25 +58,24 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_FILE_RECORD), 1), "")
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still quoted; null if a quote is never closed."""
-    terminated = F.concat(record, F.lit(","))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_CLOSED_RECORD), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    )
-
-
 def unquote(field: Column) -> Column:
     """A field's text. As in most CSV readers, text after the closing quote is kept."""
     parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    text = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), text).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(field) - F.octet_length(bare) == 2, bare)
+        .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
+    )
 
 
 def field_values(record: Column) -> Column:
     """A record's fields as plain text; null if a quote is never closed."""
-    return F.transform(split_fields(record), unquote)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        record.rlike(_CLOSED_RECORD), F.transform(quoted, unquote)
+    )
 
 
 def null_if_marked(text: Column, markers: tuple[str, ...] = NULL_MARKERS) -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/yy hour:minute. Years 00-68 are in this century and 69-99 in the last.
-TILL_DATE = r"\A([0-9][0-9]?)/([0-9][0-9]?)/({year}) ([0-9][0-9]?):([0-9][0-9]?)\z"
-THIS_CENTURY = "[0-5][0-9]|6[0-8]"
-ANY_YEAR = "[0-9][0-9]"
+TILL_DATE = r"\A[0-9][0-9]?/[0-9][0-9]?/[0-9][0-9] [0-9][0-9]?:[0-9][0-9]?\z"
+FIRST_YEAR_OF_LAST_CENTURY = "69"
 
 SECONDS_PER_DAY = 86_400
 
@@ -20,13 +19,12 @@ def timestamp(moment: datetime) -> Column:
 
 def parse_till_date(text: Column) -> Column:
     """The time that ``text`` names, or null if it has another form or no such time exists."""
-    any_date = TILL_DATE.format(year=ANY_YEAR)
-    century = (
-        F.when(text.rlike(TILL_DATE.format(year=THIS_CENTURY)), "20")
-        .when(text.rlike(any_date), "19")
-    )
-    iso = F.concat(century, F.regexp_replace(text, any_date, "$3-$1-$2 $4:$5:00"))
-    return iso.try_cast("timestamp_ntz")
+    day, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    year = F.substring_index(day, "/", -1)
+    century = F.when(year < FIRST_YEAR_OF_LAST_CENTURY, "20").otherwise("19")
+    month_and_day = F.replace(F.substring_index(day, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.concat(century, year, F.lit("-"), month_and_day, F.lit(" "), clock, F.lit(":00"))
+    return F.when(text.rlike(TILL_DATE), iso).try_cast("timestamp_ntz")
 
 
 def recency_days(moment: Column, as_of: Column) -> Column:

@@ -92,14 +92,19 @@ class Copies:
             lambda: [f"{row['id']}L" for row in offered.orderBy("id").take(k + 1 if fill else 0)],
         )
         others = f"array_union(coalesce(others, array()), array({', '.join(lowest)}))"
-        entries = "filter(arrays_zip(others, scores), entry -> entry.others != id)"
         return (
             self.keyed.where("asks")
             .join(lists, "copy_key", "left")
-            .selectExpr("id", f"{others} AS others", "coalesce(scores, array()) AS scores")
-            .selectExpr("id", f"posexplode(slice({entries}, 1, {k}))")
-            .selectExpr("id", "pos + 1", "col.others", "coalesce(col.scores, 0)")
-            .toDF("id", "rank", "other_id", "score")
+            .selectExpr("id", "scores", f"{others} AS others")
+            .withColumn("own", F.array_position("others", F.col("id")))
+            .selectExpr("id", "scores", "own", "posexplode_outer(others) AS (place, other_id)")
+            .selectExpr(
+                "id",
+                "place + if(own BETWEEN 1 AND place, 0, 1) AS rank",
+                "other_id",
+                "coalesce(get(scores, place), 0) AS score",
+            )
+            .where(f"other_id != id AND rank <= {k}")
         )
 
     def share_pairs(self, pairs: DataFrame) -> DataFrame:

@@ -54,20 +54,19 @@ def scan_invoice_files(
     lines = with_costly_column(spread(lines), "fields", csv_fields.field_values(F.col("raw")))
     schema = _infer_schema(lines) if schema is None else as_struct(schema)
 
-    texts = F.transform("fields", lambda field: csv_fields.null_if_marked(field))
-    records = with_costly_column(lines.where("record_no > 0"), "texts", texts)
+    texts = [csv_fields.null_if_marked(F.get("fields", place)) for place in range(len(schema))]
     values = [
-        _typed(F.get("texts", place), field.dataType, field.name in truncated).alias(field.name)
-        for place, field in enumerate(schema)
+        _typed(text, field.dataType, field.name in truncated).alias(field.name)
+        for text, field in zip(texts, schema)
     ]
-    records = with_costly_column(records, "values", F.struct(*values))
+    records = with_costly_column(lines.where("record_no > 0"), "values", F.struct(*values))
 
-    error = F.when(F.isnull("texts"), "unclosed_quote").when(
-        F.size("texts") != len(schema), "field_count"
+    error = F.when(F.isnull("fields"), "unclosed_quote").when(
+        F.size("fields") != len(schema), "field_count"
     )
-    for place, field in enumerate(schema):
+    for text, field in zip(texts, schema):
         if not isinstance(field.dataType, StringType):
-            unreadable = F.get("texts", place).isNotNull() & F.col("values")[field.name].isNull()
+            unreadable = F.col("values")[field.name].isNull() & text.isNotNull()
             error = error.when(unreadable, "bad_number")
     records = records.withColumn("error", error)
     records = records.withColumn("raw", F.when(F.isnotnull("error"), F.col("raw")))

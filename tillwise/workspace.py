@@ -57,7 +57,8 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute ``frame`` once and return a scan of the result, by default in the same session."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    # Dictionaries are slow to build, and let a huge table of repeats pass for a small one.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
