@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise import execution
 from tillwise.frames import top_per_group
 from tillwise.operators.text.vectorizer import Vectorizer
 from tillwise.queries import clustering, features
+from tillwise.sources.tables import write_table
 from tillwise.workspace import materialize
 
 NO_BROADCAST_AND_EAGER_SKEW_HANDLING = {
@@ -59,3 +61,13 @@ def test_a_term_that_every_product_has_is_split_in_the_join(spark, plan_of, as_i
     vectors = Vectorizer.fit(counts, 9_000).transform(counts)
     assert {tuple(row["weights"]) for row in vectors.collect()} == {(1.0,)}
     assert "skew=true" in plan_of(vectors)
+
+
+def test_a_large_file_is_split_by_its_scan_instead_of_a_shuffle(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    table = write_table(spark.range(1_000, numPartitions=1), str(tmp_path / "one large file"))
+    assert "Exchange" in plan_of(execution.spread(table))
+    monkeypatch.setattr(execution, "BYTES_PER_TASK", 100)
+    assert "Exchange" not in plan_of(execution.spread(table))
+    assert execution.task_count(table) > spark.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ from tillwise.sources.versions import Draft
 from tillwise.streaming.catalog import LookupService, follow_changes
 from tillwise.streaming.invoices import InvoiceIngest, RunningTotals, SegmentAssignment
 from tillwise.streaming.runner import stream_folder
-from tillwise.streaming.segments import OnlineKMeans, RequestQueue
+from tillwise.streaming.segments import REQUESTS_PER_PAGE, OnlineKMeans, RequestQueue
 
 MUG = ("A1", 1, "mug", 2, "12/15/24 9:00", 1.5, 1)
 LATE = ("A0", 1, "mug", 1, "1/1/23 9:00", 7.0, 1)
@@ -99,7 +99,9 @@ def test_online_kmeans(spark, folder, arriving, crash_and_resume):
     assert centres == Centres.of([[2], [9], [99]]) and weights.tolist() == [3, 1, 0]
 
 
-def test_request_queue(spark, tmp_path, folder, arriving, crash_and_resume):
+@pytest.mark.parametrize("page", [1, REQUESTS_PER_PAGE])
+def test_request_queue(spark, tmp_path, folder, arriving, crash_and_resume, monkeypatch, page):
+    monkeypatch.setattr("tillwise.streaming.segments.REQUESTS_PER_PAGE", page)
     first = [(2, "train", "crm", None, 2), (1, "score", "crm", None, None)]
     requests = arriving(REQUEST_SCHEMA, first, [(3, "score", "crm", None, None)])
     registry, points = ModelRegistry(spark, str(tmp_path)), points_of(spark, [[0], [1], [4], [6]])

@@ -1,17 +1,21 @@
 """How jobs use the cluster: task counts, concurrent actions and size-checked collects."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.sources import files
+
 MAX_CONCURRENT_ACTIONS = 8
+BYTES_PER_TASK = 128 << 20
 
 
 class TooManyRows(ValueError):
@@ -20,15 +24,23 @@ class TooManyRows(ValueError):
 
 def task_count(frame: DataFrame) -> int:
     """A number of tasks that fills the cluster and grows with the files behind ``frame``."""
-    return max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles()))
+    return max(frame.sparkSession.sparkContext.defaultParallelism, _input_splits(frame))
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if they come from too few files."""
+    """Deal rows out to all cores before costly per-row work, if their files may not fill them.
+
+    Any batch of a stream may be a single file.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame.inputFiles()) >= cores:
-        return frame
-    return frame.repartition(cores)
+    return frame.repartition(cores) if frame.isStreaming or _input_splits(frame) < cores else frame
+
+
+def _input_splits(frame: DataFrame) -> int:
+    """About how many tasks read the files behind ``frame``, going by the size of one of them."""
+    paths = frame.inputFiles()
+    typical = files.size(frame.sparkSession, unquote(min(paths))) if paths else 0
+    return len(paths) * (typical // BYTES_PER_TASK + 1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -61,6 +73,16 @@ def bounded_rows(frame: DataFrame, max_rows: int, what: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def pages(frame: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """All rows of a queue in order of a unique ``key``, at most ``size`` at a time."""
+    rest = frame
+    while page := rest.orderBy(key).take(size):
+        yield page
+        if len(page) < size:
+            return
+        rest = frame.where(frame[key] > page[-1][key])
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few rows whose size Spark knows and that needs no Python workers."""
     schema = StructType.fromDDL(ddl)

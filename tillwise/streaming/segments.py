@@ -1,11 +1,13 @@
 """Streams that change segment models: arriving customers, and analysts' queued requests."""
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.execution import collect_bounded, local_frame
+from tillwise.execution import local_frame, pages
 from tillwise.operators.clustering.centres import Centres, label_with_each
 from tillwise.operators.clustering.kmeans import assign, fit_kmeans_for_each
 from tillwise.operators.clustering.points import count_distinct_points
@@ -14,8 +16,10 @@ from tillwise.plans.models import ModelRegistry, SegmentModel
 from tillwise.plans.segmentation import refusal, with_defaults
 from tillwise.sources.versions import VersionedFolder
 from tillwise.streaming.runner import start_stream
+from tillwise.workspace import materialize
 
-MAX_REQUESTS_PER_BATCH = 10_000
+# A batch is served this many requests at a time, which also bounds the models scored together.
+REQUESTS_PER_PAGE = 1_000
 ANSWER_SCHEMA = (
     "request_id bigint, status string, model_request_id bigint, "
     "centres array<array<double>>, silhouette_score double"
@@ -84,16 +88,20 @@ class RequestQueue:
         return self.store.appended("answers")
 
     def _serve(self, batch: DataFrame, number: int) -> None:
-        requests = collect_bounded(batch, MAX_REQUESTS_PER_BATCH, "requests in one batch")
-        requests = requests.sort_by("request_id").to_pylist()
+        answers = map(self._answer, pages(batch, "request_id", REQUESTS_PER_PAGE))
+        table = reduce(DataFrame.union, answers, local_frame(self.store.spark, [], ANSWER_SCHEMA))
+        self.store.commit({"answers": table}, version=number)
+
+    def _answer(self, requests: list[Row]) -> DataFrame:
+        """Answer one page. Others may follow a full one, so its answers are not kept in memory."""
         self._fit({row["k"] for row in requests if row["route"] == "train" and not row["reason"]})
         outcomes = [(row["request_id"], *self._resolve(row)) for row in requests]
         self._score({model.predictor for _, _, model in outcomes if model})
         answers = [(request, status, *self._describe(model)) for request, status, model in outcomes]
         table = local_frame(self.store.spark, answers, ANSWER_SCHEMA).coalesce(1)
-        self.store.commit({"answers": table}, version=number)
+        return materialize(table, "answers") if len(requests) == REQUESTS_PER_PAGE else table
 
-    def _resolve(self, request: dict) -> tuple[str, SegmentModel | None]:
+    def _resolve(self, request: Row) -> tuple[str, SegmentModel | None]:
         if request["reason"]:
             return "invalid", None
         user, request_id = request["user_name"], request["request_id"]
