@@ -121,3 +121,19 @@ def test_a_version_is_whole_or_invisible_and_is_written_once(spark, tmp_path):
     max(tmp_path.glob("manifests/*.json")).write_text("{")
     with pytest.raises(CorruptVersion):
         VersionedFolder(spark, str(tmp_path)).settings()
+
+
+def test_compaction_keeps_the_rows_and_bounds_the_folders_that_are_read(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillwise.sources.versions.COMPACT_AFTER", 2)
+    store, expected = VersionedFolder(spark, str(tmp_path)), {}
+    for version in range(6):
+        batch = {version % 2: version, 10 + version: None}
+        expected |= batch
+        store.commit({"rows": local_frame(spark, batch.items(), "key int, value int")})
+        store.compact("rows", "key")
+    current = VersionedFolder(spark, str(tmp_path)).upserted("rows", "key")
+    assert_same_rows(current, expected.items())
+    assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
+    assert_same_rows(store.table("rows", 1), [(1, 1), (11, None)])

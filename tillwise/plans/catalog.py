@@ -38,6 +38,7 @@ class StoredCatalog:
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         stored = self.store.upserted("listings", "product_id", among=changes)
         self.store.commit({"listings": catalog.effective_changes(changes, stored)}, version=version)
+        self.store.compact("listings", "product_id")
 
     def products(self) -> DataFrame:
         return catalog.live_products(self.store.upserted("listings", "product_id"))
@@ -85,6 +86,8 @@ class TermStatistics:
         terms = self.store.upserted("terms", "term", among=shifts).unionByName(shifts)
         draft.write("terms", terms.groupBy("term").agg(F.sum("df").alias("df")))
         draft.commit({"products": self.store.settings()["products"] + growth})
+        self.store.compact("listings", "product_id")
+        self.store.compact("terms", "term")
 
     def terms(self) -> DataFrame:
         """Every term that some product has, with its ``df`` and ``idf``."""

@@ -24,11 +24,15 @@ class CustomerLedger:
     Version 0 is the history and every later version one batch of files. Each holds its new
     ``sales`` with their digests, the changed customers' ``totals``, its ``quarantine`` and its
     ``files``. A batch is committed as a whole, so a stop never leaves it half merged.
+
+    ``as_of`` may move forward from run to run, but not back: the totals cannot forget a line.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime):
         self.store = VersionedFolder(spark, path)
         self.as_of = as_of
+        if self.store.versions() and as_of.isoformat() < (latest := self.store.settings()["as_of"]):
+            raise ValueError(f"the totals in {path} already count the lines up to {latest}")
 
     def start_from(self, history: DataFrame) -> None:
         """Store the totals of the invoice lines so far, unless that was done before."""
@@ -42,7 +46,7 @@ class CustomerLedger:
             draft.write("totals", rfm.customer_totals(sales))
 
         concurrently(self.store.spark, count, partial(draft.write, "quarantine", rejected))
-        draft.commit()
+        draft.commit({"as_of": self.as_of.isoformat()})
 
     def merge(self, deliveries: DataFrame, version: int | None = None) -> None:
         """Add a batch of files. Files and lines that were merged before add nothing."""
@@ -66,7 +70,8 @@ class CustomerLedger:
             partial(draft.write, "quarantine", invoices.faulty_records(records, self.as_of)),
             partial(draft.write, "files", deliveries.select("file_id", "file_name", "arrived_at")),
         )
-        draft.commit()
+        draft.commit({"as_of": self.as_of.isoformat()})
+        self.store.compact("totals", "customer_id")
 
     def totals(self) -> DataFrame:
         return self.store.upserted("totals", "customer_id")

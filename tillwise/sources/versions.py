@@ -18,7 +18,11 @@ from tillwise.execution import concurrently
 from tillwise.frames import having_key, lacking_key
 from tillwise.sources import files
 
+# A keyed table is compacted once this many versions have changed it.
+COMPACT_AFTER = 64
+
 _MANIFESTS = "manifests"
+_COMPACTED = "compacted"
 
 
 class NothingSaved(LookupError):
@@ -75,23 +79,41 @@ class VersionedFolder:
     def upserted(self, name: str, key: str, among: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest version that wrote it, for all keys or those of ``among``.
 
-        The first version is usually the bulk of the table, so it is only filtered, not regrouped.
+        The first version, or the latest compaction, is usually the bulk of the table. It is only
+        filtered, not regrouped.
         """
-        first, *later = self._saved()
 
-        def read(versions: list[int]) -> DataFrame:
-            rows = self._read(name, versions)
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else having_key(rows, key, among)
 
-        base = read([first]).drop("_version")
+        base, later = self._base_and_later(name)
         if not later:
-            return base
-        changes = read(later)
+            return wanted(base)
+        base, changes = wanted(base), wanted(self._read(name, later))
         newest = changes.groupBy(key).agg(
             F.max_by(F.struct(*base.columns), "_version").alias("row")
         )
         return lacking_key(base, key, changes).unionByName(newest.select("row.*"))
 
+    def compact(self, name: str, key: str) -> None:
+        """Once many versions have piled up, save a keyed table whole, for readers to start from.
+
+        A job that calls this after each batch takes no longer for its thousandth than its tenth.
+        """
+        folded = max(self._compacted(name).versions(), default=0)
+        if len(later := [each for each in self.versions() if each > folded]) >= COMPACT_AFTER:
+            self._compacted(name).commit({name: self.upserted(name, key)}, version=later[-1])
+
+    def _compacted(self, name: str) -> "VersionedFolder":
+        return VersionedFolder(self.spark, files.join(self.path, _COMPACTED, name))
+
+    def _base_and_later(self, name: str) -> tuple[DataFrame, list[int]]:
+        """The latest whole state of a keyed table, and the versions since."""
+        compacted = self._compacted(name)
+        folded, saved = compacted.versions(), self._saved()
+        holder, start = (compacted, folded[-1]) if folded else (self, saved[0])
+        return holder.table(name, start), [version for version in saved if version > start]
+
     def _saved(self) -> list[int]:
         versions = self.versions()
         if not versions:

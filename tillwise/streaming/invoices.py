@@ -74,6 +74,7 @@ class RunningTotals:
 
     def _upsert(self, changed: DataFrame, number: int) -> None:
         self.store.commit({"totals": changed}, version=number)
+        self.store.compact("totals", "customer_id")
 
     def totals(self) -> DataFrame:
         return self.store.upserted("totals", "customer_id")
@@ -104,6 +105,7 @@ class SegmentAssignment:
         self.ledger.merge(deliveries, version)
         changed = self._assign(self.ledger.changed_totals(version), self.store.settings(0))
         self.store.commit({"segments": changed}, version=version)
+        self.store.compact("segments", "customer_id")
 
     def _assign(self, totals: DataFrame, settings: dict) -> DataFrame:
         scaling = Scaling(settings["scaling"])
