@@ -8,7 +8,7 @@ from tests.plain import clustering as plain
 from tests.support import assert_same_rows, points_of, rows_of
 from tillwise.execution import local_frame
 from tillwise.operators.clustering import kmeans, silhouette, ward
-from tillwise.operators.clustering.centres import Centres
+from tillwise.operators.clustering.centres import Centres, label_with_each
 from tillwise.operators.clustering.dbscan import fit_dbscan
 from tillwise.operators.clustering.eps_grid import metric_named
 from tillwise.operators.clustering.k_distance import k_distances
@@ -150,6 +150,24 @@ def test_ward_ties_go_to_the_lowest_names(spark):
         )
 
 
+def test_one_ward_tree_serves_cuts_from_one_cluster_to_more_than_there_are_points(spark):
+    fits = ward.fit_ward_for_each(points_of(spark, [[6], [0], [6], [1], [6]]), [1, 2, 4, 9])
+    labels = {k: [label for _, label in sorted(rows_of(cut))] for k, (_, cut) in fits.items()}
+    assert labels == {1: [0] * 5, 2: [0, 1, 0, 1, 0], 4: [0, 1, 0, 2, 3], 9: [0, 1, 2, 3, 4]}
+    assert fits[2][0] == Centres.of([[6], [0.5]])
+
+
+def test_models_too_many_to_inline_label_the_same_way(spark, cloud):
+    models = {str(start): Centres.of(cloud[start : start + 4]) for start in range(20)}
+    labelled = label_with_each(points_of(spark, cloud), models).select("model", "id", "cluster_no")
+    expected = [
+        (name, row, label)
+        for name, model in models.items()
+        for row, label in enumerate(plain.nearest(cloud, model.positions).tolist())
+    ]
+    assert_same_rows(labelled, expected)
+
+
 def test_silhouettes_use_plain_distance(spark):
     result = silhouette.point_silhouettes(_labelled(spark, LINE, [0, 0, 1, 1]))
     assert_same_rows(result.select("id", "silhouette"), enumerate([0.8, 0.75, 3 / 7, 7 / 11]))

@@ -113,6 +113,17 @@ def test_kmeans_fit(spark, data_dir, customers):
     assert (labels == _assert_good_kmeans(customers.points, centres)).all()
 
 
+def test_kmeans_by_activity(spark, data_dir):
+    places = {
+        row["customer_id"]: np.array([row["r_scaled"], row["f_scaled"], row["f_scaled"]], float)
+        for row in table_rows(data_dir, "customer_points")
+    }
+    ids, labels = zip(*sorted(rows_of(clustering.kmeans_by_activity(spark, data_dir))))
+    assert list(ids) == sorted(key for key, place in places.items() if np.isfinite(place).all())
+    points, labels = np.array([places[key] for key in ids]), np.array(labels)
+    _assert_nearly_equal_labels(labels, _assert_good_kmeans(points, plain.means(points, labels)))
+
+
 def test_kmeans_k_sweep(spark, data_dir, customers):
     models = _grouped(clustering.kmeans_k_sweep(spark, data_dir))
     assert list(models) == list(range(2, 9))
@@ -189,6 +200,13 @@ def test_agglomerative_ward(spark, data_dir, customers, ward_merges):
     assert (labels == plain.cut(ward_merges, 2)).all()
 
 
+def test_ward_cut(spark, data_dir, customers, ward_merges):
+    levels = _grouped(clustering.ward_cut(spark, data_dir))
+    assert list(levels) == list(range(2, 9))
+    for k, rows in levels.items():
+        assert (customers.columns(rows)[0] == plain.cut(ward_merges, k)).all()
+
+
 def test_approx_ward(spark, data_dir, customers, ward_merges):
     levels = _grouped(clustering.approx_ward(spark, data_dir))
     assert list(levels) == list(range(2, 9))

@@ -17,10 +17,10 @@ from tillwise.tasks import arrow_function
 
 # Centres are sent to every task, so their number is checked.
 MAX_CENTRES = 20_000
-# Up to this many coordinates, a model is compiled into the query; larger ones run on Arrow.
+# Models with up to this many coordinates in all are compiled into the query; more run on Arrow.
 MAX_INLINE_COORDINATES = 96
 
-_CHOICE = "struct<squared: double, cluster_no: int>"
+_CHOICES = "array<struct<squared: double, cluster_no: int>>"
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,17 @@ class Centres:
     def dimensions(self) -> int:
         return len(self.positions[0])
 
+    @property
+    def coordinates(self) -> int:
+        return len(self.positions) * self.dimensions
+
     def nearest(self) -> Column:
         """The ``squared`` distance and ``cluster_no`` of the centre nearest to ``features``.
 
         Of equally near centres, the lower number wins.
         """
-        if len(self.numbers) * self.dimensions > MAX_INLINE_COORDINATES:
-            return arrow_function(self._choose, _CHOICE)("features")
+        if self.coordinates > MAX_INLINE_COORDINATES:
+            return _nearest_of_each([self])[0]
         options = []
         for number, position in zip(self.numbers, self.positions):
             # Ruling out nulls keeps the generated code small enough for the JIT compiler.
@@ -67,11 +71,6 @@ class Centres:
             places[rows], squared[rows] = table.argmin(axis=0), table.min(axis=0)
         return places, squared
 
-    def _choose(self, features: pa.Array) -> pa.Array:
-        places, squared = self.closest(blocks.to_matrix(features))
-        numbers = np.array(self.numbers, dtype=np.int32)[places]
-        return pa.StructArray.from_arrays([squared, numbers], ["squared", "cluster_no"])
-
     def predict(self, points: DataFrame) -> DataFrame:
         return points.withColumn("cluster_no", self.nearest()["cluster_no"])
 
@@ -96,7 +95,25 @@ def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) ->
 
 def label_with_each(points: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
     """One row per point and ``model``, with its ``cluster_no`` and ``squared`` distance."""
-    choices = F.array(*(model.nearest() for model in models.values())).cast(f"array<{_CHOICE}>")
     names = F.lit(list(models)).cast("array<string>")
-    labelled = points.select("*", F.posexplode(choices).alias("_place", "_choice"))
+    choices = F.posexplode(_nearest_of_each(list(models.values())))
+    labelled = points.select("*", choices.alias("_place", "_choice"))
     return labelled.select(*points.columns, F.get(names, "_place").alias("model"), "_choice.*")
+
+
+def _nearest_of_each(models: Sequence[Centres]) -> Column:
+    """An array with :meth:`Centres.nearest` of each model."""
+    if sum(model.coordinates for model in models) <= MAX_INLINE_COORDINATES:
+        return F.array(*(model.nearest() for model in models)).cast(_CHOICES)
+
+    def choose(features: pa.Array) -> pa.Array:
+        points = blocks.to_matrix(features)
+        squared = np.empty((len(points), len(models)))
+        numbers = np.empty(squared.shape, dtype=np.int32)
+        for column, model in enumerate(models):
+            places, squared[:, column] = model.closest(points)
+            numbers[:, column] = np.take(model.numbers, places)
+        choices = pa.record_batch({"squared": squared.ravel(), "cluster_no": numbers.ravel()})
+        return blocks.from_ragged(np.full(*squared.shape), choices.to_struct_array())
+
+    return arrow_function(choose, _CHOICES)("features")

@@ -82,14 +82,29 @@ def estimate_silhouettes(
     Scores are within ``tolerance`` and clusters' means within ``cluster_tolerance``. A model whose
     bounds turn out wider is measured again on a finer grid.
     """
+    passes = _refine(labelled, tolerance, cluster_tolerance, max_copied_cells)
+    return reduce(DataFrame.unionByName, (_scored(*each) for each in passes))
+
+
+def silhouette_scores(
+    labelled: DataFrame, tolerance: float = 0.001, max_copied_cells: int = MAX_COPIED_CELLS
+) -> dict[str, float | None]:
+    """Each model's estimated score, or None where it has none."""
+    passes = _refine(labelled, tolerance, 1.0, max_copied_cells)
+    return {model: score.value for _, scores in passes for model, score in scores.items()}
+
+
+def _refine(
+    labelled: DataFrame, tolerance: float, cluster_tolerance: float, max_copied_cells: int
+) -> Iterator[tuple[DataFrame, dict[str, _Score]]]:
+    """For each pass, its totals per cluster and the scores that it has made precise enough."""
     labelled = materialize(labelled.select("model", "id", "features", "cluster_no"), "labelled")
     dimensions = max(1, dimensions_of(labelled))
     sides = {
         model: _FIRST_CELL_SIDE * sqrt(tolerance) * (radius or 1.0)
         for model, radius in _cluster_radii(labelled, dimensions)
     }
-    finished = []
-    while sides or not finished:
+    while True:
         grids = local_frame(labelled.sparkSession, sides.items(), "model string, side double")
         cells = _grid_cells(labelled.join(grids, "model"), dimensions)
         points = labelled.where(F.col("model").isin(*sides))
@@ -106,15 +121,9 @@ def estimate_silhouettes(
             else:
                 precise[model] = score
                 del sides[model]
-        finished.append(_scored(clusters, precise))
-    return reduce(DataFrame.unionByName, finished)
-
-
-def silhouette_scores(labelled: DataFrame, tolerance: float = 0.001, **options) -> dict:
-    """Each model's estimated score, or None where it has none."""
-    clusters = estimate_silhouettes(labelled, tolerance, **options)
-    scores = clusters.select("model", "silhouette_score").distinct()
-    return dict(bounded_rows(scores, MAX_MODELS, "models"))
+        yield clusters, precise
+        if not sides:
+            return
 
 
 def _places(labelled: DataFrame) -> DataFrame:

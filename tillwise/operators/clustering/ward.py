@@ -8,7 +8,7 @@ little, the contested clusters also look into the other regions, which always fi
 A cluster is named after its lowest id.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.execution import bounded_rows, local_frame
 from tillwise.functions import blocks
-from tillwise.operators.clustering.centres import Centres
+from tillwise.operators.clustering.centres import MAX_CENTRES, Centres
 from tillwise.operators.clustering.points import (
     TooFewPoints,
     dimensions_of,
@@ -59,31 +60,81 @@ def ward_tree(points: DataFrame, region_rows: int = REGION_ROWS) -> DataFrame:
 
 def ward_labels(points: DataFrame, k: int = 2, region_rows: int = REGION_ROWS) -> DataFrame:
     """``(id, cluster_no)`` for the tree cut at ``k`` clusters, numbered by their lowest id."""
-    places = materialize(distinct_points(points), "places")
-    merges = [step.drop("merged_size") for step in _merge_places(places, region_rows)]
-    return cut_tree(points, reduce(DataFrame.unionByName, merges, _copy_merges(points, places)), k)
+    return cut_tree(points, _merges(points, region_rows), k)
 
 
 def cut_tree(points: DataFrame, tree: DataFrame, k: int) -> DataFrame:
     """Label the points by undoing the ``k - 1`` highest merges of their tree."""
     if k < 1:
         raise ValueError("the number of clusters must be at least 1")
-    highest = tree.orderBy(F.desc("height"), F.desc("left_id"), F.desc("right_id")).limit(k - 1)
-    kept = tree.join(highest.select("right_id"), "right_id", "left_anti")
+    kept = tree.join(_highest(tree, k - 1).select("right_id"), "right_id", "left_anti")
     components = connected_components(kept.selectExpr("right_id AS src", "left_id AS dst"))
     members = with_component(points.select("id"), "id", components)
     numbers = number_groups(members, "component", "id")
     return members.join(numbers, "component").select("id", "cluster_no")
 
 
+def cut_levels(points: DataFrame, tree: DataFrame, ks: Collection[int]) -> DataFrame:
+    """``(k, id, cluster_no)`` for several cuts of one tree, at the cost of the finest.
+
+    Its clusters are the leaves of the few merges above it, from which the coarser cuts follow.
+    """
+    if not all(1 <= k <= MAX_CENTRES for k in ks):
+        raise ValueError(f"the number of clusters must be between 1 and {MAX_CENTRES:,}")
+    finest, coarsest = max(ks), min(ks)
+    leaves = cut_tree(points, tree, finest)
+    if finest == coarsest:
+        return leaves.select(F.lit(finest).alias("k"), "*")
+    undone = _highest(tree, finest - 1).select("left_id", "right_id").collect()
+    ends = leaves.where(F.col("id").isin(*(name for merge in undone for name in merge)))
+    leaf_of = dict(bounded_rows(ends, 2 * finest, "cluster names"))
+    rows = []
+    for k in set(ks):
+        joins = {leaf_of[right]: leaf_of[left] for left, right in undone[k - 1 :]}
+        numbers, unused = [], iter(range(k))
+        for leaf in range(len(undone) + 1):
+            numbers.append(numbers[joins[leaf]] if leaf in joins else next(unused))
+        rows += [(leaf, k, number) for leaf, number in enumerate(numbers)]
+    numbering = local_frame(points.sparkSession, rows, "leaf int, k int, cluster_no int")
+    return leaves.toDF("id", "leaf").join(numbering, "leaf").select("k", "id", "cluster_no")
+
+
 def fit_ward(points: DataFrame, k: int = 2) -> tuple[Centres, DataFrame]:
     """The clusters' means, by which new points are labelled, and the labels of the given ones."""
+    return fit_ward_for_each(points, [k])[k]
+
+
+def fit_ward_for_each(
+    points: DataFrame, ks: Collection[int]
+) -> dict[int, tuple[Centres, DataFrame]]:
+    """Like :func:`fit_ward` for each k, from a single tree."""
+    if not ks:
+        return {}
     dimensions = dimensions_of(points)
     if not dimensions:
         raise TooFewPoints("there are no points to cluster")
-    labels = ward_labels(points, k)
-    means = points.join(labels, "id").groupBy("cluster_no").agg(mean_features(dimensions))
-    return Centres.of([mean for _, mean in means.orderBy("cluster_no").take(k)]), labels
+    levels = cut_levels(points, _merges(points, REGION_ROWS), ks)
+    clusters = points.join(levels, "id").groupBy("k", "cluster_no")
+    means = sorted(bounded_rows(clusters.agg(mean_features(dimensions)), sum(ks), "clusters"))
+    return {
+        k: (
+            Centres.of([mean for level, _, mean in means if level == k]),
+            levels.where(F.col("k") == k).drop("k"),
+        )
+        for k in ks
+    }
+
+
+def _highest(tree: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` merges, latest first."""
+    return tree.orderBy(F.desc("height"), F.desc("left_id"), F.desc("right_id")).limit(count)
+
+
+def _merges(points: DataFrame, region_rows: int) -> DataFrame:
+    """The tree without its sizes, which a cut does not need."""
+    places = materialize(distinct_points(points), "places")
+    merges = [step.drop("merged_size") for step in _merge_places(places, region_rows)]
+    return reduce(DataFrame.unionByName, merges, _copy_merges(points, places))
 
 
 def _copy_merges(points: DataFrame, places: DataFrame) -> DataFrame:

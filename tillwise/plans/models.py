@@ -19,6 +19,8 @@ from tillwise.sources import files
 from tillwise.sources.versions import NothingSaved, VersionedFolder
 from tillwise.workspace import materialize
 
+Predictor = Centres | SpectralModel | DbscanModel
+
 ALGORITHMS = {
     "kmeans": Centres,
     "spectral": SpectralModel,
@@ -51,7 +53,7 @@ class SegmentModel:
     """A rule for new points and, where that rule only approximates them, the ``fitted`` labels."""
 
     algorithm: str
-    predictor: Centres | SpectralModel | DbscanModel
+    predictor: Predictor
     fitted: DataFrame | None = None
     request_id: int | None = None
 
@@ -73,6 +75,13 @@ class SegmentModel:
                 predictor, labels = fit_dbscan(points, **options)
             case _:
                 predictor, labels = fit_ward(points, k, **options)
+        return cls.with_labels(algorithm, points, predictor, labels)
+
+    @classmethod
+    def with_labels(
+        cls, algorithm: str, points: DataFrame, predictor: Predictor, labels: DataFrame
+    ) -> "SegmentModel":
+        """A model that remembers the ``labels`` which fitting gave to ``points``."""
         return cls(algorithm, predictor, points.select("id", "features").join(labels, "id"))
 
     def fitted_labels(self, points: DataFrame) -> DataFrame:

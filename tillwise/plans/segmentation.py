@@ -4,7 +4,7 @@ invoice lines to labelled customers.
 Requests for the same model share one fit and one labelling, and all models are scored together.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import bounded_rows, concurrently, local_frame, spread
 from tillwise.operators import rfm
-from tillwise.operators.clustering.centres import Centres
+from tillwise.operators.clustering.centres import Centres, label_with_each
 from tillwise.operators.clustering.kmeans import fit_kmeans_for_each
 from tillwise.operators.clustering.points import TooFewPoints, count_distinct_points, to_points
 from tillwise.operators.clustering.silhouette import estimate_silhouettes, silhouette_scores
+from tillwise.operators.clustering.ward import fit_ward_for_each
 from tillwise.plans import features, models
 from tillwise.plans.models import ModelRegistry, SegmentModel
 from tillwise.sources import files
@@ -31,8 +32,6 @@ MAX_MODELS = 1_000
 REFUSED = "refused_requests"
 LABELS = "segment_labels"
 
-_LABEL_SCHEMA = "model string, id bigint, features array<double>, cluster_no int"
-
 
 @dataclass(frozen=True)
 class Training:
@@ -43,11 +42,13 @@ class Training:
     silhouette_score: float | None
 
 
-def read_points(spark: SparkSession, path: str, columns: Sequence[str] = rfm.SCALED) -> DataFrame:
+def read_points(
+    spark: SparkSession, path: str, columns: Sequence[str] = rfm.SCALED, key: str = "customer_id"
+) -> DataFrame:
     """The customers of a feature CSV as points, parsed once for the many passes that follow."""
-    fields = {"customer_id": "bigint", **dict.fromkeys(columns, "double")}
+    fields = {key: "bigint", **dict.fromkeys(columns, "double")}
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return materialize(spread(to_points(read_csv(spark, path, schema), columns)), "points")
+    return materialize(spread(to_points(read_csv(spark, path, schema), columns, key)), "points")
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -101,14 +102,14 @@ def train_requested(
     )
 
     fits = fit_all(points, {(algorithm, k) for _, algorithm, k, _ in accepted})
-    labellings = {f"{name}/{k}": fit.fitted_labels(points) for (name, k), fit in fits.items()}
+    named = {f"{name}/{k}": fit for (name, k), fit in fits.items()}
     served = [
         (user, replace(fits[name, k], request_id=request_id), f"{name}/{k}")
         for user, name, k, request_id in accepted
     ]
     scores, _ = concurrently(
         spark,
-        lambda: silhouette_scores(stack_labels(spark, labellings)),
+        lambda: silhouette_scores(label_with_all(points, named, SegmentModel.fitted_labels)),
         lambda: registry.save_all((user, model) for user, model, _ in served),
     )
     return [Training(user, model, scores.get(labelling)) for user, model, labelling in served]
@@ -117,21 +118,39 @@ def train_requested(
 def fit_all(
     points: DataFrame, choices: Collection[tuple[str, int]]
 ) -> dict[tuple[str, int], SegmentModel]:
-    """A model for each (algorithm, k), fitted side by side. All k-means fits share their passes."""
-    others = [choice for choice in choices if choice[0] != "kmeans"]
-    kmeans, *fitted = concurrently(
+    """A model for each (algorithm, k), fitted side by side.
+
+    All k-means fits share their passes over the points, and all Ward models their tree.
+    """
+    others = [choice for choice in choices if choice[0] not in ("kmeans", "agglomerative")]
+    kmeans, cuts, *fitted = concurrently(
         points.sparkSession,
         partial(fit_kmeans_for_each, points, [k for name, k in choices if name == "kmeans"]),
+        partial(fit_ward_for_each, points, [k for name, k in choices if name == "agglomerative"]),
         *(partial(SegmentModel.fit, points, *choice) for choice in others),
     )
-    shared = {("kmeans", k): SegmentModel("kmeans", fit.centres) for k, fit in kmeans.items()}
-    return shared | dict(zip(others, fitted))
+    fits = dict(zip(others, fitted))
+    for k, fit in kmeans.items():
+        fits["kmeans", k] = SegmentModel("kmeans", fit.centres)
+    for k, cut in cuts.items():
+        fits["agglomerative", k] = SegmentModel.with_labels("agglomerative", points, *cut)
+    return fits
+
+
+def label_with_all(
+    points: DataFrame,
+    named: Mapping[str, SegmentModel],
+    label: Callable[[SegmentModel, DataFrame], DataFrame] = SegmentModel.label,
+) -> DataFrame:
+    """One row per point and ``model``, with its ``cluster_no``. K-means models share one scan."""
+    kmeans = {name: each.predictor for name, each in named.items() if each.algorithm == "kmeans"}
 
+    def labelled(name: str) -> DataFrame:
+        return label(named[name], points).withColumn("model", F.lit(name))
 
-def stack_labels(spark: SparkSession, labellings: dict[str, DataFrame]) -> DataFrame:
-    """Several labellings of points as one table, each under its name in ``model``."""
-    named = [frame.withColumn("model", F.lit(name)) for name, frame in labellings.items()]
-    return reduce(DataFrame.unionByName, named) if named else local_frame(spark, [], _LABEL_SCHEMA)
+    others = (partial(labelled, name) for name in named if name not in kmeans)
+    shared = label_with_each(points, kmeans).drop("squared")
+    return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *others), shared)
 
 
 def score_requested(
@@ -148,7 +167,7 @@ def score_requested(
     wanted = bounded_rows(wanted, MAX_MODELS, "models to score")
     found = {"/".join(choice): model for choice in wanted if (model := registry.find(*choice))}
 
-    labelled = stack_labels(spark, {name: model.label(points) for name, model in found.items()})
+    labelled = label_with_all(points, found)
     written = labelled.selectExpr(
         "split_part(model, '/', 1) AS user_name",
         "split_part(model, '/', 2) AS cluster_name",

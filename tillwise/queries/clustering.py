@@ -12,7 +12,7 @@ from tillwise.operators.clustering.agreement import model_agreement
 from tillwise.operators.clustering.centres import label_with_each
 from tillwise.operators.clustering.hierarchy import nested_segments
 from tillwise.operators.clustering.k_distance import k_distances
-from tillwise.operators.clustering.points import count_distinct_points
+from tillwise.operators.clustering.points import count_distinct_points, to_points
 from tillwise.plans.models import SegmentModel
 from tillwise.queries.inputs import (
     CAMPAIGN_USER,
@@ -23,10 +23,13 @@ from tillwise.queries.inputs import (
     new_registry,
     saved_models,
 )
+from tillwise.sources.tables import read_table, write_table
+from tillwise.workspace import scratch_path
 
 CENTRE_SCHEMA = "cluster_no int, centre_r double, centre_f double, centre_m double"
 LABEL_SCHEMA = "customer_id bigint, cluster_no int"
 SWEEP = range(2, 9)
+ACTIVITY_COLUMNS = ("r_scaled", "f_scaled", "f_scaled")
 # Each distance is run at the customary radius and at one that suits features between 0 and 1.
 DBSCAN_SETTINGS = {
     "cosine": {"default": 0.5, "fine": 0.0002},
@@ -54,6 +57,18 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("customer_id", *centres.columns)
 
 
+def kmeans_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two segments by how lately and how often customers buy, whatever they spend.
+
+    Frequency is given twice, which doubles its share of the squared distance.
+    """
+    points = to_points(read_table(spark, data_dir, "customer_points"), ACTIVITY_COLUMNS)
+    fits = kmeans.fit_kmeans_for_each(points, [2])
+    if not fits:
+        return local_frame(spark, [], LABEL_SCHEMA)
+    return by_customer(fits[2].centres.predict(points).drop("features"))
+
+
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's nearest centre in each saved model."""
     labelled = label_with_each(customer_points(spark, data_dir), saved_models(spark, data_dir))
@@ -182,6 +197,13 @@ def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward.ward_tree(customer_points(spark, data_dir))
 
 
+def ward_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact levels of two to eight segments, all cut from one saved Ward tree."""
+    points = customer_points(spark, data_dir)
+    tree = write_table(ward.ward_tree(points), scratch_path(spark, "tree"))
+    return by_customer(ward.cut_levels(points, tree, SWEEP))
+
+
 def approx_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested levels of two to eight segments, for populations too large for the exact tree."""
     return by_customer(nested_segments(customer_points(spark, data_dir), max(SWEEP)))
