@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillwise.cli import main
 from tillwise.execution import local_frame
 
 AS_OF = datetime(2025, 1, 1)
@@ -17,6 +18,11 @@ REQUEST_SCHEMA = (
 DELIVERY_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, content binary"
 
 
+def run(*arguments) -> None:
+    """Run a job as from the command line."""
+    main([str(argument) for argument in arguments])
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

@@ -13,8 +13,8 @@ from tests.support import (
     assert_same_rows,
     deliveries_of,
     points_of,
+    run,
 )
-from tillwise.cli import main
 from tillwise.execution import local_frame
 from tillwise.operators.clustering.centres import Centres
 from tillwise.plans import features, preprocess, recommender, segmentation
@@ -57,10 +57,6 @@ CHANGE_SCHEMA = (
 )
 
 
-def run(*arguments):
-    main([str(argument) for argument in arguments])
-
-
 def written_rows(folder, delimiter=","):
     parts = [path.read_text().splitlines() for path in folder.glob("part-*")]
     rows = [row for part in parts for row in csv.DictReader(part, delimiter=delimiter)]
@@ -166,6 +162,8 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     assert_same_rows(ledger.merged_files().select("file_id"), [(1,), (2,)])
     faults = [(None, "bad_date"), (1, "field_count"), (2, "field_count")]
     assert_same_rows(ledger.quarantine().select("file_id", "error"), faults)
+    with pytest.raises(ValueError, match="already count the lines up to 2025-01-01"):
+        CustomerLedger(spark, str(tmp_path), datetime(2024, 1, 1))
 
 
 def test_from_a_catalog_export_to_candidates_to_lookups(spark, tmp_path):

@@ -8,7 +8,6 @@ from tillwise.functions import dates
 from tillwise.operators import invoices
 from tillwise.plans import features
 from tillwise.queries.inputs import AS_OF
-from tillwise.sources.delimited import read_csv, write_csv
 from tillwise.sources.invoice_files import (
     INVOICE_SCHEMA,
     accepted_lines,
@@ -34,14 +33,6 @@ def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.audit_files(deliveries, scan_invoice_files(deliveries))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tills' accepted records as one Latin-1 export, read back with inferred types."""
-    path = scratch_path(spark, "export")
-    records = scan_invoice_files(read_table(spark, data_dir, "invoice_files"))
-    write_csv(accepted_lines(records), path, encoding="latin1")
-    return read_csv(spark, path, encoding="latin1")
-
-
 def cast_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which the tills write a customer id, with the whole id it means and its lines."""
     as_written = INVOICE_SCHEMA.replace("customer_id bigint", "written_id string")

@@ -64,8 +64,6 @@ CLEAN_FILE_STEPS = f"{RECORD_STEPS}, lines AS (FROM records), {CLEANING_STEPS}"
 
 ACCEPTED_RECORDS = f"WITH {RECORD_STEPS} SELECT * FROM records"
 
-EXPORTED_RECORDS = f"WITH {RECORD_STEPS} SELECT {FIELDS} FROM records"
-
 CUSTOMER_ID_SPELLINGS = f"""
 WITH {RECORD_STEPS}
 SELECT f[7] AS written_id, count(*) AS line_count,
