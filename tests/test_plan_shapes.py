@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import INVOICE_HEADER, deliveries_of
 from tillwise import execution
 from tillwise.frames import top_per_group
 from tillwise.operators.text.vectorizer import Vectorizer
 from tillwise.queries import clustering, features
+from tillwise.sources.invoice_files import scan_invoice_files
 from tillwise.sources.tables import write_table
 from tillwise.workspace import materialize
 
+# The JVM only interprets methods with more bytes of code than this.
+LARGEST_COMPILED_METHOD = 8_000
 NO_BROADCAST_AND_EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -21,8 +25,8 @@ NO_BROADCAST_AND_EAGER_SKEW_HANDLING = {
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
-        frame.explain()
+    def explain(frame, mode="simple"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -48,6 +52,18 @@ def test_labelling_needs_neither_a_shuffle_nor_python(spark, data_dir, plan_of):
     assert not re.search("Exchange|Python|Arrow|is_new", plan)
 
 
+def test_labelling_with_several_models_stays_small_enough_to_be_compiled(spark, data_dir, plan_of):
+    code = plan_of(clustering.kmeans_predict(spark, data_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
+
+
+def test_one_huge_delivery_among_many_files_is_parsed_by_all_cores(spark, tmp_path):
+    texts = [INVOICE_HEADER + "\nA1,1,mug,1,,2,7" * records for records in (300, *[1] * 11)]
+    deliveries = write_table(deliveries_of(spark, *texts).repartition(6), str(tmp_path))
+    shares = scan_invoice_files(deliveries).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in shares.collect()) < 120
+
+
 def test_a_top_k_is_cut_before_its_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("team", F.col("id") > 5)
     assert re.search(

@@ -24,23 +24,28 @@ class TooManyRows(ValueError):
 
 def task_count(frame: DataFrame) -> int:
     """A number of tasks that fills the cluster and grows with the files behind ``frame``."""
-    return max(frame.sparkSession.sparkContext.defaultParallelism, _input_splits(frame))
+    count, size = _input_files(frame)
+    return max(frame.sparkSession.sparkContext.defaultParallelism, count, size // BYTES_PER_TASK)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their files may not fill them.
+def spread(frame: DataFrame, uneven: bool = False) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, unless their files fill them anyway.
 
-    Any batch of a stream may be a single file.
+    If the rows are ``uneven``, as when one stored value may yield a third of them, many files are
+    not enough: there must be a full task's bytes for every core. A stream's batches may be small.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.isStreaming or _input_splits(frame) < cores else frame
+    count, size = (0, 0) if frame.isStreaming else _input_files(frame)
+    filled = size >= cores * BYTES_PER_TASK or (count >= cores and not uneven)
+    return frame if filled else frame.repartition(cores)
 
 
-def _input_splits(frame: DataFrame) -> int:
-    """About how many tasks read the files behind ``frame``, going by the size of one of them."""
-    paths = frame.inputFiles()
-    typical = files.size(frame.sparkSession, unquote(min(paths))) if paths else 0
-    return len(paths) * (typical // BYTES_PER_TASK + 1)
+def _input_files(frame: DataFrame) -> tuple[int, int]:
+    """The number of files behind ``frame`` and their bytes, going by the size of one of them."""
+    # DataFrame.inputFiles() would fetch the names from the JVM one call at a time.
+    paths = frame._jdf.inputFiles()
+    count = len(paths)
+    return count, count and count * files.size(frame.sparkSession, unquote(paths[0]))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

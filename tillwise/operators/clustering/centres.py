@@ -96,9 +96,14 @@ def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) ->
 def label_with_each(points: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
     """One row per point and ``model``, with its ``cluster_no`` and ``squared`` distance."""
     names = F.lit(list(models)).cast("array<string>")
-    choices = F.posexplode(_nearest_of_each(list(models.values())))
-    labelled = points.select("*", choices.alias("_place", "_choice"))
-    return labelled.select(*points.columns, F.get(names, "_place").alias("model"), "_choice.*")
+    # A projection reads each feature once. Inside a generator, or the filter that Spark adds for an
+    # inner one, every centre reads it again, and the code outgrows the JIT compiler.
+    return (
+        points.withColumn("_choices", _nearest_of_each(list(models.values())))
+        .select(*points.columns, F.posexplode_outer("_choices").alias("_place", "_choice"))
+        .where(F.isnotnull("_place"))
+        .select(*points.columns, F.get(names, "_place").alias("model"), "_choice.*")
+    )
 
 
 def _nearest_of_each(models: Sequence[Centres]) -> Column:

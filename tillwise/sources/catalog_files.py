@@ -28,7 +28,7 @@ def scan_catalog_files(deliveries: DataFrame) -> DataFrame:
         F.size("header").alias("width"),
         F.array(*places).alias("places"),
     ).select("*", F.posexplode("records").alias("record_no", "raw"))
-    records = spread(records.drop("records").where("record_no > 0"))
+    records = spread(records.drop("records").where("record_no > 0"), uneven=True)
     records = with_costly_column(records, "fields", csv_fields.field_values(F.col("raw")))
 
     values = {

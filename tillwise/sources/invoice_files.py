@@ -51,7 +51,8 @@ def scan_invoice_files(
         ).alias("record_no", "raw"),
     )
     # Spreading lines rather than files keeps one huge file from being parsed by one task.
-    lines = with_costly_column(spread(lines), "fields", csv_fields.field_values(F.col("raw")))
+    lines = spread(lines, uneven=True)
+    lines = with_costly_column(lines, "fields", csv_fields.field_values(F.col("raw")))
     schema = _infer_schema(lines) if schema is None else as_struct(schema)
 
     texts = [csv_fields.null_if_marked(F.get("fields", place)) for place in range(len(schema))]
