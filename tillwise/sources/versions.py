@@ -6,6 +6,7 @@ either complete or invisible, and nothing is ever overwritten.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -24,6 +25,8 @@ COMPACT_AFTER = 64
 _MANIFESTS = "manifests"
 _COMPACTED = "compacted"
 
+_log = logging.getLogger(__name__)
+
 
 class NothingSaved(LookupError):
     """The folder holds no complete version."""
@@ -98,7 +101,7 @@ class VersionedFolder:
     def compact(self, name: str, key: str) -> None:
         """Once many versions have piled up, save a keyed table whole, for readers to start from.
 
-        A job that calls this after each batch takes no longer for its thousandth than its tenth.
+        A job that calls this after each batch reads a bounded number of folders, however old it is.
         """
         folded = max(self._compacted(name).versions(), default=0)
         if len(later := [each for each in self.versions() if each > folded]) >= COMPACT_AFTER:
@@ -160,3 +163,4 @@ class Draft:
         manifest = {"folder": self._folder, "schemas": self._schemas, "settings": settings or {}}
         folder, name = files.join(self.path, _MANIFESTS), f"{self.version:012d}.json"
         files.publish(self.spark, folder, name, json.dumps(manifest).encode())
+        _log.info("committed version %d of %s", self.version, self.path)

@@ -5,8 +5,10 @@ lineage, survives the loss of any executor, and tells Spark its true size, so la
 broadcast it only when it really is small and can split its hot keys when it is not.
 """
 
+import logging
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
 
+_log = logging.getLogger(__name__)
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -56,9 +59,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return a scan of the result, by default in the same session."""
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, label)
+    path, start = scratch_path(spark, label), time.monotonic()
     # Dictionaries are slow to build, and let a huge table of repeats pass for a small one.
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    _log.info("computed %s in %.1f s", label, time.monotonic() - start)
     return spark.read.schema(frame.schema).parquet(path)
 
 
