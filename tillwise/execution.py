@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.sources import files
-
 MAX_CONCURRENT_ACTIONS = 8
 BYTES_PER_TASK = 128 << 20
 
@@ -40,12 +37,23 @@ def spread(frame: DataFrame, uneven: bool = False) -> DataFrame:
     return frame if filled else frame.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_bytes(frame: DataFrame) -> int:
+    """The total size of the files behind ``frame``, from the listings that Spark already holds."""
+    # PySpark has no accessor for a plan's statistics.
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    tables = {scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"}
+    return sum(table.sizeInBytes() for table in tables)
+
+
 def _input_files(frame: DataFrame) -> tuple[int, int]:
-    """The number of files behind ``frame`` and their bytes, going by the size of one of them."""
+    """The number of files behind ``frame`` and their bytes."""
     # DataFrame.inputFiles() would fetch the names from the JVM one call at a time.
-    paths = frame._jdf.inputFiles()
-    count = len(paths)
-    return count, count and count * files.size(frame.sparkSession, unquote(paths[0]))
+    return len(frame._jdf.inputFiles()), stored_bytes(frame)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

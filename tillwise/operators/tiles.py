@@ -32,11 +32,14 @@ def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def with_tiles(rows: DataFrame, probe_rows: int, target_rows: int) -> DataFrame:
-    """Add ``tile``, which numbers the tiles of each cell, to the rows of :func:`both_sides`."""
+def with_tiles(rows: DataFrame, probe_rows: int, target_rows: int, weight: str = "1") -> DataFrame:
+    """Add ``tile``, which numbers the tiles of each cell, to the rows of :func:`both_sides`.
+
+    Where rows differ much in size, the SQL expression ``weight`` lets one count as several.
+    """
     grids = rows.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_probe) / {probe_rows})").alias("_probe_parts"),
-        F.expr(f"ceil(count_if(NOT is_probe) / {target_rows})").alias("_target_parts"),
+        F.expr(f"ceil(sum(if(is_probe, {weight}, 0)) / {probe_rows})").alias("_probe_parts"),
+        F.expr(f"ceil(sum(if(is_probe, 0, {weight})) / {target_rows})").alias("_target_parts"),
     )
     hot = grids.where("_probe_parts > 1 OR _target_parts > 1")
     few = collect_if_small(hot, MAX_BROADCAST_CELLS)

@@ -1,16 +1,19 @@
-"""The three ways in which this package runs Python on executors, always on Arrow batches."""
+"""The ways in which this package runs Python on executors, always on Arrow batches."""
 
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillwise.execution import task_count
+
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 
@@ -50,6 +53,42 @@ def map_groups(
     return frame.repartitionById(tasks, "task").groupBy("task", *keys).applyInArrow(run, schema)
 
 
+def map_runs(
+    frame: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, np.ndarray], Iterable[pa.Table]],
+    schema: str,
+) -> DataFrame:
+    """Run ``kernel(rows, groups)`` on many small groups at once, never on a part of one.
+
+    The ``keys`` are non-null numbers, and ``groups`` numbers each row's group in ascending order.
+    """
+
+    def numbered(rows: pa.Table) -> np.ndarray:
+        values = np.column_stack([rows[key].to_numpy() for key in keys])
+        return np.append(0, np.cumsum((values[1:] != values[:-1]).any(axis=1)))
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([*held, batch])
+            groups = numbered(rows)
+            last = int(np.searchsorted(groups, groups[-1]))
+            held = rows.slice(last).to_batches()
+            if last:
+                yield rows.slice(0, last)
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
+            for table in kernel(rows, numbered(rows)):
+                yield from table.to_batches()
+
+    grouped = frame.repartition(task_count(frame), *keys).sortWithinPartitions(*keys)
+    return map_partitions(grouped, run, schema)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that they need only NumPy and Arrow."""
     package, application = Path(__file__).parent, spark.sparkContext.applicationId
