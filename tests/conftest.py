@@ -44,9 +44,10 @@ def data_dir(request, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def duck(data_dir):
-    connection = duckdb.connect()
-    for name in AWKWARD_ROWS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
-    return connection
+    """A database of its own for each test, since a fatal error closes one for good."""
+    with duckdb.connect() as connection:
+        for name in AWKWARD_ROWS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
+        yield connection
