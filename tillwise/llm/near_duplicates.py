@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import spread, task_count
 from tillwise.functions.blocks import from_ragged, slices_by_owner
-from tillwise.joins import broadcast_if_small, look_up
+from tillwise.joins import broadcast_if_small, look_up, split_join
 from tillwise.llm.columns import text_or_empty
 from tillwise.llm.minhash import SKETCH_TYPE, MinHash, PairTest, spanning_links
 from tillwise.llm.words import BLOCK_BYTES, text_blocks, to_list
@@ -141,7 +141,7 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     lists = materialize(postings.groupBy("token").count().where("count > 1"), "posting-lists")
     needed = minhash.min_matches
     prefixes = (
-        look_up(postings, lists, ["token"], "node", counts=lists)
+        split_join(postings, lists, ["token"], "node", counts=lists)
         .groupBy("node")
         .agg(F.expr("collect_list(struct(count, token)) AS shared"))
         .where(f"size(shared) >= {needed}")
