@@ -14,13 +14,17 @@ from pyspark.sql.types import DataType
 
 from tillwise.execution import task_count
 
+# Spark's default lets a batch of long texts grow to 64 MB, which a task holds several times over
+# outside the heap. A session that has not chosen a size gets this one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 
 
 def arrow_function(function: Callable, returns: DataType | str) -> Callable[..., Column]:
     """A column function from an annotated function of Arrow arrays, or of iterators over them."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, returns)
 
 
@@ -29,7 +33,7 @@ def map_partitions(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    _ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -49,7 +53,7 @@ def map_groups(
         for table in kernel(pa.Table.from_batches(batches)):
             yield from table.to_batches()
 
-    _ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.repartitionById(tasks, "task").groupBy("task", *keys).applyInArrow(run, schema)
 
 
@@ -89,6 +93,12 @@ def map_runs(
     return map_partitions(grouped, run, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that they need only NumPy and Arrow."""
     package, application = Path(__file__).parent, spark.sparkContext.applicationId
