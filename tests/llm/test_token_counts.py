@@ -35,7 +35,7 @@ def test_the_query_counts_as_the_library_does(spark, corpus_dir, texts):
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_awkward_texts_in_small_blocks_with_a_small_cache(name, monkeypatch):
     monkeypatch.setattr(words, "BLOCK_BYTES", 3_000)
-    monkeypatch.setattr(words, "MAX_CACHED_WORDS", 500)
+    monkeypatch.setattr(words, "MAX_CACHED_BYTES", 20_000)
     assert_like_the_library(vocabulary_path(name), awkward_texts(5_000))
 
 

@@ -10,7 +10,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from tillwise.functions.blocks import (
     expand_ranges,
@@ -21,7 +21,7 @@ from tillwise.functions.blocks import (
     slices_by_cost,
     starts_of,
 )
-from tillwise.llm.words import text_blocks, to_list
+from tillwise.llm.words import hashes_of, text_blocks
 
 SKETCH_TYPE = "n_shingles bigint, fingerprint binary, tokens array<bigint>, digest binary"
 _COORDINATE_BITS = 8
@@ -202,6 +202,6 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.large_string())))
     words = lists.flatten().view(pa.large_binary())
     encoded, filled = words.dictionary_encode(), pc.binary_length(words).to_numpy() > 0
-    hashes = np.fromiter(map(xxh3_64_intdigest, to_list(encoded.dictionary)), np.uint64)
+    hashes = hashes_of(encoded.dictionary)
     owners = pc.list_parent_indices(lists).to_numpy()
     return owners[filled], hashes[encoded.indices.to_numpy()[filled]]

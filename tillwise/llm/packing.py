@@ -5,9 +5,9 @@ windows (after Yao et al., 2025, "Hierarchical Balance Packing").
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 from math import ceil
 from typing import Protocol
 
@@ -27,6 +27,7 @@ STEP_TOKENS = 32_768
 MIN_SHARD_DOCUMENTS = 2_048
 MAX_SHARD_DOCUMENTS = 262_144
 POOL_TOKENS = 4_000_000
+_PIECES_PER_BATCH = 256
 _PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, token_ids binary,"
     " sequence_id bigint, offset bigint, context int, step_id bigint"
@@ -78,9 +79,9 @@ def pack_documents(
             for name, ids in zip(batch["key"].to_pylist(), _encoded(batch["text"], shared.value)):
                 packer.add(name, np.append(ids, end_id).astype("<u4"))
                 if packer.waiting_tokens >= pool_tokens:
-                    yield _to_batch(packer.drain(final=False), schema)
+                    yield from _to_batches(packer.drain(final=False), schema)
         if packer:
-            yield _to_batch(packer.drain(final=True), schema)
+            yield from _to_batches(packer.drain(final=True), schema)
 
     shards = _shard_count(rows.count())
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key", "text"))
@@ -110,9 +111,9 @@ def _encoded(texts: pa.Array, encoder: Encoder) -> Iterator[np.ndarray]:
         yield from np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
 
 
-def _to_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.record_batch(list(map(pa.array, columns, schema.types)), schema=schema)
+def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _PIECES_PER_BATCH)):
+        yield pa.record_batch(list(map(pa.array, zip(*some), schema.types)), schema=schema)
 
 
 @dataclass(frozen=True, slots=True)

@@ -109,7 +109,7 @@ class PieceModel:
         }
         self._lattice = (MergeLattice if algorithm == _BPE else UnigramLattice)(scores)
         self._apart = _never_joined(scores)
-        self._cache = WordCache()
+        self._cache = WordCache(pa.binary())
 
     @cached_property
     def _normalize(self):

@@ -91,7 +91,7 @@ class TokenCounter:
         self._word_end = model.get("end_of_word_suffix") or ""
         longest_first = sorted(self._tokenizer.special_strings, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._cache = WordCache()
+        self._cache = WordCache(pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words = self._tokenizer.words(texts)

@@ -53,7 +53,7 @@ class SavedTokenizer:
             for option in ("single_word", "lstrip", "rstrip", "normalized")
         )
         self._by_word = self.has_plain_added_tokens and _works_by_word(settings)
-        self._cache = WordCache()
+        self._cache = WordCache(pa.binary())
 
     @cached_property
     def library(self) -> Tokenizer:

@@ -7,12 +7,12 @@ from string import ascii_letters, punctuation, whitespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tillwise.functions.blocks import slices_by_cost
 
-BLOCK_BYTES = 4 << 20
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 64
+BLOCK_BYTES = 3 << 19
+MAX_CACHED_BYTES = 24 << 20
 
 
 def _among(values: bytes) -> np.ndarray:
@@ -27,12 +27,14 @@ _MAYBE_SPACE = _SPACE | _among(b"\xc2\xe1\xe2\xe3")
 
 
 def text_blocks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts as UTF-8 bytes, nulls as empty, a few megabytes at a time. No text is cut."""
+    """The texts as UTF-8 bytes, nulls as empty, a megabyte or two at a time. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch).fill_null(0).to_numpy()
         for part in slices_by_cost(sizes, BLOCK_BYTES):
             # The copy starts at byte 0. Arrow's case conversion garbles a cast slice that does not.
             yield pa.concat_arrays([batch[part]]).cast(pa.large_binary()).fill_null(b"")
+            # A worker outlives its task, and would otherwise keep its highest demand for good.
+            pa.default_memory_pool().release_unused()
 
 
 def to_list(values: pa.Array) -> list:
@@ -40,6 +42,10 @@ def to_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, to_list(words)), np.uint64, len(words))
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a large-binary array, and the offsets at which its values begin and end."""
     _, offsets, data = texts.buffers()
@@ -64,7 +70,7 @@ def pre_token_starts(data: np.ndarray, reserved: bytes) -> np.ndarray:
 class Words:
     """Text ``t`` is the ``distinct`` words at ``index[bounds[t]:bounds[t + 1]]``, end to end."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     index: np.ndarray
     bounds: np.ndarray
 
@@ -78,36 +84,54 @@ class Words:
         cuts = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        return cls(to_list(words.dictionary), words.indices.to_numpy(), cuts.searchsorted(offsets))
+        return cls(words.dictionary, words.indices.to_numpy(), cuts.searchsorted(offsets))
 
-    def totals(self, numbers: list[int]) -> np.ndarray:
+    def totals(self, numbers: pa.Array) -> np.ndarray:
         """Each text's total, given a number for each distinct word."""
-        running = np.append(0, np.cumsum(np.array(numbers, dtype=np.int64)[self.index]))
+        running = np.append(0, np.cumsum(numbers.to_numpy()[self.index]))
         return np.diff(running[self.bounds])
 
-    def joined(self, ids: list[bytes]) -> pa.ListArray:
+    def joined(self, ids: pa.Array) -> pa.ListArray:
         """Each text's token ids, given the packed 32-bit ids of each distinct word."""
-        data, offsets = raw_bytes(pa.array(ids, pa.large_binary()).take(self.index))
+        data, offsets = raw_bytes(ids.cast(pa.large_binary()).take(self.index))
         bounds = pa.array(offsets[self.bounds] // 4, pa.int32())
         return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
 
 class WordCache:
-    """Results for recent short words. It lives in a broadcast model, and so outlasts a task."""
-
-    def __init__(self) -> None:
-        self._known: dict[bytes, object] = {}
-
-    def get(self, words: list[bytes], compute: Callable[[list[bytes]], Iterable]) -> list:
-        """A result for each word; ``compute`` gets the unknown words all at once."""
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, compute([words[place] for place in missing])):
-            results[place] = result
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            self._known.clear()
-            missing = range(min(len(words), MAX_CACHED_WORDS))
-        for place in missing:
-            if len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[place]] = results[place]
+    """Results for recent words. It lives in a broadcast model, and so outlasts a task.
+
+    Words and results are kept in arrays with a sorted index of hashes, which takes a quarter of
+    the memory of a dictionary. A full cache starts again from the words of the latest block.
+    """
+
+    def __init__(self, result_type: pa.DataType) -> None:
+        self._start_from(pa.array([], pa.binary()), pa.array([], result_type))
+
+    def get(self, words: pa.Array, compute: Callable[[list[bytes]], Iterable]) -> pa.Array:
+        """A result for each distinct word; ``compute`` gets the unknown ones all at once."""
+        words, hashes = words.cast(pa.binary()), hashes_of(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows, known = np.zeros(len(words), dtype=np.int32), np.zeros(len(words), dtype=bool)
+        if len(self._rows):
+            rows[order] = self._rows.take(places, mode="clip")
+            known = pc.equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        missing, places = order[~known[order]], places[~known[order]]
+        fresh = words.take(missing)
+        computed = pa.array(compute(to_list(fresh)), self._results.type)
+
+        rows[missing] = len(self._rows) + np.arange(len(missing))
+        self._hashes = np.insert(self._hashes, places, hashes[missing])
+        self._rows = np.insert(self._rows, places, rows[missing])
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._results = pa.concat_arrays([self._results, computed])
+        results = self._results.take(rows)
+        if self._words.nbytes + self._results.nbytes > MAX_CACHED_BYTES:
+            self._start_from(words, results)
         return results
+
+    def _start_from(self, words: pa.Array, results: pa.Array) -> None:
+        hashes = hashes_of(words)
+        self._words, self._results = words, results
+        self._hashes, self._rows = np.sort(hashes), np.argsort(hashes).astype(np.int32)
