@@ -249,10 +249,13 @@ def test_models_are_kept_apart_and_inside_their_folder(spark, tmp_path):
         registry.load("crm", "spectral")
     with pytest.raises(ValueError, match="unknown algorithm"):
         registry.load("crm", "../kmeans")
-    for name in ("../crm", "", "crm\n", "a/b", "é", None):
-        with pytest.raises(ValueError, match="user name"):
-            registry.save(name, SegmentModel("kmeans", Centres.of([[0]])))
-    assert list(tmp_path.glob("*/*")) == [tmp_path / "models/crm"]
+    odd = ("../crm", "", "crm\n", "a/b", "équipe nord")
+    models = {name: Centres.of([[number]]) for number, name in enumerate(odd)}
+    registry.import_centres(models)
+    assert {name: registry.load(name).predictor for name in odd} == models
+    with pytest.raises(ValueError, match="user name"):
+        registry.save(None, SegmentModel("kmeans", Centres.of([[0]])))
+    assert [path.parent for path in tmp_path.glob("*/*")] == [tmp_path / "models"] * 6
 
 
 def test_refused_requests_are_recorded_and_the_others_served(spark, tmp_path):

@@ -1,15 +1,12 @@
 """How far two segmentations agree on which points belong together."""
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import local_frame
-from tillwise.operators.clustering.centres import Centres
-
-MAX_MODELS = 200
+from tillwise.operators.clustering.centres import Centres, nearest_of_each
 
 
 def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
@@ -18,17 +15,10 @@ def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
     Pairs are counted from cluster sizes, never listed. Points are first reduced to their distinct
     combinations of labels, so all models are compared in one scan.
     """
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"at most {MAX_MODELS} models can be compared at once")
     names = sorted(models)
-    pairs = list(combinations(range(len(names)), 2))
-    labels = F.array(*(models[name].nearest()["cluster_no"] for name in names))
-    views = ", ".join(f"struct(labels[{a}], labels[{b}])" for a, b in pairs)
+    labels = nearest_of_each([models[name] for name in names])["cluster_no"]
     sizes = (
-        points.groupBy(labels.cast("array<int>").alias("labels"))
-        .count()
-        .selectExpr("count", f"posexplode(CAST(array({views}) AS array<struct<a: int, b: int>>))")
-        .selectExpr("pos AS pair", "col.a", "col.b", "count")
+        _each_pair(points.select(labels.alias("values")).groupBy("values").count())
         .cube("pair", "a", "b")
         .agg(F.sum("count").cast("decimal(18,0)").alias("n"))
         .selectExpr("pair", "isnotnull(a) by_a", "isnotnull(b) by_b", "n * (n - 1) DIV 2 AS pairs")
@@ -39,8 +29,8 @@ def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
         F.expr("sum(if(by_a AND by_b, pairs, 0)) AS together_both"),
         F.expr("sum(if(by_a OR by_b, 0, pairs)) AS total"),
     )
-    rows = [(pair, names[a], names[b]) for pair, (a, b) in enumerate(pairs)]
-    compared = local_frame(points.sparkSession, rows, "pair int, user_a string, user_b string")
+    compared = _each_pair(local_frame(points.sparkSession, [[names]], "values array<string>"))
+    compared = compared.selectExpr("pair", "a AS user_a", "b AS user_b")
     expected = "together_a / total * together_b"
     index = f"(together_both - {expected}) / (together_a / 2 + together_b / 2 - {expected})"
     trivial = "together_a = together_b AND together_a IN (0, total)"
@@ -50,3 +40,12 @@ def model_agreement(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
         .selectExpr("*", f"if({trivial}, 1D, {index}) AS adjusted_rand")
         .drop("pair", "total")
     )
+
+
+def _each_pair(rows: DataFrame) -> DataFrame:
+    """Every two elements ``a`` and ``b`` of ``values``, with a ``pair`` number for their places."""
+    return (
+        rows.selectExpr("*", "posexplode(values) AS (first, a)")
+        .selectExpr("*", "posexplode(slice(values, first + 2, size(values))) AS (gap, b)")
+        .withColumn("pair", F.expr("bigint(first) * size(values) + gap"))
+    )

@@ -10,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.execution import bounded_rows
 from tillwise.functions import blocks
 from tillwise.operators.clustering.points import POINT_COLUMNS
 from tillwise.tasks import arrow_function
 
-# Centres are sent to every task, so their number is checked.
-MAX_CENTRES = 20_000
 # Models with up to this many coordinates in all are compiled into the query; more run on Arrow.
 MAX_INLINE_COORDINATES = 96
 
@@ -33,8 +30,8 @@ class Centres:
     @classmethod
     def of(cls, positions: Sequence[Sequence[float]], numbers: Sequence[int] | None = None) -> Self:
         """Centres numbered from 0 in the given order, unless ``numbers`` are given."""
-        if not 1 <= len(positions) <= MAX_CENTRES:
-            raise ValueError(f"a model needs between 1 and {MAX_CENTRES:,} centres")
+        if not len(positions):
+            raise ValueError("a model needs at least one centre")
         numbers = range(len(positions)) if numbers is None else map(int, numbers)
         numbers, positions = zip(*sorted(zip(numbers, (tuple(map(float, at)) for at in positions))))
         return cls(positions, numbers)
@@ -53,7 +50,7 @@ class Centres:
         Of equally near centres, the lower number wins.
         """
         if self.coordinates > MAX_INLINE_COORDINATES:
-            return _nearest_of_each([self])[0]
+            return nearest_of_each([self])[0]
         options = []
         for number, position in zip(self.numbers, self.positions):
             # Ruling out nulls keeps the generated code small enough for the JIT compiler.
@@ -84,8 +81,7 @@ class Centres:
 
 def centres_by_user(table: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> dict[str, Centres]:
     """The models in a table of ``(user_name, cluster_no, *columns)``, in order of user name."""
-    rows = bounded_rows(table.select("user_name", "cluster_no", *columns), MAX_CENTRES, "centres")
-    ordered = sorted(set(rows))
+    ordered = sorted(set(table.select("user_name", "cluster_no", *columns).collect()))
     models = {user: list(own) for user, own in groupby(ordered, key=lambda row: row[0])}
     return {
         user: Centres.of([row[2:] for row in own], [row[1] for row in own])
@@ -99,14 +95,14 @@ def label_with_each(points: DataFrame, models: Mapping[str, Centres]) -> DataFra
     # A projection reads each feature once. Inside a generator, or the filter that Spark adds for an
     # inner one, every centre reads it again, and the code outgrows the JIT compiler.
     return (
-        points.withColumn("_choices", _nearest_of_each(list(models.values())))
+        points.withColumn("_choices", nearest_of_each(list(models.values())))
         .select(*points.columns, F.posexplode_outer("_choices").alias("_place", "_choice"))
         .where(F.isnotnull("_place"))
         .select(*points.columns, F.get(names, "_place").alias("model"), "_choice.*")
     )
 
 
-def _nearest_of_each(models: Sequence[Centres]) -> Column:
+def nearest_of_each(models: Sequence[Centres]) -> Column:
     """An array with :meth:`Centres.nearest` of each model."""
     if sum(model.coordinates for model in models) <= MAX_INLINE_COORDINATES:
         return F.array(*(model.nearest() for model in models)).cast(_CHOICES)

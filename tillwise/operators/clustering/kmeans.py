@@ -7,6 +7,7 @@ a pass or two over the data, and does not depend on partitioning as MLlib's sing
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import blocks
-from tillwise.operators.clustering.centres import MAX_CENTRES, Centres
+from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.points import TooFewPoints
 from tillwise.operators.clustering.summary import grid_summary
 from tillwise.tasks import map_partitions
@@ -25,6 +26,8 @@ TOLERANCE = 1e-4
 SUMMARY_CELLS = 4_096
 STARTS = 8
 DRAWS_PER_CENTRE = 3
+# Solving a summary compares all its cells with all centres. A larger model starts from cuts.
+MAX_SOLVED_PAIRS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,13 +74,13 @@ def fit_kmeans_for_each(
 ) -> dict[int, KMeansFit]:
     """A fit for each k that does not exceed the number of distinct points."""
     ks = sorted(set(ks))
-    if not all(1 <= k <= MAX_CENTRES for k in ks):
-        raise ValueError(f"the number of clusters must be between 1 and {MAX_CENTRES:,}")
     if not ks:
         return {}
+    if ks[0] < 1:
+        raise ValueError("the number of clusters must be at least 1")
     summary = grid_summary(points, max(summary_cells, 3 * ks[-1]))
     running = {
-        str(k): _ascending(solve_weighted(summary.means, summary.weights, k, seed)[0])
+        str(k): _ascending(_first_centres(summary.means, summary.weights, k, seed))
         for k in ks
         if k <= len(summary)
     }
@@ -87,7 +90,7 @@ def fit_kmeans_for_each(
         for name, fit in measured.items():
             fits[int(name)] = fit
             if not fit.sizes.all():
-                running[name] = _with_empty_centre_moved(points, fit)
+                running[name] = _with_empty_centres_moved(points, fit)
             elif len(summary) > 1 and not fit.has_settled(tolerance):
                 running[name] = _ascending(fit.means)
     return fits
@@ -155,10 +158,27 @@ def solve_weighted(
     return min(runs, key=lambda run: run[2])
 
 
+def _first_centres(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Solve the summary if that is cheap; else keep making the cut that lowers the cost most."""
+    if k * len(cells) <= MAX_SOLVED_PAIRS:
+        return solve_weighted(cells, weights, k, seed)[0]
+
+    def entry(part: np.ndarray) -> tuple:
+        gain, sides = _best_split(cells[part], weights[part]) if len(part) > 1 else (-1.0, [])
+        return -gain, part[0], part, sides
+
+    parts = [entry(np.arange(len(cells)))]
+    while len(parts) < k:
+        *_, part, sides = heappop(parts)
+        for side in sides:
+            heappush(parts, entry(part[side]))
+    return _means(cells, weights, [part for _, _, part, _ in parts])
+
+
 def _starts(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Iterator[np.ndarray]:
     """Greedy k-means++ draws (Arthur and Vassilvitskii, 2007) and, for k = 2, the best cut."""
     if k == 2:
-        yield _best_cut(cells, weights)
+        yield _means(cells, weights, _best_split(cells, weights)[1])
     random = np.random.default_rng(seed)
     for _ in range(STARTS):
         chosen, gaps, odds = [], np.inf, weights
@@ -173,15 +193,18 @@ def _starts(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Iterat
         yield cells[chosen]
 
 
-def _best_cut(cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The two means of the best split across the principal axis; optimal for points on a line."""
+def _best_split(cells: np.ndarray, weights: np.ndarray) -> tuple[float, list[np.ndarray]]:
+    """The gain and sides of the best cut across the principal axis; optimal on a line."""
     centred = cells - np.average(cells, axis=0, weights=weights)
     axis = np.linalg.eigh(centred.T @ (centred * weights[:, None]))[1][:, -1]
     order = np.argsort(centred @ axis)
     mass = np.cumsum(weights[order])
     pull = np.cumsum((centred * weights[:, None])[order], axis=0)
     gains = (pull[:-1] ** 2).sum(axis=1) / (mass[:-1] * (mass[-1] - mass[:-1]))
-    sides = np.split(order, [gains.argmax() + 1])
+    return gains.max() * mass[-1], np.split(order, [gains.argmax() + 1])
+
+
+def _means(cells: np.ndarray, weights: np.ndarray, sides: list[np.ndarray]) -> np.ndarray:
     return np.array([np.average(cells[side], axis=0, weights=weights[side]) for side in sides])
 
 
@@ -204,9 +227,10 @@ def _ascending(positions: np.ndarray) -> Centres:
     return Centres.of(sorted(map(tuple, positions)))
 
 
-def _with_empty_centre_moved(points: DataFrame, fit: KMeansFit) -> Centres:
-    """Put one centre without points on the point that is farthest from all centres."""
-    positions = np.array(fit.centres.positions)
-    farthest = points.orderBy(fit.centres.nearest()["squared"].desc(), "features").first()
-    positions[fit.sizes.argmin()] = farthest["features"]
+def _with_empty_centres_moved(points: DataFrame, fit: KMeansFit) -> Centres:
+    """Put the centres without points on the places that are farthest from all centres."""
+    positions, empty = np.array(fit.centres.positions), np.flatnonzero(fit.sizes == 0)
+    places = points.select("features").distinct().withColumn("gap", fit.centres.nearest().squared)
+    farthest = places.orderBy(F.desc("gap"), "features").take(len(empty))
+    positions[empty] = [place["features"] for place in farthest]
     return _ascending(positions)

@@ -25,7 +25,9 @@ from tillwise.tasks import arrow_function
 from tillwise.workspace import materialize
 
 LANDMARKS = 1_500
-MAX_CLUSTERS = 2_000
+# The eigenproblem is solved in one place. More clusters than landmarks use all eigenvectors.
+MAX_LANDMARKS = 6_000
+MIN_POINTS = 3
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,11 @@ def fit_spectral(
     points: DataFrame, k: int = 2, seed: int = 0, *, gamma: float = 1.0, landmarks: int = LANDMARKS
 ) -> tuple[SpectralModel, DataFrame]:
     """The model and its labels ``(id, cluster_no)``, with clusters numbered by their lowest id."""
-    if not 1 <= k <= MAX_CLUSTERS:
-        raise ValueError(f"the number of clusters must be between 1 and {MAX_CLUSTERS:,}")
-    summary = grid_summary(points, max(landmarks, 3 * k))
-    if len(summary) < k:
-        raise TooFewPoints(f"{k} clusters need at least as many distinct points")
+    if k < 1:
+        raise ValueError("the number of clusters must be at least 1")
+    summary = grid_summary(points, max(landmarks, min(3 * k, MAX_LANDMARKS)))
+    if len(summary) < MIN_POINTS:
+        raise TooFewPoints(f"spectral clustering needs {MIN_POINTS} distinct points")
     embedding = Embedding.solve(summary, k, gamma)
     embedded = spread(points).select("id", embedding.column(fitted=True).alias("features"))
     embedded = materialize(embedded, "embedded")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import bounded_rows, local_frame
 from tillwise.functions import blocks
-from tillwise.operators.clustering.centres import MAX_CENTRES, Centres
+from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.points import (
     TooFewPoints,
     dimensions_of,
@@ -79,14 +79,15 @@ def cut_levels(points: DataFrame, tree: DataFrame, ks: Collection[int]) -> DataF
 
     Its clusters are the leaves of the few merges above it, from which the coarser cuts follow.
     """
-    if not all(1 <= k <= MAX_CENTRES for k in ks):
-        raise ValueError(f"the number of clusters must be between 1 and {MAX_CENTRES:,}")
     finest, coarsest = max(ks), min(ks)
+    if coarsest < 1:
+        raise ValueError("the number of clusters must be at least 1")
     leaves = cut_tree(points, tree, finest)
     if finest == coarsest:
         return leaves.select(F.lit(finest).alias("k"), "*")
     undone = _highest(tree, finest - 1).select("left_id", "right_id").collect()
-    ends = leaves.where(F.col("id").isin(*(name for merge in undone for name in merge)))
+    names = {(name,) for merge in undone for name in merge}
+    ends = leaves.join(local_frame(points.sparkSession, names, "id bigint"), "id", "left_semi")
     leaf_of = dict(bounded_rows(ends, 2 * finest, "cluster names"))
     rows = []
     for k in set(ks):

@@ -4,13 +4,13 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.execution import concurrently
-from tillwise.operators.clustering import spectral
-from tillwise.operators.clustering.centres import MAX_CENTRES, Centres
+from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.dbscan import DbscanModel, fit_dbscan
 from tillwise.operators.clustering.kmeans import fit_kmeans
 from tillwise.operators.clustering.spectral import SpectralModel, fit_spectral
@@ -27,14 +27,9 @@ ALGORITHMS = {
     "dbscan": DbscanModel,
     "agglomerative": Centres,
 }
-MAX_CLUSTERS = {
-    "kmeans": MAX_CENTRES,
-    "spectral": spectral.MAX_CLUSTERS,
-    "agglomerative": MAX_CENTRES,
-}
 DEFAULT_ALGORITHM = "kmeans"
 DEFAULT_CLUSTERS = 2
-# A user's name becomes a folder name, so it may hold nothing that a path gives meaning to.
+# The names that requests may use. They hold nothing that a path gives meaning to.
 USER_NAME = "[A-Za-z0-9_-]{1,64}"
 
 
@@ -44,8 +39,9 @@ def check_algorithm(name: str) -> str:
     return name
 
 
-def is_safe_user_name(name: str | None) -> bool:
-    return name is not None and re.fullmatch(USER_NAME, name) is not None
+def folder_name(user: str) -> str:
+    """A plain name itself. Any other gives its digest, behind a mark that no plain name has."""
+    return user if re.fullmatch(USER_NAME, user) else f"~{sha256(user.encode()).hexdigest()}"
 
 
 @dataclass(frozen=True)
@@ -118,12 +114,12 @@ class ModelRegistry:
         concurrently(self.spark, *(partial(self.save, user, model) for user, model in models))
 
     def import_centres(self, models: Mapping[str, Centres]) -> None:
-        """Save k-means models that were fitted elsewhere, for the users that can be served."""
-        self.save_all(
-            (user, SegmentModel("kmeans", centres))
-            for user, centres in models.items()
-            if is_safe_user_name(user)
-        )
+        """Save k-means models that were fitted elsewhere."""
+        self.save_all((user, SegmentModel("kmeans", centres)) for user, centres in models.items())
+
+    def folder_names(self) -> set[str]:
+        """The :func:`folder_name` of every user who may have a model."""
+        return set(files.list_names(self.spark, self.root))
 
     def load(
         self, user: str, algorithm: str = DEFAULT_ALGORITHM, before_request: int | None = None
@@ -135,7 +131,8 @@ class ModelRegistry:
             trained_by = saved["request_id"]
             if None in (before_request, trained_by) or trained_by < before_request:
                 tables = {name: folder.table(name, version) for name in saved["tables"]}
-                predictor = ALGORITHMS[algorithm].restore(tables, saved["state"])
+                kind = Centres if "positions" in saved["state"] else ALGORITHMS[algorithm]
+                predictor = kind.restore(tables, saved["state"])
                 return SegmentModel(algorithm, predictor, tables.get("fitted"), trained_by)
         raise NothingSaved(f"user {user!r} has no {algorithm} model")
 
@@ -147,6 +144,7 @@ class ModelRegistry:
             return None
 
     def _folder(self, user: str, algorithm: str) -> VersionedFolder:
-        if not is_safe_user_name(user):
-            raise ValueError(f"user name {user!r} does not match {USER_NAME}")
-        return VersionedFolder(self.spark, files.join(self.root, user, check_algorithm(algorithm)))
+        if user is None:
+            raise ValueError("a model needs a user name")
+        folder = files.join(self.root, folder_name(user), check_algorithm(algorithm))
+        return VersionedFolder(self.spark, folder)

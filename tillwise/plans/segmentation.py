@@ -9,10 +9,10 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import bounded_rows, concurrently, local_frame, spread
+from tillwise.execution import concurrently, local_frame, pages, spread
 from tillwise.operators import rfm
 from tillwise.operators.clustering.centres import Centres, label_with_each
 from tillwise.operators.clustering.kmeans import fit_kmeans_for_each
@@ -26,8 +26,8 @@ from tillwise.sources.delimited import read_csv
 from tillwise.sources.tables import write_table
 from tillwise.workspace import materialize
 
-# The most distinct models that one run trains or scores.
-MAX_MODELS = 1_000
+# Models are trained and scored this many at a time.
+MODELS_PER_PAGE = 200
 # The outputs under a job's output folder.
 REFUSED = "refused_requests"
 LABELS = "segment_labels"
@@ -73,9 +73,8 @@ def refusal(
         .when(~algorithm.isin(*algorithms), "algorithm_not_served")
     )
     if distinct_points is not None:
-        for name, most in models.MAX_CLUSTERS.items():
-            impossible = (algorithm == name) & ~k.between(1, min(most, distinct_points))
-            reason = reason.when(impossible, "bad_cluster_count")
+        impossible = (algorithm != "dbscan") & ~k.between(1, distinct_points)
+        reason = reason.when(impossible, "bad_cluster_count")
     return reason
 
 
@@ -95,12 +94,20 @@ def train_requested(
         F.expr("max_by(if(algorithm = 'dbscan', 0, k), request_id) AS k"),
         F.max("request_id").alias("request_id"),
     )
-    accepted, _ = concurrently(
+    served, _ = concurrently(
         spark,
-        lambda: bounded_rows(latest, MAX_MODELS, "models to train"),
+        lambda: [
+            training
+            for page in pages(latest, "request_id", MODELS_PER_PAGE)
+            for training in _train_page(page, points, registry)
+        ],
         lambda: write_table(refused, files.join(output_dir, REFUSED)),
     )
+    return served
 
+
+def _train_page(accepted: list[Row], points: DataFrame, registry: ModelRegistry) -> list[Training]:
+    spark = points.sparkSession
     fits = fit_all(points, {(algorithm, k) for _, algorithm, k, _ in accepted})
     named = {f"{name}/{k}": fit for (name, k), fit in fits.items()}
     served = [
@@ -120,18 +127,26 @@ def fit_all(
 ) -> dict[tuple[str, int], SegmentModel]:
     """A model for each (algorithm, k), fitted side by side.
 
-    All k-means fits share their passes over the points, and all Ward models their tree.
+    All k-means fits share their passes over the points, and all Ward models their tree. Where
+    there are too few distinct points for spectral clustering, Ward's labels stand in.
     """
+
+    def fit(algorithm: str, k: int) -> SegmentModel:
+        try:
+            return SegmentModel.fit(points, algorithm, k)
+        except TooFewPoints:
+            return replace(SegmentModel.fit(points, "agglomerative", k), algorithm=algorithm)
+
     others = [choice for choice in choices if choice[0] not in ("kmeans", "agglomerative")]
     kmeans, cuts, *fitted = concurrently(
         points.sparkSession,
         partial(fit_kmeans_for_each, points, [k for name, k in choices if name == "kmeans"]),
         partial(fit_ward_for_each, points, [k for name, k in choices if name == "agglomerative"]),
-        *(partial(SegmentModel.fit, points, *choice) for choice in others),
+        *(partial(fit, *choice) for choice in others),
     )
     fits = dict(zip(others, fitted))
-    for k, fit in kmeans.items():
-        fits["kmeans", k] = SegmentModel("kmeans", fit.centres)
+    for k, found in kmeans.items():
+        fits["kmeans", k] = SegmentModel("kmeans", found.centres)
     for k, cut in cuts.items():
         fits["agglomerative", k] = SegmentModel.with_labels("agglomerative", points, *cut)
     return fits
@@ -163,28 +178,35 @@ def score_requested(
     """
     spark = points.sparkSession
     judged = with_defaults(requests.where("route = 'score'")).withColumn("reason", refusal())
-    wanted = judged.where("reason IS NULL").select("user_name", "algorithm").distinct()
-    wanted = bounded_rows(wanted, MAX_MODELS, "models to score")
-    found = {"/".join(choice): model for choice in wanted if (model := registry.find(*choice))}
+    name = F.when(F.isnull("reason"), F.concat_ws("/", "user_name", "algorithm"))
+    judged = judged.select("request_id", "user_name", name.alias("model"))
+    users = registry.folder_names()
+
+    def saved_among(page: list[Row]) -> dict[str, SegmentModel]:
+        known = (row["model"] for row in page if row["user_name"] in users)
+        return {name: model for name in known if (model := registry.find(*name.split("/")))}
 
-    labelled = label_with_all(points, found)
-    written = labelled.selectExpr(
+    wanted = judged.where("model IS NOT NULL").select("model", "user_name").distinct()
+    found = list(filter(None, map(saved_among, pages(wanted, "model", MODELS_PER_PAGE)))) or [{}]
+    labelled = [label_with_all(points, page) for page in found]
+    written = reduce(DataFrame.union, labelled).selectExpr(
         "split_part(model, '/', 1) AS user_name",
         "split_part(model, '/', 2) AS cluster_name",
         "id AS customer_id",
         "cluster_no",
     )
-    clusters, _ = concurrently(
+    answers, _ = concurrently(
         spark,
-        lambda: estimate_silhouettes(labelled),
+        lambda: list(map(_model_answers, found, map(estimate_silhouettes, labelled))),
         lambda: write_table(written, files.join(output_dir, LABELS)),
     )
-    name = F.when(F.isnull("reason"), F.concat_ws("/", "user_name", "algorithm"))
-    status = F.when(name.isNull(), "invalid").when(name.isin(*found), "ok").otherwise("no_model")
+    saved = [(name, "ok") for page in found for name in page]
+    saved = local_frame(spark, saved, "model string, status string")
+    status = "coalesce(status, if(model IS NULL, 'invalid', 'no_model')) AS status"
     return (
-        judged.select("request_id", "user_name", status.alias("status"), name.alias("model"))
-        .join(_model_answers(found, clusters), "model", "left")
-        .drop("model")
+        judged.join(saved, "model", "left")
+        .join(reduce(DataFrame.union, answers), "model", "left")
+        .selectExpr("request_id", "user_name", status, "cluster_sizes", "silhouette_score")
     )
 
 

@@ -12,7 +12,9 @@ from tillwise.operators.clustering.agreement import model_agreement
 from tillwise.operators.clustering.centres import label_with_each
 from tillwise.operators.clustering.hierarchy import nested_segments
 from tillwise.operators.clustering.k_distance import k_distances
-from tillwise.operators.clustering.points import count_distinct_points, to_points
+from tillwise.operators.clustering.points import TooFewPoints, to_points
+from tillwise.operators.clustering.radius_sweep import sweep_radii
+from tillwise.operators.clustering.summary import grid_summary
 from tillwise.plans.models import SegmentModel
 from tillwise.queries.inputs import (
     CAMPAIGN_USER,
@@ -21,6 +23,7 @@ from tillwise.queries.inputs import (
     customer_points,
     embedding_points,
     new_registry,
+    saved_model,
     saved_models,
 )
 from tillwise.sources.tables import read_table, write_table
@@ -36,6 +39,10 @@ DBSCAN_SETTINGS = {
     "euclidean": {"default": 0.5, "fine": 0.03},
     "manhattan": {"default": 0.5, "fine": 0.05},
 }
+SWEPT_RADII = {
+    "cosine": (0.00005, 0.0002, 0.001, 0.5, 1.0, 1.5),
+    "euclidean": (0.01, 0.02, 0.03, 0.05, 0.1, 0.5),
+}
 
 
 def _centre_rows(fit: kmeans.KMeansFit) -> list[tuple]:
@@ -47,9 +54,10 @@ def _centre_rows(fit: kmeans.KMeansFit) -> list[tuple]:
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's cluster and its centre, from a saved and reloaded two-cluster model."""
     points, registry = customer_points(spark, data_dir), new_registry(spark)
-    if count_distinct_points(points) < 2:
+    try:
+        registry.save(MODEL_OWNER, SegmentModel.fit(points, "kmeans", 2))
+    except TooFewPoints:
         return local_frame(spark, [], f"customer_id bigint, {CENTRE_SCHEMA}")
-    registry.save(MODEL_OWNER, SegmentModel.fit(points, "kmeans", 2))
     model = registry.load(MODEL_OWNER, "kmeans").predictor
     centres = [(number, *position) for number, position in zip(model.numbers, model.positions)]
     centres = local_frame(spark, centres, CENTRE_SCHEMA)
@@ -80,7 +88,8 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of two to eight segments with their cost and silhouette, to choose the number."""
     points = customer_points(spark, data_dir)
-    distinct = count_distinct_points(points)
+    # Exact up to the summary's budget, and beyond it still more than any k.
+    distinct = len(grid_summary(points, 4 * max(SWEEP)))
     fits = kmeans.fit_kmeans_for_each(points, [k for k in SWEEP if k < distinct])
     labelled = label_with_each(spread(points), {str(k): fit.centres for k, fit in fits.items()})
     scores = silhouette.silhouette_scores(labelled, tolerance=0.005)
@@ -106,9 +115,10 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two segments by spectral clustering; no rows with fewer than three distinct points."""
     points = customer_points(spark, data_dir)
-    if count_distinct_points(points) < 3:
+    try:
+        model = SegmentModel.fit(points, "spectral", 2)
+    except TooFewPoints:
         return local_frame(spark, [], LABEL_SCHEMA)
-    model = SegmentModel.fit(points, "spectral", 2)
     new_registry(spark).save(MODEL_OWNER, model)
     return by_customer(model.fitted.select("id", "cluster_no"))
 
@@ -116,10 +126,10 @@ def spectral_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers' segments from a spectral model that was fitted and saved without them."""
     points, registry = customer_points(spark, data_dir, "is_new"), new_registry(spark)
-    known = points.where("NOT is_new")
-    if count_distinct_points(known) < 3:
+    try:
+        registry.save(MODEL_OWNER, SegmentModel.fit(points.where("NOT is_new"), "spectral", 2))
+    except TooFewPoints:
         return local_frame(spark, [], LABEL_SCHEMA)
-    registry.save(MODEL_OWNER, SegmentModel.fit(known, "spectral", 2))
     model = registry.load(MODEL_OWNER, "spectral").predictor
     return by_customer(model.predict(points.where("is_new")).select("id", "cluster_no"))
 
@@ -176,6 +186,11 @@ def dbscan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_setting(spark, "cosine", run)
 
 
+def dbscan_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments, noise and silhouette at six radii of two distances, to choose a density model."""
+    return sweep_radii(customer_points(spark, data_dir), SWEPT_RADII)
+
+
 def approx_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense segments at the fine Euclidean radius, with a tenth of slack."""
     eps = DBSCAN_SETTINGS["euclidean"]["fine"]
@@ -218,7 +233,8 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each customer fits their campaign segment, and the next best one."""
-    models = {user: m for user, m in saved_models(spark, data_dir).items() if user == CAMPAIGN_USER}
+    model = saved_model(spark, data_dir, CAMPAIGN_USER)
+    models = {CAMPAIGN_USER: model} if model else {}
     labelled = label_with_each(customer_points(spark, data_dir), models)
     return by_customer(silhouette.point_silhouettes(labelled))
 

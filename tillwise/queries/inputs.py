@@ -42,6 +42,11 @@ def saved_models(spark: SparkSession, data_dir: str) -> dict[str, Centres]:
     return centres_by_user(read_table(spark, data_dir, "saved_centres"))
 
 
+def saved_model(spark: SparkSession, data_dir: str, user: str) -> Centres | None:
+    table = read_table(spark, data_dir, "saved_centres")
+    return centres_by_user(table.where(table["user_name"] == user)).get(user)
+
+
 def new_registry(spark: SparkSession) -> ModelRegistry:
     return ModelRegistry(spark, scratch_path(spark, "models"))
 

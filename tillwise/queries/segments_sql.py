@@ -1,7 +1,12 @@
 """DuckDB SQL for the segment reports. Names ending in ``_STEPS`` are parts of a WITH clause."""
 
 from tillwise.queries.clustering_sql import LABEL_STEPS
-from tillwise.queries.features_sql import MEASURES, MERGED_FEATURES, TABLE_FEATURE_STEPS
+from tillwise.queries.features_sql import (
+    MEASURES,
+    MERGED_FEATURES,
+    MONTHLY_SNAPSHOTS,
+    TABLE_FEATURE_STEPS,
+)
 from tillwise.queries.invoices_sql import CLEANING_STEPS, FIELDS, RECORD_STEPS
 
 _RESCALED = ", ".join(
@@ -30,7 +35,7 @@ states AS (SELECT *, 'now' AS moment FROM measures), {SEGMENT_STEPS}
 SEGMENT_SIZES = f"""
 WITH {LABEL_STEPS}
 SELECT user_name, cluster_no, count(*) AS customers
-FROM labelled WHERE regexp_full_match(user_name, '[A-Za-z0-9_-]{{1,64}}') GROUP BY ALL
+FROM labelled GROUP BY ALL
 """
 
 SEGMENT_PROFILES = f"""
@@ -91,3 +96,35 @@ FROM (FROM segments WHERE moment = 'now') b
 LEFT JOIN (FROM segments WHERE moment = 'then') a USING (customer_id)
 SEMI JOIN touched USING (customer_id)
 """
+
+_SHIFTS = ", ".join(
+    f"""(SELECT max(abs(gap)) FROM (
+            SELECT sum(step) OVER (ORDER BY x) AS gap
+            FROM (SELECT {m} AS x, 1 / count(*) OVER () AS step FROM states WHERE moment = as_of
+                  UNION ALL SELECT {m}, -1 / count(*) OVER () FROM fitted))) AS {m}_shift"""
+    for m in MEASURES
+)
+
+_IN_RANGE = " AND ".join(
+    f"{m} BETWEEN (SELECT min({m}) FROM fitted) AND (SELECT max({m}) FROM fitted)" for m in MEASURES
+)
+
+MONTHLY_DRIFT = f"""
+WITH states AS MATERIALIZED (
+    SELECT as_of AS moment, customer_id, recency, frequency, round(monetary, 4) AS monetary
+    FROM ({MONTHLY_SNAPSHOTS}) WHERE as_of >= '2024-01-01'),
+fitted AS (FROM states WHERE moment = '2024-01-01'),
+costs AS (
+    SELECT moment, {_IN_RANGE} AS inside,
+           (SELECT min((r - r_scaled) ** 2 + (f - f_scaled) ** 2 + (m - m_scaled) ** 2)
+            FROM saved_centres WHERE user_name = 'crm') AS squared
+    FROM (SELECT *, {_RESCALED} FROM states)),
+months AS (
+    SELECT moment AS as_of, count(*) AS customers, count(*) FILTER (NOT inside) AS out_of_range,
+           avg(squared) AS mean_cost
+    FROM costs GROUP BY moment)
+SELECT as_of, customers, out_of_range, {_SHIFTS}, mean_cost,
+       mean_cost / (SELECT nullif(mean_cost, 0) FROM months WHERE as_of = '2024-01-01')
+           AS cost_ratio
+FROM months WHERE as_of > '2024-01-01' AND EXISTS (FROM fitted)
+"""
