@@ -13,8 +13,9 @@ from math import sqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.execution import concurrently, spread
+from tillwise.execution import concurrently, local_frame, spread
 from tillwise.frames import having_key
+from tillwise.joins import look_up
 from tillwise.operators.clustering.eps_grid import EpsGrid, metric_named
 from tillwise.operators.clustering.points import dimensions_of, per_axis
 from tillwise.operators.components import connected_components, with_component
@@ -32,9 +33,12 @@ class DbscanModel:
     cores: DataFrame
     grid: EpsGrid
     min_samples: int
+    has_zero_core: bool = False
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add the lowest ``cluster_no`` among the core points within eps, or -1 without any."""
+        if self.has_zero_core:
+            return points.withColumn("cluster_no", F.lit(0))
         grid = self.grid
         cores = grid.with_cube(self.cores)
         cubes = grid.describe_cubes(cores, F.min("cluster_no").alias("cluster_no"))
@@ -68,16 +72,19 @@ class DbscanModel:
         reached = _reaching(grid, trials.where("NOT proven"), targets)
         found = reached.unionByName(trials.where("proven"))
         labels = materialize(found.groupBy("at").agg(F.min("cluster_no").alias("found")), "labels")
-        return placed.join(labels, "at", "left").select(
-            *points.columns, F.coalesce("found", F.lit(NOISE)).alias("cluster_no")
+        for_zero = 0 if grid.reaches_zero and not cubes.isEmpty() else NOISE
+        unreached = F.when(F.isnull("at"), for_zero).otherwise(NOISE)
+        return look_up(placed, labels, ["at"], "id", "left").select(
+            *points.columns, F.coalesce("found", unreached).alias("cluster_no")
         )
 
     def state(self) -> tuple[dict, dict]:
-        return {"cores": self.cores}, {"grid": asdict(self.grid), "min_samples": self.min_samples}
+        settings = {"min_samples": self.min_samples, "has_zero_core": self.has_zero_core}
+        return {"cores": self.cores}, {"grid": asdict(self.grid), **settings}
 
     @classmethod
     def restore(cls, tables: Mapping[str, DataFrame], settings: Mapping) -> "DbscanModel":
-        return cls(tables["cores"], EpsGrid(**settings["grid"]), settings["min_samples"])
+        return cls(tables["cores"], **{**settings, "grid": EpsGrid(**settings["grid"])})
 
 
 def fit_dbscan(
@@ -89,13 +96,17 @@ def fit_dbscan(
     by their lowest core id, and a border point takes the lowest number that it touches.
     """
     metric = metric_named(metric)
-    if eps <= 0 or (metric == "cosine" and eps >= 1) or min_samples < 1:
-        raise ValueError("eps must be positive (below 1 for cosine) and min_samples at least 1")
+    if eps <= 0 or min_samples < 1:
+        raise ValueError("eps must be positive and min_samples at least 1")
     grid = EpsGrid(metric, float(eps), max(1, dimensions_of(points)))
 
     placed = grid.place(points).select("id", "at", "cube")
+    if grid.reaches_zero:
+        total, zeros = placed.agg(F.count("*"), F.count_if(F.isnull("at"))).first()
+        if zeros and total >= min_samples:
+            return _fit_around_zeros(points, grid, min_samples, zeros)
     dense = grid.describe_cubes(placed, F.min("id").alias("node"), F.count("*").alias("points"))
-    dense = materialize(dense.where(F.col("points") >= min_samples).drop("points"), "dense")
+    dense = materialize(dense.where(F.col("points") >= min_samples), "dense")
     members = placed.join(dense.select("cube", "node"), "cube", "left").selectExpr(
         "id",
         "at",
@@ -104,7 +115,7 @@ def fit_dbscan(
         f"node IS NOT NULL OR {min_samples == 1} AS in_dense",
     )
     members = materialize(spread(members), "members")
-    links = materialize(_sparse_links(grid, members, min_samples), "links")
+    links = materialize(_sparse_links(grid, members, dense, min_samples), "links")
 
     core_nodes = _core_components(grid, members, dense, links)
     cores = core_nodes.join(number_groups(core_nodes, "component", "node"), "component")
@@ -138,14 +149,46 @@ def approximate_dbscan(
     return fit_dbscan(lattice, eps * (1 + slack / 2), min_samples, "euclidean")[1]
 
 
-def _sparse_links(grid: EpsGrid, members: DataFrame, min_samples: int) -> DataFrame:
-    """For each point outside the dense cubes, the nodes within eps and whether it ``is_core``."""
-    spots = members.groupBy("node", "cube", "at").agg(F.count("*").alias("weight"))
+def _fit_around_zeros(
+    points: DataFrame, grid: EpsGrid, min_samples: int, zeros: int
+) -> tuple[DbscanModel, DataFrame]:
+    """Zero vectors that reach everyone are core points of one cluster, which takes all points."""
+    placed = grid.place(points)
+    labels = placed.selectExpr("id", "0 AS cluster_no", "true AS is_core", "at")
+    if zeros < min_samples:
+        others = placed.where("at IS NOT NULL").select("id", "features")
+        dense_enough = fit_dbscan(others, grid.eps, min_samples - zeros, grid.metric)[1]
+        labels = labels.drop("is_core").join(dense_enough.drop("cluster_no"), "id", "left")
+        labels = labels.fillna(True, ["is_core"])
+    cores = labels.where("is_core AND at IS NOT NULL").select("at", "cluster_no").distinct()
+    return DbscanModel(cores, grid, min_samples, True), labels.drop("at")
+
+
+def _sparse_links(
+    grid: EpsGrid, members: DataFrame, dense: DataFrame, min_samples: int
+) -> DataFrame:
+    """For each point outside the dense cubes, the nodes within eps and whether it ``is_core``.
+
+    A dense cube meets these points as one box, so no block of the grid holds more than a few
+    rows. Its own points are measured, in tiles, only if the radius cuts through that box.
+    """
+    sparse = members.where("NOT in_dense AND at IS NOT NULL").select("node", "cube", "at")
+    if sparse.isEmpty():
+        return local_frame(members.sparkSession, [], "node bigint, other bigint, is_core boolean")
+    boxes = sparse.selectExpr("*", "at AS low", "at AS high", "1L AS points").unionByName(dense)
+    whole = F.when(grid.box_inside_eps("a.at", "b"), F.col("points")).alias("weight")
+    met = grid.nearby(sparse, boxes).where(grid.boxes_within_eps("a.at", "a.at", "b"))
+    met = materialize(met.select("a.node", "a.at", F.col("b.node").alias("cell"), whole), "met")
+    counted, cut = met.where("weight IS NOT NULL").drop("at"), met.where("weight IS NULL")
+    if not cut.isEmpty():
+        inside = having_key(members.withColumnRenamed("node", "cell"), "cell", cut)
+        spots = inside.groupBy("cell", "at").agg(F.min("id").alias("id"), F.expr("count(*) weight"))
+        probes = cut.selectExpr("node AS id", "cell", "at")
+        near = tiled_join(probes, materialize(spots, "spots"), grid.within_eps("probe", "target"))
+        counted = counted.union(near.select("probe.id", "probe.cell", "weight"))
     neighbours = F.sum("weight").over(Window.partitionBy("node"))
     return (
-        grid.nearby(members.where("NOT in_dense").select("node", "cube", "at"), spots)
-        .where(grid.within_eps("a", "b"))
-        .groupBy(F.col("a.node"), F.col("b.node").alias("other"))
+        counted.groupBy("node", F.col("cell").alias("other"))
         .agg(F.sum("weight").alias("weight"))
         .select("node", "other", (neighbours >= min_samples).alias("is_core"))
     )

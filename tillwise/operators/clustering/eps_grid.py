@@ -47,6 +47,11 @@ class EpsGrid:
         diagonal = self.dimensions if self.metric == "manhattan" else sqrt(self.dimensions)
         return self.radius / diagonal * (1 - 1e-6)
 
+    @property
+    def reaches_zero(self) -> bool:
+        """Whether a zero vector, at cosine distance 1 from everything, is everyone's neighbour."""
+        return self.metric == "cosine" and self.eps >= 1
+
     def place(self, points: DataFrame) -> DataFrame:
         """Add the position ``at`` and its ``cube``. Under cosine, a zero vector has neither."""
         position = "features"
@@ -82,6 +87,11 @@ class EpsGrid:
         gaps = f"{low}[{{0}}] - {box}.high[{{0}}], {box}.low[{{0}}] - {high}[{{0}}]"
         return self._short_enough(f"greatest(0D, {gaps})")
 
+    def box_inside_eps(self, at: str, box: str) -> Column:
+        """Whether all of the box aliased ``box`` lies within eps of the position ``at``."""
+        gaps = f"{at}[{{0}}] - {box}.low[{{0}}], {box}.high[{{0}}] - {at}[{{0}}]"
+        return self._short_enough(f"greatest({gaps})")
+
     def nearby(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join, as ``a`` and ``b``, the rows whose cubes are close enough to hold neighbours.
 
