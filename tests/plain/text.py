@@ -79,7 +79,7 @@ def corpus(products):
     return [regex.sub("[\r\n]", " ", value) for value in values if value is not None]
 
 
-def tfidf(products, tokenize):
+def tfidf(products, tokenize, use_idf=True):
     """Each product's unit vector as a mapping from terms to weights."""
     counts = {}
     for row in products:
@@ -91,6 +91,7 @@ def tfidf(products, tokenize):
     vectors = {}
     for product, terms in counts.items():
         raw = {t: n * (math.log((1 + len(counts)) / (1 + df[t])) + 1) for t, n in terms.items()}
+        raw = raw if use_idf else terms
         length = math.hypot(*raw.values())
         vectors[product] = {term: weight / length for term, weight in raw.items()}
     return vectors

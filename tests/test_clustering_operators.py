@@ -198,5 +198,5 @@ def test_estimates_keep_their_tolerance_and_know_when_there_is_no_score(spark, c
 
 def test_sparse_kmeans_fills_as_many_clusters_as_there_are_distinct_vectors(spark):
     vectors = spark.range(9).selectExpr("id", "array(id DIV 3) AS terms", "array(1D) AS weights")
-    result = sparse_kmeans(vectors, spark.range(9).selectExpr("id", "0 AS cluster"), k=5)
+    result = sparse_kmeans(vectors, k=5)
     assert_same_rows(result, [(number, number // 3, 0.0) for number in range(9)])

@@ -1,5 +1,6 @@
 """The catalogue, text and similarity queries that SQL cannot state, against plain Python."""
 
+import itertools
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -81,6 +82,24 @@ def test_bpe_encode(spark, data_dir, products, tokenize, vocabularies):
     assert_same_rows(text.bpe_encode(spark, data_dir), expected)
 
 
+def test_wordpiece_encode(spark, data_dir, products, tokenize):
+    expected = [(row["product_id"], tokenize["wordpiece"](row["title"])) for row in products]
+    assert_same_rows(text.wordpiece_encode(spark, data_dir)["product_id", "tokens"], expected)
+
+
+def test_recommender_selection(spark, data_dir, products, tokenize):
+    filed, rows, first = {row["product_id"]: row["category3"] for row in products}, [], None
+    for name, weighting in itertools.product(tokenize, ("tf-idf", "count")):
+        vectors = plain.tfidf(products, tokenize[name], use_idf=weighting == "tf-idf")
+        entries = {(own, other) for own, _, other, score in plain.top_lists(vectors) if score > 0}
+        first = first or entries
+        judged = [filed[a] == filed[b] for a, b in entries if None not in (filed[a], filed[b])]
+        sizes = set().union(*vectors.values()), entries, {b for _, b in entries}, entries & first
+        rows.append((name, weighting, *map(len, sizes), len(judged), sum(judged), np.mean(judged)))
+    expected = [(*row, row is max(rows, key=lambda row: row[-2])) for row in rows]
+    assert_same_rows(similarity.recommender_selection(spark, data_dir), expected)
+
+
 def test_tokenizer_store(spark, data_dir, products, tokenize, vocabularies):
     used = Counter(
         (name, vocabularies[name].get(token), token)

@@ -4,57 +4,92 @@ A centre has a weight for every term, and the vocabulary grows with the catalogu
 are a table with one row per term, and each iteration is two joins and two aggregations.
 """
 
+import logging
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.execution import local_frame
+from tillwise.functions import blocks
+from tillwise.joins import look_up
+from tillwise.operators.clustering.kmeans import solve_weighted
 from tillwise.operators.clustering.points import per_axis
 from tillwise.operators.similarity.lists import Copies
 from tillwise.workspace import materialize
 
 MAX_ITERATIONS = 100
+# The first means come from this many distinct vectors, by their heaviest shared terms.
+SEED_VECTORS = 1_500
+SEED_TERMS = 4_096
+
+_log = logging.getLogger(__name__)
 
 
 def sparse_kmeans(
     vectors: DataFrame,
-    start: DataFrame,
     k: int,
-    unsettled_share: float = 0.02,
+    seed: int = 0,
+    unsettled_share: float = 0.005,
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """``(id, cluster_no, distance)``, with clusters numbered by their lowest id.
 
-    ``start`` gives each ``id`` a first ``cluster`` below ``k``. Iteration ends once no cluster is
-    empty and at most ``unsettled_share`` of the vectors are nearer to another cluster's mean than
-    to their own. Equal vectors always stay together.
+    Iteration ends once no cluster is empty and at most ``unsettled_share`` of the vectors are
+    nearer to another cluster's mean than to their own; a warning is logged if the iterations run
+    out before that. Equal vectors always stay together.
     """
     copies = Copies.collapse(vectors.select("id", "terms", "weights"), ["terms", "weights"], keep=1)
-    entries = copies.kept.selectExpr("id", "inline(arrays_zip(terms, weights)) AS (term, weight)")
-    entries, members = materialize(entries, "entries"), copies.members()
-    state = members.join(start, "id").groupBy(F.col("leader").alias("id"))
-    state = state.agg(F.count("*").alias("copies"), F.min("cluster").alias("cluster"))
+    kept, members = materialize(copies.kept, "distinct"), copies.members()
+    entries = kept.selectExpr("id", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+    state = members.groupBy(F.col("leader").alias("id")).agg(F.count("*").alias("copies"))
+    state = state.join(_seeds(kept.join(state, "id"), k, seed), "id", "left")
     state = materialize(state, "clusters")
 
-    for iteration in range(1, max_iterations + 1):
-        census = state.groupBy("cluster").agg(F.min("id"), F.sum("copies"), F.count("*")).take(k)
+    for iteration in range(max_iterations + 1):
+        placed = state.where("cluster IS NOT NULL").groupBy("cluster")
+        census = placed.agg(F.min("id"), F.sum("copies"), F.count("*")).take(k)
         sizes = {cluster: size for cluster, _, size, _ in census}
         measured = materialize(_distances(entries, state, sizes, k), "clusters")
-        reseeded = _seeds_for_empty(measured, Counter({row[0]: row[3] for row in census}), k)
-        unsettled = measured.agg(F.sum(F.expr("if(nearest != cluster, copies, 0)"))).first()[0] or 0
-        settled = not reseeded and unsettled <= unsettled_share * sum(sizes.values())
-        if settled or iteration == max_iterations:
+        held = Counter({row[0]: row[3] for row in census})
+        reseeded = _seeds_for_empty(measured, held, k) if iteration else {}
+        unsettled = measured.agg(F.sum(F.expr("if(nearest = cluster, 0, copies)"))).first()[0] or 0
+        if iteration and not reseeded and unsettled <= unsettled_share * sum(sizes.values()):
             break
         moves = "".join(f" WHEN id = {id}L THEN {cluster}" for id, cluster in reseeded.items())
         following = f"CASE{moves} ELSE cluster END" if reseeded else "nearest"
         state = measured.selectExpr("id", "copies", f"{following} AS cluster")
+    else:
+        _log.warning("%d vectors are unsettled after %d iterations", unsettled, max_iterations)
 
     by_first_id = [row[0] for row in sorted(census, key=lambda row: row[1])]
     number = F.array_position(F.lit(by_first_id).cast("array<int>"), F.col("cluster")) - 1
     labels = measured.select(
         F.col("id").alias("leader"), number.cast("int").alias("cluster_no"), "distance"
     )
-    return members.join(labels, "leader").drop("leader")
+    return look_up(members, labels, ["leader"], "id").drop("leader")
+
+
+def _seeds(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    """First clusters for a bounded sample, by k-means on its leading principal components."""
+    sample = vectors.select("id", "terms", "weights", "copies")
+    sample = sample.orderBy(F.xxhash64(F.lit(seed), "id")).limit(SEED_VECTORS).toArrow()
+    labels = np.arange(sample.num_rows)
+    if sample.num_rows > k:
+        (lengths, terms), (_, weights) = (blocks.ragged(sample[n]) for n in ("terms", "weights"))
+        _, terms, holders = np.unique(terms.to_numpy(), return_inverse=True, return_counts=True)
+        weights, copies = weights.to_numpy(), sample["copies"].to_numpy().astype(float)
+        columns = np.argsort(np.argsort(-np.bincount(terms, weights) * (holders > 1)))[terms]
+        matrix, used = np.zeros((sample.num_rows, SEED_TERMS)), columns < SEED_TERMS
+        matrix[np.repeat(labels, lengths)[used], columns[used]] = weights[used]
+        similarities = matrix @ matrix.T
+        np.fill_diagonal(similarities, 1.0)
+        values, axes = np.linalg.eigh(similarities)
+        coordinates = (axes * np.sqrt(values.clip(0)))[:, -2 * k :]
+        labels = solve_weighted(coordinates, copies, k, seed)[1]
+    rows = zip(sample["id"].to_pylist(), labels.tolist())
+    return local_frame(vectors.sparkSession, rows, "id bigint, cluster int")
 
 
 def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
@@ -72,7 +107,7 @@ def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: i
         for n in range(k)
     )
     return (
-        entries.join(means, "term")
+        look_up(entries, means, ["term"], "id")
         .groupBy("id")
         .agg(F.expr(f"array({squared}) AS squared"))
         .join(state, "id")

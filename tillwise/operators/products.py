@@ -111,18 +111,9 @@ class ProductVectors:
         answered = unlabelled.join(outcomes, "id", "left").fillna(0, ["voters"])
         return _by_product(answered)
 
-    def themes(self, hints: DataFrame, k: int = 10) -> DataFrame:
-        """Cluster the products that have terms by k-means on their vectors.
-
-        For ``(product_id, hint)``, such as a top category, the most common hints start as a
-        cluster each and all the rest as one more. From there the text alone decides.
-        """
-        hints = hints.toDF("id", "hint")
-        common = hints.where("hint IS NOT NULL").groupBy("hint").count()
-        common = [row["hint"] for row in common.orderBy(F.desc("count"), "hint").take(k - 1)]
-        place = F.array_position(F.lit(common).cast("array<string>"), F.col("hint"))
-        start = hints.select("id", F.coalesce(place, F.lit(0)).cast("int").alias("cluster"))
-        return _by_product(sparse_kmeans(self.vectors().where("size(terms) > 0"), start, k))
+    def themes(self, k: int = 10, seed: int = 0) -> DataFrame:
+        """Cluster the products that have terms by k-means on their vectors alone."""
+        return _by_product(sparse_kmeans(self.vectors().where("size(terms) > 0"), k, seed))
 
     def _shared_parts(self) -> DataFrame:
         return sparse.without_private_terms(self.vectors())

@@ -7,7 +7,7 @@ from tillwise.operators.products import TOP_K, CommonTermLimit, ProductVectors
 from tillwise.operators.similarity import dense
 from tillwise.operators.similarity.jaccard import minhash_pairs
 from tillwise.operators.text.vectorizer import Vectorizer, count_terms, with_ngrams
-from tillwise.plans import preprocess, recommender
+from tillwise.plans import preprocess, recommender, selection
 from tillwise.queries.inputs import (
     AS_OF,
     embedding_points,
@@ -81,6 +81,13 @@ def recommend_with_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     return ProductVectors.fit(products, saved_bpe(spark, data_dir)).candidates()
 
 
+def recommender_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the four pairings of a saved tokenizer and a vectorizer compare; the best is written."""
+    tokenizers = {"wordpiece": saved_wordpiece(spark, data_dir), "bpe": saved_bpe(spark, data_dir)}
+    products = read_table(spark, data_dir, "products")
+    return selection.select_recommender(products, tokenizers, scratch_path(spark, "output"))
+
+
 def recommend_max_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar products without the very common terms; short lists stay short."""
     return product_vectors(spark, data_dir, limit=CommonTermLimit()).candidates(fill=False)
@@ -125,8 +132,7 @@ def duplicate_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's ten themes by k-means on its TF-IDF vectors."""
-    hints = read_table(spark, data_dir, "products").select("product_id", "category1")
-    return product_vectors(spark, data_dir).themes(hints, THEMES)
+    return product_vectors(spark, data_dir).themes(THEMES)
 
 
 def suggest_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
