@@ -16,6 +16,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 DECIMAL_NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
+ANY_NUMBER = r"\A[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?\z"
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'

@@ -10,11 +10,12 @@ from tillwise.execution import concurrently
 from tillwise.frames import require_columns
 from tillwise.operators import invoices, rfm
 from tillwise.sources import files
-from tillwise.sources.delimited import read_csv, write_csv
+from tillwise.sources.delimited import write_csv
+from tillwise.sources.invoice_exports import read_export
 from tillwise.sources.invoice_files import (
     INVOICE_SCHEMA,
     PROVENANCE,
-    TILL_HEADERS,
+    accepted_lines,
     scan_invoice_files,
 )
 from tillwise.sources.tables import write_table
@@ -37,12 +38,10 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, path: str, encoding: str = "latin1") -> DataFrame:
-    """Invoice lines from a Parquet table, or from a well-formed ``.csv`` export of any size."""
+    """The lines of a Parquet table, or the well-formed ones of a ``.csv`` export of any size."""
     if not files.is_csv(path):
         return spark.read.parquet(path)
-    lines = read_csv(spark, path, encoding=encoding).withColumnsRenamed(TILL_HEADERS)
-    require_columns(lines, invoices.REQUIRED_COLUMNS, path)
-    return lines.withColumn("customer_id", invoices.whole_customer_id(F.col("customer_id")))
+    return accepted_lines(read_export(spark, path, encoding=encoding))
 
 
 def build_features(
@@ -53,7 +52,10 @@ def build_features(
     ``as_of`` is the moment that recency is measured from; by default, now.
     """
     as_of = as_of or datetime.now()
-    lines = read_invoice_lines(spark, input_path)
+    if files.is_csv(input_path):
+        records = read_export(spark, input_path)
+        return _write_from_records(records, "reason", output_dir, files.stem(input_path), as_of)
+    lines = spark.read.parquet(input_path)
     require_columns(lines, invoices.REQUIRED_COLUMNS, input_path)
     fault = invoices.date_fault(as_of)
     rejected = F.when(fault.isNotNull(), F.struct(*lines.columns, fault.alias("reason")))
@@ -74,7 +76,15 @@ def build_features_from_files(
     as_of = as_of or datetime.now()
     records = scan_invoice_files(deliveries, schema, encoding=encoding)
     require_columns(records, invoices.REQUIRED_COLUMNS, "the files' schema")
-    rejected = F.when(F.isnotnull("error"), F.struct(*records.columns))
+    return _write_from_records(records, "error", output_dir, name, as_of)
+
+
+def _write_from_records(
+    records: DataFrame, fault_column: str, output_dir: str, name: str, as_of: datetime
+) -> DataFrame:
+    fault = F.col("error").alias(fault_column)
+    fields = [fault if column == "error" else column for column in records.columns]
+    rejected = F.when(F.isnotnull("error"), F.struct(*fields))
     judged = invoices.judge_records(records, as_of).withColumn("rejected", rejected)
     return _write_outputs(judged.drop(*PROVENANCE).distinct(), output_dir, name, as_of)
 

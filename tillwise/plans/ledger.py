@@ -1,21 +1,24 @@
 """Customer totals that are kept current by merging deliveries, without recomputing history."""
 
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.execution import collect_bounded, concurrently
 from tillwise.functions.numbers import fingerprint
 from tillwise.operators import invoices, rfm
 from tillwise.sources.delimited import as_struct
+from tillwise.sources.invoice_exports import EXPORT_SCHEMA, FURTHER, scan_exports
 from tillwise.sources.invoice_files import INVOICE_SCHEMA, accepted_lines, scan_invoice_files
 from tillwise.sources.versions import VersionedFolder
 from tillwise.workspace import materialize
 
 # Two-digit years name 1,200 months; undated lines count as one more.
 _POSSIBLE_MONTHS = 1_201
+_SALE_COLUMNS = ("digest", "month", *rfm.SALE_COLUMNS)
 
 
 class CustomerLedger:
@@ -25,6 +28,9 @@ class CustomerLedger:
     ``sales`` with their digests, the changed customers' ``totals``, its ``quarantine`` and its
     ``files``. A batch is committed as a whole, so a stop never leaves it half merged.
 
+    If the history has the tills' seven columns and numeric codes, so must the files. Otherwise
+    they are exports, read by their headers, and each batch also keeps its new clean ``lines``.
+
     ``as_of`` may move forward from run to run, but not back: the totals cannot forget a line.
     """
 
@@ -38,15 +44,15 @@ class CustomerLedger:
         """Store the totals of the invoice lines so far, unless that was done before."""
         if self.store.versions():
             return
-        draft = self.store.draft()
+        draft, layout = self.store.draft(), _layout_of(history)
         rejected = invoices.misdated_lines(history, self.as_of).withColumnRenamed("reason", "error")
 
         def count() -> None:
-            sales = draft.write("sales", _by_month(self._distinct_sales(history)))
+            sales = draft.write("sales", _by_month(self._distinct_sales(history, layout)))
             draft.write("totals", rfm.customer_totals(sales))
 
         concurrently(self.store.spark, count, partial(draft.write, "quarantine", rejected))
-        draft.commit({"as_of": self.as_of.isoformat()})
+        draft.commit({"as_of": self.as_of.isoformat(), "layout": layout.jsonValue()})
 
     def merge(self, deliveries: DataFrame, version: int | None = None) -> None:
         """Add a batch of files. Files and lines that were merged before add nothing."""
@@ -55,12 +61,16 @@ class CustomerLedger:
             return
         if len(versions) > 1:
             deliveries = deliveries.join(self.merged_files(), "file_id", "left_anti")
-        records = materialize(scan_invoice_files(deliveries), "records")
-        draft = self.store.draft(version)
+        layout, by_header = self._layout, FURTHER in self._layout.names
+        records = scan_exports(deliveries, layout) if by_header else scan_invoice_files(deliveries)
+        records, draft = materialize(records, "records"), self.store.draft(version)
 
         def count() -> None:
-            sales = materialize(self._distinct_sales(accepted_lines(records)), "sales")
-            fresh = draft.write("sales", _by_month(self._unseen(sales)))
+            sales = self._distinct_sales(accepted_lines(records), layout, whole=by_header)
+            fresh = self._unseen(materialize(sales, "sales"))
+            if by_header:
+                fresh = draft.write("lines", fresh)
+            fresh = draft.write("sales", _by_month(fresh.select(*_SALE_COLUMNS)))
             stored = self.store.upserted("totals", "customer_id", among=fresh)
             draft.write("totals", rfm.combine_totals(stored.union(rfm.customer_totals(fresh))))
 
@@ -90,14 +100,25 @@ class CustomerLedger:
     def quarantine(self) -> DataFrame:
         return self.store.appended("quarantine")
 
-    def _distinct_sales(self, lines: DataFrame) -> DataFrame:
-        """One narrow row per distinct sale, keyed by a digest of the whole line."""
-        fields = [F.col(field.name).cast(field.dataType) for field in as_struct(INVOICE_SCHEMA)]
-        lines = lines.select(*fields)
+    def added_lines(self) -> DataFrame:
+        """The clean lines that exports have added to the history, each once."""
+        return self.store.appended("lines").drop("digest", "month")
+
+    @cached_property
+    def _layout(self) -> StructType:
+        saved = self.store.settings(0).get("layout")
+        return StructType.fromJson(saved) if saved else as_struct(INVOICE_SCHEMA)
+
+    def _distinct_sales(
+        self, lines: DataFrame, layout: StructType, whole: bool = False
+    ) -> DataFrame:
+        """One row per distinct sale, narrow unless ``whole``, keyed by a digest of the line."""
+        lines = lines.withColumns(dict.fromkeys({*layout.names} - {*lines.columns}, F.lit(None)))
+        lines = lines.select(*(F.col(field.name).cast(field.dataType) for field in layout))
         keyed = lines.withColumn("digest", fingerprint(*lines.columns))
         month = F.coalesce(F.year("invoice_ts") * 100 + F.month("invoice_ts"), F.lit(0))
         sales = invoices.priced_sales(keyed, self.as_of).withColumn("month", month)
-        return sales.select("digest", "month", *rfm.SALE_COLUMNS).distinct()
+        return (sales if whole else sales.select(*_SALE_COLUMNS)).distinct()
 
     def _unseen(self, sales: DataFrame) -> DataFrame:
         """The batch filters the stored digests first, so that a small one never shuffles them."""
@@ -107,6 +128,15 @@ class CustomerLedger:
         return sales.join(repeats, "digest", "left_anti")
 
 
+def _layout_of(history: DataFrame) -> StructType:
+    """The columns and types in which the history and all later lines are compared."""
+    tills, types = as_struct(INVOICE_SCHEMA), dict(history.dtypes)
+    if set(types) == set(tills.names) and types["stock_code"] != "string":
+        return tills
+    others = [field for field in history.schema if field.name not in (*tills.names, FURTHER)]
+    return StructType([*as_struct(EXPORT_SCHEMA), *others]).add(FURTHER, "string")
+
+
 def _by_month(sales: DataFrame) -> DataFrame:
     """Sorted so that Parquet's statistics let a batch skip the months that it has no lines for."""
     return sales.sortWithinPartitions("month")

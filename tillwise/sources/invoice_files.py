@@ -1,6 +1,6 @@
 """Invoice CSV files from the branch tills: one record per line, and plenty of dirt."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,20 +56,36 @@ def scan_invoice_files(
     schema = _infer_schema(lines) if schema is None else as_struct(schema)
 
     texts = [csv_fields.null_if_marked(F.get("fields", place)) for place in range(len(schema))]
+    return typed_records(lines.where("record_no > 0"), texts, schema, truncated)
+
+
+def typed_records(
+    lines: DataFrame,
+    texts: Sequence[Column],
+    schema: StructType,
+    truncated: Collection[str] = ("customer_id",),
+    *,
+    fault: Column | None = None,
+    exponents: bool = False,
+) -> DataFrame:
+    """Records from the ``texts`` of their columns. A ``fault`` of the file comes before their own.
+
+    A line needs as many ``fields`` as its ``header`` has, or without that column, as the schema.
+    """
     values = [
-        _typed(text, field.dataType, field.name in truncated).alias(field.name)
+        _typed(text, field.dataType, field.name in truncated, exponents).alias(field.name)
         for text, field in zip(texts, schema)
     ]
-    records = with_costly_column(lines.where("record_no > 0"), "values", F.struct(*values))
+    records = with_costly_column(lines, "values", F.struct(*values))
 
-    error = F.when(F.isnull("fields"), "unclosed_quote").when(
-        F.size("fields") != len(schema), "field_count"
-    )
+    width = F.size("header") if "header" in lines.columns else len(schema)
+    error = F.when(F.isnull("fields"), "unclosed_quote")
+    error = error.when(F.size("fields") != width, "field_count")
     for text, field in zip(texts, schema):
         if not isinstance(field.dataType, StringType):
             unreadable = F.col("values")[field.name].isNull() & text.isNotNull()
             error = error.when(unreadable, "bad_number")
-    records = records.withColumn("error", error)
+    records = records.withColumn("error", error if fault is None else F.coalesce(fault, error))
     records = records.withColumn("raw", F.when(F.isnotnull("error"), F.col("raw")))
     return records.select(*PROVENANCE, "values.*")
 
@@ -85,13 +101,14 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("error")).select(*PROVENANCE)
 
 
-def _typed(text: Column, data_type: DataType, truncated: bool) -> Column:
+def _typed(text: Column, data_type: DataType, truncated: bool, exponents: bool) -> Column:
     """``text`` as ``data_type``, or null if it is not written as one."""
     if isinstance(data_type, IntegralType):
         pattern = csv_fields.DECIMAL_NUMBER if truncated else csv_fields.WHOLE_NUMBER
         text = F.when(text.rlike(pattern), F.substring_index(text, ".", 1))
     elif isinstance(data_type, FractionalType):
-        text = F.when(text.rlike(csv_fields.DECIMAL_NUMBER), text)
+        pattern = csv_fields.ANY_NUMBER if exponents else csv_fields.DECIMAL_NUMBER
+        text = F.when(text.rlike(pattern), text)
     return text.try_cast(data_type)
 
 

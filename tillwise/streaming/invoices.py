@@ -11,25 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.numbers import fingerprint
+from tillwise.joins import look_up
 from tillwise.operators import invoices, rfm
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.scaling import Scaling
 from tillwise.operators.segment_reports import fit_scaling, segment_totals
 from tillwise.plans.ledger import CustomerLedger
 from tillwise.sources import files
+from tillwise.sources.invoice_exports import scan_exports
 from tillwise.sources.invoice_files import PROVENANCE, accepted_lines, scan_invoice_files
 from tillwise.sources.versions import VersionedFolder
 from tillwise.streaming.runner import start_stream
 
 
 class InvoiceIngest:
-    """Turns arriving CSV files into a table that holds each clean line exactly once."""
+    """Turns arriving CSV files into a table that holds each clean line exactly once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    They are the tills' files or, if read ``by_header``, exports with text codes and any columns.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, by_header: bool = False):
         self.store = VersionedFolder(spark, folder)
+        self._scan = scan_exports if by_header else scan_invoice_files
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        records = scan_invoice_files(deliveries)
+        records = self._scan(deliveries)
         fields = [name for name in records.columns if name not in PROVENANCE]
         judged = invoices.judge_records(records)
         faulty = F.isnotnull("error")
@@ -124,3 +130,8 @@ class SegmentAssignment:
     def segments(self) -> DataFrame:
         """The customers to whom the stream added a line, with their old and new segment."""
         return self.store.upserted("segments", "customer_id")
+
+    def segmented_lines(self) -> DataFrame:
+        """The clean lines that exports have added, each with its customer's current segment."""
+        current = self.segments().select("customer_id", "cluster_no")
+        return look_up(self.ledger.added_lines(), current, ["customer_id"], "invoice_no")
