@@ -49,6 +49,15 @@ def warm_start(points, centres):
     return centres, iteration
 
 
+def follow_doubling_batches(points, centres):
+    """The centres after one pass in batches of 1, 2, 4... rows."""
+    centres, labels = np.array(centres), np.zeros(0, dtype=int)
+    while len(labels) < len(points):
+        labels = np.append(labels, nearest(points[len(labels) : 2 * len(labels) + 1], centres))
+        centres[np.unique(labels)] = means(points[: len(labels)], labels)
+    return centres
+
+
 def silhouettes(points, labels):
     """Each point's silhouette, or None if the labelling has no score."""
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)

@@ -320,16 +320,24 @@ def test_approx_rfm_quantiles(spark, data_dir, duck):
             assert (values <= value).mean() >= percent / 100 - 0.002
 
 
+def test_dbscan_radius_sweep(spark, data_dir, customers):
+    expected = []
+    for metric, radii in clustering.SWEPT_RADII.items():
+        for number, eps in enumerate(radii, 1):
+            labels, core = plain.dbscan(customers.points, eps, metric=metric)
+            noise, *sizes = np.bincount(labels + 1).tolist()
+            counts = len(sizes), int(core.sum()), noise, max(sizes, default=0)
+            score = plain.silhouette(customers.points, labels)
+            expected.append((metric, number, eps, *counts, score))
+    assert_same_rows(clustering.dbscan_radius_sweep(spark, data_dir), expected, tolerance=0.005)
+
+
 def test_stream_kmeans_update(spark, data_dir, customers, saved):
     _, *axes, weights = zip(*sorted(rows_of(streams.stream_kmeans_update(spark, data_dir))))
     centres, points = np.column_stack(axes), customers.points
     assert sum(weights) == len(points)
     assert np.average(centres, axis=0, weights=weights) == pytest.approx(points.mean(axis=0))
-    refitted, _ = plain.warm_start(points, saved["marketing"])
-    ours, best = (
-        (plain.distances(points, each).min(axis=1) ** 2).sum() for each in (centres, refitted)
-    )
-    assert ours <= 1.2 * best
+    assert centres == pytest.approx(plain.follow_doubling_batches(points, saved["marketing"]))
 
 
 def test_stream_segment_requests(spark, data_dir, customers, requests, saved):

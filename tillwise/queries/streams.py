@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.execution import local_frame
-from tillwise.operators.clustering.points import to_points
 from tillwise.plans.catalog import TermStatistics
 from tillwise.queries.clustering import CENTRE_SCHEMA
 from tillwise.queries.inputs import (
@@ -14,53 +13,57 @@ from tillwise.queries.inputs import (
     customer_points,
     product_vectors,
     registry_of_saved_models,
-    saved_models,
+    saved_model,
     saved_wordpiece,
 )
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, table_path
 from tillwise.streaming.catalog import LookupService, follow_changes
 from tillwise.streaming.invoices import InvoiceIngest, RunningTotals, SegmentAssignment
-from tillwise.streaming.runner import replay, replay_in_order
+from tillwise.streaming.runner import replay, replay_doubling, replay_in_order
 from tillwise.streaming.segments import OnlineKMeans, RequestQueue
 from tillwise.workspace import scratch_path
 
-# The centres move once per batch, so one pass needs more batches than the other jobs.
-KMEANS_BATCHES = 6
+LEAST_KMEANS_BATCHES = 4
+
+
+def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), BATCHES)
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, duplicate-free lines written from the stream of invoice files."""
     job = InvoiceIngest(spark, scratch_path(spark, "ingest"))
-    job.start(replay(read_table(spark, data_dir, "invoice_files"), BATCHES)).awaitTermination()
+    job.start(_replayed(spark, data_dir, "invoice_files")).awaitTermination()
     return job.lines()
 
 
 def stream_rfm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's stored totals after the stream of invoice lines."""
     job = RunningTotals(spark, scratch_path(spark, "totals"), AS_OF)
-    job.start(replay(read_table(spark, data_dir, "invoice_lines"), BATCHES)).awaitTermination()
+    job.start(_replayed(spark, data_dir, "invoice_lines")).awaitTermination()
     return job.totals()
 
 
 def stream_segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new reporting segment of each customer whose new invoice files arrived."""
     job = SegmentAssignment(spark, scratch_path(spark, "segments"), AS_OF)
-    model = saved_models(spark, data_dir).get(REPORTING_USER)
+    model = saved_model(spark, data_dir, REPORTING_USER)
     job.start_from(read_table(spark, data_dir, "invoice_lines"), model)
-    job.start(replay(read_table(spark, data_dir, "invoice_files"), BATCHES)).awaitTermination()
+    job.start(_replayed(spark, data_dir, "invoice_files")).awaitTermination()
     return job.segments()
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign model's centres and weights after following the stream of customers."""
     schema = f"{CENTRE_SCHEMA}, weight bigint"
-    start = saved_models(spark, data_dir).get(CAMPAIGN_USER)
+    start = saved_model(spark, data_dir, CAMPAIGN_USER)
     if start is None:
         return local_frame(spark, [], schema)
     job = OnlineKMeans(spark, scratch_path(spark, "kmeans"))
     job.start_from(start)
-    customers = replay(read_table(spark, data_dir, "customer_points"), KMEANS_BATCHES)
-    job.start(to_points(customers)).awaitTermination()
+    # Early batches are small, so that few points are given to centres that are still far off.
+    for customers in replay_doubling(customer_points(spark, data_dir), "id", LEAST_KMEANS_BATCHES):
+        job.start(customers).awaitTermination()
     centres, weights = job.model()
     clusters = zip(centres.numbers, centres.positions, weights)
     return local_frame(spark, [(number, *at, weight) for number, at, weight in clusters], schema)
@@ -78,7 +81,7 @@ def stream_segment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_similar_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One written answer per request in the stream of lookups."""
     job = LookupService(spark, scratch_path(spark, "lookups"))
-    requests = replay(read_table(spark, data_dir, "lookup_requests"), BATCHES)
+    requests = _replayed(spark, data_dir, "lookup_requests")
     found = product_vectors(spark, data_dir).candidates()
     job.start(requests, found, read_table(spark, data_dir, "products")).awaitTermination()
     return job.answers()
@@ -90,6 +93,6 @@ def stream_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, scratch_path(spark, "terms"), saved_wordpiece(spark, data_dir)
     )
     statistics.start_from(read_table(spark, data_dir, "products"))
-    changes = replay(read_table(spark, data_dir, "product_changes"), BATCHES)
+    changes = _replayed(spark, data_dir, "product_changes")
     follow_changes(statistics, changes).awaitTermination()
     return statistics.terms()

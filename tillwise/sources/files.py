@@ -30,9 +30,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes of a file, or of all files under a folder."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

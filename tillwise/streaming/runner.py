@@ -7,11 +7,12 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators.ordering import ordered_slices
+from tillwise.operators.ordering import ordered_slices, with_row_index
 from tillwise.sources import files
 from tillwise.workspace import materialize, scratch_path, scratch_scope
 
 ROWS_PER_FILE = 100_000
+INPUT_BYTES_PER_STORE = 1 << 30
 # Duplicates are remembered for good, so state is kept off the heap and checkpointed as changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,11 +45,27 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run)
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with _unless_set(spark, STATE_SETTINGS | one_store_per_core):
+    stores = {"spark.sql.shuffle.partitions": state_stores(stream)}
+    with _unless_set(spark, STATE_SETTINGS | stores):
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
+def state_stores(stream: DataFrame) -> int:
+    """One store per core, or more by the bytes that wait in the stream's folders.
+
+    Spark fixes the number at a stream's first start, so each store is left room to grow.
+    """
+    spark, waiting = stream.sparkSession, 0
+    # PySpark has no accessor for a stream's sources.
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "StreamingRelation":
+            path = leaf.dataSource().options().get("path")
+            if path.isDefined() and files.exists(spark, path.get()):
+                waiting += files.size(spark, path.get())
+    return max(spark.sparkContext.defaultParallelism, ceil(waiting / INPUT_BYTES_PER_STORE))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict) -> Iterator[None]:
     """Lend the session the settings that it lacks. A stream copies them when it starts."""
@@ -68,12 +85,27 @@ def stream_folder(like: DataFrame, folder: str, files_per_batch: int) -> DataFra
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int) -> DataFrame:
-    """A stored table as a stream of ``batches`` similar batches, for backfills."""
-    folder = scratch_path(table.sparkSession, "replay")
-    files_per_batch = ceil(max(1, len(table.inputFiles()), table.count() / ROWS_PER_FILE) / batches)
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return stream_folder(table, folder, files_per_batch)
+def replay(spark: SparkSession, path: str, batches: int) -> DataFrame:
+    """A stored table as a stream of at least ``batches`` similar batches, for backfills.
+
+    Its files are streamed in place. Only a table of too few files is first written in more.
+    """
+    table = spark.read.parquet(path)
+    count = len(table.inputFiles())
+    if count < batches:
+        count = batches * max(1, ceil(table.count() / ROWS_PER_FILE / batches))
+        path = scratch_path(spark, "replay")
+        table.repartition(count).write.parquet(path)
+    return stream_folder(table, path, count // batches)
+
+
+def replay_doubling(table: DataFrame, key: str, least_batches: int) -> Iterator[DataFrame]:
+    """Deliver 1, 2, 4, 8... rows by ascending ``key``, and yield the stream after each delivery."""
+    folder, numbered = scratch_path(table.sparkSession, "replay"), with_row_index(table, [key])
+    for number in range(max(least_batches, numbered.count().bit_length())):
+        rows = numbered.where(f"row_index BETWEEN {2**number - 1} AND {2 ** (number + 1) - 2}")
+        rows.drop("row_index").write.parquet(folder, mode="append")
+        yield table.sparkSession.readStream.schema(table.schema).parquet(folder)
 
 
 def replay_in_order(queue: DataFrame, column: str, batches: int) -> DataFrame:
