@@ -47,7 +47,7 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture
 def duck(data_dir):
     """A database of its own for each test, since a fatal error closes one for good."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in AWKWARD_ROWS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
         yield connection

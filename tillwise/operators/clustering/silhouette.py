@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import bounded_rows, collect_if_small, local_frame, task_count
+from tillwise.joins import look_up
 from tillwise.operators.clustering.points import (
     dimensions_of,
     distinct_points,
@@ -60,7 +61,8 @@ def point_silhouettes(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFr
         "next_cluster",
         _silhouette("own_low", "other_low").alias("silhouette"),
     )
-    joined = labelled.join(materialize(by_place, "silhouettes"), ["features", "cluster_no"])
+    by_place = materialize(by_place, "silhouettes")
+    joined = look_up(labelled, by_place, ["features", "cluster_no"], "id")
     return joined.select("id", *by_place.columns[1:])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.execution import concurrently
 from tillwise.frames import top_per_group
 from tillwise.functions.numbers import SCORE_SLACK, fingerprint, score_grade
+from tillwise.joins import look_up
 from tillwise.operators.tiles import tiled_join
 from tillwise.workspace import materialize
 
@@ -67,7 +68,7 @@ class Copies:
             F.min("id").alias("leader"), F.count("*").alias("n")
         )
         shared = materialize(leaders.where("n > 1"), "leaders")
-        members = self.keyed.join(shared, "copy_key", "left")
+        members = look_up(self.keyed, shared, ["copy_key"], "id", "left")
         return members.select("id", F.coalesce("leader", "id").alias("leader"))
 
     def as_lists(self, best: DataFrame) -> DataFrame:
@@ -93,8 +94,7 @@ class Copies:
         )
         others = f"array_union(coalesce(others, array()), array({', '.join(lowest)}))"
         return (
-            self.keyed.where("asks")
-            .join(lists, "copy_key", "left")
+            look_up(self.keyed.where("asks"), lists, ["copy_key"], "id", "left")
             .selectExpr("id", "scores", f"{others} AS others")
             .withColumn("own", F.array_position("others", F.col("id")))
             .selectExpr("id", "scores", "own", "posexplode_outer(others) AS (place, other_id)")

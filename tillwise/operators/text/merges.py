@@ -121,7 +121,7 @@ def learn_vocabulary(
         if bar < settings.min_frequency:
             break
         table = _with_merges_applied(table, ranks, continuation)
-        width = min(2 * width, max_symbols)
+        width = max(1, min(2 * width, max_symbols))
     return list(tokens), merges
 
 
@@ -161,8 +161,11 @@ def _fragments_within(table: DataFrame, live: list[Pair], max_symbols: int) -> t
     while True:
         fragments = materialize(_fragments(table, frozenset(live)), "fragments")
         symbols = fragments.agg(F.sum(F.size("symbols"))).first()[0]
-        if symbols <= max_symbols or len(live) == 1:
+        if symbols <= max_symbols:
             return fragments.toArrow(), len(live)
+        if len(live) == 1:
+            # Runs of one symbol exceed the budget. The best pair is merged without seeing them.
+            return pa.table({"symbols": [list(live[0])], "weight": [1]}), 0
         live = live[: max(1, int(len(live) * min(0.5, max_symbols / symbols)))]
 
 

@@ -89,9 +89,13 @@ def write_csv(
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single column ``line`` as UTF-8 text, replacing an earlier run's."""
     files.check_replaceable(lines.sparkSession, path)
-    # Readers take U+FEFF at the start of a file for a byte order mark, so such values go last.
-    ordered = lines.sortWithinPartitions(F.col("line").startswith(BYTE_ORDER_MARK))
-    ordered.write.mode("overwrite").text(path)
+    # Readers drop U+FEFF at the start of a file. Values that begin with it go last, and a part
+    # that holds nothing else gets a mark of its own.
+    marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    mark = F.when((F.monotonically_increasing_id() % (1 << 33) == 0) & marked, BYTE_ORDER_MARK)
+    ordered = lines.sortWithinPartitions(marked).select(F.concat_ws("", mark, "line"))
+    writer = ordered.write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
