@@ -87,7 +87,8 @@ def test_a_huge_cube_meets_an_outlier_as_one_row(spark, monkeypatch):
     assert max(joined) == 2
 
 
-def test_themes_planted_across_categories_are_recovered(spark):
+def test_themes_planted_across_categories_are_recovered(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.clustering.sparse_kmeans.SEED_VECTORS", 80)
     chance, words = random.Random(0), [f"word{number}" for number in range(24)]
     rows = [
         (n, " ".join(chance.choices(words[n % 4 :: 4], k=8)), f"shelf{n % 7}", None)

@@ -93,7 +93,10 @@ def _seeds(vectors: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
-    """Add each vector's ``distance`` to its cluster's mean and the cluster that is ``nearest``."""
+    """Add each vector's ``distance`` to its cluster's mean and the cluster that is ``nearest``.
+
+    A vector without a cluster yet adds to no mean, and is measured as if it were in the first.
+    """
     means = entries.join(state, "id").groupBy("term").agg(
         *(
             F.expr(f"sum(if(cluster = {n}, weight * copies, 0)) / {sizes.get(n, 1)} AS mean{n}")
@@ -110,7 +113,7 @@ def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: i
         look_up(entries, means, ["term"], "id")
         .groupBy("id")
         .agg(F.expr(f"array({squared}) AS squared"))
-        .join(state, "id")
+        .join(state.fillna(0, ["cluster"]), "id")
         .selectExpr(
             *state.columns,
             "sqrt(squared[cluster]) AS distance",
