@@ -30,3 +30,14 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
         (inner,) = concurrently(spark, scratch_file)
         assert files.exists(spark, inner)
     assert files.exists(spark, outer) and not files.exists(spark, inner)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state, table, written = workspace.LoopTable("numbers"), spark.range(3), []
+    for _ in range(3):
+        table = state.replace(table.selectExpr("id + 1 AS id"))
+        written.append(table.inputFiles()[0])
+    with pytest.raises(Exception, match="broken off"):
+        state.replace(table.selectExpr("bigint(raise_error('broken off')) AS id"))
+    assert [files.exists(spark, path) for path in written] == [False, False, True]
+    assert sorted(row["id"] for row in table.collect()) == [3, 4, 5]

@@ -17,7 +17,7 @@ from tillwise.joins import look_up
 from tillwise.operators.clustering.kmeans import solve_weighted
 from tillwise.operators.clustering.points import per_axis
 from tillwise.operators.similarity.lists import Copies
-from tillwise.workspace import materialize
+from tillwise.workspace import LoopTable, materialize
 
 MAX_ITERATIONS = 100
 # The first means come from this many distinct vectors, by their heaviest shared terms.
@@ -45,13 +45,15 @@ def sparse_kmeans(
     entries = kept.selectExpr("id", "inline(arrays_zip(terms, weights)) AS (term, weight)")
     state = members.groupBy(F.col("leader").alias("id")).agg(F.count("*").alias("copies"))
     state = state.join(_seeds(kept.join(state, "id"), k, seed), "id", "left")
-    state = materialize(state, "clusters")
+    clusters, centres = LoopTable("clusters"), LoopTable("means")
+    state = clusters.replace(state)
 
     for iteration in range(max_iterations + 1):
         placed = state.where("cluster IS NOT NULL").groupBy("cluster")
         census = placed.agg(F.min("id"), F.sum("copies"), F.count("*")).take(k)
         sizes = {cluster: size for cluster, _, size, _ in census}
-        measured = materialize(_distances(entries, state, sizes, k), "clusters")
+        means = centres.replace(_means(entries, state, sizes, k))
+        measured = clusters.replace(_distances(entries, state, means, sizes, k))
         held = Counter({row[0]: row[3] for row in census})
         reseeded = _seeds_for_empty(measured, held, k) if iteration else {}
         unsettled = measured.agg(F.sum(F.expr("if(nearest = cluster, 0, copies)"))).first()[0] or 0
@@ -92,18 +94,23 @@ def _seeds(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     return local_frame(vectors.sparkSession, rows, "id bigint, cluster int")
 
 
-def _distances(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
-    """Add each vector's ``distance`` to its cluster's mean and the cluster that is ``nearest``.
-
-    A vector without a cluster yet adds to no mean, and is measured as if it were in the first.
-    """
-    means = entries.join(state, "id").groupBy("term").agg(
+def _means(entries: DataFrame, state: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """One row per term, with its mean weight in each cluster."""
+    return entries.join(state, "id").groupBy("term").agg(
         *(
             F.expr(f"sum(if(cluster = {n}, weight * copies, 0)) / {sizes.get(n, 1)} AS mean{n}")
             for n in range(k)
         )
     )
-    means = materialize(means, "means")
+
+
+def _distances(
+    entries: DataFrame, state: DataFrame, means: DataFrame, sizes: dict[int, int], k: int
+) -> DataFrame:
+    """Add each vector's ``distance`` to its cluster's mean and the cluster that is ``nearest``.
+
+    A vector without a cluster yet adds to no mean, and is measured as if it were in the first.
+    """
     norms = means.selectExpr(f"array({per_axis('sum(mean{0} * mean{0})', k)})").first()[0]
     squared = ", ".join(
         f"greatest(0D, 1 + {norms[n]!r}D - 2 * sum(weight * mean{n}))" if n in sizes else "NULL"

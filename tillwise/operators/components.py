@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.joins import look_up
 from tillwise.tasks import map_groups, map_partitions
-from tillwise.workspace import materialize
+from tillwise.workspace import LoopTable, materialize
 
 MAX_TASK_EDGES = 1_000_000
 _BATCHES_PER_BLOCK = 100
@@ -38,11 +39,12 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     needs a partial minimum. A remainder of at most ``max_task_edges`` takes one task.
     """
     forests = map_partitions(edges.select("src", "dst"), _spanning_trees, "src bigint, dst bigint")
-    edges = materialize(forests, "edges")
+    remaining, known = LoopTable("edges"), LoopTable("components")
+    edges = remaining.replace(forests)
     steps = []
     while edges.count() > max_task_edges:
         steps.append(materialize(_choose_parents(edges, seed=len(steps)), "parents"))
-        edges = materialize(_between_parents(edges, steps[-1]), "edges")
+        edges = remaining.replace(_between_parents(edges, steps[-1]))
 
     def finish(block: pa.Table) -> Iterator[pa.Table]:
         nodes, roots = block_components(block["src"].to_numpy(), block["dst"].to_numpy())
@@ -50,11 +52,12 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
     remainder = edges.withColumn("task", F.lit(0))
     components = map_groups(remainder, 1, [], finish, "node bigint, component bigint")
-    components = materialize(components, "components")
+    components = known.replace(components)
     for parents in reversed(steps):
-        resolved = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
+        above = components.withColumnRenamed("node", "parent")
+        resolved = look_up(parents, above, ["parent"], "node", "left")
         resolved = resolved.select("node", F.coalesce("component", "parent").alias("component"))
-        components = materialize(resolved, "components")
+        components = known.replace(resolved)
     return components
 
 
@@ -83,10 +86,12 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    moved = edges
+    for end, other in (("src", "dst"), ("dst", "src")):
+        named = parents.toDF(end, f"{end}_parent")
+        moved = look_up(moved, named, [end], other, counts=edges.groupBy(end).count())
     return (
-        edges.join(parents.toDF("src", "src_parent"), "src")
-        .join(parents.toDF("dst", "dst_parent"), "dst")
-        .where("src_parent != dst_parent")
+        moved.where("src_parent != dst_parent")
         .selectExpr(
             "least(src_parent, dst_parent) AS src", "greatest(src_parent, dst_parent) AS dst"
         )

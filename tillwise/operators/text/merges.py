@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwise.frames import with_costly_column
 from tillwise.tasks import arrow_function
-from tillwise.workspace import materialize
+from tillwise.workspace import LoopTable, materialize
 
 Pair = tuple[str, str]
 
@@ -103,9 +103,9 @@ def learn_vocabulary(
         return [continuation + letter if place else letter for place, letter in letters]
 
     table = with_costly_column(counts, "symbols", _each(spell, "word", _SYMBOLS)).drop("word")
-    width = max(1, max_symbols // 4)
+    width, spellings = max(1, max_symbols // 4), LoopTable("symbols")
     while len(tokens) < settings.vocab_size:
-        table = materialize(table.where("size(symbols) > 1"), "symbols")
+        table = spellings.replace(table.where("size(symbols) > 1"))
         leading = _leading_pairs(table, width + 1, settings.min_frequency)
         if not leading:
             break

@@ -59,11 +59,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return a scan of the result, by default in the same session."""
     spark = spark or frame.sparkSession
-    path, start = scratch_path(spark, label), time.monotonic()
-    # Dictionaries are slow to build, and let a huge table of repeats pass for a small one.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
-    _log.info("computed %s in %.1f s", label, time.monotonic() - start)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(spark, frame, label, scratch_path(spark, label))
+
+
+class LoopTable:
+    """A table that a loop rewrites. Only its latest state takes space."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._path = label, None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``frame`` may read the last state, which is then removed."""
+        spark = frame.sparkSession
+        path = scratch_path(spark, self._label)
+        stored = _store(spark, frame, self._label, path)
+        if self._path:
+            _remove(spark, self._path)
+        self._path = path
+        return stored
 
 
 @contextmanager
@@ -75,5 +88,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, path = files.resolve(spark, folder)
-        system.delete(path, True)
+        _remove(spark, folder)
+
+
+def _store(spark: SparkSession, frame: DataFrame, label: str, path: str) -> DataFrame:
+    start = time.monotonic()
+    # Dictionaries are slow to build, and let a huge table of repeats pass for a small one.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    _log.info("computed %s in %.1f s", label, time.monotonic() - start)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, scratch: str) -> None:
+    """Remove what this run wrote under a name from :func:`scratch_path`."""
+    system, path = files.resolve(spark, scratch)
+    system.delete(path, True)
