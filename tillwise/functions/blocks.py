@@ -52,6 +52,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """The ``values`` of each distinct key, in their input order."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return dict(zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:])))
+
+
 def slices_by_cost(costs: np.ndarray, budget: float) -> Iterator[slice]:
     """Consecutive slices that each cost about ``budget``. A costlier item stands alone."""
     totals = np.cumsum(costs)

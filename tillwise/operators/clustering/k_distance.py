@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.frames import top_per_group
 from tillwise.functions import blocks
 from tillwise.functions.numbers import is_finite
+from tillwise.joins import look_up
 from tillwise.operators.clustering.points import distinct_points
-from tillwise.operators.clustering.regions import Regions
+from tillwise.operators.clustering.regions import Regions, near_blocks
 from tillwise.workspace import materialize
 
 REGION_ROWS = 2_048
@@ -44,7 +45,8 @@ def k_distances(points: DataFrame, k: int = 5, region_rows: int = REGION_ROWS) -
     kth = top_per_group(distances, ["id"], ["k_distance"], k)
     kth = kth.where((F.col("rank") == k) & is_finite(F.col("k_distance")))
     by_place = materialize(places.join(kth, "id").select("features", "k_distance"), "distances")
-    return points.join(by_place, "features", "left").select("id", "k_distance")
+    crowds = places.selectExpr("features", "weight AS count")
+    return look_up(points, by_place, ["features"], "id", "left", crowds).select("id", "k_distance")
 
 
 def _nearest_distances(probes: pa.Table, targets: pa.Table, k: int) -> pa.Array:
@@ -52,9 +54,8 @@ def _nearest_distances(probes: pa.Table, targets: pa.Table, k: int) -> pa.Array:
     ours = blocks.to_matrix(probes["features"])
     copies = np.minimum(targets["weight"].to_numpy(), k)
     theirs = np.repeat(blocks.to_matrix(targets["features"]), copies, axis=0)
-    found = min(k, len(theirs))
     nearest = np.full((len(ours), k), np.inf)
-    for rows in blocks.row_slices(len(ours), len(theirs)):
-        squared = blocks.squared_distances(ours[rows], theirs)
-        nearest[rows, :found] = np.partition(squared, found - 1, axis=1)[:, :found]
+    for rows, columns in near_blocks(ours, theirs, lambda: np.sqrt(nearest.max(axis=1))):
+        squared = blocks.squared_distances(ours[rows], theirs.take(columns, 0))
+        nearest[rows] = np.partition(np.hstack([nearest[rows], squared]), k - 1, axis=1)[:, :k]
     return blocks.from_matrix(np.sqrt(nearest))

@@ -2,7 +2,8 @@
 
 A search first runs inside each box. Only points whose best answer so far reaches past their box
 then visit the others within that reach. The boxes are cut on a sample; they decide how work is
-shared out, never its result.
+shared out, never its result. Their number is bounded, so on a huge population they grow, and a task
+then cuts its own box again.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,8 +25,12 @@ from tillwise.workspace import materialize
 MAX_REGIONS = 1 << 17
 MAX_SAMPLE = 1 << 21
 SAMPLE_PER_REGION = 128
+# A task compares up to this many pairs directly, and beyond that cuts its rows into small boxes.
+MAX_DIRECT_PAIRS = 1 << 24
+INNER_BOX_ROWS = 512
 _REGIONS_PER_TASK = 16
 _VISIT_TILE_ROWS = 32_768
+_BOX_VISITS_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -45,10 +50,11 @@ class Regions:
         """Regions of about ``rows`` of the ``count`` distinct points. Each seed cuts elsewhere."""
         wanted = min(ceil(count / rows), MAX_REGIONS)
         sample = sample_points(points, count, min(wanted * SAMPLE_PER_REGION, MAX_SAMPLE), seed)
-        return cls._grow(blocks.to_matrix(sample["features"]), wanted, seed)
+        return cls.grow(blocks.to_matrix(sample["features"]), wanted, seed)
 
     @classmethod
-    def _grow(cls, sample: np.ndarray, wanted: int, seed: int) -> "Regions":
+    def grow(cls, sample: np.ndarray, wanted: int, seed: int = 0) -> "Regions":
+        """Up to ``wanted`` regions, none of them without a point of the sample."""
         random = np.random.default_rng(seed)
         endless = np.full(sample.shape[1], np.inf)
         boxes, nodes = [(sample, wanted, -endless, endless)], []
@@ -85,6 +91,10 @@ class Regions:
         order = np.argsort(rows, kind="stable")
         return rows[order], np.searchsorted(self.leaves, nodes[order])
 
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The region that each point lies in."""
+        return self.touched(points, np.zeros(len(points)))[1]
+
     def margins(self, region: int, points: np.ndarray) -> np.ndarray:
         """How far the points of a region are, at least, from any point outside it."""
         gaps = np.minimum(points - self.lows[region], self.highs[region] - points)
@@ -96,7 +106,7 @@ class Regions:
         """Run ``kernel(region, rows)`` on the rows of each region."""
 
         def locate(features: pa.Array) -> pa.Array:
-            return pa.array(self.touched(blocks.to_matrix(features), np.zeros(len(features)))[1])
+            return pa.array(self.homes(blocks.to_matrix(features)))
 
         def run(rows: pa.Table) -> Iterator[pa.Table]:
             yield kernel(rows["cell"][0].as_py(), rows)
@@ -128,6 +138,33 @@ class Regions:
         return min(len(self), max(task_count(points), len(self) // _REGIONS_PER_TASK))
 
 
+def near_blocks(
+    probes: np.ndarray, targets: np.ndarray, reach: Callable[[], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small blocks of probe rows and ascending target rows, in which no pair occurs twice.
+
+    Each probe first meets the targets around it, and then all others within its ``reach()``.
+    """
+
+    def cut(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((rows[part], columns) for part in blocks.row_slices(len(rows), len(columns)))
+
+    rows, columns = np.arange(len(probes)), np.arange(len(targets))
+    if len(rows) * len(columns) <= MAX_DIRECT_PAIRS:
+        yield from cut(rows, columns)
+        return
+    boxes = Regions.grow(targets, ceil(len(targets) / INNER_BOX_ROWS))
+    residents, homes = blocks.grouped(boxes.homes(targets), columns), boxes.homes(probes)
+    for box, visitors in blocks.grouped(homes, rows).items():
+        yield from cut(visitors, residents[box])
+    radii = reach() * (1 + 1e-9)
+    for part in blocks.row_slices(len(rows), len(boxes), _BOX_VISITS_PER_STEP):
+        near, reached = boxes.touched(probes[part], radii[part])
+        away = reached != homes[part][near]
+        for box, visitors in blocks.grouped(reached[away], rows[part][near[away]]).items():
+            yield from cut(visitors, residents[box])
+
+
 def _cut_near(values: np.ndarray, share: float) -> float:
     """A cut between two different sorted values that leaves about ``share`` of them below it."""
     steps = blocks.run_starts(values)[1:]

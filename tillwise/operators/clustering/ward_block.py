@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillwise.functions import blocks
+from tillwise.operators.clustering.regions import near_blocks
 
 
 @dataclass
@@ -40,15 +41,19 @@ class ClusterBlock:
         self, others: "ClusterBlock", own_places: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each cluster, the place and cost of its cheapest partner; the lowest id on a tie."""
-        partners, costs = np.empty(len(self), dtype=np.int64), np.empty(len(self))
-        for rows in blocks.row_slices(len(self), len(others)):
-            table = blocks.squared_distances(self.centres[rows], others.centres)
-            table /= np.add.outer(1 / self.sizes[rows], 1 / others.sizes)
-            each = np.arange(len(table))
+        partners, costs = np.zeros(len(self), dtype=np.int64), np.full(len(self), np.inf)
+
+        def reach() -> np.ndarray:
+            return np.sqrt(costs * (1 / self.sizes + 1 / others.sizes.min()))
+
+        for rows, columns in near_blocks(self.centres, others.centres, reach):
+            table = blocks.squared_distances(self.centres[rows], others.centres.take(columns, 0))
+            table /= np.add.outer(1 / self.sizes[rows], 1 / others.sizes[columns])
             if own_places is not None:
-                table[each, own_places[rows]] = np.inf
-            partners[rows] = table.argmin(axis=1)
-            costs[rows] = table[each, partners[rows]]
+                table[own_places[rows, None] == columns] = np.inf
+            partner, cost = columns[table.argmin(axis=1)], table.min(axis=1)
+            better = np.where(cost == costs[rows], partner < partners[rows], cost < costs[rows])
+            partners[rows[better]], costs[rows[better]] = partner[better], cost[better]
         return partners, costs
 
     def absorb(self, left: np.ndarray, right: np.ndarray, costs: np.ndarray) -> None:
