@@ -29,6 +29,12 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(unaided, how):
     assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 5_000
 
 
+def test_a_hot_key_finds_its_row_under_a_wider_type(unaided):
+    rows = unaided.range(3_000).selectExpr("id", "int(id % 2) AS key")
+    table = unaided.range(2).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(split_join(rows, table, ["key"], "id"), rows.join(table, "key"))
+
+
 def test_small_groups_reach_the_kernel_whole(spark):
     def sizes(rows: pa.Table, groups: np.ndarray):
         yield pa.table({"size": np.bincount(groups)})

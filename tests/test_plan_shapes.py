@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INVOICE_HEADER, deliveries_of
-from tillwise import execution
+from tillwise import execution, joins
 from tillwise.frames import top_per_group
 from tillwise.operators.text.vectorizer import Vectorizer
 from tillwise.queries import clustering, features
@@ -16,10 +16,9 @@ from tillwise.workspace import materialize
 
 # The JVM only interprets methods with more bytes of code than this.
 LARGEST_COMPILED_METHOD = 8_000
-NO_BROADCAST_AND_EAGER_SKEW_HANDLING = {
+NO_BROADCAST_OR_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 
@@ -33,11 +32,12 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    for name, value in NO_BROADCAST_AND_EAGER_SKEW_HANDLING.items():
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    for name, value in NO_BROADCAST_OR_SKEW_HANDLING.items():
         spark.conf.set(name, value)
     yield
-    for name in NO_BROADCAST_AND_EAGER_SKEW_HANDLING:
+    for name in NO_BROADCAST_OR_SKEW_HANDLING:
         spark.conf.unset(name)
 
 
@@ -75,8 +75,8 @@ def test_a_term_that_every_product_has_is_split_in_the_join(spark, plan_of, as_i
     everywhere = "array(struct('mug' AS term, 1L AS term_count)) AS counts"
     counts = materialize(spark.range(9_000).selectExpr("id AS product_id", everywhere), "counts")
     vectors = Vectorizer.fit(counts, 9_000).transform(counts)
-    assert {tuple(row["weights"]) for row in vectors.collect()} == {(1.0,)}
-    assert "skew=true" in plan_of(vectors)
+    assert [row["weights"] for row in vectors.collect()] == [[1.0]] * 9_000
+    assert re.search(r"hashpartitioning\(term#\d+, _part", plan_of(vectors))
 
 
 def test_a_large_file_is_split_by_its_scan_instead_of_a_shuffle(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import shuffle_partitions, stored_bytes
@@ -45,7 +45,9 @@ def split_join(
     column ``spread_by``, and the table's rows are copied to each part. ``rows`` is read twice
     unless ``counts`` already has the ``count`` of the common keys.
     """
-    parts = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    # Equal numbers of different widths hash differently, so all sides hash the type of ``rows``.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
+    parts = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, key_hash)
     if not parts:
         return rows.join(table, list(keys), how)
 
@@ -53,7 +55,7 @@ def split_join(
     hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _parts)"))
 
     def with_parts(frame: DataFrame) -> DataFrame:
-        hashed = frame.withColumn("_hash", F.xxhash64(*keys))
+        hashed = frame.withColumn("_hash", key_hash)
         return hashed.join(hot, "_hash", "left").fillna(1, ["_parts"]).drop("_hash")
 
     salted = with_parts(rows).withColumn("_part", F.pmod(F.hash(spread_by), "_parts"))
@@ -61,9 +63,9 @@ def split_join(
     return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
     """The number of parts for the hash of each hot key. There are at most four keys per task."""
     total = counts.agg(F.sum("count")).first()[0] or 0
     share = max(MIN_PART_ROWS, ceil(total / shuffle_partitions(counts.sparkSession) / 4))
-    hot = counts.where(F.col("count") > share).select(F.xxhash64(*keys), "count")
+    hot = counts.where(F.col("count") > share).select(key_hash, "count")
     return {key: ceil(count / share) for key, count in hot.collect()}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import bounded_rows, local_frame
 from tillwise.functions import blocks
+from tillwise.joins import look_up
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.points import (
     TooFewPoints,
@@ -52,7 +53,7 @@ def ward_tree(points: DataFrame, region_rows: int = REGION_ROWS) -> DataFrame:
     places = materialize(distinct_points(points), "places")
     copies = with_row_index(_copy_merges(points, places), ["left_id", "right_id"])
     firsts = copies.groupBy("left_id").agg(F.min("row_index").alias("first"))
-    sized = copies.join(materialize(firsts, "firsts"), "left_id").selectExpr(
+    sized = look_up(copies, materialize(firsts, "firsts"), ["left_id"], "right_id").selectExpr(
         "right_id", "left_id", "height", "row_index - first + 2 AS merged_size"
     )
     return reduce(DataFrame.unionByName, _merge_places(places, region_rows), sized)
@@ -140,7 +141,8 @@ def _merges(points: DataFrame, region_rows: int) -> DataFrame:
 
 def _copy_merges(points: DataFrame, places: DataFrame) -> DataFrame:
     shared = places.where("weight > 1").selectExpr("features", "id AS left_id")
-    copies = points.join(shared, "features").where("id != left_id")
+    crowds = places.selectExpr("features", "weight AS count")
+    copies = look_up(points, shared, ["features"], "id", counts=crowds).where("id != left_id")
     return copies.selectExpr("id AS right_id", "left_id", "0D AS height")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.execution import spread
 from tillwise.frames import with_costly_column
 from tillwise.functions.text import term_words, word_ngrams
+from tillwise.joins import look_up
 from tillwise.operators.text.tokenizers import Tokenizer
 from tillwise.sources import files
 from tillwise.sources.catalog_files import REQUIRED_COLUMNS
@@ -95,9 +96,10 @@ class Vectorizer:
         """
         raw = "term_count * idf" if self.weighting == "tf-idf" else "double(term_count)"
         entry = f"if(df IS NULL, NULL, struct(df, {term} AS term, {raw} AS raw))"
+        held = counts.selectExpr("product_id AS id", "inline_outer(counts)")
+        holders = self.terms.selectExpr("term", "df AS count")
         vectors = (
-            counts.selectExpr("product_id AS id", "inline_outer(counts)")
-            .join(self.terms, "term", "left")
+            look_up(held, self.terms, ["term"], "id", "left", counts=holders)
             .groupBy("id")
             .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
         )
