@@ -3,16 +3,25 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.plain import clustering as plain
 from tests.support import REQUEST_SCHEMA, assert_same_rows, points_of, rows_of
 from tillwise.execution import local_frame
-from tillwise.operators.clustering import eps_grid, kmeans, spectral
+from tillwise.operators.clustering import (
+    eps_grid,
+    k_distance,
+    kmeans,
+    regions,
+    silhouette,
+    spectral,
+)
 from tillwise.operators.clustering.agreement import model_agreement
 from tillwise.operators.clustering.centres import Centres
 from tillwise.operators.clustering.dbscan import DbscanModel, fit_dbscan
 from tillwise.operators.clustering.points import TooFewPoints
+from tillwise.operators.clustering.ward_block import ClusterBlock, merge_block
 from tillwise.operators.products import ProductVectors
 from tillwise.operators.text.merges import TrainingSettings, learn_vocabulary
 from tillwise.operators.text.tokenizers import WordPiece
@@ -52,6 +61,39 @@ def test_hundreds_of_models_are_compared(spark):
     assert_same_rows(compared.groupBy("adjusted_rand").count(), expected)
 
 
+def test_silhouettes_of_more_models_than_one_page(spark, monkeypatch):
+    models = {"even": Centres.of([[0], [5]]), "uneven": Centres.of([[0], [1.5]])}
+    job = points_of(spark, [[0], [1], [4], [6]]), models, 0.001, 0.01
+    expected = rows_of(silhouette.estimate_for_models(*job))
+    monkeypatch.setattr(silhouette, "MAX_MODELS", 1)
+    assert_same_rows(silhouette.estimate_for_models(*job), expected)
+    assert len(expected) == 4
+
+
+@pytest.mark.parametrize("steps", [6, 1_000], ids=["many ties", "few ties"])
+def test_a_region_that_is_cut_again_gives_the_same_merges_and_distances(monkeypatch, steps):
+    chance = np.random.default_rng(0)
+    places = chance.permutation(np.unique(chance.integers(steps, size=(300, 3)), axis=0) / 8)
+    weights = chance.integers(1, 4, len(places))
+    rows = pa.table({"id": np.arange(len(places)), "weight": weights, "features": places.tolist()})
+    rows = rows.append_column("height", [np.zeros(len(places))])
+
+    def results():
+        merged = merge_block(ClusterBlock.from_rows(rows), lambda block: np.inf).merges
+        return merged, list(map(sorted, k_distance._nearest_distances(rows, rows, 9).to_pylist()))
+
+    expected = results()
+    monkeypatch.setattr(regions, "MAX_DIRECT_PAIRS", 0)
+    monkeypatch.setattr(regions, "INNER_BOX_ROWS", 5)
+    assert results() == expected
+
+
+def test_a_huge_region_compares_few_of_its_pairs():
+    cloud = np.random.default_rng(0).random((50_000, 3))
+    met = regions.near_blocks(cloud, cloud, lambda: np.full(len(cloud), 0.03))
+    assert sum(len(rows) * len(columns) for rows, columns in met) < 0.05 * len(cloud) ** 2
+
+
 def test_ward_stands_in_for_spectral_clustering_of_two_places(spark, tmp_path):
     points, registry = points_of(spark, [[3], [1], [3]]), ModelRegistry(spark, str(tmp_path))
     with pytest.raises(TooFewPoints):

@@ -5,8 +5,9 @@ cluster and b the least mean distance to another. It is 0 for a point that is al
 has a score only if n points have 2 to n - 1 labels, and noise is an ordinary label.
 
 Distances are summed per cluster inside bounded tiles, so pairs never leave a task. The exact
-functions measure to every distinct point, which is quadratic by definition. The estimate measures
-every point against the cells of a grid instead. That is linear, and bounds its own error.
+functions measure to every distinct point, which is quadratic by definition; a tile serves both of
+its sides. The estimate measures every point against the cells of a grid instead. That is linear,
+and bounds its own error.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwise.execution import bounded_rows, collect_if_small, local_frame, task_count
 from tillwise.joins import look_up
+from tillwise.operators.clustering.centres import Centres, label_with_each
 from tillwise.operators.clustering.points import (
     dimensions_of,
     distinct_points,
@@ -29,7 +31,7 @@ from tillwise.operators.clustering.points import (
     per_axis,
 )
 from tillwise.operators.clustering.silhouette_block import ClusterCells
-from tillwise.operators.tiles import both_sides, map_large_cells
+from tillwise.operators.tiles import both_sides, map_large_cells, map_tile_pairs
 from tillwise.tasks import map_partitions
 from tillwise.workspace import materialize
 
@@ -39,6 +41,11 @@ MAX_COPIED_CELLS = 200_000
 MAX_MODELS = 20_000
 # For three features, cells of this many cluster radii times sqrt(tolerance) usually suffice.
 _FIRST_CELL_SIDE = 4.5
+_TILE_COLUMNS = ("model AS cell", "id", "features", "cluster_no", "weight")
+_SUMS_SCHEMA = (
+    "model string, id bigint, cluster_no int, weight bigint, "
+    "other int, members bigint, low double, high double"
+)
 
 
 class _Score(NamedTuple):
@@ -52,7 +59,7 @@ class _Score(NamedTuple):
 def point_silhouettes(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For ``(id, features, cluster_no)``, each point's exact a, b, next cluster and silhouette."""
     places = _places(labelled)
-    distances = _mean_distances(places, places, tile_rows)
+    distances = _mean_distances(_exact_sums(places, tile_rows))
     by_place = distances.join(places.select("id", "features"), "id").select(
         "features",
         "cluster_no",
@@ -68,8 +75,8 @@ def point_silhouettes(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFr
 
 def exact_silhouette(labelled: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per cluster: its ``members``, its ``cluster_silhouette`` and the overall score."""
-    places = _places(labelled)
-    clusters = materialize(_tiled_totals(places, places, tile_rows), "silhouettes")
+    sums = _exact_sums(_places(labelled), tile_rows)
+    clusters = materialize(_totals_from_sums(sums), "silhouettes")
     return _scored(clusters, _model_scores(clusters)).drop("model")
 
 
@@ -88,6 +95,17 @@ def estimate_silhouettes(
     return reduce(DataFrame.unionByName, (_scored(*each) for each in passes))
 
 
+def estimate_for_models(
+    points: DataFrame, models: Mapping[str, Centres], tolerance: float, cluster_tolerance: float
+) -> DataFrame:
+    """:func:`estimate_silhouettes` of the labels of any number of models, a page at a time."""
+    named, scored = list(models.items()), []
+    for start in range(0, max(1, len(named)), MAX_MODELS):
+        labelled = label_with_each(points, dict(named[start : start + MAX_MODELS]))
+        scored.append(estimate_silhouettes(labelled, tolerance, cluster_tolerance))
+    return reduce(DataFrame.unionByName, scored)
+
+
 def silhouette_scores(
     labelled: DataFrame, tolerance: float = 0.001, max_copied_cells: int = MAX_COPIED_CELLS
 ) -> dict[str, float | None]:
@@ -113,7 +131,7 @@ def _refine(
         if (few := collect_if_small(cells, max_copied_cells)) is not None:
             totals = _totals_from_copied_cells(points, few)
         else:
-            totals = _tiled_totals(points.selectExpr("*", "1L AS weight"), cells, TILE_ROWS)
+            totals = _totals_from_sums(_tiled_sums(points.selectExpr("*", "1L AS weight"), cells))
         clusters = materialize(totals, "silhouettes")
         precise = {}
         for model, score in _model_scores(clusters).items():
@@ -160,11 +178,11 @@ def _grid_cells(points: DataFrame, dimensions: int) -> DataFrame:
 
 def _totals_from_copied_cells(points: DataFrame, cells: pa.Table) -> DataFrame:
     """Per cluster, bounds on its members' total silhouette."""
-    grids = {model: ClusterCells(own) for model, own in _by_model(cells)}
+    grids = {model: ClusterCells(own) for model, own in _split_by("model", cells)}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for model, own in _by_model(pa.table(batch)):
+            for model, own in _split_by("model", pa.table(batch)):
                 for totals in grids[model].silhouette_totals(own):
                     names = pa.repeat(model, totals.num_rows)
                     yield from totals.append_column("model", names).to_batches()
@@ -176,10 +194,22 @@ def _totals_from_copied_cells(points: DataFrame, cells: pa.Table) -> DataFrame:
     return partial.groupBy("model", "cluster_no").agg(*_sums("members", "low", "high"))
 
 
-def _tiled_totals(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
-    """The same for weighted points and any number of cells."""
+def _exact_sums(places: DataFrame, tile_rows: int) -> DataFrame:
+    """Partial sums of each place's distances to the members of each cluster."""
+    rows = places.selectExpr(*_TILE_COLUMNS, "spread")
+    return map_tile_pairs(rows, tile_rows, _mutual_sums, _SUMS_SCHEMA)
+
+
+def _tiled_sums(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Bounds on such sums, from any number of cells."""
+    rows = both_sides(points.selectExpr(*_TILE_COLUMNS), cells.selectExpr(*_TILE_COLUMNS, "spread"))
+    return map_large_cells(rows, points.count(), TILE_ROWS, _distance_sums, _SUMS_SCHEMA)
+
+
+def _totals_from_sums(sums: DataFrame) -> DataFrame:
+    """Per cluster, bounds on its members' total silhouette."""
     return (
-        _mean_distances(points, cells, tile_rows)
+        _mean_distances(sums)
         .groupBy("model", "cluster_no")
         .agg(
             F.sum("weight").alias("members"),
@@ -189,20 +219,13 @@ def _tiled_totals(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFr
     )
 
 
-def _mean_distances(points: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
+def _mean_distances(sums: DataFrame) -> DataFrame:
     """Per point, bounds on its mean distance to its own cluster and to the nearest other one."""
-    columns = (F.col("model").alias("cell"), "id", "features", "cluster_no", "weight")
-    rows = both_sides(points.select(*columns), cells.select(*columns, "spread"))
-    schema = (
-        "model string, id bigint, cluster_no int, weight bigint, "
-        "other int, members bigint, low double, high double"
-    )
     keys = ("model", "id", "cluster_no", "weight")
     # Means are compared at twelve decimals, so that float noise cannot break a tie.
     closeness = "struct(rint(1e12 * low / members), other)"
     return (
-        map_large_cells(rows, points.count(), tile_rows, _distance_sums, schema)
-        .repartition("model", "id")
+        sums.repartition("model", "id")
         .groupBy(*keys, "other")
         .agg(*_sums("members", "low", "high"))
         .selectExpr("*", "other = cluster_no AS own")
@@ -222,17 +245,36 @@ def _distance_sums(points: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
     """One row per point and cluster of the tile."""
     cells = ClusterCells(targets)
     for chunk, low, high in cells.distance_totals(points):
-        point, cluster = np.divmod(np.arange(low.size), len(cells.clusters))
-        yield pa.table(
-            {
-                "model": chunk["cell"].take(point),
-                **{name: chunk[name].take(point) for name in ("id", "cluster_no", "weight")},
-                "other": cells.clusters[cluster],
-                "members": cells.members[cluster],
-                "low": low.ravel(),
-                "high": high.ravel(),
-            }
-        )
+        yield _sum_rows(chunk, cells.clusters, cells.members, low, high)
+
+
+def _mutual_sums(ours: pa.Table, theirs: pa.Table) -> Iterator[pa.Table]:
+    """The same for the places of both sides, from one measurement of each pair."""
+    if ours is theirs:
+        yield from _distance_sums(ours, theirs)
+        return
+    cells = ClusterCells(theirs)
+    for cluster, places in _split_by("cluster_no", ours):
+        for chunk, forth, back in cells.mutual_totals(places):
+            members = chunk["weight"].to_numpy().sum(keepdims=True)
+            yield _sum_rows(chunk, cells.clusters, cells.members, forth, forth)
+            yield _sum_rows(cells.rows, np.int32([cluster]), members, back, back)
+
+
+def _sum_rows(
+    points: pa.Table, clusters: np.ndarray, members: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> pa.Table:
+    point, cluster = np.divmod(np.arange(low.size), len(clusters))
+    return pa.table(
+        {
+            "model": points["cell"].take(point),
+            **{name: points[name].take(point) for name in ("id", "cluster_no", "weight")},
+            "other": clusters[cluster],
+            "members": members[cluster],
+            "low": low.ravel(),
+            "high": high.ravel(),
+        }
+    )
 
 
 def _silhouette(own: str, other: str) -> Column:
@@ -269,6 +311,6 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _by_model(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
-    for model in rows["model"].unique().to_pylist():
-        yield model, rows.filter(pc.equal(rows["model"], model))
+def _split_by(column: str, rows: pa.Table) -> Iterator[tuple[str | int, pa.Table]]:
+    for value in rows[column].unique().to_pylist():
+        yield value, rows.filter(pc.equal(rows[column], value))

@@ -19,7 +19,7 @@ class ClusterCells:
     """Rows of ``(cluster_no, features, weight, spread)``, grouped by cluster."""
 
     def __init__(self, cells: pa.Table):
-        cells = cells.sort_by("cluster_no")
+        self.rows = cells = cells.sort_by("cluster_no")
         self._starts = blocks.run_starts(cells["cluster_no"].to_numpy())
         self._means = blocks.to_matrix(cells["features"]).astype(float)
         self._weights, self._spreads = cells["weight"].to_numpy(), cells["spread"].to_numpy()
@@ -36,6 +36,21 @@ class ClusterCells:
             high = self._totals(block, self._spreads) if self._spreads.any() else low
             yield points[rows], low, high
 
+    def mutual_totals(self, places: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        """Both directions from one table of distances, where cells are single weighted places.
+
+        Yields chunks of ``places`` with their total distance to each cluster, and each cell's
+        total distance to the chunk.
+        """
+        for rows in blocks.row_slices(places.num_rows, len(self.clusters), _TOTALS_PER_CHUNK):
+            block = blocks.to_matrix(places["features"][rows]).astype(float)
+            weights = places["weight"][rows].to_numpy().astype(float)
+            forth, back = np.empty((len(block), len(self.clusters))), np.zeros(len(self._means))
+            for part, distances in self._distances(block, self._spreads):
+                forth[part] = np.add.reduceat(distances, self._starts, axis=1)
+                back += weights[part] @ distances
+            yield places[rows], forth, back / self._weights
+
     def silhouette_totals(self, points: pa.Table) -> Iterator[pa.Table]:
         """Per cluster, bounds on these points' total silhouette, given all of a model's cells."""
         for chunk, low, high in self.distance_totals(points):
@@ -61,7 +76,16 @@ class ClusterCells:
         return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=scored)
 
     def _totals(self, points: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-        """For each point and cluster, the total of weight * sqrt(d² + spread) over its cells.
+        """For each point and cluster, the total of :meth:`_distances` over its cells."""
+        totals = np.empty((len(points), len(self.clusters)))
+        for rows, distances in self._distances(points, spreads):
+            totals[rows] = np.add.reduceat(distances, self._starts, axis=1)
+        return totals
+
+    def _distances(
+        self, points: np.ndarray, spreads: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """For a few points at a time, weight * sqrt(d² + spread) of every cell.
 
         One matrix product gives all that stands under the root. It loses precision between very
         close points, which are therefore measured again directly. Where the cells only give bounds
@@ -75,11 +99,9 @@ class ClusterCells:
         against = np.vstack([-2 * far.T, np.ones(len(far)), norms + spreads]) * scale
         doubtful = np.sqrt(np.finfo(precision).eps) * norms * scale
         extended, against, doubtful = (x.astype(precision) for x in (extended, against, doubtful))
-        totals = np.empty((len(points), len(self.clusters)))
         for rows in blocks.row_slices(len(near), len(far), _DISTANCES_PER_PRODUCT):
             squared = extended[rows] @ against
             left, right = np.divmod(np.flatnonzero(squared <= doubtful), len(far))
             direct = ((points[rows][left] - self._means[right]) ** 2).sum(axis=1)
             squared[left, right] = (direct + spreads[right]) * scale[right]
-            totals[rows] = np.add.reduceat(np.sqrt(squared, out=squared), self._starts, axis=1)
-        return totals
+            yield rows, np.sqrt(squared, out=squared)

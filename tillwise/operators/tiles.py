@@ -6,7 +6,7 @@ tile of bounded size. Rows are copied once per tile; pairs are never shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -80,6 +80,38 @@ def map_large_cells(
     return map_tiles(with_tiles(rows, probe_rows, tile_rows), kernel, schema, tasks)
 
 
+def map_tile_pairs(rows: DataFrame, tile_rows: int, kernel: TileKernel, schema: str) -> DataFrame:
+    """For symmetric work: cut stored rows into parts by ``id``, and let every two parts meet once.
+
+    A part also meets itself, and is then passed to ``kernel`` as the same object twice.
+    """
+
+    def run(tile: pa.Table) -> Iterator[pa.Table]:
+        lower, upper = tile.filter(tile["is_lower"]), tile.filter(pc.invert(tile["is_lower"]))
+        if tile["is_diagonal"][0].as_py():
+            yield from kernel(tile, tile)
+        elif lower.num_rows and upper.num_rows:
+            yield from kernel(lower, upper)
+
+    count = rows.count()
+    to_fill_cores = min(isqrt(2 * task_count(rows)), count // _MIN_PROBE_ROWS)
+    parts = max(1, to_fill_cores, ceil(count / tile_rows))
+    tasks = min(parts * (parts + 1) // 2, _MAX_TASKS)
+    dealt = (
+        rows.withColumn("_own", F.expr(f"pmod(xxhash64(id), {parts})"))
+        .withColumn("_other", F.expr(f"explode(sequence(0L, {parts - 1}))"))
+        .withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+        .selectExpr(
+            *rows.columns,
+            "_own < _other AS is_lower",
+            "_own = _other AS is_diagonal",
+            "_high * (_high + 1) div 2 + _low AS tile",
+        )
+        .withColumn("task", F.expr(f"int(tile % {tasks})"))
+    )
+    return map_groups(dealt, tasks, ["tile"], run, schema)
+
+
 def tiled_join(
     probes: DataFrame,
     targets: DataFrame,

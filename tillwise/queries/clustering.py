@@ -242,8 +242,8 @@ def silhouette_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of every saved model and segment, within a guaranteed error."""
     points = spread(customer_points(spark, data_dir))
-    labelled = label_with_each(points, saved_models(spark, data_dir))
-    scored = silhouette.estimate_silhouettes(labelled, tolerance=0.005, cluster_tolerance=0.02)
+    models = saved_models(spark, data_dir)
+    scored = silhouette.estimate_for_models(points, models, tolerance=0.005, cluster_tolerance=0.02)
     return scored.withColumnsRenamed({"model": "user_name", "members": "customers"})
 
 
