@@ -3,6 +3,10 @@
 A vector is shuffled to the buckets that hold its terms, at most once to each, and scored there;
 only matches leave a task. Long term lists are split by reach and then tiled, so no task grows
 with the data, and a vector is not sent to the bands that could not reach its bar.
+
+An exact search sends only the rest of a vector from its first term in the bucket. A pair then has
+its whole score where it meets under its rarest shared term, and a lower one anywhere else, so the
+highest score found is the true one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -64,14 +68,18 @@ class TermBuckets:
         def search(meetings: Meetings, bars: np.ndarray) -> list[Matches]:
             return [meetings.best(bars, size, None if exact else depth)]
 
-        return lists.best_distinct(match_in_cells(vectors, slots, self.buckets, search), size)
+        if not exact:
+            return lists.best_distinct(match_in_cells(vectors, slots, self.buckets, search), size)
+        found = match_in_cells(vectors, slots, self.buckets, search, rests_only=True)
+        whole = _highest_scores(found.repartition("id"))
+        return top_per_group(whole, ["id"], lists.best_first(), size).drop("rank")
 
     def above(self, bar: float, reduce: Reducer) -> DataFrame:
         """The matches that reach ``bar``, each once, as far as ``reduce`` keeps them."""
         vectors = _with_reaches(self.vectors.withColumn("bar", F.lit(bar)))
         slots = self._bounded_slots(_slots(vectors).where("reach >= bar"))
-        found = match_in_cells(vectors, slots, self.buckets, all_matches(reduce))
-        return found.dropDuplicates(["id", "other_id"])
+        found = match_in_cells(vectors, slots, self.buckets, all_matches(reduce), rests_only=True)
+        return _highest_scores(found)
 
     def _with_bars(self, size: int, depth: int) -> DataFrame:
         """Add each vector's ``bar`` from a first pass inside one shard of the vectors.
@@ -118,15 +126,21 @@ def all_matches(reduce: Reducer) -> Search:
     return lambda meetings, bars: map(reduce, meetings.matches(bars))
 
 
-def match_in_cells(vectors: DataFrame, slots: DataFrame, buckets: int, search: Search) -> DataFrame:
-    """Let the probes and targets of every tile meet. A slot names a ``place`` in a vector."""
+def match_in_cells(
+    vectors: DataFrame, slots: DataFrame, buckets: int, search: Search, rests_only: bool = False
+) -> DataFrame:
+    """Let the probes and targets of every tile meet. A slot names a ``place`` in a vector.
+
+    With ``rests_only``, a task gets no term of a vector that comes before its first slot there.
+    """
 
     def kernel(rows: pa.Table) -> Iterator[pa.Table]:
         rows = rows.sort_by("id")
         block = SparseBlock(rows)
         lengths, placed = blocks.ragged(rows["slots"])
+        origins = block.starts - rows["skipped"].to_numpy()
         every = Slots(
-            np.repeat(block.starts, lengths) + placed.field("place").to_numpy(),
+            np.repeat(origins, lengths) + placed.field("place").to_numpy(),
             placed.field("cell").dictionary_encode().indices.to_numpy().astype(np.int64),
         )
         is_probe = placed.field("is_probe").to_numpy(zero_copy_only=False)
@@ -145,10 +159,17 @@ def match_in_cells(vectors: DataFrame, slots: DataFrame, buckets: int, search: S
         .groupBy("id", "task", "part")
         .agg(F.collect_list("slot").alias("slots"))
         .join(vectors.select("id", "terms", "weights", "bar"), "id")
+        .withColumn("skipped", F.array_min("slots.place") if rests_only else F.lit(0))
+        .withColumn("terms", F.expr("slice(terms, skipped + 1, size(terms))"))
+        .withColumn("weights", F.expr("slice(weights, skipped + 1, size(weights))"))
     )
     return map_groups(parcels, buckets, ["part"], kernel, lists.MATCH_SCHEMA)
 
 
+def _highest_scores(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("id", "other_id").agg(F.max("score").alias("score"))
+
+
 def _with_reaches(vectors: DataFrame) -> DataFrame:
     def measure(weights: pa.Array) -> pa.Array:
         lengths, values = blocks.ragged(weights)
