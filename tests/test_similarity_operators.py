@@ -162,6 +162,35 @@ def test_dense_neighbours_are_exact_across_cells(spark):
     assert_same_rows(found, _top(_unit(vectors) @ _unit(vectors).T, 4))
 
 
+def test_a_dense_tile_breaks_ties_across_its_products(monkeypatch):
+    monkeypatch.setattr(dense, "_TARGETS_PER_PRODUCT", 7)
+    vectors = np.random.default_rng(1).integers(-1, 2, size=(150, 3)).astype(float)
+    rows = pa.table({"id": np.arange(150), "features": vectors.tolist()})
+    [found] = dense._best_in_tile(5, rows, rows.take(np.arange(150)[::-1]))
+    scores = (_unit(vectors) @ _unit(vectors).T).round(9)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert found["other_id"].to_pylist() == expected.ravel().tolist()
+
+
+def test_approximate_dense_neighbours_keep_their_recall_across_districts(spark):
+    vectors = _unit(np.random.default_rng(2).normal(size=(1_500, 12)))
+    found = dense.approximate_dense_neighbours(points_of(spark, vectors), 5, tile_rows=200)
+    left, _, right, scores = map(np.array, zip(*rows_of(found)))
+    exact = vectors @ vectors.T
+    assert len(set(zip(left, right))) == 7_500 and np.allclose(scores, exact[left, right])
+    assert np.mean(scores >= np.sort(exact, axis=1)[left, -6] - 1e-9) >= 0.82
+
+
+def test_symmetric_tiles_hold_each_pair_once(spark):
+    def pairs(ours, theirs):
+        left, right = (side.ravel() for side in np.meshgrid(ours["id"], theirs["id"]))
+        kept = left <= right if ours is theirs else slice(None)
+        yield pa.table({"a": np.minimum(left, right)[kept], "b": np.maximum(left, right)[kept]})
+
+    met = tiles.map_tile_pairs(spark.range(40), 3, pairs, "a bigint, b bigint")
+    assert sorted(rows_of(met)) == [(a, b) for a in range(40) for b in range(a, 40)]
+
+
 @pytest.mark.parametrize("search", [dense.dense_neighbours, dense.approximate_dense_neighbours])
 def test_short_dense_lists_keep_negative_scores(spark, search):
     found = search(points_of(spark, [[1, 0], [-1, 0], [0, 0]]), 10)

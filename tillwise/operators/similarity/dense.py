@@ -2,13 +2,14 @@
 
 Vectors are grouped into cells around a bounded number of directions, and each visits only some
 cells. The exact search skips the cells that the triangle inequality rules out. The approximate one
-visits as many of the closest cells as a measured recall demands. Tiles of a cell are scored by
-matrix products, and only each tile's best matches are shuffled.
+visits as many of the closest cells as a measured recall demands. Its cells are small, so that few
+pairs are compared, and lie in large districts, so that a vector is shuffled to few tasks. Tiles
+are scored by matrix products, and only each tile's best matches are shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from tillwise.workspace import materialize
 
 TILE_ROWS = 16_384
 MAX_CELLS = 4_096
-MIN_APPROXIMATE_CELLS = 16
-APPROXIMATE_CELL_ROWS = 1_024
-SAMPLE_PER_CELL = 64
+# The approximate search has this many cells times the square root of the number of vectors.
+CELLS_PER_ROOT = 4
+SAMPLE_PER_CELL = 32
 RECALL_SAMPLE = 256
 _ANGLE_SLACK = 1e-6
-_SCORES_PER_PRODUCT = 1 << 21
+_SCORES_PER_PRODUCT = 1 << 19
+_TARGETS_PER_PRODUCT = 2_048
+_NO_BAR = -2.0
 
 
 def dense_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -44,7 +47,7 @@ def dense_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) ->
     if len(index.directions) > 1:
         best = materialize(best, "seeds")
         askers = index.homes.where("asks").join(lists.score_to_beat(best, k + 1), "id", "left")
-        visits = index.promising_visits(askers.fillna(-2.0, ["bar"]))
+        visits = index.promising_visits(askers.fillna(_NO_BAR, ["bar"]))
         best = index.search(visits, k + 1, known=best)
     return copies.share_lists(copies.as_lists(best), k)
 
@@ -56,10 +59,9 @@ def approximate_dense_neighbours(
     copies = lists.Copies.collapse(vectors, ["features"], keep=k + 1)
     kept = materialize(copies.kept, "distinct")
     count = kept.count()
-    cells = max(MIN_APPROXIMATE_CELLS, count // APPROXIMATE_CELL_ROWS)
-    index = _CellIndex(kept, count, cells, tile_rows)
-    visits = index.closest_visits(index.cells_needed(k + 1, recall), k + 1)
-    return copies.share_lists(copies.as_lists(index.search(visits, k + 1)), k)
+    index = _CellIndex(kept, count, CELLS_PER_ROOT * isqrt(count), tile_rows)
+    best = index.search_closest(index.cells_needed(k + 1, recall), k + 1)
+    return copies.share_lists(copies.as_lists(best), k)
 
 
 class _CellIndex:
@@ -74,7 +76,10 @@ class _CellIndex:
         if cells == 1:
             return
         sample = sample_points(vectors, count, cells * SAMPLE_PER_CELL)
-        self.directions = directions = _fit_directions(_unit(sample["features"]), cells)
+        directions = _fit_directions(_unit(sample["features"]), cells)
+        # Close cells get close numbers, and so tend to share a district.
+        broad = _closest(directions, _fit_directions(directions, isqrt(cells)))[0]
+        self.directions = directions = directions[np.argsort(broad, kind="stable")]
 
         def locate(features: pa.Array) -> pa.Array:
             cell, cosine = _closest(_unit(features), directions)
@@ -105,13 +110,13 @@ class _CellIndex:
             gaps = np.maximum(_angle(cosines) - radii - _ANGLE_SLACK, 0)
             return (np.cos(gaps) >= bar[:, None]) & (np.arange(len(radii)) != home[:, None])
 
-        return self._visits(askers, choose, "cell", "bar")
+        return self._visits(askers, choose, 1, "cell", "bar")
 
-    def closest_visits(self, cells: int, size: int) -> DataFrame:
-        """Send each vector to its closest ``cells``, or more if those hold under ``size``."""
+    def search_closest(self, cells: int, size: int) -> DataFrame:
+        """Each vector's best in its closest ``cells``, or in more if those hold under ``size``."""
         askers = self.homes.where("asks")
         if len(self.directions) == 1:
-            return askers
+            return self.search(askers, size)
         sizes = self.sizes
 
         def choose(cosines: np.ndarray) -> np.ndarray:
@@ -120,7 +125,14 @@ class _CellIndex:
             wanted[:, :cells] = True
             return np.take_along_axis(wanted, order.argsort(axis=1), axis=1)
 
-        return self._visits(askers, choose)
+        width = max(1, self.tile_rows * len(sizes) // self.count)
+        residents = self.homes.where("offered").selectExpr(
+            "id", "features", f"cell div {width} AS cell", "array(int(cell)) AS cells"
+        )
+        rows = both_sides(self._visits(askers, choose, width), residents)
+        kernel = partial(_best_in_district, size)
+        found = map_large_cells(rows, self.count, 2 * self.tile_rows, kernel, lists.MATCH_SCHEMA)
+        return lists.best_distinct(found, size)
 
     def cells_needed(self, size: int, recall: float) -> int:
         """How many closest cells hold the share ``recall`` of a few vectors' true neighbours."""
@@ -144,20 +156,31 @@ class _CellIndex:
         holding = cosines[np.arange(len(cosines)), truth["cell"].to_numpy()]
         return ceil(np.quantile((cosines >= holding[:, None]).sum(axis=1), recall))
 
-    def _visits(self, askers: DataFrame, choose: Callable, *columns: str) -> DataFrame:
-        """One row per vector and each cell that ``choose`` picks from its cosines to them all."""
+    def _visits(self, askers: DataFrame, choose: Callable, width: int, *columns: str) -> DataFrame:
+        """The ``cells`` that ``choose`` picks from a vector's cosines to them all.
+
+        There is one row per vector and district of ``width`` cells, whose number is ``cell``.
+        """
         directions = self.directions
 
         def route(features: pa.Array, *extras: pa.Array) -> pa.Array:
             vectors, extras, parts = _unit(features), [each.to_numpy() for each in extras], []
             for rows in blocks.row_slices(len(vectors), len(directions), _SCORES_PER_PRODUCT):
                 chosen = choose(vectors[rows] @ directions.T, *(each[rows] for each in extras))
-                parts.append(blocks.from_ragged(chosen.sum(axis=1), np.nonzero(chosen)[1]))
+                parts.append(_by_district(chosen, width))
             return pa.concat_arrays(parts)
 
-        cells = arrow_function(route, "array<bigint>")("features", *columns)
-        routed = materialize(askers.select("id", "features", cells.alias("cells")), "visits")
-        return routed.select("id", "features", F.explode("cells").alias("cell"))
+        plan = arrow_function(route, "array<struct<cell: bigint, cells: array<int>>>")
+        routed = askers.select("id", "features", plan("features", *columns).alias("route"))
+        return materialize(routed, "visits").select("id", "features", F.inline("route"))
+
+
+def _by_district(chosen: np.ndarray, width: int) -> pa.Array:
+    rows, cells = np.nonzero(chosen)
+    starts = blocks.run_starts(rows * chosen.shape[1] + cells // width)
+    inside = blocks.from_ragged(np.diff(starts, append=len(cells)), cells.astype(np.int32))
+    stops = pa.StructArray.from_arrays([cells[starts] // width, inside], ["cell", "cells"])
+    return blocks.from_ragged(np.bincount(rows[starts], minlength=len(chosen)), stops)
 
 
 def _unit(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -189,14 +212,66 @@ def _fit_directions(sample: np.ndarray, cells: int, iterations: int = 8) -> np.n
 
 
 def _best_in_tile(size: int, probes: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
+    everyone = np.arange(probes.num_rows), np.arange(targets.num_rows)
+    yield _best_of_meetings(size, probes, targets.sort_by("id"), [everyone])
+
+
+def _best_in_district(size: int, probes: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
+    def by_cell(rows: pa.Table) -> dict[int, np.ndarray]:
+        lengths, cells = blocks.ragged(rows["cells"])
+        return blocks.grouped(cells.to_numpy(), np.arange(len(rows), dtype="i4").repeat(lengths))
+
     targets = targets.sort_by("id")
+    visitors, residents = by_cell(probes), by_cell(targets)
+    meetings = ((visitors[cell], residents[cell]) for cell in visitors if cell in residents)
+    yield _best_of_meetings(size, probes, targets, meetings)
+
+
+def _best_of_meetings(
+    size: int,
+    probes: pa.Table,
+    targets: pa.Table,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> pa.Table:
+    """Each probe's ``size`` best among the rows that it meets. Targets ascend by id."""
     ours, theirs = _unit(probes["features"]), _unit(targets["features"])
-    cut = max(0, len(theirs) - size)
-    for rows in blocks.row_slices(len(ours), len(theirs), _SCORES_PER_PRODUCT):
-        scores = ours[rows] @ theirs.T
-        bars = np.partition(scores, cut, axis=1)[:, cut] - SCORE_SLACK
-        places = np.flatnonzero(scores >= bars[:, None])
-        places = places[blocks.best_per_owner(places // len(theirs), scores.flat[places], size)]
-        left, right = np.divmod(places, len(theirs))
-        ids, other_ids = probes["id"][rows].take(left), targets["id"].take(right)
-        yield pa.table({"id": ids, "other_id": other_ids, "score": scores.flat[places]})
+    leaders = _Leaders(len(ours), size)
+    for visitors, residents in meetings:
+        for columns in np.array_split(residents, ceil(len(residents) / _TARGETS_PER_PRODUCT)):
+            against = theirs[columns].T
+            for part in blocks.row_slices(len(visitors), len(columns), _SCORES_PER_PRODUCT):
+                leaders.offer(visitors[part], columns, ours.take(visitors[part], 0) @ against)
+    left, right, scores = leaders.settle()
+    ids, other_ids = probes["id"].take(left), targets["id"].take(right)
+    return pa.table({"id": ids, "other_id": other_ids, "score": scores})
+
+
+class _Leaders:
+    """Each row's best columns so far. Only scores that reach a row's bar are ever sorted."""
+
+    def __init__(self, rows: int, size: int) -> None:
+        self._size, self._bars = size, np.full(rows, _NO_BAR)
+        self._held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        self._unsorted = 0
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+        if len(columns) >= self._size and (new := self._bars[rows] == _NO_BAR).any():
+            last = np.partition(scores[new], -self._size, axis=1)[:, -self._size]
+            self._bars[rows[new]] = last - SCORE_SLACK
+        left, right = np.divmod(np.flatnonzero(scores >= self._bars[rows, None]), len(columns))
+        self._held.append((rows[left], columns[right], scores[left, right]))
+        self._unsorted += len(left)
+        if self._unsorted > 2 * self._size * len(self._bars):
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, columns and scores of the leaders, with ties going to the lower column."""
+        left, right, scores = map(np.concatenate, zip(*self._held))
+        order = np.argsort(right)
+        kept = order[blocks.best_per_owner(left[order], scores[order], self._size)]
+        left, right, scores = left[kept], right[kept], scores[kept]
+        counts = np.bincount(left, minlength=len(self._bars))
+        full = counts == self._size
+        self._bars[full] = scores[np.cumsum(counts)[full] - 1] - SCORE_SLACK
+        self._held, self._unsorted = [(left, right, scores)], 0
+        return left, right, scores
