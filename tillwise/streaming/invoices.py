@@ -75,10 +75,13 @@ class RunningTotals:
         sales = invoices.priced_sales(keyed, self.as_of).select("digest", *rfm.SALE_COLUMNS)
         totals = rfm.customer_totals(sales.dropDuplicates(["digest"]))
         return start_stream(
-            totals, self.store.path, self._upsert, output_mode="update", every=every
+            totals, self.store.path, self._upsert, output_mode="update", every=every, read_once=True
         )
 
     def _upsert(self, changed: DataFrame, number: int) -> None:
+        if number in self.store.versions():
+            # A repeated batch adds no version, but Spark saves its state only if it is computed.
+            changed.write.save(format="noop", mode="append")
         self.store.commit({"totals": changed}, version=number)
         self.store.compact("totals", "customer_id")
 

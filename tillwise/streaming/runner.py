@@ -30,18 +30,21 @@ def start_stream(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    read_once: bool = False,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``, with progress kept under ``folder``.
 
     The stream ends when it has caught up, unless ``every`` names an interval such as "1 minute".
     After a stop, the last batch is handed over again under the same number. A handler that commits
     it as that version of a ``VersionedFolder`` therefore takes effect exactly once.
+
+    The handler gets a stored copy of the batch, unless it promises to ``read_once`` all its rows.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, "batch", spark), number)
+            handle(batch if read_once else materialize(batch, "batch", spark), number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run)
