@@ -91,9 +91,9 @@ def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, task_nodes:
     )
     sketches = materialize(_sketches(rows, minhash), "sketches")
     nodes = materialize(_equal_sets(sketches), "sets")
-    blocks = connected_components(_collisions(_prefixes(nodes, minhash), minhash, task_nodes))
+    blocks = _components(_collisions(_prefixes(nodes, minhash), minhash, task_nodes))
     members = _with_texts(nodes.join(blocks.withColumnRenamed("component", "block"), "node"), rows)
-    components = connected_components(_confirmed_links(members, minhash, task_nodes))
+    components = _components(_confirmed_links(members, minhash, task_nodes))
 
     grouped = nodes.join(components, "node", "left").where("count > 1 OR component IS NOT NULL")
     grouped = grouped.selectExpr("fingerprint", "first", "coalesce(component, node) AS component")
@@ -110,6 +110,15 @@ def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, task_nodes:
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The components of links that a Python step gives.
+
+    They are stored first. Two Python steps in one task would double an executor's pool of workers
+    for good, and each worker keeps its own copy of the models that later jobs load.
+    """
+    return connected_components(materialize(links, "links"))
+
+
 def _sketches(rows: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's sketch, and a ``node`` number that is stable once the table is stored."""
 
@@ -201,7 +210,7 @@ def _confirmed_links(members: DataFrame, minhash: MinHash, task_nodes: int) -> D
 
     chunks = [in_chunks("inner" if seed else "left", seed) for seed in range(_CHUNKINGS)]
     links = map_runs(reduce(DataFrame.union, chunks), ["block", "chunk", "seed"], confirm, _LINKS)
-    components = connected_components(links)
+    components = _components(links)
     split = with_component(chunks[-1].select(members.columns), "node", components)
     remaining = _remaining_links(materialize(split, "split-blocks"), minhash, task_nodes)
     return components.toDF("src", "dst").union(remaining)
