@@ -79,6 +79,15 @@ def test_a_term_that_every_product_has_is_split_in_the_join(spark, plan_of, as_i
     assert re.search(r"hashpartitioning\(term#\d+, _part", plan_of(vectors))
 
 
+@pytest.mark.parametrize("terms", [0, 1], ids=["no term", "a dropped term"])
+def test_a_hot_key_outside_the_vocabulary_is_split_too(spark, plan_of, as_if_large, terms):
+    held = f"slice(array(struct('mug' AS term, 1L AS term_count)), 1, {terms}) AS counts"
+    counts = materialize(spark.range(9_000).selectExpr("id AS product_id", held), "counts")
+    vectors = Vectorizer.fit(counts, 9_000, max_df=10).transform(counts)
+    assert re.search(r"hashpartitioning\(term#\d+, _part", plan_of(vectors))
+    assert [row["weights"] for row in vectors.collect()] == [[]] * 9_000
+
+
 def test_a_large_file_is_split_by_its_scan_instead_of_a_shuffle(
     spark, tmp_path, plan_of, monkeypatch
 ):

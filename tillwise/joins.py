@@ -42,12 +42,13 @@ def split_join(
     """An inner or left join of ``rows``, whose keys may be hot, to a table with few rows per key.
 
     A key with over a quarter of a task's share of the rows is cut into parts by the hash of the
-    column ``spread_by``, and the table's rows are copied to each part. ``rows`` is read twice
+    column ``spread_by``, and the table's rows are copied to each part. ``rows`` is counted first,
     unless ``counts`` already has the ``count`` of the common keys.
     """
     # Equal numbers of different widths hash differently, so all sides hash the type of ``rows``.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
-    parts = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, key_hash)
+    total = rows.count() if counts is None else counts.agg(F.sum("count")).first()[0] or 0
+    parts = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, total, key_hash)
     if not parts:
         return rows.join(table, list(keys), how)
 
@@ -63,9 +64,8 @@ def split_join(
     return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
 
 
-def _hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
+def _hot_keys(counts: DataFrame, total: int, key_hash: Column) -> dict[int, int]:
     """The number of parts for the hash of each hot key. There are at most four keys per task."""
-    total = counts.agg(F.sum("count")).first()[0] or 0
     share = max(MIN_PART_ROWS, ceil(total / shuffle_partitions(counts.sparkSession) / 4))
     hot = counts.where(F.col("count") > share).select(key_hash, "count")
     return {key: ceil(count / share) for key, count in hot.collect()}

@@ -97,9 +97,9 @@ class Vectorizer:
         raw = "term_count * idf" if self.weighting == "tf-idf" else "double(term_count)"
         entry = f"if(df IS NULL, NULL, struct(df, {term} AS term, {raw} AS raw))"
         held = counts.selectExpr("product_id AS id", "inline_outer(counts)")
-        holders = self.terms.selectExpr("term", "df AS count")
+        # The vocabulary cannot tell the hot keys: it lacks dropped, new and null terms.
         vectors = (
-            look_up(held, self.terms, ["term"], "id", "left", counts=holders)
+            look_up(held, self.terms, ["term"], "id", "left")
             .groupBy("id")
             .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
         )
