@@ -82,6 +82,8 @@ class CustomerLedger:
         )
         draft.commit({"as_of": self.as_of.isoformat()})
         self.store.compact("totals", "customer_id")
+        self.store.bundle("sales", "month")
+        self.store.bundle("files", "file_id")
 
     def totals(self) -> DataFrame:
         return self.store.upserted("totals", "customer_id")

@@ -9,7 +9,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tillwise.execution import concurrently
 from tillwise.frames import having_key, lacking_key
 from tillwise.sources import files
 
-# A keyed table is compacted once this many versions have changed it.
+# A table is compacted or bundled once this many versions have changed it.
 COMPACT_AFTER = 64
 
 _MANIFESTS = "manifests"
@@ -77,7 +77,7 @@ class VersionedFolder:
 
     def appended(self, name: str) -> DataFrame:
         """The rows of all versions together."""
-        return self._read(name, self._saved()).drop("_version")
+        return self._appended(name, self._saved())
 
     def upserted(self, name: str, key: str, among: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest version that wrote it, for all keys or those of ``among``.
@@ -107,6 +107,27 @@ class VersionedFolder:
         if len(later := [each for each in self.versions() if each > folded]) >= COMPACT_AFTER:
             self._compacted(name).commit({name: self.upserted(name, key)}, version=later[-1])
 
+    def bundle(self, name: str, order: str) -> None:
+        """Like :meth:`compact`, for a table that only grows. Each file is sorted by ``order``.
+
+        Only the new versions are copied, and bundles are bundled in their turn. So both the folders
+        to read and the copies of a row grow with the logarithm of the number of batches.
+        """
+        bundles = self._compacted(name)
+        last = max(bundles.versions(), default=-1)
+        if len(loose := [each for each in self.versions() if each > last]) >= COMPACT_AFTER:
+            rows = self._read(name, loose).drop("_version").sortWithinPartitions(order)
+            bundles.commit({name: rows}, version=loose[-1])
+            bundles.bundle(name, order)
+
+    def _appended(self, name: str, versions: list[int]) -> DataFrame:
+        bundles = self._compacted(name)
+        bundled = [each for each in bundles.versions() if each <= versions[-1]]
+        parts = [bundles._appended(name, bundled)] if bundled else []
+        if loose := [each for each in versions if not bundled or each > bundled[-1]]:
+            parts.append(self._read(name, loose).drop("_version"))
+        return reduce(DataFrame.unionByName, parts)
+
     def _compacted(self, name: str) -> "VersionedFolder":
         return VersionedFolder(self.spark, files.join(self.path, _COMPACTED, name))
 
