@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INVOICE_HEADER, deliveries_of
+from tests.support import AS_OF, INVOICE_HEADER, deliveries_of
 from tillwise import execution, joins
 from tillwise.frames import top_per_group
 from tillwise.operators.text.vectorizer import Vectorizer
+from tillwise.plans.ledger import CustomerLedger
 from tillwise.queries import clustering, features
-from tillwise.sources.invoice_files import scan_invoice_files
+from tillwise.sources.invoice_files import accepted_lines, scan_invoice_files
 from tillwise.sources.tables import write_table
 from tillwise.workspace import materialize
 
@@ -64,6 +65,17 @@ def test_one_huge_delivery_among_many_files_is_parsed_by_all_cores(spark, tmp_pa
     assert max(row["count"] for row in shares.collect()) < 120
 
 
+def test_the_digests_of_a_large_batch_are_not_broadcast(spark, tmp_path, plan_of, monkeypatch):
+    ledger = CustomerLedger(spark, str(tmp_path), AS_OF)
+    history = deliveries_of(spark, INVOICE_HEADER + "\nA1,1,mug,1,3/7/24 9:05,2,7")
+    ledger.start_from(accepted_lines(scan_invoice_files(history)))
+    batch = ledger.store.table("sales")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(ledger._unseen(batch)))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    assert not re.search("BroadcastHashJoin.*LeftSemi", plan_of(ledger._unseen(batch)))
+    assert ledger._unseen(batch).count() == 0
+
+
 def test_a_top_k_is_cut_before_its_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("team", F.col("id") > 5)
     assert re.search(
