@@ -1,5 +1,6 @@
 """Where scratch tables go, and when they are removed."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -41,3 +42,24 @@ def test_a_loop_keeps_only_its_latest_state(spark):
         state.replace(table.selectExpr("bigint(raise_error('broken off')) AS id"))
     assert [files.exists(spark, path) for path in written] == [False, False, True]
     assert sorted(row["id"] for row in table.collect()) == [3, 4, 5]
+
+
+def test_a_step_stored_alone_leaves_neither_scratch_tables_nor_shuffles(spark):
+    disks, inner = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), []
+
+    def shuffles():
+        return {name for name in disks.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    def step():
+        counts = workspace.materialize(spark.range(9).groupBy("id").count(), "counts")
+        inner.extend(counts.inputFiles())
+        return counts.groupBy("count").agg({"id": "sum"})
+
+    earlier = shuffles()
+    stored = workspace.materialize_alone(spark, step, "totals")
+    assert inner and not any(files.exists(spark, path) for path in inner)
+    assert stored.collect() == [(1, 36)]
+    deadline = time.monotonic() + 10
+    while shuffles() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles() <= earlier
