@@ -77,3 +77,12 @@ def test_splitting_changes_no_row(spark, monkeypatch, job):
     monkeypatch.setattr(joins, "_hot_keys", watched)
     assert_same_rows(job(spark), expected)
     assert expected and any(found)
+
+
+def test_a_customer_who_overfills_a_task_gets_the_same_proposals(spark, monkeypatch):
+    buyers = "if(id < 50, nullif(id div 25, 1), id div 3) AS customer_id"
+    bought, lists = spark.range(150).selectExpr(buyers, HOT_PRODUCT), _catalogue(spark)[0]
+    expected = rows_of(recommendations.recommend(bought, lists))
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_TASK", 20)
+    assert_same_rows(recommendations.recommend(bought, lists), expected)
+    assert {0, None, 20} <= {row[0] for row in expected}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_OF, INVOICE_HEADER, deliveries_of
 from tillwise import execution, joins
 from tillwise.frames import top_per_group
+from tillwise.operators.recommendations import recommend
 from tillwise.operators.text.vectorizer import Vectorizer
 from tillwise.plans.ledger import CustomerLedger
 from tillwise.queries import clustering, features
@@ -76,6 +77,13 @@ def test_the_digests_of_a_large_batch_are_not_broadcast(spark, tmp_path, plan_of
     assert ledger._unseen(batch).count() == 0
 
 
+def test_proposals_are_totalled_and_ranked_without_being_shuffled(spark, plan_of):
+    bought = spark.range(60).selectExpr("id div 3 AS customer_id", "id % 7 AS product_id")
+    lists = spark.range(21).selectExpr("id % 7 AS product_id", "id AS candidate_id", "0.5D score")
+    above, found, _ = plan_of(recommend(bought, lists)).partition("Generate inline")
+    assert found and "Exchange" not in above
+
+
 def test_a_top_k_is_cut_before_its_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("team", F.col("id") > 5)
     assert re.search(
