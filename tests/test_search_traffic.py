@@ -1,10 +1,12 @@
-"""What the by-term search sends between tasks. All vectors are made up for the tests."""
+"""What the by-term search sends and holds. All vectors are made up for the tests."""
+
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from tillwise.functions import blocks
-from tillwise.operators.similarity import parcels
+from tillwise.operators.similarity import parcels, sparse_block
 
 
 def _idf(dfs):
@@ -54,3 +56,22 @@ def test_a_common_term_pairs_what_could_match_once_in_bounded_tiles():
     across = np.not_equal.outer(sides, sides)
     assert (met[across & (np.add.outer(bands, bands) < parcels.BANDS)] == 1).all()
     assert met[across].mean() < 0.7
+
+
+def test_long_near_copies_are_scored_in_bounded_memory():
+    vectors = 1 + np.random.default_rng(2).random((400, 200)) / 100
+    vectors[:, 0] = 3
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    entries = {"terms": np.tile(np.arange(200), (400, 1)), "weights": vectors}
+    rows = pa.table(
+        {"id": np.arange(400)}
+        | dict.fromkeys(("asks", "offered"), np.ones(400, dtype=bool))
+        | {name: blocks.from_matrix(values) for name, values in entries.items()}
+    )
+    tracemalloc.start()
+    found = sparse_block.Meetings.under_terms(rows).best(np.full(400, 0.99), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = np.argsort(-(vectors @ vectors.T).round(9), axis=1, kind="stable")[:, :3]
+    assert found.right.tolist() == expected.ravel().tolist()
+    assert peak < 100 << 20
