@@ -1,5 +1,6 @@
 """The searches against all-pairs NumPy, with bounds small enough to force every split."""
 
+import re
 from unittest.mock import patch
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, points_of, rows_of
 from tillwise.execution import local_frame
 from tillwise.operators import tiles
-from tillwise.operators.similarity import dense, sparse, sparse_block
+from tillwise.operators.similarity import dense, jaccard, sparse, sparse_block
 from tillwise.operators.similarity.baskets import companions
 from tillwise.operators.similarity.jaccard import jaccard_pairs, minhash_pairs
 
@@ -137,6 +138,21 @@ def test_jaccard_pairs_include_exactly_one_half(spark, counts):
     assert len(estimated) >= 0.95 * len(expected)
 
 
+def test_minhash_takes_more_tasks_for_more_band_keys(spark, counts, monkeypatch, capsys):
+    members, match = _sparse(spark, (counts > 0).astype(int)), jaccard.match_in_cells
+
+    def explained(*arguments):
+        found = match(*arguments)
+        found.explain()
+        return found
+
+    expected = rows_of(minhash_pairs(members, 0.5))
+    monkeypatch.setattr(jaccard, "BAND_KEYS_PER_TASK", 64 * 25)
+    monkeypatch.setattr(jaccard, "match_in_cells", explained)
+    assert_same_rows(minhash_pairs(members, 0.5), expected)
+    assert re.search(r"hashpartitioning\(id#\d+L, 12\)", capsys.readouterr().out)
+
+
 def test_a_threshold_of_zero_is_refused(spark, counts):
     with pytest.raises(ValueError, match="threshold"):
         sparse.sparse_pairs(_sparse(spark, _unit(counts)), 0)
