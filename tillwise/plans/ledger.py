@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.execution import collect_bounded, concurrently
 from tillwise.functions.numbers import fingerprint
-from tillwise.joins import broadcast_only_if_small
+from tillwise.joins import broadcast_only_if_small, shuffle_if_large
 from tillwise.operators import invoices, rfm
 from tillwise.sources.delimited import as_struct
 from tillwise.sources.invoice_exports import EXPORT_SCHEMA, FURTHER, scan_exports
@@ -128,7 +128,7 @@ class CustomerLedger:
         months = collect_bounded(sales.select("month").distinct(), _POSSIBLE_MONTHS, "months")
         seen = self.store.appended("sales").where(F.col("month").isin(months["month"].to_pylist()))
         repeats = seen.join(broadcast_only_if_small(sales.select("digest")), "digest", "left_semi")
-        return sales.join(repeats, "digest", "left_anti")
+        return shuffle_if_large(sales).join(repeats, "digest", "left_anti")
 
 
 def _layout_of(history: DataFrame) -> StructType:
