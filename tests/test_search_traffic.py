@@ -1,12 +1,14 @@
 """What the by-term search sends and holds. All vectors are made up for the tests."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 
-from tillwise.functions import blocks
-from tillwise.operators.similarity import parcels, sparse_block
+from tillwise.functions import blocks, packing
+from tillwise.operators.similarity import lists, parcels, sparse_block
+from tillwise.operators.text.vectorizer import Vectorizer
 
 
 def _idf(dfs):
@@ -40,6 +42,66 @@ def test_parcels_keep_the_scores_in_under_five_bytes_a_weight():
     assert sum(parcel.nbytes for parcel in sent) < 5 * weights
 
 
+def test_terms_of_one_longest_word_are_one_family(spark):
+    terms = "array('teapot', 'red teapot', 'teapot lid', 'red teapot lid', 'red')"
+    counts = spark.sql(f"SELECT transform({terms}, term -> struct(term, 1L term_count)) counts")
+    keys = dict(Vectorizer.fit(counts, 1).terms.select("term", "term_key").collect())
+    families = {term: key % parcels.FAMILIES for term, key in keys.items()}
+    assert len(set(keys.values())) == 5
+    assert [term for term in keys if families[term] != families["teapot"]] == ["red"]
+
+
+def test_a_vector_travels_once_for_a_family_unless_that_overfills_a_bucket():
+    def pieces_by_bucket(families):
+        terms = families[:, None] + parcels.FAMILIES * np.arange(3_600).reshape(600, 6)
+        entries = {"terms": terms, "dfs": np.full((600, 6), 2), "weights": np.full((600, 6), 0.4)}
+        rows = pa.record_batch(
+            {"id": np.arange(600), "shard": np.zeros(600, dtype=np.int32), "bar": np.zeros(600)}
+            | dict.fromkeys(("asks", "offered"), np.ones(600, dtype=bool))
+            | {name: blocks.from_matrix(values) for name, values in entries.items()}
+        )
+        untiled = parcels.CommonTerms(families[:0], np.zeros((0, 2, parcels.BANDS), dtype=int), 1)
+        packer = parcels.Packer(600, parcels.no_rarity)
+        loads = pa.Table.from_batches(packer.loads(600, iter([rows])))
+        loads = parcels.by_family(loads["term"].to_numpy(), loads["weights"].to_numpy())
+        sent = replace(packer, family_loads=loads).pack(untiled, 12, iter([rows]))
+        return [len(packing.flat(packing.opened(each["parcel"]), "id")) for each in sent]
+
+    assert pieces_by_bucket(np.arange(600)) == [50] * 12
+    crowded = pieces_by_bucket(np.zeros(600, dtype=int))
+    assert len(crowded) == 12 and max(crowded) < 1.3 * min(crowded)
+
+
+def test_whole_vectors_come_out_of_their_parcels_unchanged():
+    random = np.random.default_rng(3)
+    terms = random.integers(-(1 << 63), 1 << 63, (700, 100))
+    entries = {"terms": terms, "dfs": terms % 2_000, "weights": random.random((700, 100)) / 10}
+    entries["weights"][:, 0] = 0
+    labels = {"id": np.arange(700), "copy_key": [{"high": n, "low": -n} for n in range(700)]}
+    labels |= {role: random.random(700) < 0.5 for role in ("asks", "offered")}
+    # The three parcels need one, two and four bytes to number their terms.
+    rows = pa.record_batch(
+        {"task": np.digitize(np.arange(700), [2, 20])}
+        | labels
+        | {name: blocks.from_matrix(values) for name, values in entries.items()}
+    )
+    got = parcels.unpack_whole(pa.Table.from_batches(parcels.pack_whole(_idf, iter([rows]))), _idf)
+    assert got.select(list(labels)) == pa.table(labels)
+    assert all((blocks.to_matrix(got[name]) == entries[name]).all() for name in ("terms", "dfs"))
+    assert np.abs(blocks.to_matrix(got["weights"]) - entries["weights"]).max() < 1e-15
+
+
+def test_copies_are_folded_without_a_shuffle_of_their_own(spark, capsys):
+    terms = "array(if(id < 900, 0, id div 7)) AS terms"
+    vectors = spark.range(1_000).selectExpr("id", terms, "id < 950 AS asks", "id != 920 AS offered")
+    copies = lists.Copies.collapse(vectors, ["terms"], keep=3)
+    thinned = copies.thinned()
+    thinned.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and thinned.count() == 103
+    kept, expected = lists.kept_copies(thinned.toArrow(), 3), copies.kept.toArrow().sort_by("id")
+    assert kept.to_pylist() == expected.to_pylist()
+
+
 def test_a_common_term_pairs_what_could_match_once_in_bounded_tiles():
     sides = np.arange(1_200) % 2
     bands = np.random.default_rng(1).integers(parcels.BANDS, size=1_200)
