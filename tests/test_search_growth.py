@@ -4,9 +4,10 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tillwise.functions import blocks
-from tillwise.operators.similarity import sparse_block
+from tillwise.operators.similarity import parcels, sparse_block
 
 
 def _rows(terms, weights, dfs=2, bar=0.0):
@@ -32,3 +33,22 @@ def test_a_crowded_term_ranks_only_the_pairs_that_may_win():
     expected = np.argsort(-(weights @ weights.T).round(9), axis=1, kind="stable")[:, :3]
     assert found.right.tolist() == expected.ravel().tolist()
     assert sum(len(call.args[0]) for call in ranking.call_args_list) < 50 * 600
+
+
+def _packed(rows, buckets=1, **options):
+    nothing = np.zeros((0, 2, parcels.BANDS), dtype=int)
+    untiled = parcels.CommonTerms(nothing.ravel(), nothing, 1)
+    packer = parcels.Packer(len(rows), parcels.no_rarity, **options)
+    return pa.Table.from_batches(packer.pack(untiled, buckets, iter([rows])))
+
+
+@pytest.mark.parametrize("count", [100, 10_000])
+def test_only_the_leaders_of_a_shared_rest_travel(count):
+    scales = np.random.default_rng(1).uniform(0.1, 0.2, count)
+    # Row 5 trails the ten equal rows by less than rounding shows, and has the lower id.
+    scales[[5, 70]], scales[20:30] = [0.3 - 1e-12, 0.4], 0.3
+    weights = np.outer(scales, [1, 2])
+    weights[90] = 0.01
+    rows = _rows(np.tile([7, 8], (count, 1)), weights, count, bar=0.95)
+    sent = _packed(rows, contest=parcels.Contest(3, 0.01))
+    assert parcels.unpack(sent, parcels.no_rarity)[1].block.ids.tolist() == [5, 20, 21, 22, 70, 90]
