@@ -52,3 +52,22 @@ def test_only_the_leaders_of_a_shared_rest_travel(count):
     rows = _rows(np.tile([7, 8], (count, 1)), weights, count, bar=0.95)
     sent = _packed(rows, contest=parcels.Contest(3, 0.01))
     assert parcels.unpack(sent, parcels.no_rarity)[1].block.ids.tolist() == [5, 20, 21, 22, 70, 90]
+
+
+def test_matches_reach_their_shard_whole_in_under_twelve_bytes_each():
+    random = np.random.default_rng(2)
+    ids, left = np.arange(4_000) * 7 - 5_000_000_000, np.arange(4_000).repeat(5)
+    found = sparse_block.Matches(left, random.integers(4_000, size=20_000), random.random(20_000))
+    sent = parcels.pack_matches(found, ids, np.arange(4_000) % 2)
+    assert sent["task"].to_pylist() == [0, 1] and sent.nbytes < 12 * len(left)
+    rows = pa.table({"id": ids[1::2], "asks": np.arange(2_000) > 0})
+    (got,) = parcels.unpack_matches(sent.slice(1), rows)
+    own = found.where((left % 2 == 1) & (left > 1))
+    assert all(map(np.array_equal, got, (own.left // 2, ids[own.right], own.scores)))
+    assert not len(next(parcels.unpack_matches(sent.slice(1), rows.slice(0, 1))).left)
+
+
+def test_a_pair_found_twice_counts_once_with_its_whole_score():
+    chunks = [([0, 0, 1], [9, 4, 9], [0.2, 0.5, 0.1]), ([0, 0, 0], [9, -3, 4], [0.7, 0.5, 0.3])]
+    best = sparse_block.merged([sparse_block.Matches(*map(np.array, each)) for each in chunks], 2)
+    assert list(zip(*best)) == [(0, 9, 0.7), (0, -3, 0.5), (1, 9, 0.1)]
