@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tillwise.functions import blocks
-from tillwise.operators.similarity import parcels, sparse_block
+from tillwise.operators.similarity import parcels, sparse, sparse_block, term_buckets
 
 
 def _rows(terms, weights, dfs=2, bar=0.0):
@@ -71,3 +71,38 @@ def test_a_pair_found_twice_counts_once_with_its_whole_score():
     chunks = [([0, 0, 1], [9, 4, 9], [0.2, 0.5, 0.1]), ([0, 0, 0], [9, -3, 4], [0.7, 0.5, 0.3])]
     best = sparse_block.merged([sparse_block.Matches(*map(np.array, each)) for each in chunks], 2)
     assert list(zip(*best)) == [(0, 9, 0.7), (0, -3, 0.5), (1, 9, 0.1)]
+
+
+def _check_search(spark, terms, askers=0):
+    """Search by term, compare with all pairs, and return the packer and vectors of each round."""
+    count = len(terms)
+    weights = _unit(np.random.default_rng(3).uniform(1, 2, terms.shape) * [1, 6, 1])
+    rows = pa.table(_rows(terms, weights, np.bincount(terms.ravel())[terms]))
+    vectors = spark.createDataFrame(rows.select(["id", "terms", "dfs", "weights"]))
+    if askers:
+        vectors = vectors.selectExpr("*", f"id < {askers} asks", f"id >= {askers} offered")
+    limits, buckets = sparse.Limits(index_weights=0, tile_rows=8), term_buckets.TermBuckets
+    with patch.object(buckets, "_loads", autospec=True, side_effect=buckets._loads) as loads:
+        found = sparse.sparse_neighbours(vectors, 2, limits=limits).orderBy("id", "rank").collect()
+    dense = np.zeros((count, terms.max() + 1))
+    np.put_along_axis(dense, terms, weights, axis=1)
+    scores = (dense @ dense.T - 2 * np.eye(count))[: askers or count, askers:]
+    expected = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :2] + askers
+    assert [row["other_id"] for row in found] == expected.ravel().tolist()
+    return [(call.args[2], call.args[1].toArrow()) for call in loads.call_args_list]
+
+
+def _families(count):
+    """A light term of three vectors, a heavy one of six others, and one term for all."""
+    ids = np.arange(count)
+    return np.column_stack([1 + ids // 3, count + ids % (count // 6), 0 * ids])
+
+
+def test_matches_in_other_shards_set_the_bar_for_common_terms(spark):
+    _, vectors = _check_search(spark, _families(1_200))[-1]
+    assert min(vectors["bar"].to_pylist()) > 0.7
+
+
+@pytest.mark.parametrize("holders", [4, 40], ids=["all terms rare", "all terms common"])
+def test_either_round_of_a_search_may_be_empty(spark, holders):
+    _check_search(spark, np.add.outer(np.arange(200) // holders * 3, np.arange(3)))
