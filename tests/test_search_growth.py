@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tillwise import joins
 from tillwise.functions import blocks
+from tillwise.operators import candidates
 from tillwise.operators.similarity import parcels, sparse, sparse_block, term_buckets
+from tillwise.workspace import materialize
 
 
 def _rows(terms, weights, dfs=2, bar=0.0):
@@ -106,3 +109,35 @@ def test_matches_in_other_shards_set_the_bar_for_common_terms(spark):
 @pytest.mark.parametrize("holders", [4, 40], ids=["all terms rare", "all terms common"])
 def test_either_round_of_a_search_may_be_empty(spark, holders):
     _check_search(spark, np.add.outer(np.arange(200) // holders * 3, np.arange(3)))
+
+
+def _stored_lists(spark, count):
+    """A catalogue, and ten candidates for each product, of which six list it back."""
+    texts = ["sha2(string(id div 5), 256) title", "'a' category1", "'b' category2", "'c' category3"]
+    products = spark.range(count).selectExpr("id product_id", *texts)
+    steps = "posexplode(array(1, -1, 2, -2, 3, -3, 5, 6, 7, 8))"
+    lists = spark.range(count).selectExpr("id", steps)
+    lists = lists.selectExpr(
+        "id product_id", "pos + 1 rank", f"pmod(id + col, {count}) candidate_id", "0.5D score"
+    )
+    return materialize(lists, "lists"), materialize(products, "products")
+
+
+@pytest.fixture
+def large(spark):
+    """A session that takes no table for a small one by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def _plan(frame, capsys):
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_lookups_leave_the_saved_lists_unshuffled(large, capsys):
+    requests = large.range(500).selectExpr("id request_id", "id % 3 product_id")
+    with patch.object(joins, "look_up", wraps=joins.look_up) as describing:
+        assert candidates.look_up(requests, *_stored_lists(large, 100)).count() == 5_000
+    assert "hashpartitioning" not in _plan(describing.call_args.args[0], capsys)
