@@ -10,6 +10,7 @@ from tillwise import joins
 from tillwise.functions import blocks
 from tillwise.operators import candidates
 from tillwise.operators.similarity import parcels, sparse, sparse_block, term_buckets
+from tillwise.streaming import catalog
 from tillwise.workspace import materialize
 
 
@@ -141,3 +142,16 @@ def test_lookups_leave_the_saved_lists_unshuffled(large, capsys):
     with patch.object(joins, "look_up", wraps=joins.look_up) as describing:
         assert candidates.look_up(requests, *_stored_lists(large, 100)).count() == 5_000
     assert "hashpartitioning" not in _plan(describing.call_args.args[0], capsys)
+
+
+def test_a_batch_of_lookups_leaves_the_prepared_answers_unshuffled(large, capsys, tmp_path):
+    service = catalog.LookupService(large, str(tmp_path))
+    requests = large.range(500).selectExpr("id request_id", "id % 3 product_id")
+    with (
+        patch.object(catalog, "start_stream") as stream,
+        patch.object(catalog, "answer_requests", wraps=catalog.answer_requests) as answering,
+    ):
+        service.start(requests, *_stored_lists(large, 100))
+        stream.call_args.args[2](requests, 0)
+    assert service.answers().where("size(product_names) = 10").count() == 500
+    assert "hashpartitioning" not in _plan(answering.call_args.args[1], capsys)

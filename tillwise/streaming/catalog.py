@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.frames import having_key
+from tillwise.joins import having_few_keys
 from tillwise.operators.candidates import answer_requests, distinct_requests, prepared_answers
 from tillwise.plans.catalog import StoredCatalog, TermStatistics
 from tillwise.sources.versions import VersionedFolder
@@ -24,10 +24,10 @@ class LookupService:
         products: DataFrame,
         every: str | None = None,
     ) -> StreamingQuery:
-        prepared = materialize(prepared_answers(candidates, products), "answers")
+        prepared = materialize(prepared_answers(candidates, products), "answers", bulky=True)
 
         def append(batch: DataFrame, number: int) -> None:
-            asked = having_key(prepared, "product_id", batch)
+            asked = having_few_keys(prepared, "product_id", batch)
             self.store.commit({"answers": answer_requests(batch, asked)}, version=number)
 
         return start_stream(distinct_requests(requests), self.store.path, append, every=every)
