@@ -155,3 +155,10 @@ def test_a_batch_of_lookups_leaves_the_prepared_answers_unshuffled(large, capsys
         stream.call_args.args[2](requests, 0)
     assert service.answers().where("size(product_names) = 10").count() == 500
     assert "hashpartitioning" not in _plan(answering.call_args.args[1], capsys)
+
+
+def test_pairs_get_their_top_category_after_their_last_shuffle(large, capsys):
+    judged = candidates.category_precision(*_stored_lists(large, 100))
+    plan = _plan(judged, capsys)
+    assert plan.index("Join [product_id") < plan.index("Join [candidate_id")
+    assert sorted(judged.collect()) == [("a", rank, 100, 100, 1, 0.5) for rank in range(1, 11)]
