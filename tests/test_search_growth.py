@@ -162,3 +162,9 @@ def test_pairs_get_their_top_category_after_their_last_shuffle(large, capsys):
     plan = _plan(judged, capsys)
     assert plan.index("Join [product_id") < plan.index("Join [candidate_id")
     assert sorted(judged.collect()) == [("a", rank, 100, 100, 1, 0.5) for rank in range(1, 11)]
+
+
+def test_exposure_doubles_a_pair_only_after_it_is_shuffled(large, capsys):
+    exposed = candidates.exposure(*_stored_lists(large, 100))
+    assert _plan(exposed, capsys).split("Generate stack")[0].count("Exchange") == 1
+    assert sorted(exposed.collect()) == [(product, 10, 10, 1, 6) for product in range(100)]
