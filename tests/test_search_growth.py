@@ -168,3 +168,10 @@ def test_exposure_doubles_a_pair_only_after_it_is_shuffled(large, capsys):
     exposed = candidates.exposure(*_stored_lists(large, 100))
     assert _plan(exposed, capsys).split("Generate stack")[0].count("Exchange") == 1
     assert sorted(exposed.collect()) == [(product, 10, 10, 1, 6) for product in range(100)]
+
+
+def test_no_target_travels_under_a_term_that_no_newcomer_has(spark):
+    packer, vectors = _check_search(spark, _families(1_200), askers=2)[0]
+    loads = pa.Table.from_batches(packer.loads(-1, iter(vectors.to_batches()))).to_pylist()
+    visited = {row["term"] for row in loads if row["band"] != parcels.WHOLE_FAMILY}
+    assert visited == {1, 1_200, 1_201}
