@@ -10,6 +10,7 @@ from tillwise import joins
 from tillwise.functions import blocks
 from tillwise.operators import candidates
 from tillwise.operators.similarity import parcels, sparse, sparse_block, term_buckets
+from tillwise.operators.text import chunk_lookup
 from tillwise.streaming import catalog
 from tillwise.workspace import materialize
 
@@ -175,3 +176,13 @@ def test_no_target_travels_under_a_term_that_no_newcomer_has(spark):
     loads = pa.Table.from_batches(packer.loads(-1, iter(vectors.to_batches()))).to_pylist()
     visited = {row["term"] for row in loads if row["band"] != parcels.WHOLE_FAMILY}
     assert visited == {1, 1_200, 1_201}
+
+
+def test_a_vocabulary_travels_in_parcels(spark):
+    terms = spark.range(5_000, numPartitions=2).selectExpr("id", "concat('tea ', id) term")
+    counts = terms.selectExpr("id product_id", "array(struct(term, 2L term_count)) counts")
+    vocabulary = terms.selectExpr("term", "id label", "1L df", "3D weight")
+    with patch.object(chunk_lookup, "map_groups", wraps=chunk_lookup.map_groups) as shuffles:
+        vectors = chunk_lookup.unit_vectors(materialize(counts, "counts"), vocabulary)
+    assert vectors.where("terms = array(id) AND weights = array(1D)").count() == 5_000
+    assert shuffles.call_args_list[0].args[0].count() < 100
