@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tillwise import joins
-from tillwise.functions import blocks
+from tillwise.functions import blocks, packing
 from tillwise.operators import candidates
 from tillwise.operators.similarity import parcels, sparse, sparse_block, term_buckets
 from tillwise.operators.text import chunk_lookup
@@ -186,3 +186,10 @@ def test_a_vocabulary_travels_in_parcels(spark):
         vectors = chunk_lookup.unit_vectors(materialize(counts, "counts"), vocabulary)
     assert vectors.where("terms = array(id) AND weights = array(1D)").count() == 5_000
     assert shuffles.call_args_list[0].args[0].count() < 100
+
+
+def test_a_small_parcel_is_not_mostly_headers():
+    arrays = {name: np.arange(3) for name in "abcdefghijkl"}
+    parcel = packing.sealed(arrays)
+    assert len(parcel) < 1_000
+    assert packing.opened(pa.array([parcel])).to_pylist() == [dict.fromkeys(arrays, [0, 1, 2])]
