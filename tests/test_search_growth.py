@@ -193,3 +193,12 @@ def test_a_small_parcel_is_not_mostly_headers():
     parcel = packing.sealed(arrays)
     assert len(parcel) < 1_000
     assert packing.opened(pa.array([parcel])).to_pylist() == [dict.fromkeys(arrays, [0, 1, 2])]
+
+
+def test_term_counts_travel_in_under_a_byte_each():
+    counts = np.random.default_rng(4).integers(1, 17, (2_000, 40)).astype(float)
+    counts[:, 0], counts[0, 1:4] = 1, [0, 256, 1.5]
+    sent = _packed(_rows(np.tile(np.arange(40), (2_000, 1)), counts / 1_024))
+    _, meetings = parcels.unpack(sent, parcels.no_rarity)
+    assert (meetings.block.weights == counts.ravel() / 1_024).all()
+    assert sent.nbytes < 0.75 * counts.size
