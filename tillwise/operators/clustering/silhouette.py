@@ -5,9 +5,10 @@ cluster and b the least mean distance to another. It is 0 for a point that is al
 has a score only if n points have 2 to n - 1 labels, and noise is an ordinary label.
 
 Distances are summed per cluster inside bounded tiles, so pairs never leave a task. The exact
-functions measure to every distinct point, which is quadratic by definition; a tile serves both of
-its sides. The estimate measures every point against the cells of a grid instead. That is linear,
-and bounds its own error.
+functions count every distinct point. Many points with up to three features are totalled over nested
+cubes, which is near linear. Others are measured pair by pair, which is quadratic; a tile serves
+both of its sides. The estimate measures every point against the cells of a grid instead. That is
+linear, and bounds its own error.
 """
 
 from collections.abc import Iterator, Mapping
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillwise.execution import bounded_rows, collect_if_small, local_frame, task_count
 from tillwise.joins import look_up
 from tillwise.operators.clustering.centres import Centres, label_with_each
+from tillwise.operators.clustering.distance_totals import MAX_DIMENSIONS, distance_totals
 from tillwise.operators.clustering.points import (
     dimensions_of,
     distinct_points,
@@ -36,6 +38,8 @@ from tillwise.tasks import map_partitions
 from tillwise.workspace import materialize
 
 TILE_ROWS = 32_768
+# Up to this many distinct points, measuring all pairs is quicker than the extra passes over cubes.
+MAX_PAIRED_PLACES = 100_000
 # A grid of up to this many cells is copied to every task; a larger one is tiled.
 MAX_COPIED_CELLS = 200_000
 MAX_MODELS = 20_000
@@ -196,6 +200,10 @@ def _totals_from_copied_cells(points: DataFrame, cells: pa.Table) -> DataFrame:
 
 def _exact_sums(places: DataFrame, tile_rows: int) -> DataFrame:
     """Partial sums of each place's distances to the members of each cluster."""
+    count = places.count()
+    if count > MAX_PAIRED_PLACES and (dimensions := dimensions_of(places)) <= MAX_DIMENSIONS:
+        totals = distance_totals(places, count, dimensions)
+        return totals.selectExpr("'' AS model", "*", "total AS low", "total AS high").drop("total")
     rows = places.selectExpr(*_TILE_COLUMNS, "spread")
     return map_tile_pairs(rows, tile_rows, _mutual_sums, _SUMS_SCHEMA)
 
